@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerpulse.functions.dates import instant
 from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.sources.files import is_file
 from ledgerpulse.sources.schemas import SCHEMAS, conform
@@ -84,6 +87,11 @@ class Bank:
         """This bank with only those rows of the named tables that meet the condition."""
         return self.with_tables(**{name: self.table(name).where(condition) for name in names})
 
+    def before(self, day: date) -> Bank:
+        """The bank's users, transactions and notifications that are dated before `day`."""
+        dated = F.col("created_date") < instant(day)
+        return self.where(dated, "bank_users", "bank_transactions", "notifications")
+
     @property
     def users(self) -> DataFrame:
         return self.table("bank_users")
