@@ -29,6 +29,11 @@ def money_total(amount: Column | str) -> Column:
     return sum_or_zero(amount).cast("double")
 
 
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division that drops the remainder, without a detour through doubles."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def rounded_quotient(dividend: Column, divisor: Column, places: int = 2) -> Column:
     """The quotient of two integers with halves rounded away from zero; null for a zero divisor.
 
@@ -36,7 +41,7 @@ def rounded_quotient(dividend: Column, divisor: Column, places: int = 2) -> Colu
     """
     scale = 10**places
     size = F.abs(divisor)
-    units = F.call_function("div", F.abs(dividend).cast("long") * (2 * scale) + size, size * 2)
+    units = whole_quotient(F.abs(dividend).cast("long") * (2 * scale) + size, size * 2)
     signed = F.when((dividend < 0) == (divisor < 0), units).otherwise(-units)
     return F.when(divisor != 0, signed / scale)
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.functions.dates import days_between, hours_between, month_boundaries, month_start
 from ledgerpulse.functions.numbers import flag, ratio
+from ledgerpulse.operators.sequences import gather_by_user
 from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.operators.timeline import pair_events
-from ledgerpulse.operators.totals import BY_USER, merge_totals
+from ledgerpulse.operators.totals import BY_USER
 from ledgerpulse.settings import DEFAULT_DATES
 
 
@@ -23,7 +24,6 @@ def activity_gaps(
     predecessor (null without one), counted in `hour_mode`. A hot user's equal gaps are merged,
     so the calendar bounds every user's rows and they can be sorted per user.
     """
-    columns = ["user_id", "month", "hour_mode", "gap_hours"]
 
     def measure(paired: DataFrame) -> DataFrame:
         gaps = [
@@ -36,12 +36,8 @@ def activity_gaps(
         month = month_start("created_date").alias("month")
         return paired.select("user_id", month, F.inline(F.array(*gaps)), "copies")
 
-    def condense(gaps: DataFrame) -> DataFrame:
-        # Partitioned like the ordinary side, the union needs no shuffle for work by user.
-        return merge_totals(gaps, {"copies": F.sum}, columns).repartition("user_id")
-
     actions = timeline.where(F.col("reason").isNull()).select("user_id", "created_date")
-    return pair_events(actions, hot).both(measure).hot_only(condense).union()
+    return gather_by_user(pair_events(actions, hot).both(measure), {"copies": F.sum})
 
 
 def _place_gaps(gaps: DataFrame, by: Sequence[str]) -> DataFrame:

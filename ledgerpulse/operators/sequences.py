@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerpulse.functions.dates import hour_index
-from ledgerpulse.operators.skew import HotKeys
+from ledgerpulse.functions.dates import TICK, hour_index
+from ledgerpulse.operators.skew import HotKeys, Sides
 from ledgerpulse.operators.totals import Totals, merge_pair, merge_totals
 
 SLICE = "_slice"
@@ -24,6 +24,20 @@ def slice_by_hour(rows: DataFrame, time: str = "created_date") -> DataFrame:
     return rows.withColumn(SLICE, F.coalesce(hour_index(time), F.lit(UNDATED_SLICE)))
 
 
+def gather_by_user(sides: Sides, totals: Totals) -> DataFrame:
+    """Both sides as one table that can be windowed, joined and grouped by user.
+
+    Hot rows that agree in all columns but the `totals` are merged first, so those columns must have
+    few values. They are then partitioned like the ordinary side, which needs no further shuffle.
+    """
+
+    def condense(rows: DataFrame) -> DataFrame:
+        by = [name for name in rows.columns if name not in totals]
+        return merge_totals(rows, totals, by).repartition("user_id")
+
+    return sides.hot_only(condense).union()
+
+
 def in_order(rows: DataFrame, order: Sequence[Column | str]) -> WindowSpec:
     """The window over one user's rows, or over one slice of them if the rows are sliced."""
     parts = ["user_id", SLICE] if SLICE in rows.columns else ["user_id"]
@@ -104,3 +118,10 @@ def totals_as_of(
     mixed = interleave(asking.hot.select(*moment), known.hot)
     instants = merge_totals(mixed, {**totals, "_probe": F.max}, moment)
     return ordinary.unionByName(asking.hot.join(answer(slice_by_hour(instants)), moment, "left"))
+
+
+def next_event_time(probes: DataFrame, events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Add `next_at`, the time of the user's first event strictly after each probe, or null."""
+    time = F.col("created_date")
+    facts = events.select("user_id", (time - TICK).alias("created_date"), time.alias("next_at"))
+    return totals_as_of(probes, facts, {"next_at": F.min}, hot, backwards=True)

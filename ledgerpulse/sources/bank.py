@@ -8,7 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerpulse.functions.bands import is_completed
 from ledgerpulse.functions.dates import instant
+from ledgerpulse.operators.joins import union_all
 from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.sources.files import is_file
 from ledgerpulse.sources.schemas import SCHEMAS, conform
@@ -38,10 +40,8 @@ class Bank:
         self.spark = spark
         self._locations = dict(locations)
         self._opened: dict[str, DataFrame] = {}
-        self.hot_spenders = HotKeys(lambda: self.transactions)
-        self.hot_users = HotKeys(
-            lambda: self.transactions.select("user_id").union(self.notifications.select("user_id"))
-        )
+        self.hot_spenders = self.hot_among("bank_transactions")
+        self.hot_users = self.hot_among("bank_transactions", "notifications")
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Bank:
@@ -77,6 +77,10 @@ class Bank:
             location = f"{folder}/{{{file}}}"
         return reader.schema(schema).parquet(location)
 
+    def hot_among(self, *names: str) -> HotKeys:
+        """The users with too many rows in these tables together; nothing is read until needed."""
+        return HotKeys(lambda: union_all(self.table(name).select("user_id") for name in names))
+
     def with_tables(self, **tables: DataFrame) -> Bank:
         """This bank with some tables narrowed to a part of their rows."""
         narrowed = Bank(self.spark, {**self._locations, **self._opened, **tables})
@@ -104,6 +108,16 @@ class Bank:
     def transactions(self) -> DataFrame:
         return self.table("bank_transactions")
 
+    @property
+    def completed(self) -> DataFrame:
+        """The transactions that went through."""
+        return self.transactions.where(is_completed())
+
+    @property
+    def activity(self) -> DataFrame:
+        """The completed transactions that say who was active when."""
+        return self.completed.dropna(subset=["user_id", "created_date"])
+
     @property
     def notifications(self) -> DataFrame:
         return self.table("notifications")

@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,3 +34,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once for several readers, in a form that outlives lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_scratch(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for the state of a loop of joins.
+
+    A checkpoint inherits the size estimate of its plan, which every join multiplies; Parquet files
+    tell the optimizer their true size.
+    """
+    spark = rows.sparkSession
+    folder = output_folder(spark, None, "scratch")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few computed rows as a DataFrame; by way of Arrow, no Python worker has to start."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
