@@ -46,13 +46,15 @@ def build_timeline(
 def pair_events(events: DataFrame, hot: HotKeys | None = None) -> Sides:
     """As `previous_event`, but a row stands for as many equal events as its `copies` says.
 
-    This is the cheaper input for aggregates, because a hot user's copies stay collapsed.
+    This is the cheaper input for aggregates, because a hot user's copies stay collapsed. Events
+    that come with `copies` keep that weight.
     """
-    details = [name for name in events.columns if name not in ("user_id", "created_date")]
+    columns = [name for name in events.columns if name != "copies"]
+    details = [name for name in columns if name not in ("user_id", "created_date")]
     remembered = ["created_date", *details]
 
     def collapse(rows: DataFrame) -> DataFrame:
-        return slice_by_hour(merge_totals(rows, {"copies": F.sum}, events.columns))
+        return slice_by_hour(merge_totals(rows, {"copies": F.sum}, columns))
 
     def look_back(rows: DataFrame) -> DataFrame:
         by_time = in_order(rows, ["created_date"])
@@ -76,14 +78,15 @@ def pair_events(events: DataFrame, hot: HotKeys | None = None) -> Sides:
         known = F.col("user_id").isNotNull()
         predecessor = F.when(known & (F.col("_before._tied") == 1), F.col("_before"))
         return seen.select(
-            *events.columns,
+            *columns,
             "copies",
             F.when(known, F.zeroifnull("_earlier") + 1).alias("numbered_actions"),
             *(predecessor[name].alias(f"{name}_1") for name in remembered),
         )
 
-    weighted = events.withColumn("copies", F.lit(1).cast("long"))
-    return (hot or HotKeys.of(events)).split(weighted).hot_only(collapse).both(look_back)
+    if "copies" not in events.columns:
+        events = events.withColumn("copies", F.lit(1).cast("long"))
+    return (hot or HotKeys.of(events)).split(events).hot_only(collapse).both(look_back)
 
 
 def previous_event(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
