@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.operators.sequences import next_event_time, running_totals, slice_by_hour
 from ledgerpulse.operators.skew import HotKeys
-from ledgerpulse.reports.notifications import sends
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.workspace import materialize, small_table
 
@@ -69,7 +68,7 @@ def notification_removal_effect(spark: SparkSession, source: Source) -> DataFram
     table of reasons by reasons is collected and solved.
     """
     bank = Bank.open(spark, source)
-    with_reason = sends(bank, "reason").dropna(subset="reason")
+    with_reason = bank.sends("reason").dropna(subset="reason")
     touches = materialize(next_event_time(with_reason, bank.activity, bank.hot_users))
     journeys = F.count_distinct(F.struct("user_id", "next_at"))
     holding = dict(touches.groupBy("reason").agg(journeys).take(MAX_REASONS + 1))

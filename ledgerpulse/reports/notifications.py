@@ -19,12 +19,6 @@ from ledgerpulse.plans.customers import Customers
 from ledgerpulse.sources.bank import Bank, Source
 
 
-def sends(bank: Bank, *details: str) -> DataFrame:
-    """The distinct users, times and `details` of the notifications that have a user and a time."""
-    dated = bank.notifications.dropna(subset=["user_id", "created_date"])
-    return dated.select("user_id", "created_date", *details).distinct()
-
-
 def _event_kind(transactions_type: str, reason: str) -> Column:
     return F.coalesce(
         F.concat(F.lit("transaction:"), transactions_type),
@@ -64,7 +58,7 @@ def notification_conversion(
 ) -> DataFrame:
     """For each reason and channel: how often, and how soon, a completed transaction follows."""
     bank = Bank.open(spark, source)
-    followed = next_event_time(sends(bank, "reason", "channel"), bank.activity, bank.hot_users)
+    followed = next_event_time(bank.sends("reason", "channel"), bank.activity, bank.hot_users)
     converted = F.col("next_at") <= F.col("created_date") + within
     wait = F.when(converted, elapsed_seconds("created_date", "next_at"))
     return followed.groupBy("reason", "channel").agg(
@@ -99,7 +93,7 @@ def notification_before_after(
             for side, sign, offset in readings
         )
     )
-    probes = sends(bank, "reason").select("user_id", "reason", F.inline(each_reading))
+    probes = bank.sends("reason").select("user_id", "reason", F.inline(each_reading))
     read = totals_as_of(probes, payments, {"payments": F.sum, "amount_usd": F.sum}, bank.hot_users)
 
     def signed(side: str, running: Column) -> Column:
@@ -151,7 +145,7 @@ def response_by_streak(
 ) -> DataFrame:
     """The chance that a transaction answers a user's first, second, ... notification in a row."""
     bank = Bank.open(spark, source)
-    with_reason = sends(bank.where(F.isnotnull("reason"), "notifications"))
+    with_reason = bank.where(F.isnotnull("reason"), "notifications").sends()
     # The sends that precede the same transaction form a streak. Only its last can be answered.
     streaks = (
         next_event_time(with_reason, bank.transactions, bank.hot_users)

@@ -96,6 +96,11 @@ class Bank:
         dated = F.col("created_date") < instant(day)
         return self.where(dated, "bank_users", "bank_transactions", "notifications")
 
+    def sends(self, *details: str) -> DataFrame:
+        """The distinct users, times and `details` of the notifications with a user and a time."""
+        moment = ["user_id", "created_date"]
+        return self.notifications.dropna(subset=moment).select(*moment, *details).distinct()
+
     @property
     def users(self) -> DataFrame:
         return self.table("bank_users")
