@@ -38,13 +38,13 @@ def _labelled(bank: Bank, moments: DataFrame, holdout: Holdout) -> Described:
     return Described(materialize(followed.withColumn(LABEL, responded).drop("next_at")), features)
 
 
-def _is_for_training(holdout: Holdout) -> Column:
-    """Whether a moment's label was settled before the held-out period began."""
-    return F.col("created_date") + RESPONSE_WITHIN < instant(holdout.start)
+def _is_settled_by(day: date) -> Column:
+    """Whether a moment's label is known from the transactions dated before `day`."""
+    return F.col("created_date") + RESPONSE_WITHIN < instant(day)
 
 
 def _is_held_out(holdout: Holdout) -> Column:
-    return F.col("created_date") >= instant(holdout.start)
+    return (F.col("created_date") >= instant(holdout.start)) & _is_settled_by(holdout.end)
 
 
 def notification_response_model(
@@ -56,14 +56,15 @@ def notification_response_model(
 ) -> DataFrame:
     """For each notification of the held-out period: the chance of a transaction within a day.
 
-    Saves the `model` and the table `quality` under `output`.
+    The last day's are left out, as their outcome lies beyond the period. Saves the `model` and
+    the table `quality` under `output`.
     """
     bank = Bank.open(spark, source)
     folder = output_folder(spark, output, "notification-response")
     categories = ("reason", "channel")
     examples, features = _labelled(bank, bank.before(holdout.end).sends(*categories), holdout)
     model = SavedModel(spark, f"{folder}/model")
-    model.train(classifier(), examples.where(_is_for_training(holdout)), features, categories)
+    model.train(classifier(), examples.where(_is_settled_by(holdout.start)), features, categories)
     scored = model.score(examples.where(_is_held_out(holdout)))
     store(classifier_quality(scored), f"{folder}/quality")
     return scored.select(
@@ -137,10 +138,11 @@ def notification_uplift(
     rows, features = _labelled(bank, moments, holdout)
 
     model = SavedModel(spark, f"{folder}/model")
-    past = Described(rows.where(_is_for_training(holdout)), features)
-    model.train(classifier(), *_under_treatment(past, notified))
+    past = Described(rows.where(_is_settled_by(holdout.start)), features)
+    # Few traits change the effect of a message, and a lasso sets the other products to zero.
+    model.train(classifier().setElasticNetParam(1.0), *_under_treatment(past, notified))
 
-    scored = rows.where(_is_held_out(holdout))
+    scored = rows.where(_is_held_out(holdout) | notified.isNull())
     for treated, name in enumerate(["baseline_probability", "notified_probability"]):
         supposed = _under_treatment(Described(scored, features), F.lit(treated))
         scored = model.score(supposed.rows).withColumnRenamed(PREDICTION, name)

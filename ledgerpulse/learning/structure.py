@@ -21,10 +21,9 @@ def _scored_users(spark: SparkSession, source: Source) -> DataFrame:
 
 def _best_k_means(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
     """Of several runs to convergence: that with the most clusters in use, then the tightest."""
-    runs = (
-        KMeans(k=clusters, weightCol="count", maxIter=200, tol=0, seed=seed).fit(points)
-        for seed in range(starts)
-    )
+    # One far outlier can use up a whole seeding step, so there is a step for every cluster.
+    learner = KMeans(k=clusters, initSteps=clusters, weightCol="count", maxIter=200, tol=1e-9)
+    runs = (learner.setSeed(seed).fit(points) for seed in range(starts))
     return min(
         runs, key=lambda run: (-np.count_nonzero(run.summary.clusterSizes), run.summary.trainingCost)
     )
@@ -38,7 +37,8 @@ def cluster_users(users: DataFrame, clusters: int = 5, starts: int = 3) -> tuple
     """
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features")
     points = materialize(users.groupBy(*AXES).count().orderBy(*AXES))
-    if points.isEmpty():
+    clusters = min(clusters, points.count())
+    if clusters < 2:
         assigned = users.withColumn("prediction", F.lit(0))
     else:
         model = _best_k_means(vectors.transform(points), clusters, starts)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.functions.dates import days_between, hours_between, month_boundaries, month_start
 from ledgerpulse.functions.numbers import flag, ratio
+from ledgerpulse.operators.instants import event_instants
 from ledgerpulse.operators.sequences import gather_by_user
 from ledgerpulse.operators.skew import HotKeys
-from ledgerpulse.operators.timeline import pair_events
 from ledgerpulse.operators.totals import BY_USER
 from ledgerpulse.settings import DEFAULT_DATES
 
@@ -25,19 +25,23 @@ def activity_gaps(
     so the calendar bounds every user's rows and they can be sorted per user.
     """
 
-    def measure(paired: DataFrame) -> DataFrame:
+    def measure(instants: DataFrame) -> DataFrame:
         gaps = [
             F.struct(
                 F.lit(mode).alias("hour_mode"),
-                hours_between("created_date_1", "created_date", mode).alias("gap_hours"),
+                hours_between("acted_at", "created_date", mode).alias("gap_hours"),
             )
             for mode in modes
         ]
-        month = month_start("created_date").alias("month")
-        return paired.select("user_id", month, F.inline(F.array(*gaps)), "copies")
+        return instants.select(
+            "user_id",
+            month_start("created_date").alias("month"),
+            F.inline(F.array(*gaps)),
+            F.col("actions").alias("copies"),
+        )
 
-    actions = timeline.where(F.col("reason").isNull()).select("user_id", "created_date")
-    return gather_by_user(pair_events(actions, hot).both(measure), {"copies": F.sum})
+    instants = event_instants(timeline.where(F.isnull("reason")), hot)
+    return gather_by_user(instants.both(measure), {"copies": F.sum})
 
 
 def _place_gaps(gaps: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -62,12 +66,18 @@ def _mean_gap(weight: Column) -> Column:
 
 
 def activity_cadence(
-    gaps: DataFrame, by: Sequence[str] = BY_USER, buckets: int = 5, bucket: int = 4
+    gaps: DataFrame,
+    by: Sequence[str] = BY_USER,
+    *,
+    buckets: int = 5,
+    bucket: int = 4,
+    also_sum: Sequence[str] = (),
 ) -> DataFrame:
     """Per user: the number of events and, in days, a long gap and the mean gap.
 
     `_80th_percentile` is the largest gap in the fourth of five buckets. It is not interpolated:
-    null gaps take up places, and it is 0 when that bucket is empty or ends in a null.
+    null gaps take up places, and it is 0 when that bucket is empty or ends in a null. Further
+    columns named in `also_sum` are added up in the same pass.
     """
     end, last = _bucket_end(bucket, buckets), F.col("last_place")
     ends_bucket = (F.col("nb_places") >= bucket) & (last - F.col("copies") < end) & (end <= last)
@@ -79,6 +89,7 @@ def activity_cadence(
             F.sum("copies").alias("nb_events"),
             (long_gap / 24).alias("_80th_percentile"),
             (_mean_gap(F.col("copies")) / 24).alias("avg_day_between_transaction"),
+            *(F.sum(name).alias(name) for name in also_sum),
         )
     )
 

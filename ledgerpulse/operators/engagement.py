@@ -2,78 +2,71 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions import bands
+from ledgerpulse.functions.dates import hour_boundaries, month_start
 from ledgerpulse.functions.numbers import flag, ratio, rounded_quotient
+from ledgerpulse.operators.churn import activity_cadence
+from ledgerpulse.operators.instants import event_instants
+from ledgerpulse.operators.sequences import gather_by_user
 from ledgerpulse.operators.skew import HotKeys
-from ledgerpulse.operators.timeline import (
-    TRANSACTION_AFTER_NOTIFICATION,
-    event_gaps,
-    label_transitions,
-    pair_events,
-)
-from ledgerpulse.operators.totals import BY_USER, merge_totals
-
-REACTION_TOTALS = {
-    "nb_notifications": F.sum,
-    "notification_pairs": F.sum,
-    "nb_responses": F.sum,
-    "response_hours": F.sum,
-}
-
-
-def reaction_parts(timeline: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """The events, each with its contribution to `REACTION_TOTALS`.
-
-    A pair is a notification straight after another, and a response is a transaction straight
-    after a notification.
-    """
-    labelled = label_transitions(event_gaps(pair_events(timeline, hot).union()))
-    copies = F.col("copies")
-    responding = F.col("description") == TRANSACTION_AFTER_NOTIFICATION
-    wait = F.when(responding, F.col("hours_since_last_activity"))
-    return labelled.withColumns(
-        {
-            "nb_notifications": flag(F.col("reason").isNotNull()) * copies,
-            "notification_pairs": F.col("consecutive_notification") * copies,
-            "nb_responses": flag(wait.isNotNull()) * copies,
-            "response_hours": wait * copies,
-        }
-    )
+from ledgerpulse.operators.totals import BY_USER
 
+# A pair is a notification straight after another; a response is a transaction straight after one.
+REACTION_COUNTS = ("nb_notifications", "notification_pairs", "nb_responses", "response_hours")
 
-def notification_reactions(
-    timeline: DataFrame, hot: HotKeys | None = None, by: Sequence[str] = BY_USER
-) -> DataFrame:
-    """The lifetime `REACTION_TOTALS` of every user in the timeline."""
-    return merge_totals(reaction_parts(timeline, hot), REACTION_TOTALS, by)
+
+def notification_pairs() -> Column:
+    """The number of pairs that an instant from `look_back` completes."""
+    return flag(F.col("after_notification")) * F.col("notifications")
+
+
+def behaviour_parts(timeline: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Rows like those of `activity_gaps` that also carry their share of the `REACTION_COUNTS`."""
+
+    def measure(instants: DataFrame) -> DataFrame:
+        wait, transactions = hour_boundaries("notified_at", "created_date"), F.col("transactions")
+        return instants.select(
+            "user_id",
+            month_start("created_date").alias("month"),
+            hour_boundaries("acted_at", "created_date").alias("gap_hours"),
+            F.col("actions").alias("copies"),
+            F.col("notifications").alias("nb_notifications"),
+            notification_pairs().alias("notification_pairs"),
+            F.when(F.isnotnull("notified_at"), transactions).alias("nb_responses"),
+            (wait * transactions).alias("response_hours"),
+        )
+
+    totals = dict.fromkeys(["copies", *REACTION_COUNTS], F.sum)
+    return gather_by_user(event_instants(timeline, hot).both(measure), totals)
+
+
+def user_behaviour(parts: DataFrame, by: Sequence[str] = BY_USER) -> DataFrame:
+    """Each user's cadence and `REACTION_COUNTS`, from their `behaviour_parts`."""
+    return activity_cadence(parts, by, also_sum=REACTION_COUNTS)
 
 
-def notification_fatigue(reactions: DataFrame) -> DataFrame:
+def notification_fatigue(behaviour: DataFrame) -> DataFrame:
     """Add `consecutive_notification`, the score for the user's `notification_pairs`."""
     score = bands.fatigue_score(F.col("notification_pairs"))
-    return reactions.withColumn("consecutive_notification", score)
+    return behaviour.withColumn("consecutive_notification", score)
 
 
-def notification_response(reactions: DataFrame) -> DataFrame:
+def notification_response(behaviour: DataFrame) -> DataFrame:
     """Add the mean hours to respond, `time_between_transaction_notif`; null without a response."""
     mean_wait = ratio("response_hours", "nb_responses")
-    return reactions.withColumn("time_between_transaction_notif", mean_wait)
+    return behaviour.withColumn("time_between_transaction_notif", mean_wait)
 
 
 def notification_receptiveness(
-    responses: DataFrame,
-    cadence: DataFrame,
-    by: Sequence[str] = BY_USER,
-    near: float = bands.NEAR_HOURS,
-    far: float = bands.FAR_HOURS,
+    responses: DataFrame, near: float = bands.NEAR_HOURS, far: float = bands.FAR_HOURS
 ) -> DataFrame:
-    """Join each user's cadence and band how much sooner than their mean gap they respond."""
+    """Add the user's mean gap in hours, and a band for how much sooner than that they respond."""
     usual = F.col("avg_day_between_transaction") * 24
     gained = usual - F.col("time_between_transaction_notif")
-    return responses.join(cadence, list(by), "left").withColumns(
+    return responses.withColumns(
         {
             "avg_time_between_transaction": usual,
             "receptive_notif_in_hours": bands.receptiveness_band(gained, near, far),
@@ -98,15 +91,8 @@ def transaction_frequency(profile: DataFrame) -> DataFrame:
 
 
 def engagement_features(
-    reactions: DataFrame,
-    cadence: DataFrame,
-    profile: DataFrame,
-    countries: DataFrame | None = None,
-    by: Sequence[str] = BY_USER,
+    behaviour: DataFrame, profile: DataFrame, by: Sequence[str] = BY_USER
 ) -> DataFrame:
-    """The engagement features of every user in `reactions`, beside all columns of the inputs."""
-    responses = notification_response(notification_fatigue(reactions))
-    joined = notification_receptiveness(responses, cadence, by).join(profile, list(by), "left")
-    if countries is not None:
-        joined = joined.join(countries, list(by), "left")
-    return transaction_frequency(plan_score(joined))
+    """The features that come from `user_behaviour` and the profile, beside the columns of both."""
+    rated = notification_receptiveness(notification_response(notification_fatigue(behaviour)))
+    return transaction_frequency(plan_score(rated.join(profile, list(by), "left")))

@@ -87,3 +87,11 @@ def tenure_measures() -> dict[str, Column]:
 def tenure(users: DataFrame, activity: DataFrame, by: Sequence[str] = BY_USER) -> DataFrame:
     """Every user with their cohort, activity summary and tenure; null, not 0, if never active."""
     return signup_cohort(users).join(activity, list(by), "left").withColumns(tenure_measures())
+
+
+def user_profile(
+    users: DataFrame, payments: DataFrame, notifications: DataFrame, age_year: int
+) -> DataFrame:
+    """Every user's `tenure` given their row of `payments`, with demographics and message count."""
+    described = tenure(age_generation(users, age_year), payments)
+    return described.join(notification_count(notifications), "user_id", "left")

@@ -44,6 +44,24 @@ def in_order(rows: DataFrame, order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*parts).orderBy(*order)
 
 
+def merge_instants(events: DataFrame, counts: Sequence[str], hot: HotKeys) -> Sides:
+    """One row per user and time, with the `counts` added up and the hot side sliced.
+
+    Ordinary users' ties are merged in the sort that their running totals need anyway.
+    """
+    moment = ["user_id", "created_date"]
+    by_time = in_order(events, ["created_date"])
+    tie = by_time.rangeBetween(Window.currentRow, Window.currentRow)
+    is_first = F.row_number().over(by_time) == F.rank().over(by_time)
+    added = [F.sum(name).over(tie).alias(name) for name in counts]
+
+    sides = hot.split(events)
+    ordinary = sides.ordinary.select(*moment, *added, is_first.alias("_first"))
+    return Sides(ordinary.where("_first").drop("_first"), sides.hot).hot_only(
+        lambda rows: slice_by_hour(merge_totals(rows, dict.fromkeys(counts, F.sum), moment))
+    )
+
+
 def running_totals(
     rows: DataFrame,
     totals: Totals,

@@ -8,7 +8,7 @@ work is spread, never a result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.ledgerpulse.hotKeyRows"
 BROADCAST_BYTES = "spark.ledgerpulse.broadcastBytes"
-DEFAULTS = {HOT_KEY_ROWS: 50_000, BROADCAST_BYTES: 8 * 1024 * 1024}
+DEFAULTS = {HOT_KEY_ROWS: 50_000, BROADCAST_BYTES: 10 * 1024 * 1024}
 
 # The heaviest keys are listed first, so an unlisted key holds at most this fraction of all rows.
 MAX_HOT_KEYS = 10_000
@@ -44,8 +44,10 @@ class Sides(NamedTuple):
         return self if self.hot is None else Sides(self.ordinary, step(self.hot))
 
     def union(self) -> DataFrame:
-        """Put the sides together again."""
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+        """Put the sides together again, without any helper columns of the hot one."""
+        if self.hot is None:
+            return self.ordinary
+        return self.ordinary.union(self.hot.select(self.ordinary.columns))
 
 
 class HotKeys:
@@ -54,7 +56,7 @@ class HotKeys:
     They are looked for once, when first needed, in the DataFrame that `rows` returns.
     """
 
-    def __init__(self, rows: Callable[[], DataFrame], key: str = "user_id"):
+    def __init__(self, rows: Callable[[], DataFrame] | None, key: str = "user_id"):
         self._rows = rows
         self.key = key
 
@@ -63,10 +65,21 @@ class HotKeys:
         """The hot keys of one DataFrame."""
         return cls(lambda: rows, key)
 
+    @classmethod
+    def listed(cls, values: Iterable, key: str = "user_id") -> HotKeys:
+        """Hot keys that are known without looking."""
+        known = cls(None, key)
+        known.values = list(values)
+        return known
+
     @cached_property
     def values(self) -> list:
         """The hot values, heaviest first; null can be one of them."""
-        keys = self._rows().select(self.key)
+        rows = self._rows()
+        if is_small(rows):
+            # What every task could be sent whole cannot overload one.
+            return []
+        keys = rows.select(self.key)
         threshold = _setting(keys, HOT_KEY_ROWS)
         fraction = min(1.0, SIGHTINGS_AT_THRESHOLD / max(threshold, 1))
         sizes = keys.sample(fraction, seed=0).groupBy(self.key).count()

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.functions.bands import COMPLETED
 from ledgerpulse.functions.numbers import as_double, ratio
+from ledgerpulse.operators.profile import ACTIVITY_TOTALS, activity_parts
 from ledgerpulse.operators.skew import HotKeys, broadcast_if_small, join_lookup
 from ledgerpulse.operators.totals import BY_USER, merge_totals
 
 SPEND_TOTALS = {"international_amount": F.sum, "national_amount": F.sum, "global_amount": F.sum}
+PAYMENT_TOTALS = ACTIVITY_TOTALS | SPEND_TOTALS
 
 
 def locate_transactions(
@@ -51,6 +53,18 @@ def foreign_country() -> Column:
     return F.when(is_abroad(), F.col("ea_merchant_country"))
 
 
+def _split_amount(located: DataFrame, name: str) -> DataFrame:
+    """Add the amount's share of the `SPEND_TOTALS`; a payment in no known country has none."""
+    amount, abroad = F.col(name), is_abroad()
+    return located.withColumns(
+        {
+            "international_amount": F.when(abroad, amount).when(~abroad, 0),
+            "national_amount": F.when(abroad, 0).when(~abroad, amount),
+            "global_amount": F.when(abroad.isNotNull(), amount),
+        }
+    )
+
+
 def tag_cross_border(
     transactions: DataFrame,
     users: DataFrame,
@@ -64,14 +78,29 @@ def tag_cross_border(
     """
     chosen = transactions.where(F.col("transactions_state") == state)
     located = locate_transactions(chosen, users, country_code, hot, keep_unlocated=False)
-    amount, abroad = F.col("amount_usd"), is_abroad()
-    return located.withColumns(
-        {
-            "international_amount": F.when(abroad, amount).otherwise(0),
-            "national_amount": F.when(abroad, 0).otherwise(amount),
-            "global_amount": amount,
-        }
+    return _split_amount(located, "amount_usd")
+
+
+def payments_by_country(
+    transactions: DataFrame, users: DataFrame, country_code: DataFrame, *, keep_unlocated: bool = False
+) -> DataFrame:
+    """As `tag_cross_border`, but merged per user and merchant country, with `ACTIVITY_TOTALS`.
+
+    Merging comes before the joins. It leaves a user one row per country, so no key is hot.
+    """
+    merged = merge_totals(
+        activity_parts(transactions), ACTIVITY_TOTALS, ["user_id", "ea_merchant_country"]
+    )
+    located = locate_transactions(
+        merged, users, country_code, HotKeys.listed([]), keep_unlocated=keep_unlocated
     )
+    return _split_amount(located, "completed_amount")
+
+
+def payment_totals(transactions: DataFrame, users: DataFrame, country_code: DataFrame) -> DataFrame:
+    """Each user's `PAYMENT_TOTALS`, from a single pass over the transactions."""
+    by_country = payments_by_country(transactions, users, country_code, keep_unlocated=True)
+    return merge_totals(by_country, PAYMENT_TOTALS)
 
 
 def spend_measures() -> dict[str, Column]:

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpulse.operators import churn, engagement, profile, scoring, spend
+from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.operators.timeline import build_timeline
 from ledgerpulse.plans import models
 from ledgerpulse.settings import DEFAULT_DATES, ReportingDates
@@ -33,9 +34,10 @@ class Customers:
         )
 
     @cached_property
-    def ratios(self) -> DataFrame:
-        """The `ratio_amount` model."""
-        return spend.spend_split(self.tagged)
+    def payments_by_country(self) -> DataFrame:
+        """The `tagged` transactions merged per user and merchant country."""
+        bank = self.bank
+        return spend.payments_by_country(bank.transactions, bank.users, bank.country_code)
 
     @cached_property
     def users_devices(self) -> DataFrame:
@@ -49,11 +51,11 @@ class Customers:
 
     @cached_property
     def profile(self) -> DataFrame:
-        """The users with everything in `user_dash` but their device."""
+        """The users with the columns of `ratio_amount` and, but for the device, of `user_dash`."""
         bank = self.bank
-        return models.user_profile(
-            bank.users, bank.transactions, bank.notifications, self.ratios, self.dates
-        )
+        totals = spend.payment_totals(bank.transactions, bank.users, bank.country_code)
+        payments = totals.withColumns(profile.activity_measures() | spend.spend_measures())
+        return profile.user_profile(bank.users, payments, bank.notifications, self.dates.age_year)
 
     @cached_property
     def gaps(self) -> DataFrame:
@@ -65,46 +67,52 @@ class Customers:
         """Each user's long and mean gap."""
         return churn.activity_cadence(self.gaps)
 
+    @cached_property
+    def behaviour(self) -> DataFrame:
+        """The cadence, notification pairs and responses of everyone in the timeline."""
+        parts = engagement.behaviour_parts(self.timeline, self.bank.hot_users)
+        return engagement.user_behaviour(parts)
+
+    @cached_property
+    def user_dash(self) -> DataFrame:
+        """The `user_dash` model."""
+        return self.with_devices(self.profile).select(*models.USER_DASH_COLUMNS)
+
     @cached_property
     def churners(self) -> DataFrame:
         """The `churners` model."""
         bank = self.bank
         return models.churners(self.timeline, bank.users, self.tenure, self.dates, bank.hot_users)
 
-    @cached_property
-    def reactions(self) -> DataFrame:
-        """Each user's notification pairs and responses."""
-        return engagement.notification_reactions(self.timeline, self.bank.hot_users)
+    def kpis(self, saved_churn: DataFrame | None = None) -> DataFrame:
+        """The `engagement_score_kpi` model, with mean gaps from `saved_churn` if that is given."""
+        return models.engagement_score_kpi(
+            self.timeline, self.tenure, self.payments_by_country, saved_churn, self.bank.hot_users
+        )
 
     def with_devices(self, users: DataFrame) -> DataFrame:
         """Rows keyed by user, with their `devices_type`."""
-        return users.join(self.bank.devices, "user_id", "left")
+        return profile.attach_devices(users, self.bank.devices, HotKeys.listed([]))
 
     def with_churn(self, users: DataFrame) -> DataFrame:
         """Rows of `tenure` or `profile`, with the columns of the `churners` model."""
         joined = users.join(self.cadence, "user_id", "left")
         return churn.assess_churn(joined, self.dates.as_of, self.dates.cutoff)
 
-    def kpis(self, cadence: DataFrame | None = None) -> DataFrame:
-        """The `engagement_score_kpi` model, with mean gaps from `cadence` if that is given."""
-        cadence = self.cadence if cadence is None else cadence
-        return models.engagement_score_kpi(
-            self.timeline, self.tenure, cadence, self.tagged, self.bank.hot_users
-        )
+    def features(self, users: DataFrame | None = None) -> DataFrame:
+        """Everyone in the timeline with their scored features, churn status and row of `users`.
 
-    def features(self, *columns: str) -> DataFrame:
-        """`user_id` and the named engagement, profile or churn columns, computed once and kept.
-
-        There is one row for everyone in the timeline. Spark drops the joins and scans that the
-        named columns do not need.
+        `users` is `tenure` unless a wider one, such as `user_dash`, is given. Spark leaves out the
+        work behind the columns that are not read.
         """
-        users = self.with_devices(self.profile) if "devices_type" in columns else self.profile
-        countries = spend.foreign_country_count(self.tagged)
-        wide = engagement.engagement_features(self.reactions, self.cadence, users, countries)
-        if not set(columns) <= set(wide.columns):
-            wide = churn.assess_churn(wide, self.dates.as_of, self.dates.cutoff)
-        return materialize(wide.select("user_id", *columns))
-
-    def scores(self, *columns: str) -> DataFrame:
-        """The engagement score and its parts, with further columns as in `features`."""
-        return scoring.score_engagement(self.features(*scoring.SCORE_COMPONENTS, *columns))
+        wide = engagement.engagement_features(self.behaviour, self.tenure if users is None else users)
+        return churn.assess_churn(wide, self.dates.as_of, self.dates.cutoff)
+
+    def score_inputs(self, *columns: str, users: DataFrame | None = None) -> DataFrame:
+        """The four scored `features` and the named columns, computed once for several passes."""
+        wanted = ["user_id", *scoring.SCORE_COMPONENTS, *columns]
+        return materialize(self.features(users).select(*wanted))
+
+    def scores(self, *columns: str, users: DataFrame | None = None) -> DataFrame:
+        """The `score_inputs` with the engagement score and its parts."""
+        return scoring.score_engagement(self.score_inputs(*columns, users=users))

@@ -69,27 +69,9 @@ SCORE_SEGMENTS = (
 )
 
 
-def ratio_amount(
-    transactions: DataFrame, users: DataFrame, country_code: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
+def ratio_amount(transactions: DataFrame, users: DataFrame, country_code: DataFrame) -> DataFrame:
     """Each user's completed spend abroad, at home and in total, with both shares."""
-    return spend.spend_split(spend.tag_cross_border(transactions, users, country_code, hot=hot))
-
-
-def user_profile(
-    users: DataFrame,
-    transactions: DataFrame,
-    notifications: DataFrame,
-    ratios: DataFrame,
-    dates: ReportingDates = DEFAULT_DATES,
-) -> DataFrame:
-    """Every user with all their columns, demographics, activity, foreign share and messages."""
-    described = profile.age_generation(users, dates.age_year)
-    return (
-        profile.tenure(described, profile.activity_summary(transactions))
-        .join(ratios.select("user_id", "ratio_international"), "user_id", "left")
-        .join(profile.notification_count(notifications), "user_id", "left")
-    )
+    return spend.spend_split(spend.payments_by_country(transactions, users, country_code))
 
 
 def user_dash(
@@ -100,7 +82,8 @@ def user_dash(
     dates: ReportingDates = DEFAULT_DATES,
 ) -> DataFrame:
     """The dashboard's row for every user. What a user never did is null, not 0."""
-    rows = user_profile(users_devices, transactions, notifications, ratios, dates)
+    payments = profile.activity_summary(transactions).join(ratios, "user_id", "left")
+    rows = profile.user_profile(users_devices, payments, notifications, dates.age_year)
     return rows.select(*USER_DASH_COLUMNS)
 
 
@@ -122,18 +105,24 @@ def churners(
 def engagement_score_kpi(
     timeline: DataFrame,
     user_dash: DataFrame,
-    churners: DataFrame,
     tagged: DataFrame,
+    churners: DataFrame | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """The seven engagement features of everyone in the timeline."""
-    features = engagement.engagement_features(
-        engagement.notification_reactions(timeline, hot),
-        churners.select("user_id", "avg_day_between_transaction"),
-        user_dash.select("user_id", "plan", "nb_transactions", "days_sub_last"),
-        spend.foreign_country_count(tagged),
+    """The seven engagement features of everyone in the timeline.
+
+    The users' mean gaps come from `churners` if it is given, and otherwise from the timeline.
+    """
+    behaviour = engagement.user_behaviour(engagement.behaviour_parts(timeline, hot))
+    if churners is not None:
+        mean_gap = "avg_day_between_transaction"
+        saved = churners.select("user_id", mean_gap)
+        behaviour = behaviour.drop(mean_gap).join(saved, "user_id", "left")
+    return (
+        engagement.engagement_features(behaviour, user_dash)
+        .join(spend.foreign_country_count(tagged), "user_id", "left")
+        .select("user_id", *KPI_FEATURES)
     )
-    return features.select("user_id", *KPI_FEATURES)
 
 
 def engagement_score_by_user(kpis: DataFrame, user_dash: DataFrame) -> DataFrame:

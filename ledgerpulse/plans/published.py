@@ -36,7 +36,9 @@ def transactions_devices(
 
 def ratio_amount(spark: SparkSession, source: Source, *, materialized: str = "view") -> DataFrame:
     """Each user's completed spend abroad, at home and in total, with both shares."""
-    return publish(Customers(spark, source).ratios, "ratio_amount", materialized)
+    bank = Bank.open(spark, source)
+    rows = models.ratio_amount(bank.transactions, bank.users, bank.country_code)
+    return publish(rows, "ratio_amount", materialized)
 
 
 def user_dash(
@@ -47,12 +49,7 @@ def user_dash(
     materialized: str = "view",
 ) -> DataFrame:
     """The dashboard profile: demographics, cohort, activity, foreign share and messages."""
-    customers = Customers(spark, source)
-    bank = customers.bank
-    rows = models.user_dash(
-        customers.users_devices, bank.transactions, bank.notifications, customers.ratios, dates
-    )
-    return publish(rows, "user_dash", materialized)
+    return publish(Customers(spark, source, dates).user_dash, "user_dash", materialized)
 
 
 def churners(
@@ -88,6 +85,7 @@ def engagement_score_by_user(
     spark: SparkSession, source: Source, *, materialized: str = "view"
 ) -> DataFrame:
     """A 0-100 engagement score per user, with seven columns to segment it by."""
-    scores = Customers(spark, source).scores(*models.SCORE_SEGMENTS)
+    customers = Customers(spark, source)
+    scores = customers.scores(*models.SCORE_SEGMENTS, users=customers.user_dash)
     rows = scores.select("user_id", "engagement_score", *models.SCORE_SEGMENTS)
     return publish(rows, "engagement_score_by_user", materialized)

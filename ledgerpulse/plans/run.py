@@ -28,7 +28,7 @@ class Model(NamedTuple):
 
 def _ratio_amount(raw: Customers) -> DataFrame:
     bank = raw.bank
-    return models.ratio_amount(bank.transactions, bank.users, bank.country_code, bank.hot_spenders)
+    return models.ratio_amount(bank.transactions, bank.users, bank.country_code)
 
 
 def _user_dash(raw: Customers, ratios: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def _churners(raw: Customers, dash: DataFrame) -> DataFrame:
 
 
 def _kpis(raw: Customers, dash: DataFrame, churn: DataFrame) -> DataFrame:
-    return models.engagement_score_kpi(raw.timeline, dash, churn, raw.tagged, raw.bank.hot_users)
+    tagged = raw.payments_by_country
+    return models.engagement_score_kpi(raw.timeline, dash, tagged, churn, raw.bank.hot_users)
 
 
 def _scores(_: Customers, kpis: DataFrame, dash: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def tag_cross_border(spark: SparkSession, source: Source) -> DataFrame:
 
 def foreign_country_count(spark: SparkSession, source: Source) -> DataFrame:
     """The number of foreign countries that each user has paid in."""
-    return spend.foreign_country_count(Customers(spark, source).tagged)
+    return spend.foreign_country_count(Customers(spark, source).payments_by_country)
 
 
 def activity_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -126,7 +126,7 @@ def churn_status(
 
 def notification_fatigue(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each user's notifications came straight after another, and the score for it."""
-    scored = engagement.notification_fatigue(Customers(spark, source).reactions)
+    scored = engagement.notification_fatigue(Customers(spark, source).behaviour)
     return scored.select(
         "user_id", "nb_notifications", "notification_pairs", "consecutive_notification"
     )
@@ -134,15 +134,14 @@ def notification_fatigue(spark: SparkSession, source: Source) -> DataFrame:
 
 def notification_response(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's mean hours from a notification to a transaction that directly follows it."""
-    responses = engagement.notification_response(Customers(spark, source).reactions)
+    responses = engagement.notification_response(Customers(spark, source).behaviour)
     return responses.select("user_id", "time_between_transaction_notif")
 
 
 def notification_receptiveness(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's response time against their usual gap, and the band of the difference."""
-    customers = Customers(spark, source)
-    responses = engagement.notification_response(customers.reactions)
-    return engagement.notification_receptiveness(responses, customers.cadence).select(
+    responses = engagement.notification_response(Customers(spark, source).behaviour)
+    return engagement.notification_receptiveness(responses).select(
         "user_id",
         "time_between_transaction_notif",
         "avg_time_between_transaction",
@@ -169,7 +168,7 @@ def feature_moments(spark: SparkSession, source: Source) -> DataFrame:
 
 def standardize_features(spark: SparkSession, source: Source) -> DataFrame:
     """The four standardised components of each user's score, and their sum."""
-    parts = scoring.raw_engagement(Customers(spark, source).features(*SCORE_COMPONENTS))
+    parts = scoring.raw_engagement(Customers(spark, source).score_inputs())
     known = parts.where(F.col("user_id").isNotNull())
     return known.select("user_id", *SCORE_COMPONENTS.values(), "raw_score")
 

@@ -38,9 +38,8 @@ def at_risk_users(
         F.max("created_date").alias("last_notified_at")
     )
     contacts = (
-        customers.with_churn(customers.tenure)
+        customers.with_churn(customers.profile)
         .where((F.col("churned") == 0) & (days_left <= days_ahead))
-        .join(customers.ratios, "user_id", "left")
         .join(last_notified, "user_id", "left")
         .select(
             "user_id",

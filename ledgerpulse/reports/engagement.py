@@ -7,7 +7,8 @@ from ledgerpulse.functions.bands import band
 from ledgerpulse.functions.numbers import clamp, ratio, whole_quotient
 from ledgerpulse.operators.joins import join_null_safe
 from ledgerpulse.operators.ranking import count_below, median
-from ledgerpulse.operators.scoring import SCORE_COMPONENTS, score_engagement
+from ledgerpulse.operators.scoring import score_engagement
+from ledgerpulse.operators.spend import foreign_country_count
 from ledgerpulse.operators.statistics import correlations, inlier_range
 from ledgerpulse.plans.customers import Customers
 from ledgerpulse.plans.models import KPI_FEATURES, SCORE_SEGMENTS
@@ -31,7 +32,8 @@ def engagement_by_segment(spark: SparkSession, source: Source) -> DataFrame:
             F.col("ratio_international"), [(0, "home"), (0.5, "mixed")], "abroad"
         ),
     }
-    scores = Customers(spark, source).scores(*SCORE_SEGMENTS).dropna(subset=SCORE)
+    customers = Customers(spark, source)
+    scores = customers.scores(*SCORE_SEGMENTS, users=customers.user_dash).dropna(subset=SCORE)
     counts = scores.select(each_segment(dimensions), SCORE).groupBy(*SEGMENT, SCORE).count()
     return (
         count_below(counts, SEGMENT, [SCORE], _score_bin())
@@ -89,9 +91,12 @@ def kpi_correlations(
 ) -> DataFrame:
     """How the seven engagement features correlate with each other and with churn."""
     customers = Customers(spark, source, dates)
-    variables = [*KPI_FEATURES, "churned"]
-    known = customers.features(*variables).join(customers.bank.users, "user_id", "left_semi")
-    return correlations(known, variables).withColumnRenamed("nb_rows", "nb_users")
+    known = (
+        customers.features(customers.tenure.withColumn("is_known", F.lit(True)))
+        .where("is_known")
+        .join(foreign_country_count(customers.payments_by_country), "user_id", "left")
+    )
+    return correlations(known, [*KPI_FEATURES, "churned"]).withColumnRenamed("nb_rows", "nb_users")
 
 
 def clipped_engagement_score(spark: SparkSession, source: Source) -> DataFrame:
@@ -100,7 +105,7 @@ def clipped_engagement_score(spark: SparkSession, source: Source) -> DataFrame:
     Unclipped, one company account stretches the scale so far that everyone else is squashed.
     """
     frequency = "nb_trans_life_time"
-    features = Customers(spark, source).features(*SCORE_COMPONENTS)
+    features = Customers(spark, source).score_inputs()
     kept = inlier_range(features, frequency)
     clipped = clamp(F.col(frequency), F.lit(kept.lowest), F.lit(kept.highest))
     return (

@@ -79,7 +79,7 @@ class Bank:
 
     def hot_among(self, *names: str) -> HotKeys:
         """The users with too many rows in these tables together; nothing is read until needed."""
-        return HotKeys(lambda: union_all(self.table(name).select("user_id") for name in names))
+        return HotKeys(lambda: union_all(map(self.table, names)))
 
     def with_tables(self, **tables: DataFrame) -> Bank:
         """This bank with some tables narrowed to a part of their rows."""

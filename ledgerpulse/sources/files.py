@@ -35,6 +35,7 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._system, self._folder = _resolve(spark, path)
         self.number = self._last_number()
         self.latest: dict = self._read(self.number) if self.number else {}

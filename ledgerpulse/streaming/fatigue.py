@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.dates import instant
-from ledgerpulse.functions.numbers import flag, sum_or_zero
-from ledgerpulse.operators.engagement import notification_fatigue
+from ledgerpulse.functions.numbers import sum_or_zero
+from ledgerpulse.operators.engagement import notification_fatigue, notification_pairs
+from ledgerpulse.operators.instants import INSTANT_COUNTS, count_events, look_back
 from ledgerpulse.operators.joins import union_all
-from ledgerpulse.operators.timeline import pair_events
+from ledgerpulse.operators.sequences import slice_by_hour
+from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.operators.totals import BY_USER, merge_totals
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.tables import StoredTable
@@ -15,23 +17,16 @@ from ledgerpulse.sources.workspace import materialize, output_folder
 from ledgerpulse.streaming.lateness import advance_horizon, is_on_time
 from ledgerpulse.streaming.runner import UNTIL_DRAINED, Pace
 
-# What is kept about one user's events at one time: how many, and how many were notifications.
-INSTANT_TOTALS = {"copies": F.sum, "notifications": F.sum}
+INSTANT_TOTALS = dict.fromkeys(INSTANT_COUNTS, F.sum)
 
 
-def _count_pairs(instants: DataFrame, is_settled: Column) -> DataFrame:
-    pairs = F.when(F.col("notifications_1") == 1, F.col("notifications"))
-    summary = F.struct("created_date", *INSTANT_TOTALS)
-    return (
-        pair_events(instants)
-        .union()
-        .groupBy("user_id")
-        .agg(
-            sum_or_zero(pairs).alias("notification_pairs"),
-            sum_or_zero(F.when(is_settled, pairs)).alias("settled_pairs"),
-            F.max(F.when(is_settled, summary)).alias("last_settled"),
-            F.max("created_date").alias("last_event_at"),
-        )
+def _count_pairs(instants: DataFrame, hot: HotKeys, is_settled: Column) -> DataFrame:
+    linked = hot.split(instants).hot_only(slice_by_hour).both(look_back).union()
+    return linked.groupBy("user_id").agg(
+        F.sum(notification_pairs()).alias("notification_pairs"),
+        sum_or_zero(F.when(is_settled, notification_pairs())).alias("settled_pairs"),
+        F.max(F.when(is_settled, F.struct("created_date", *INSTANT_COUNTS))).alias("last_settled"),
+        F.max("created_date").alias("last_event_at"),
     )
 
 
@@ -60,14 +55,15 @@ class FatigueScores:
         self.open_instants.replace(instants.where(~is_settled), batch=batch, horizon=str(horizon))
 
     def _recount(self, instants: DataFrame, is_settled: Column) -> DataFrame:
+        hot = HotKeys.of(instants)
         if not self.scores.version:
-            return _count_pairs(instants, is_settled)
+            return _count_pairs(instants, hot, is_settled)
         before = self.scores.read().join(instants.select("user_id").distinct(), "user_id")
         anchors = before.where(F.isnotnull("last_settled")).select("user_id", "last_settled.*")
         earlier = before.select("user_id", F.col("settled_pairs").alias("earlier"))
         counts = ("notification_pairs", "settled_pairs")
         return (
-            _count_pairs(instants.unionByName(anchors), is_settled)
+            _count_pairs(instants.unionByName(anchors), hot, is_settled)
             .join(earlier, "user_id", "left")
             .withColumns({name: F.col(name) + F.zeroifnull("earlier") for name in counts})
             .drop("earlier")
@@ -89,16 +85,9 @@ def stream_notification_fatigue(
     """
     bank = Bank.open(spark, source)
     folder = output_folder(spark, output, "live-fatigue")
-    events = (
-        union_all(pace.read(bank, name) for name in ("bank_transactions", "notifications"))
-        .where(is_on_time())
-        .select(
-            "user_id",
-            "created_date",
-            "loaded_at",
-            F.lit(1).alias("copies"),
-            flag(F.isnotnull("reason")).alias("notifications"),
-        )
+    arrivals = union_all(pace.read(bank, name) for name in ("bank_transactions", "notifications"))
+    events = count_events(arrivals.where(is_on_time())).select(
+        "user_id", "created_date", "loaded_at", *INSTANT_COUNTS
     )
     scores = FatigueScores(spark, folder)
     pace.run(folder, scores=events.writeStream.foreachBatch(scores.apply))

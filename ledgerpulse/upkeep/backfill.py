@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.functions.dates import first_days, month_start
 from ledgerpulse.operators import churn, engagement, profile, scoring
-from ledgerpulse.operators.totals import Totals, merge_totals
+from ledgerpulse.operators.totals import merge_totals
 from ledgerpulse.plans.customers import Customers
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.tables import StoredTable
@@ -35,23 +35,23 @@ class Snapshots:
         repeated = rows.withColumn(SNAPSHOT, F.explode(F.lit(self.days)))
         return repeated.where(F.col("month") < F.col(SNAPSHOT)).drop("month")
 
-    def _accumulate(self, parts: DataFrame, totals: Totals) -> DataFrame:
-        dated = parts.withColumn("month", month_start("created_date"))
-        monthly = merge_totals(dated, totals, ["user_id", "month"])
-        return merge_totals(self._spread(monthly), totals, BY_SNAPSHOT)
-
     def cadence(self) -> DataFrame:
+        """Each user's long and mean gap on each day."""
         return churn.activity_cadence(self._spread(self.customers.gaps), BY_SNAPSHOT)
 
-    def tenure(self) -> DataFrame:
-        users = self._spread(self.bank.users.withColumn("month", month_start("created_date")))
-        parts = profile.activity_parts(self.bank.transactions)
-        totals = self._accumulate(parts, profile.ACTIVITY_TOTALS)
-        return profile.tenure(users, totals.withColumns(profile.activity_measures()), BY_SNAPSHOT)
+    def behaviour(self) -> DataFrame:
+        """Each user's cadence, notification pairs and responses on each day."""
+        parts = engagement.behaviour_parts(self.customers.timeline, self.bank.hot_users)
+        return engagement.user_behaviour(self._spread(parts), BY_SNAPSHOT)
 
-    def reactions(self) -> DataFrame:
-        parts = engagement.reaction_parts(self.customers.timeline, self.bank.hot_users)
-        return self._accumulate(parts, engagement.REACTION_TOTALS)
+    def tenure(self) -> DataFrame:
+        """The users who had signed up by each day, with their activity until then."""
+        month, totals = month_start("created_date"), profile.ACTIVITY_TOTALS
+        parts = profile.activity_parts(self.bank.transactions).withColumn("month", month)
+        monthly = merge_totals(parts, totals, ["user_id", "month"])
+        activity = merge_totals(self._spread(monthly), totals, BY_SNAPSHOT)
+        users = self._spread(self.bank.users.withColumn("month", month))
+        return profile.tenure(users, activity.withColumns(profile.activity_measures()), BY_SNAPSHOT)
 
 
 def churn_snapshots(snapshots: Snapshots) -> DataFrame:
@@ -71,9 +71,7 @@ def churn_snapshots(snapshots: Snapshots) -> DataFrame:
 
 def score_snapshots(snapshots: Snapshots) -> DataFrame:
     """The engagement scores on each day, relative to the population of that day."""
-    features = engagement.engagement_features(
-        snapshots.reactions(), snapshots.cadence(), snapshots.tenure(), by=BY_SNAPSHOT
-    )
+    features = engagement.engagement_features(snapshots.behaviour(), snapshots.tenure(), BY_SNAPSHOT)
     features = materialize(features.select(*BY_SNAPSHOT, *scoring.SCORE_COMPONENTS))
     scores = scoring.score_engagement(features, [SNAPSHOT]).dropna(subset="engagement_score")
     return scores.select(SNAPSHOT, "user_id", "engagement_score")

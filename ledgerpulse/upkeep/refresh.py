@@ -24,12 +24,7 @@ EVENT_TABLES = ("bank_transactions", "notifications")
 LOAD_BOUNDARIES = (date(2019, 4, 1), date(2019, 5, 1))
 
 # What the profile table keeps per user so that it never has to read a load again.
-PROFILE_TOTALS = {
-    **profile.ACTIVITY_TOTALS,
-    **spend.SPEND_TOTALS,
-    "notif_count": F.sum,
-    "last_batch": F.max,
-}
+PROFILE_TOTALS = spend.PAYMENT_TOTALS | {"notif_count": F.sum, "last_batch": F.max}
 
 
 @dataclass(frozen=True)
@@ -41,7 +36,7 @@ class Load:
     end: date | None
 
     def holds_row(self) -> Column:
-        """The filter on `loaded_at`, which Spark pushes down to the files."""
+        """Whether a row's `loaded_at` lies in this load."""
         loaded_at, holds = F.col("loaded_at"), F.lit(True)
         if self.start:
             holds &= loaded_at >= instant(self.start)
@@ -70,11 +65,10 @@ def cut_loads(boundaries: Sequence[date]) -> list[Load]:
 
 
 def _profile_parts(arrived: Bank, load: Load) -> DataFrame:
-    """What each row of a load adds to its user's `PROFILE_TOTALS`."""
+    """What a load adds to its users' `PROFILE_TOTALS`."""
     parts = [
         arrived.transactions.select("user_id"),
-        profile.activity_parts(arrived.transactions).select("user_id", *profile.ACTIVITY_TOTALS),
-        Customers(arrived.spark, arrived).tagged.select("user_id", *spend.SPEND_TOTALS),
+        spend.payment_totals(arrived.transactions, arrived.users, arrived.country_code),
         arrived.notifications.select("user_id", F.lit(1).alias("notif_count")),
     ]
     return union_all(parts).withColumn("last_batch", F.lit(load.number).cast("long"))

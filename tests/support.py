@@ -18,6 +18,10 @@ from ledgerpulse.definitions import sql_definition
 from ledgerpulse.sources.schemas import MONEY, SCHEMAS, TIME
 
 
+class SimulatedCrash(Exception):
+    """Raised by tests in the place of a lost machine."""
+
+
 def sample_folder(scale: str = "sf0.01") -> str:
     """One of the generated banks under TEST_DATA_DIR."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -86,6 +90,16 @@ def assert_as_defined(actual: DataFrame, name: str, folder: str) -> None:
     assert_same(actual, run_sql(sql_definition(name), folder))
 
 
+def records(rows: DataFrame | pa.Table) -> list[dict]:
+    """The rows as dictionaries."""
+    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark runs, or has run, for the rows."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     """The value, or the tuple of values, of `columns` for each value of `key`."""
     picked = rows.select(key, *columns).collect()
