@@ -90,7 +90,9 @@ def build_parser() -> argparse.ArgumentParser:
         origin = command.add_mutually_exclusive_group(required=True)
         origin.add_argument("--source", help="folder that holds each raw table as <table>.parquet")
         origin.add_argument("--database", help="catalog database that holds the raw tables")
-        command.add_argument("--save", help="new folder to write the result to, instead of showing it")
+        command.add_argument(
+            "--save", help="new folder to write the result to, instead of showing it"
+        )
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         _add_options(command, job)
     return parser

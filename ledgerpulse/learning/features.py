@@ -4,14 +4,14 @@ Counts enter as logarithms, so that a company account does not dominate a fit. N
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.bands import plan_tier
-from ledgerpulse.functions.dates import TICK, elapsed_seconds, instant
+from ledgerpulse.functions.dates import TICK, instant
 from ledgerpulse.functions.numbers import flag
 from ledgerpulse.operators.joins import union_all
 from ledgerpulse.operators.sequences import totals_as_of
@@ -31,6 +31,10 @@ class Described(NamedTuple):
     features: list[str]
 
 
+def _describe(rows: DataFrame, features: dict[str, Column], keep: Sequence[str]) -> Described:
+    return Described(rows.withColumns(features).select(*keep, *features), list(features))
+
+
 def log_count(value: Column | str) -> Column:
     """The natural logarithm of 1 plus the value, with null and negative values taken as 0."""
     return F.log1p(F.greatest(value, F.lit(0)))
@@ -72,9 +76,10 @@ def users_on_days(bank: Bank, days: Sequence[date]) -> Described:
         repeated = events.withColumn("day", F.explode(F.lit(list(days))))
         return repeated.withColumn("age", F.datediff("day", "created_date")).where(age > 0)
 
-    located = locate_transactions(known.activity, known.users, known.country_code, bank.hot_spenders)
+    located = locate_transactions(known.activity, bank.users, bank.country_code, bank.hot_spenders)
     amount = F.col("amount_usd").cast("double")
-    payments = seen_on_each_day(located).groupBy(*key).agg(
+    paid, notified = seen_on_each_day(located), seen_on_each_day(known.notifications)
+    payments = paid.groupBy(*key).agg(
         F.min(age).alias("idle_days"),
         F.count("*").alias("payments"),
         F.count_if(is_abroad()).alias("abroad"),
@@ -83,7 +88,7 @@ def users_on_days(bank: Bank, days: Sequence[date]) -> Described:
         F.sum(F.when(age <= max(RECENT_DAYS), amount)).alias("recent_spend"),
         F.avg(F.log1p(F.abs(amount))).alias("typical_amount"),
     )
-    messages = seen_on_each_day(known.notifications).groupBy(*key).agg(
+    messages = notified.groupBy(*key).agg(
         F.count("*").alias("messages"), F.count_if(age <= 30).alias("recent_messages")
     )
     counted = [f"payments_{span}d" for span in RECENT_DAYS]
@@ -97,7 +102,7 @@ def users_on_days(bank: Bank, days: Sequence[date]) -> Described:
         **account_features(),
     }
     rows = seen_on_each_day(known.users).join(payments, key, "left").join(messages, key, "left")
-    return Described(rows.withColumns(features).select(*key, "idle_days", *features), list(features))
+    return _describe(rows, features, keep=[*key, "idle_days"])
 
 
 def users_at_moments(bank: Bank, moments: DataFrame, until: date) -> Described:
@@ -109,8 +114,8 @@ def users_at_moments(bank: Bank, moments: DataFrame, until: date) -> Described:
     known = bank.before(until)
     time = F.col("created_date")
 
-    def days_since(start: Column | str) -> Column:
-        return elapsed_seconds(start, time).cast("double") / 86_400
+    def days_since(start: Column) -> Column:
+        return (time - start).cast("long") / timedelta(days=1).total_seconds()
 
     def facts(events: DataFrame, **values: Column) -> DataFrame:
         named = (value.alias(name) for name, value in values.items())
@@ -130,13 +135,15 @@ def users_at_moments(bank: Bank, moments: DataFrame, until: date) -> Described:
 
     account = account_features() | {"paid_plan": flag(plan_tier(F.col("plan")) > 1)}
     accounts = bank.users.withColumns(account).select("user_id", time.alias("joined_at"), *account)
-    rows = totals_as_of(join_lookup(moments, accounts, bank.hot_users), history, totals, bank.hot_users)
+    probes = join_lookup(moments, accounts, bank.hot_users)
+    rows = totals_as_of(probes, history, totals, bank.hot_users)
+    tenure, idle = days_since(F.col("joined_at")), days_since(F.col("paid_at"))
     features = {
-        **_rhythm_features(F.col("payments"), days_since("joined_at"), days_since("paid_at")),
+        **_rhythm_features(F.col("payments"), tenure, idle),
         **{f"log_{name}": log_count(F.exp(F.log(name) - now)) for name, now in fading.items()},
         "log_messages": log_count("messages"),
-        "just_notified": flag(days_since("notified_at") <= 1),
+        "just_notified": flag(days_since(F.col("notified_at")) <= 1),
         "notified_since_paying": flag(F.col("notified_at") > F.coalesce("paid_at", "joined_at")),
         **{name: F.zeroifnull(name) for name in account},
     }
-    return Described(rows.withColumns(features).select(*moments.columns, *features), list(features))
+    return _describe(rows, features, keep=moments.columns)

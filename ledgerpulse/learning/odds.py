@@ -41,8 +41,10 @@ def ridge_logistic(rows: DataFrame, label: str, terms: Sequence[str]) -> np.ndar
     weights, step, best_loss = np.zeros(size), np.zeros(size), math.inf
     for _ in range(MAX_NEWTON_STEPS):
         trial = weights + step
-        scored = by_term.withColumn("weights", F.lit(trial.tolist())).withColumn("margin", dot_product)
-        found = np.array(sorted(scored.groupBy("i").agg(*sums).collect()))
+        weighted = by_term.withColumn("weights", F.lit(trial.tolist()))
+        totals = weighted.withColumn("margin", dot_product).groupBy("i").agg(*sums)
+        # Row i holds i, the loss, and row i of the gradient and of the Hessian.
+        found = np.array(sorted(totals.collect()))
         loss = found[0, 1] + trial @ penalty @ trial / 2
         if loss > best_loss * (1 + 1e-9):
             step /= 2

@@ -75,12 +75,14 @@ def churn_prediction(
     users, features = users_on_days(bank, _period_starts(holdout))
     examples = (
         users.where(F.col("idle_days") <= holdout.days)
-        .join(_spend_by_period(bank, holdout).select(*KEY, F.lit(True).alias("active")), KEY, "left")
-        .withColumn(LABEL, flag(F.isnull("active")))
+        .join(_spend_by_period(bank, holdout), KEY, "left")
+        .withColumn(LABEL, flag(F.isnull("actual_amount")))
     )
     scored = _learn_and_apply(classifier(), examples, features, holdout, folder)
     store(classifier_quality(scored), f"{folder}/quality")
-    return scored.select("user_id", LABEL, PREDICTION).toDF("user_id", "went_silent", "churn_probability")
+    return scored.select("user_id", LABEL, PREDICTION).toDF(
+        "user_id", "went_silent", "churn_probability"
+    )
 
 
 def future_spend_model(
@@ -138,4 +140,6 @@ def plan_upgrade_model(
     examples = users.join(_plan_outcomes(bank, holdout), KEY)
     scored = _learn_and_apply(classifier(), examples, features, holdout, folder)
     store(classifier_quality(scored), f"{folder}/quality")
-    return scored.select("user_id", LABEL, PREDICTION).toDF("user_id", "upgraded", "upgrade_probability")
+    return scored.select("user_id", LABEL, PREDICTION).toDF(
+        "user_id", "upgraded", "upgrade_probability"
+    )

@@ -32,10 +32,11 @@ UPLIFT_BAND = 0.05
 
 def _labelled(bank: Bank, moments: DataFrame, holdout: Holdout) -> Described:
     """The moments with their features, labelled by whether a transaction followed in time."""
-    rows, features = users_at_moments(bank, moments, holdout.end)
-    followed = next_event_time(rows, bank.activity, bank.hot_users)
     responded = flag(F.col("next_at") <= F.col("created_date") + RESPONSE_WITHIN)
-    return Described(materialize(followed.withColumn(LABEL, responded).drop("next_at")), features)
+    followed = next_event_time(moments, bank.activity, bank.hot_users)
+    labelled = followed.withColumn(LABEL, responded).drop("next_at")
+    rows, features = users_at_moments(bank, materialize(labelled), holdout.end)
+    return Described(materialize(rows), features)
 
 
 def _is_settled_by(day: date) -> Column:
@@ -122,7 +123,9 @@ def notification_uplift(
     One model learns the chance of a transaction within a day from past notifications and from
     arbitrary moments without one, and is then asked about each user both ways. Notifications were
     not sent at random, so the difference is causal only as far as the features explain who got
-    them; a campaign with a control group can confirm it. Saves `model` and `quality` under `output`.
+    them; a campaign with a control group can confirm it.
+
+    Saves the `model` and the table `quality` under `output`.
     """
     bank = Bank.open(spark, source)
     folder = output_folder(spark, output, "notification-uplift")
@@ -146,7 +149,9 @@ def notification_uplift(
     for treated, name in enumerate(["baseline_probability", "notified_probability"]):
         supposed = _under_treatment(Described(scored, features), F.lit(treated))
         scored = model.score(supposed.rows).withColumnRenamed(PREDICTION, name)
-    scored = scored.withColumn("uplift", F.col("notified_probability") - F.col("baseline_probability"))
+    scored = scored.withColumn(
+        "uplift", F.col("notified_probability") - F.col("baseline_probability")
+    )
 
     store(_uplift_quality(scored.where(notified.isNotNull())), f"{folder}/quality")
     return scored.where(notified.isNull()).select(

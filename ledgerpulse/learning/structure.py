@@ -24,12 +24,16 @@ def _best_k_means(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
     # One far outlier can use up a whole seeding step, so there is a step for every cluster.
     learner = KMeans(k=clusters, initSteps=clusters, weightCol="count", maxIter=200, tol=1e-9)
     runs = (learner.setSeed(seed).fit(points) for seed in range(starts))
-    return min(
-        runs, key=lambda run: (-np.count_nonzero(run.summary.clusterSizes), run.summary.trainingCost)
-    )
+
+    def merit(run: KMeansModel) -> tuple[int, float]:
+        return np.count_nonzero(run.summary.clusterSizes), -run.summary.trainingCost
+
+    return max(runs, key=merit)
 
 
-def cluster_users(users: DataFrame, clusters: int = 5, starts: int = 3) -> tuple[DataFrame, DataFrame]:
+def cluster_users(
+    users: DataFrame, clusters: int = 5, starts: int = 3
+) -> tuple[DataFrame, DataFrame]:
     """The users with their cluster and its distance, and the clusters' sizes and centres.
 
     Clusters are numbered by rising mean `raw_score`. K-means runs on the distinct points, weighted
@@ -94,7 +98,7 @@ def principal_engagement_score(
     store(learned, output_folder(spark, output, "principal-weights"))
 
     projection = sum(F.col(axis) * weight for axis, weight in zip(AXES, weights))
-    scaled = min_max_scale(users.withColumn("projection", projection), "projection", "principal_score")
-    return scaled.select(
+    projected = users.withColumn("projection", projection)
+    return min_max_scale(projected, "projection", "principal_score").select(
         "user_id", "principal_score", F.lit(share).cast("double").alias("variance_share")
     )

@@ -43,7 +43,7 @@ DEFAULT_HOLDOUT = Holdout()
 
 def classifier() -> LogisticRegression:
     """A lightly regularised logistic regression, whose probabilities come out calibrated."""
-    return LogisticRegression(family="binomial", regParam=0.003, maxIter=50, tol=1e-5)
+    return LogisticRegression(family="binomial", regParam=0.003, maxIter=50, tol=1e-4)
 
 
 class SavedModel:
@@ -76,7 +76,8 @@ class SavedModel:
         """Load the model and add its `prediction`; for a classifier, the chance of label 1."""
         if not self._journal.latest:
             raise FileNotFoundError(f"no model has been trained at {self._path}")
-        scored = PipelineModel.load(f"{self._path}/{self._journal.latest['folder']}").transform(rows)
+        model = PipelineModel.load(f"{self._path}/{self._journal.latest['folder']}")
+        scored = model.transform(rows)
         if "probability" in scored.columns:
             scored = scored.withColumn(PREDICTION, vector_to_array(F.col("probability"))[1])
         return scored.select(*rows.columns, PREDICTION)

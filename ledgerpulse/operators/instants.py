@@ -42,7 +42,9 @@ def look_back(instants: DataFrame) -> DataFrame:
         "_action": F.when(actions > 0, time),
         "_lone_action": F.when(actions == 1, time),
     }
-    seen = running_totals(instants.withColumns(latest), dict.fromkeys(latest, F.max), exclusive=True)
+    seen = running_totals(
+        instants.withColumns(latest), dict.fromkeys(latest, F.max), exclusive=True
+    )
 
     def if_last(lone: str, among: str) -> Column:
         return F.when(F.isnotnull("user_id") & (F.col(lone) == F.col(among)), F.col(lone))

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.dates import TICK, hour_index
+from ledgerpulse.operators.joins import union_all
 from ledgerpulse.operators.skew import HotKeys, Sides
 from ledgerpulse.operators.totals import Totals, merge_pair, merge_totals
 
+MOMENT = ["user_id", "created_date"]
 SLICE = "_slice"
 UNDATED_SLICE = -(2**62)
 
@@ -44,21 +46,23 @@ def in_order(rows: DataFrame, order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*parts).orderBy(*order)
 
 
+def _leads_tie(window: WindowSpec) -> Column:
+    return F.row_number().over(window) == F.rank().over(window)
+
+
 def merge_instants(events: DataFrame, counts: Sequence[str], hot: HotKeys) -> Sides:
     """One row per user and time, with the `counts` added up and the hot side sliced.
 
     Ordinary users' ties are merged in the sort that their running totals need anyway.
     """
-    moment = ["user_id", "created_date"]
     by_time = in_order(events, ["created_date"])
     tie = by_time.rangeBetween(Window.currentRow, Window.currentRow)
-    is_first = F.row_number().over(by_time) == F.rank().over(by_time)
     added = [F.sum(name).over(tie).alias(name) for name in counts]
 
     sides = hot.split(events)
-    ordinary = sides.ordinary.select(*moment, *added, is_first.alias("_first"))
+    ordinary = sides.ordinary.select(*MOMENT, *added, _leads_tie(by_time).alias("_first"))
     return Sides(ordinary.where("_first").drop("_first"), sides.hot).hot_only(
-        lambda rows: slice_by_hour(merge_totals(rows, dict.fromkeys(counts, F.sum), moment))
+        lambda rows: slice_by_hour(merge_totals(rows, dict.fromkeys(counts, F.sum), MOMENT))
     )
 
 
@@ -99,6 +103,12 @@ def running_totals(
     return within.join(carried, piece, "left").withColumns(combined).select(rows.columns)
 
 
+def _without_copies(rows: DataFrame, identity: str | None) -> DataFrame:
+    if identity not in rows.columns:
+        return rows
+    return rows.where(F.isnotnull(identity)).distinct().union(rows.where(F.isnull(identity)))
+
+
 def totals_as_of(
     probes: DataFrame,
     facts: DataFrame,
@@ -106,36 +116,47 @@ def totals_as_of(
     hot: HotKeys | None = None,
     *,
     backwards: bool = False,
+    once_by: str | None = None,
 ) -> DataFrame:
     """Add to each probe the `totals` of its user's facts dated at or before it.
 
-    With `backwards` the facts dated at or after it count. Both inputs have `user_id` and
-    `created_date`; a row without either matches nothing, and totals over no facts are null.
     The maximum of a struct that starts with the time makes this an as-of join, and sums of
     entering and leaving facts make it a sliding window; no pairs of rows are ever formed.
+
+    Args:
+        probes: Rows with `user_id` and `created_date`. One without either matches nothing. If they
+            have columns of `totals`, they are facts as well and must have a user and a time.
+        facts: Rows with `user_id`, `created_date` and the columns of `totals`.
+        totals: The aggregate of each column; over no facts it is null.
+        hot: The hot users, if already known.
+        backwards: Count the facts dated at or after a probe instead.
+        once_by: An id column. Of an input's rows with the same non-null id, only one is kept.
     """
-    moment = ["user_id", "created_date"]
-    facts = facts.dropna(subset=moment).select(*moment, *totals)
+    ids = [once_by] if once_by in facts.columns else []
+    facts = facts.dropna(subset=MOMENT).select(*MOMENT, *totals, *ids)
     hot = hot or HotKeys.of(probes.select("user_id").union(facts.select("user_id")))
-
-    def interleave(asking: DataFrame, known: DataFrame) -> DataFrame:
-        return asking.withColumn("_probe", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    asking, known = hot.split(probes.withColumn("_probe", F.lit(True))), hot.split(facts)
 
     def answer(rows: DataFrame) -> DataFrame:
         answered = running_totals(rows, totals, backwards=backwards).where("_probe")
-        dated = F.col("created_date").isNotNull()
-        results = {name: F.when(dated, F.col(name)) for name in totals}
-        return answered.withColumns(results).drop("_probe", SLICE)
-
-    asking, known = hot.split(probes), hot.split(facts)
-    ordinary = answer(interleave(asking.ordinary, known.ordinary))
+        dated = F.isnotnull("created_date")
+        return answered.withColumns({name: F.when(dated, F.col(name)) for name in totals})
+
+    mixed = union_all([asking.ordinary, known.ordinary])
+    if once_by:
+        # Copies lie side by side in the sort that follows, so they need no shuffle of their own.
+        first = F.isnull(once_by) | _leads_tie(in_order(mixed, ["created_date", once_by]))
+        mixed = mixed.withColumn("_first", first).where("_first")
+    ordinary = answer(mixed).select(*dict.fromkeys([*probes.columns, *totals]))
     if asking.hot is None:
         return ordinary
 
+    hot_probes = _without_copies(asking.hot, once_by)
+    hot_facts = _without_copies(known.hot, once_by)
     # Probes that share an instant share their answer, so each instant is asked about only once.
-    mixed = interleave(asking.hot.select(*moment), known.hot)
-    instants = merge_totals(mixed, {**totals, "_probe": F.max}, moment)
-    return ordinary.unionByName(asking.hot.join(answer(slice_by_hour(instants)), moment, "left"))
+    instants = merge_totals(union_all([hot_probes, hot_facts]), {**totals, "_probe": F.max}, MOMENT)
+    answers = answer(slice_by_hour(instants)).select(*MOMENT, *totals)
+    return Sides(ordinary, hot_probes.drop(*totals).join(answers, MOMENT, "left")).union()
 
 
 def next_event_time(probes: DataFrame, events: DataFrame, hot: HotKeys | None = None) -> DataFrame:

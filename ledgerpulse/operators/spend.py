@@ -82,7 +82,11 @@ def tag_cross_border(
 
 
 def payments_by_country(
-    transactions: DataFrame, users: DataFrame, country_code: DataFrame, *, keep_unlocated: bool = False
+    transactions: DataFrame,
+    users: DataFrame,
+    country_code: DataFrame,
+    *,
+    keep_unlocated: bool = False,
 ) -> DataFrame:
     """As `tag_cross_border`, but merged per user and merchant country, with `ACTIVITY_TOTALS`.
 

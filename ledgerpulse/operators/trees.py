@@ -13,8 +13,9 @@ def _double_reach(nodes: DataFrame, reach: int) -> DataFrame:
     above = nodes.select(
         F.col("node").alias("ancestor"), F.struct("ancestor", "root", "depth").alias("above")
     )
+    depth = F.col("above.depth") + reach
     climbed = join_lookup(climbing, above, HotKeys.of(climbing, "ancestor"), "inner").select(
-        "node", "above.ancestor", "above.root", (F.col("above.depth") + reach).alias("depth"), "size"
+        "node", "above.ancestor", "above.root", depth.alias("depth"), "size"
     )
     handed_up = climbing.select(F.col("ancestor").alias("node"), "size")
     return (

@@ -9,7 +9,7 @@ from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.operators.timeline import build_timeline
 from ledgerpulse.plans import models
 from ledgerpulse.settings import DEFAULT_DATES, ReportingDates
-from ledgerpulse.sources.bank import Bank, Source
+from ledgerpulse.sources.bank import SPEND_TABLES, TIMELINE_TABLES, Bank, Source
 from ledgerpulse.sources.workspace import materialize
 
 
@@ -23,21 +23,17 @@ class Customers:
     @cached_property
     def timeline(self) -> DataFrame:
         """Sign-ups, transactions and notifications as one event table."""
-        return build_timeline(self.bank.users, self.bank.transactions, self.bank.notifications)
+        return build_timeline(*self.bank.tables(*TIMELINE_TABLES))
 
     @cached_property
     def tagged(self) -> DataFrame:
         """Completed transactions in a known country, marked national or international."""
-        bank = self.bank
-        return spend.tag_cross_border(
-            bank.transactions, bank.users, bank.country_code, hot=bank.hot_spenders
-        )
+        return spend.tag_cross_border(*self.bank.tables(*SPEND_TABLES), hot=self.bank.hot_spenders)
 
     @cached_property
     def payments_by_country(self) -> DataFrame:
         """The `tagged` transactions merged per user and merchant country."""
-        bank = self.bank
-        return spend.payments_by_country(bank.transactions, bank.users, bank.country_code)
+        return spend.payments_by_country(*self.bank.tables(*SPEND_TABLES))
 
     @cached_property
     def users_devices(self) -> DataFrame:
@@ -52,10 +48,10 @@ class Customers:
     @cached_property
     def profile(self) -> DataFrame:
         """The users with the columns of `ratio_amount` and, but for the device, of `user_dash`."""
-        bank = self.bank
-        totals = spend.payment_totals(bank.transactions, bank.users, bank.country_code)
+        transactions, users, codes, notifications = self.bank.tables(*SPEND_TABLES, "notifications")
+        totals = spend.payment_totals(transactions, users, codes)
         payments = totals.withColumns(profile.activity_measures() | spend.spend_measures())
-        return profile.user_profile(bank.users, payments, bank.notifications, self.dates.age_year)
+        return profile.user_profile(users, payments, notifications, self.dates.age_year)
 
     @cached_property
     def gaps(self) -> DataFrame:
@@ -105,7 +101,8 @@ class Customers:
         `users` is `tenure` unless a wider one, such as `user_dash`, is given. Spark leaves out the
         work behind the columns that are not read.
         """
-        wide = engagement.engagement_features(self.behaviour, self.tenure if users is None else users)
+        users = self.tenure if users is None else users
+        wide = engagement.engagement_features(self.behaviour, users)
         return churn.assess_churn(wide, self.dates.as_of, self.dates.cutoff)
 
     def score_inputs(self, *columns: str, users: DataFrame | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerpulse.operators.profile import attach_devices
 from ledgerpulse.plans import models
 from ledgerpulse.plans.customers import Customers
 from ledgerpulse.settings import DEFAULT_DATES, ReportingDates
-from ledgerpulse.sources.bank import Bank, Location, Source, read_location
+from ledgerpulse.sources.bank import SPEND_TABLES, Bank, Location, Source, read_location
 from ledgerpulse.sources.publish import publish
 from ledgerpulse.sources.schemas import SAVED_CHURN, conform
 
@@ -36,8 +36,7 @@ def transactions_devices(
 
 def ratio_amount(spark: SparkSession, source: Source, *, materialized: str = "view") -> DataFrame:
     """Each user's completed spend abroad, at home and in total, with both shares."""
-    bank = Bank.open(spark, source)
-    rows = models.ratio_amount(bank.transactions, bank.users, bank.country_code)
+    rows = models.ratio_amount(*Bank.open(spark, source).tables(*SPEND_TABLES))
     return publish(rows, "ratio_amount", materialized)
 
 

@@ -33,7 +33,9 @@ def _ratio_amount(raw: Customers) -> DataFrame:
 
 def _user_dash(raw: Customers, ratios: DataFrame) -> DataFrame:
     bank = raw.bank
-    return models.user_dash(raw.users_devices, bank.transactions, bank.notifications, ratios, raw.dates)
+    return models.user_dash(
+        raw.users_devices, bank.transactions, bank.notifications, ratios, raw.dates
+    )
 
 
 def _churners(raw: Customers, dash: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def _one_row_per_user(written: DataFrame) -> dict:
 
 def _input_digest(bank: Bank) -> str:
     """Checks every raw table's schema, and changes when files are added to one or removed."""
-    files = sorted(file for name in RAW_TABLES for file in bank.table(name).inputFiles())
+    files = sorted(file for table in bank.tables(*RAW_TABLES) for file in table.inputFiles())
     return hashlib.sha256("\n".join(files).encode()).hexdigest()
 
 

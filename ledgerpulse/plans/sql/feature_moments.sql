@@ -4,7 +4,9 @@ WITH names (feature) AS (
            ('nb_international_country')
 ),
 long AS (
-    FROM (SELECT true AS present, COLUMNS(* EXCLUDE (user_id))::DOUBLE FROM (${engagement_score_kpi}))
+    FROM (
+        SELECT true AS present, COLUMNS(* EXCLUDE (user_id))::DOUBLE FROM (${engagement_score_kpi})
+    )
     UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (present))))
 )
 SELECT

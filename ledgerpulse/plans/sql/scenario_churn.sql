@@ -21,7 +21,8 @@ users AS (
         list(gap ORDER BY gap NULLS FIRST) AS sorted,
         sum(gap)::DOUBLE / count(gap) / 24 AS avg_day_between_transaction,
         (max(created_date) FILTER (is_signup))::DATE AS signup_day,
-        if(bool_or(is_signup), max(created_date) FILTER (completed), NULL)::DATE AS last_action_date,
+        if(bool_or(is_signup), max(created_date) FILTER (completed), NULL)::DATE
+            AS last_action_date,
         count(*) FILTER (completed) AS nb_completed
     FROM gaps
     GROUP BY ALL

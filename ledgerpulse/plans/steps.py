@@ -173,6 +173,6 @@ def standardize_features(spark: SparkSession, source: Source) -> DataFrame:
     return known.select("user_id", *SCORE_COMPONENTS.values(), "raw_score")
 
 
-def scaled_scores(spark: SparkSession, source: Source) -> DataFrame:
+def min_max_scale(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's raw score beside its place on the 0-100 scale."""
     return Customers(spark, source).scores().select("user_id", "raw_score", "engagement_score")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.functions.dates import day_index, month_boundaries, month_start
 from ledgerpulse.functions.numbers import ratio
+from ledgerpulse.operators.joins import union_all
 from ledgerpulse.operators.sequences import totals_as_of
 from ledgerpulse.operators.spend import is_abroad
 from ledgerpulse.plans.customers import Customers
@@ -63,14 +64,17 @@ def rolling_active_users(spark: SparkSession, source: Source) -> DataFrame:
     days = activity.select("user_id", F.to_date("created_date").alias("day")).distinct()
     next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
     reach = F.least(F.datediff(next_day, "day"), F.lit(max(ROLLING_DAYS)))
-    within = {f"users_{n}d": F.col("days_later") < n for n in ROLLING_DAYS}
+    windows = (
+        F.sum(F.when(F.col("days_later") < length, F.col("count"))).alias(f"users_{length}d")
+        for length in ROLLING_DAYS
+    )
     counts = (
         days.withColumn("reach", reach)
         .groupBy("day", "reach")
         .count()
         .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
         .groupBy(F.date_add("day", "days_later").alias("activity_date"))
-        .agg(*(F.sum(F.when(recent, F.col("count"))).alias(name) for name, recent in within.items()))
+        .agg(*windows)
     )
     filled = _fill_calendar(counts, "activity_date", "DAY", "users_1d")
     return filled.withColumn("stickiness", ratio("users_1d", "users_30d"))
@@ -103,24 +107,25 @@ def trailing_activity(spark: SparkSession, source: Source) -> DataFrame:
     customers = Customers(spark, source)
     bank = customers.bank
     time = F.col("created_date")
-    payments = bank.activity.select("transaction_id", "user_id", time, "amount_usd").distinct()
-    sign = F.col("payments")
-    payment_changes = payments.withColumn("payments", F.explode(F.lit([1, -1]))).select(
-        "user_id",
-        F.when(sign > 0, time).otherwise(time + timedelta(days=TRAILING_DAYS)).alias("created_date"),
-        "payments",
-        F.when(sign > 0, F.col("amount_usd")).otherwise(-F.col("amount_usd")).alias("amount"),
+    entries = bank.activity.select(
+        "transaction_id", "user_id", time, "amount_usd", F.lit(1).alias("payments")
     )
-    foreign = customers.tagged.where(is_abroad()).dropna(subset=["user_id", "created_date"])
-    changes = payment_changes.unionByName(
-        _country_changes(foreign, TRAILING_DAYS), allowMissingColumns=True
+    exits = entries.withColumns(
+        {
+            "created_date": time + timedelta(days=TRAILING_DAYS),
+            "amount_usd": -F.col("amount_usd"),
+            "payments": F.lit(-1),
+        }
     )
-    totals = dict.fromkeys(["payments", "amount", "countries"], F.sum)
-    return totals_as_of(payments, changes, totals, bank.hot_spenders).select(
+    foreign = customers.tagged.where(is_abroad()).dropna(subset=["user_id", "created_date"])
+    changes = union_all([exits, _country_changes(foreign, TRAILING_DAYS)])
+    totals = dict.fromkeys(["payments", "amount_usd", "countries"], F.sum)
+    windows = totals_as_of(entries, changes, totals, bank.hot_spenders, once_by="transaction_id")
+    return windows.select(
         "transaction_id",
         "user_id",
         time,
         F.col("payments").alias("nb_transactions_30d"),
-        F.zeroifnull("amount").cast("double").alias("amount_30d"),
+        F.zeroifnull("amount_usd").cast("double").alias("amount_30d"),
         F.zeroifnull("countries").alias("foreign_countries_30d"),
     )

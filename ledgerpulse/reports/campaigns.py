@@ -60,9 +60,8 @@ def draw_control_group(users: DataFrame, one_in: int = 10, seed: int = 42) -> Da
     A user's lot is a hash of the seed and their id, and the lowest lots are drawn. So the draw is
     the same whatever the order of rows, and when a task is run again.
     """
-    lots = users.select(
-        "user_id", *STRATUM, F.xxhash64(F.lit(seed), "user_id").alias("lot"), F.lit(1).alias("count")
-    )
+    lot = F.xxhash64(F.lit(seed), "user_id")
+    lots = users.select("user_id", *STRATUM, lot.alias("lot"), F.lit(1).alias("count"))
     ranked = count_below(lots, STRATUM, ["lot", "user_id"], F.shiftright("lot", 64 - LOT_BIN_BITS))
     control_size = whole_quotient(F.col("total") + (one_in - 1), one_in)
     return ranked.select(

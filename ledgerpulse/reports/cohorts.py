@@ -86,8 +86,8 @@ def activation_funnel(spark: SparkSession, source: Source) -> DataFrame:
     bank = customers.bank
     time, kind = F.col("created_date"), F.col("transactions_type")
 
-    def first(candidates: DataFrame, reached: DataFrame, in_turn: Column, step: str) -> DataFrame:
-        joined = join_lookup(candidates.select("user_id", time), reached, bank.hot_spenders, "inner")
+    def first(events: DataFrame, reached: DataFrame, in_turn: Column, step: str) -> DataFrame:
+        joined = join_lookup(events.select("user_id", time), reached, bank.hot_spenders, "inner")
         return joined.where(in_turn).groupBy("user_id").agg(F.min(time).alias(step))
 
     signups = bank.users.where(time.isNotNull()).select("user_id", time.alias("signed_up"))

@@ -96,7 +96,9 @@ def approx_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
     Users are read once, into a theta sketch per reason; only the sketches are compared.
     """
     sent = Bank.open(spark, source).notifications.dropna(subset=["user_id", "reason"])
-    audiences = sent.groupBy("reason").agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("users"))
+    audiences = sent.groupBy("reason").agg(
+        F.theta_sketch_agg("user_id", SKETCH_BITS).alias("users")
+    )
     numbered = number_rows(audiences, ["reason"], "number")
     earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
     seconds = numbered.where(F.col("number") > 1).withColumn("number", earlier)
@@ -104,7 +106,7 @@ def approx_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
         seconds.toDF("reason_b", "b", "number"), "number"
     )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return pairs.select(
-        "reason_a", "reason_b", either.alias("approx_either"), F.least(both, either).alias("approx_both")
+        "reason_a", "reason_b", either.alias("approx_either"), both.alias("approx_both")
     )

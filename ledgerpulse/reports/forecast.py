@@ -47,6 +47,7 @@ def _chains(silences: DataFrame) -> DataFrame:
     stops_here = F.least(idle, F.lit(MAX_IDLE_WEEKS)) == state
     further_weeks = F.greatest(idle - state, F.lit(0))
     idle_moves = F.when(state == MAX_IDLE_WEEKS, further_weeks).otherwise(flag(idle > state))
+    described = F.struct("state", "users", "returns", "idles")
     return (
         silences.withColumn("state", F.explode(F.sequence(F.lit(0), F.lit(MAX_IDLE_WEEKS))))
         .groupBy("plan", "state")
@@ -56,9 +57,7 @@ def _chains(silences: DataFrame) -> DataFrame:
             F.sum(idle_moves * count).alias("idles"),
         )
         .groupBy("plan")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("state", "users", "returns", "idles"))).alias("states")
-        )
+        .agg(F.sort_array(F.collect_list(described)).alias("states"))
     )
 
 
@@ -68,10 +67,11 @@ def _next_week(users: Column) -> Column:
 
     def chance(origin: Column, target: Column) -> Column:
         moves = origin["returns"] + origin["idles"]
+        one_week_idler = F.least(origin["state"] + 1, F.lit(MAX_IDLE_WEEKS))
         return (
             F.when(moves == 0, flag(target == origin["state"]))
             .when(target == 0, origin["returns"] / moves)
-            .when(target == F.least(origin["state"] + 1, F.lit(MAX_IDLE_WEEKS)), origin["idles"] / moves)
+            .when(target == one_week_idler, origin["idles"] / moves)
             .otherwise(0)
         )
 

@@ -78,8 +78,7 @@ def notification_before_after(
     A transaction counts once for every notification near it, but not for one at its own instant.
     """
     bank = Bank.open(spark, source)
-    payments = bank.activity.select("transaction_id", "user_id", "created_date", "amount_usd")
-    payments = payments.distinct().withColumn("payments", F.lit(1))
+    payments = bank.activity.withColumn("payments", F.lit(1))
     # A side's total is the running total at its end less that at its start.
     readings = (("before", -1, -span - TICK), ("before", 1, -TICK))
     readings += (("after", -1, timedelta()), ("after", 1, span))
@@ -94,7 +93,8 @@ def notification_before_after(
         )
     )
     probes = bank.sends("reason").select("user_id", "reason", F.inline(each_reading))
-    read = totals_as_of(probes, payments, {"payments": F.sum, "amount_usd": F.sum}, bank.hot_users)
+    totals = {"payments": F.sum, "amount_usd": F.sum}
+    read = totals_as_of(probes, payments, totals, bank.hot_users, once_by="transaction_id")
 
     def signed(side: str, running: Column) -> Column:
         return F.when(F.col("side") == side, running * F.col("sign"))
@@ -122,7 +122,7 @@ def last_touch_attribution(
     """
     bank = Bank.open(spark, source)
     time = F.col("created_date")
-    payments = bank.completed.select("transaction_id", "user_id", time, "amount_usd").distinct()
+    payments = bank.completed.select("transaction_id", "user_id", time, "amount_usd")
     # The smallest of these structs is the notification to credit.
     preference = F.struct(
         (instant(EPOCH) - time).alias("earliness"),
@@ -134,9 +134,11 @@ def last_touch_attribution(
     touches = bank.notifications.where(F.isnotnull("reason")).select(
         "user_id", (time + TICK).alias("created_date"), preference.alias("touch")
     )
-    touch = F.when(time <= F.col("touch.notified_at") + within, F.col("touch"))
-    return totals_as_of(payments, touches, {"touch": F.min}, bank.hot_users).select(
-        *payments.columns, *(touch[name].alias(name) for name in ("notified_at", "reason", "channel"))
+    recent = F.when(time <= F.col("touch.notified_at") + within, F.col("touch"))
+    return (
+        totals_as_of(payments, touches, {"touch": F.min}, bank.hot_users, once_by="transaction_id")
+        .withColumn("touch", recent)
+        .select(*payments.columns, "touch.notified_at", "touch.reason", "touch.channel")
     )
 
 

@@ -1,4 +1,6 @@
-WITH scenarios (scenario, dated_before, loaded_before, completed_only, hour_mode, as_of, cutoff) AS (
+WITH scenarios (
+    scenario, dated_before, loaded_before, completed_only, hour_mode, as_of, cutoff
+) AS (
     SELECT 1, day, NULL::TIMESTAMP, false, 'boundary', day, day
     FROM (SELECT DATE '2019-02-15' AS day)
 ),

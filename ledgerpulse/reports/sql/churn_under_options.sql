@@ -1,4 +1,6 @@
-WITH scenarios (scenario, dated_before, loaded_before, completed_only, hour_mode, as_of, cutoff) AS (
+WITH scenarios (
+    scenario, dated_before, loaded_before, completed_only, hour_mode, as_of, cutoff
+) AS (
     SELECT [states, mode], NULL::TIMESTAMP, NULL::TIMESTAMP, states = 'completed', mode,
            DATE '2019-05-16', DATE '2019-05-01'
     FROM unnest(['all', 'completed']) s (states), unnest(['boundary', 'elapsed']) m (mode)

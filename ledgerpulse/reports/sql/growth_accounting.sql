@@ -4,7 +4,8 @@ WITH users AS (
     GROUP BY user_id
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(list_min(months)), max(list_max(months)), INTERVAL 1 MONTH)) AS m
+    SELECT
+        unnest(generate_series(min(list_min(months)), max(list_max(months)), INTERVAL 1 MONTH)) AS m
     FROM users
 ),
 states AS (

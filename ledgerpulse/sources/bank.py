@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from ledgerpulse.sources.schemas import SCHEMAS, conform
 
 Location = str | DataFrame
 
+TIMELINE_TABLES = ("bank_users", "bank_transactions", "notifications")
+SPEND_TABLES = ("bank_transactions", "bank_users", "country_code")
+
 
 def read_location(spark: SparkSession, location: Location) -> DataFrame:
     """A DataFrame as it is, Parquet at a path (anything with a slash), or a catalog table."""
@@ -62,6 +67,14 @@ class Bank:
             self._opened[name] = conform(found, SCHEMAS[name], name)
         return self._opened[name]
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several raw tables, whose files are listed and checked side by side."""
+        unopened = set(names) - set(self._opened)
+        if len(unopened) > 1:
+            with ThreadPoolExecutor() as pool:
+                list(pool.map(inheritable_thread_target(self.spark)(self.table), unopened))
+        return [self.table(name) for name in names]
+
     def stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """One raw table as a stream of the files that are, and will be, added to it."""
         schema = self.table(name).schema
@@ -79,7 +92,7 @@ class Bank:
 
     def hot_among(self, *names: str) -> HotKeys:
         """The users with too many rows in these tables together; nothing is read until needed."""
-        return HotKeys(lambda: union_all(map(self.table, names)))
+        return HotKeys(lambda: union_all(self.tables(*names)))
 
     def with_tables(self, **tables: DataFrame) -> Bank:
         """This bank with some tables narrowed to a part of their rows."""
@@ -89,12 +102,13 @@ class Bank:
 
     def where(self, condition: Column, *names: str) -> Bank:
         """This bank with only those rows of the named tables that meet the condition."""
-        return self.with_tables(**{name: self.table(name).where(condition) for name in names})
+        kept = (table.where(condition) for table in self.tables(*names))
+        return self.with_tables(**dict(zip(names, kept)))
 
     def before(self, day: date) -> Bank:
         """The bank's users, transactions and notifications that are dated before `day`."""
         dated = F.col("created_date") < instant(day)
-        return self.where(dated, "bank_users", "bank_transactions", "notifications")
+        return self.where(dated, *TIMELINE_TABLES)
 
     def sends(self, *details: str) -> DataFrame:
         """The distinct users, times and `details` of the notifications with a user and a time."""

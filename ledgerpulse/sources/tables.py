@@ -100,16 +100,18 @@ class StoredTable:
         folders = [*self._journal.latest.get("folders", ()), self._write(rows)]
         self._commit(rows, {"folders": folders}, notes)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> None:
-        """Let `rows` take the place of all stored rows with the same `key`, writing only them."""
-        entry = self._journal.latest
-        if not entry:
-            self.replace(rows, **notes)
-            return
-        upserts = [*entry.get("upserts", ()), self._write(rows)]
-        self._commit(rows, {"folders": entry["folders"], "upserts": upserts, "key": key}, notes)
+    def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> DataFrame:
+        """Let `rows` take the place of all stored rows with the same `key`.
+
+        Only they are written, and they are returned as stored.
+        """
+        entry, folder = self._journal.latest, self._write(rows)
+        upserts = [*entry.get("upserts", ()), folder] if entry else []
+        layout = {"folders": entry.get("folders", [folder]), "upserts": upserts, "key": key}
+        self._commit(rows, layout, notes)
         if len(upserts) >= MAX_UPSERT_LAYERS:
             self.compact()
+        return self._scan(rows.schema, [folder])
 
     def compact(self) -> None:
         """Rewrite the appended or upserted rows as a single folder."""
@@ -130,7 +132,9 @@ class StoredTable:
         return folder
 
     def _commit(self, rows: DataFrame, layout: dict, notes: dict) -> None:
-        self._journal.add({**layout, "notes": self.notes | notes, "schema": rows.schema.jsonValue()})
+        self._journal.add(
+            {**layout, "notes": self.notes | notes, "schema": rows.schema.jsonValue()}
+        )
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))

@@ -12,7 +12,7 @@ from ledgerpulse.operators.totals import BY_USER, merge_totals
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.sources.workspace import output_folder
-from ledgerpulse.streaming.lateness import is_on_time, noted_time
+from ledgerpulse.streaming.lateness import is_on_time
 from ledgerpulse.streaming.runner import UNTIL_DRAINED, Pace
 
 SILENCE = timedelta(days=30)
@@ -58,7 +58,8 @@ class InactivityAlerts:
         if self.spells.has_batch(batch):
             return
         (latest,) = activity.agg(F.max("created_date")).first()
-        now = max(noted_time(self.spells, "now"), latest or datetime.min)
+        before = datetime.fromisoformat(self.spells.notes.get("now", str(datetime.min)))
+        now = max(before, latest or before)
         spells = _short_spells(activity)
         if self.spells.version:
             stored = self.spells.read()

@@ -17,7 +17,7 @@ from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.sources.workspace import materialize, output_folder
-from ledgerpulse.streaming.lateness import advance_horizon, is_on_time
+from ledgerpulse.streaming.lateness import Progress, on_time_events
 from ledgerpulse.streaming.runner import UNTIL_DRAINED, Pace
 
 ANSWER_WITHIN = timedelta(hours=24)
@@ -57,17 +57,18 @@ class NotificationAnswers:
         """Take in one batch of on-time notifications and completed transactions."""
         if self.open_events.has_batch(batch):
             return
-        horizon = advance_horizon(self.open_events, arrivals)
-        events = union_all([arrivals, self.open_events.read(or_like=arrivals)]).drop("loaded_at")
+        progress = Progress.of(self.open_events).after(arrivals)
+        new_events = arrivals.drop("feed", "loaded_at")
+        events = union_all([new_events, self.open_events.read(or_like=new_events)])
         matched = materialize(match_answers(events))
 
-        time = F.col("created_date")
-        is_final = F.coalesce("answered_at", time + ANSWER_WITHIN) < instant(horizon)
+        time, horizon = F.col("created_date"), instant(progress.horizon)
+        is_final = F.coalesce("answered_at", time + ANSWER_WITHIN) < horizon
         if not self.outcomes.has_batch(batch):
             self.outcomes.append(matched.where(is_final), batch=batch)
-        recent_payments = events.where(F.isnull("reason") & (time >= instant(horizon)))
+        recent_payments = events.where(F.isnull("reason") & (time >= horizon))
         still_open = union_all([matched.where(~is_final), recent_payments])
-        self.open_events.replace(still_open, batch=batch, horizon=str(horizon))
+        self.open_events.replace(still_open, batch=batch, **progress._asdict())
 
     def read(self) -> DataFrame:
         """The final outcomes, and those of the latest notifications as far as they are known."""
@@ -81,16 +82,14 @@ def stream_notification_answers(
 ) -> DataFrame:
     """Report for every on-time notification the first completed transaction within a day, if any.
 
-    Files must be added in the order in which their rows were loaded.
+    Each table's files must be added in the order in which their rows were loaded.
     """
     bank = Bank.open(spark, source)
     folder = output_folder(spark, output, "notification-answers")
-    sent = pace.read(bank, "notifications").where(F.isnotnull("reason"))
-    payments = pace.read(bank, "bank_transactions").where(is_completed())
     arrivals = (
-        union_all([sent, payments])
-        .where(is_on_time())
-        .select("user_id", "created_date", "reason", "transaction_id", "loaded_at")
+        on_time_events(bank, pace)
+        .where(F.isnotnull("reason") | is_completed())
+        .select("user_id", "created_date", "reason", "transaction_id", "feed", "loaded_at")
     )
     answers = NotificationAnswers(spark, folder)
     pace.run(folder, outcomes=arrivals.writeStream.foreachBatch(answers.apply))

@@ -14,7 +14,7 @@ from ledgerpulse.operators.totals import BY_USER, merge_totals
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.sources.workspace import materialize, output_folder
-from ledgerpulse.streaming.lateness import advance_horizon, is_on_time
+from ledgerpulse.streaming.lateness import Progress, on_time_events
 from ledgerpulse.streaming.runner import UNTIL_DRAINED, Pace
 
 INSTANT_TOTALS = dict.fromkeys(INSTANT_COUNTS, F.sum)
@@ -45,14 +45,14 @@ class FatigueScores:
         """Take in one batch of on-time events."""
         if self.open_instants.has_batch(batch):
             return
-        horizon = advance_horizon(self.open_instants, events)
-        is_settled = F.col("created_date") < instant(horizon)
+        progress = Progress.of(self.open_instants).after(events)
+        is_settled = F.col("created_date") < instant(progress.horizon)
         unsettled = union_all([events, self.open_instants.read(or_like=events)])
         instants = materialize(merge_totals(unsettled, INSTANT_TOTALS, ["user_id", "created_date"]))
         if not self.scores.has_batch(batch):
             scores = notification_fatigue(self._recount(instants, is_settled))
             self.scores.upsert(scores, BY_USER, batch=batch)
-        self.open_instants.replace(instants.where(~is_settled), batch=batch, horizon=str(horizon))
+        self.open_instants.replace(instants.where(~is_settled), batch=batch, **progress._asdict())
 
     def _recount(self, instants: DataFrame, is_settled: Column) -> DataFrame:
         hot = HotKeys.of(instants)
@@ -81,13 +81,12 @@ def stream_notification_fatigue(
 ) -> DataFrame:
     """Keep each user's fatigue score current from the on-time transactions and notifications.
 
-    Files must be added in the order in which their rows were loaded.
+    Each table's files must be added in the order in which their rows were loaded.
     """
     bank = Bank.open(spark, source)
     folder = output_folder(spark, output, "live-fatigue")
-    arrivals = union_all(pace.read(bank, name) for name in ("bank_transactions", "notifications"))
-    events = count_events(arrivals.where(is_on_time())).select(
-        "user_id", "created_date", "loaded_at", *INSTANT_COUNTS
+    events = count_events(on_time_events(bank, pace)).select(
+        "user_id", "created_date", *INSTANT_COUNTS, "feed", "loaded_at"
     )
     scores = FatigueScores(spark, folder)
     pace.run(folder, scores=events.writeStream.foreachBatch(scores.apply))

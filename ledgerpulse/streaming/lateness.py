@@ -1,13 +1,20 @@
 """Which rows arrive in time, and how much of the past can therefore still change."""
 
+from __future__ import annotations
+
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerpulse.operators.joins import union_all
+from ledgerpulse.sources.bank import Bank
 from ledgerpulse.sources.tables import StoredTable
+from ledgerpulse.streaming.runner import Pace
 
 MAX_DELAY = timedelta(hours=48)
+FEEDS = ("bank_transactions", "notifications")
 
 
 class OutOfOrderError(RuntimeError):
@@ -24,21 +31,39 @@ def is_on_time() -> Column:
     return F.isnotnull("user_id") & F.isnotnull("created_date") & ~is_late()
 
 
-def noted_time(table: StoredTable, name: str) -> datetime:
-    """A time that was noted with the table's last write, or else the earliest there is."""
-    return datetime.fromisoformat(table.notes.get(name, str(datetime.min)))
+def on_time_events(bank: Bank, pace: Pace) -> DataFrame:
+    """The on-time transactions and notifications as one stream, with their table's name, `feed`."""
+    feeds = (pace.read(bank, name).withColumn("feed", F.lit(name)) for name in FEEDS)
+    return union_all(feeds).where(is_on_time())
 
 
-def advance_horizon(state: StoredTable, on_time: DataFrame) -> datetime:
-    """The time before which no event can be dated that arrives on time after this batch.
+class Progress(NamedTuple):
+    """The latest `loaded_at` seen in each feed, as text, which a job notes with its state.
 
-    This is a watermark, but one that follows `loaded_at`: a single row dated in the future would
-    push one on `created_date` past rows still to come. The last horizon is noted in `state`.
+    It serves as a watermark, but one that follows `loaded_at`: a single row dated in the future
+    would push a watermark on `created_date` past rows that are still to come.
     """
-    horizon = noted_time(state, "horizon")
-    earliest, last_load = on_time.agg(F.min("created_date"), F.max("loaded_at")).first()
-    if earliest is None:
-        return horizon
-    if earliest < horizon:
-        raise OutOfOrderError(f"got an event of {earliest}, but all before {horizon} is settled")
-    return max(horizon, last_load - MAX_DELAY)
+
+    loaded_until: dict[str, str]
+
+    @classmethod
+    def of(cls, state: StoredTable) -> Progress:
+        """The progress noted with the table's last write."""
+        return cls(state.notes.get("loaded_until", {}))
+
+    @property
+    def horizon(self) -> datetime:
+        """No on-time event still to come is dated before this; the slower feed decides."""
+        if len(self.loaded_until) < len(FEEDS):
+            return datetime.min
+        return datetime.fromisoformat(min(self.loaded_until.values())) - MAX_DELAY
+
+    def after(self, events: DataFrame) -> Progress:
+        """The progress once a batch of `on_time_events` is taken in."""
+        spans = events.groupBy("feed").agg(F.min("created_date"), F.max("loaded_at")).collect()
+        loaded_until = dict(self.loaded_until)
+        for feed, earliest, last_load in spans:
+            if earliest < self.horizon:
+                raise OutOfOrderError(f"{feed} has {earliest}, but up to {self.horizon} is settled")
+            loaded_until[feed] = max(str(last_load), loaded_until.get(feed, ""))
+        return Progress(loaded_until)

@@ -71,7 +71,9 @@ def churn_snapshots(snapshots: Snapshots) -> DataFrame:
 
 def score_snapshots(snapshots: Snapshots) -> DataFrame:
     """The engagement scores on each day, relative to the population of that day."""
-    features = engagement.engagement_features(snapshots.behaviour(), snapshots.tenure(), BY_SNAPSHOT)
+    features = engagement.engagement_features(
+        snapshots.behaviour(), snapshots.tenure(), BY_SNAPSHOT
+    )
     features = materialize(features.select(*BY_SNAPSHOT, *scoring.SCORE_COMPONENTS))
     scores = scoring.score_engagement(features, [SNAPSHOT]).dropna(subset="engagement_score")
     return scores.select(SNAPSHOT, "user_id", "engagement_score")
@@ -107,7 +109,8 @@ def monthly_churn_snapshots(
 ) -> DataFrame:
     """Backfill every user's churn status as it stood at the start of each month."""
     table = StoredTable(spark, output_folder(spark, output, "churn-snapshots"))
-    return backfill(Bank.open(spark, source), table, churn_snapshots, first_days(first, last), rerun)
+    days = first_days(first, last)
+    return backfill(Bank.open(spark, source), table, churn_snapshots, days, rerun)
 
 
 def monthly_engagement_scores(

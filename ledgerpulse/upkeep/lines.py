@@ -51,7 +51,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 class LineLoader:
-    """The tables `transactions` and `quarantine` under one folder; a line ends up in one of them."""
+    """The tables `transactions` and `quarantine` under one folder; each line ends up in one."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.transactions = StoredTable(spark, f"{folder}/transactions")

@@ -37,7 +37,9 @@ class CorrectedTransactions:
     def start_from(self, transactions: DataFrame) -> None:
         """Store the uncorrected transactions, unless that was done before."""
         if not self.transactions.version:
-            untouched = {"updates_applied": F.lit(0).cast("long"), "last_changed_at": _never_changed()}
+            untouched = {
+                "updates_applied": F.lit(0).cast("long"), "last_changed_at": _never_changed()
+            }
             self.transactions.replace(transactions.distinct().withColumns(untouched))
 
     def merge(self, updates: DataFrame) -> None:
@@ -49,8 +51,6 @@ class CorrectedTransactions:
         batch = updates.distinct()
         self.updates.append(batch.join(self.updates.read(or_like=batch), "update_id", "left_anti"))
         stored = self.transactions.read()
-        unmatched = batch.join(stored, "transaction_id", "left_anti").select(updates.columns)
-        self.unmatched.upsert(unmatched, ["update_id"])
 
         def last_given(name: str) -> Column:
             given = F.when(F.isnotnull(name), F.struct("changed_at", "update_id", name))
@@ -58,20 +58,22 @@ class CorrectedTransactions:
 
         corrections = (
             self.updates.read()
-            .join(batch, "transaction_id", "left_semi")
             .groupBy("transaction_id")
             .agg(
                 *map(last_given, CORRECTED_COLUMNS),
                 F.count("*").alias("updates_applied"),
                 F.max("changed_at").alias("last_changed_at"),
             )
+            .join(updates.select("transaction_id").distinct(), "transaction_id", "left_semi")
         )
         corrected = (
             stored.drop("updates_applied", "last_changed_at")
             .join(corrections, "transaction_id")
             .withColumns({name: F.coalesce(f"new_{name}", name) for name in CORRECTED_COLUMNS})
         )
-        self.transactions.upsert(corrected.select(stored.columns), ["transaction_id"])
+        matched = self.transactions.upsert(corrected.select(stored.columns), ["transaction_id"])
+        unmatched = batch.join(matched, "transaction_id", "left_anti").select(updates.columns)
+        self.unmatched.upsert(unmatched, ["update_id"])
 
 
 class CurrentUsers:

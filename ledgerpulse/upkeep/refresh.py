@@ -12,7 +12,7 @@ from ledgerpulse.functions.dates import instant
 from ledgerpulse.operators import profile, spend
 from ledgerpulse.operators.joins import join_null_safe, union_all
 from ledgerpulse.operators.skew import join_lookup
-from ledgerpulse.operators.totals import merge_pair, merge_totals
+from ledgerpulse.operators.totals import add_totals, merge_totals
 from ledgerpulse.plans.customers import Customers
 from ledgerpulse.plans.models import USER_DASH_COLUMNS
 from ledgerpulse.settings import DEFAULT_DATES, ReportingDates
@@ -83,12 +83,7 @@ def refresh_profiles(
     arrived = bank.where(load.holds_row(), *EVENT_TABLES)
     added = merge_totals(_profile_parts(arrived, load), PROFILE_TOTALS)
     if table.version:
-        packed = added.select("user_id", F.struct(*PROFILE_TOTALS).alias("added"))
-        merged = {
-            name: merge_pair(merge, F.col(name), F.col("added")[name]).cast(added.schema[name].dataType)
-            for name, merge in PROFILE_TOTALS.items()
-        }
-        rows = table.read().join(packed, "user_id").withColumns(merged)
+        rows = add_totals(table.read(), added, PROFILE_TOTALS)
     else:
         users = Customers(bank.spark, bank).users_devices
         users = profile.signup_cohort(profile.age_generation(users, dates.age_year))

@@ -1,4 +1,6 @@
-WITH scenarios (scenario, dated_before, loaded_before, completed_only, hour_mode, as_of, cutoff) AS (
+WITH scenarios (
+    scenario, dated_before, loaded_before, completed_only, hour_mode, as_of, cutoff
+) AS (
     SELECT batch::BIGINT, NULL::TIMESTAMP, until::TIMESTAMP, false, 'boundary',
            DATE '2019-05-16', DATE '2019-05-01'
     FROM (VALUES (1, '2019-04-01'), (2, '2019-05-01'), (3, NULL)) loads (batch, until)

@@ -1,4 +1,6 @@
-WITH scenarios (scenario, dated_before, loaded_before, completed_only, hour_mode, as_of, cutoff) AS (
+WITH scenarios (
+    scenario, dated_before, loaded_before, completed_only, hour_mode, as_of, cutoff
+) AS (
     SELECT day::DATE, day, NULL::TIMESTAMP, false, 'boundary', day::DATE, day::DATE
     FROM generate_series(DATE '2018-02-01', DATE '2019-05-01', INTERVAL 1 MONTH) months (day)
 )

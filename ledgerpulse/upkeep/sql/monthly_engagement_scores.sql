@@ -1,4 +1,6 @@
-WITH scenarios (scenario, dated_before, loaded_before, completed_only, hour_mode, as_of, cutoff) AS (
+WITH scenarios (
+    scenario, dated_before, loaded_before, completed_only, hour_mode, as_of, cutoff
+) AS (
     SELECT day::DATE, day, NULL::TIMESTAMP, false, 'boundary', day::DATE, day::DATE
     FROM generate_series(DATE '2019-01-01', DATE '2019-06-01', INTERVAL 1 MONTH) months (day)
 ),
@@ -15,7 +17,7 @@ reactions AS (
     SELECT
         scenario, user_id,
         count(notified_at) FILTER (reason NOTNULL) AS pairs,
-        (sum(date_diff('hour', notified_at, created_date)) FILTER (transactions_type NOTNULL))::DOUBLE
+        sum(date_diff('hour', notified_at, created_date)) FILTER (transactions_type NOTNULL)
             / count(notified_at) FILTER (transactions_type NOTNULL) AS response
     FROM events LEFT JOIN instants USING (scenario, user_id, created_date)
     GROUP BY ALL

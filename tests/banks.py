@@ -84,7 +84,7 @@ def _with_copies(draw: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def untidy_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """Rows for all raw tables: ties, copies, nulls, late and postdated rows, and one hot account."""
+    """Rows for all raw tables: ties, copies, nulls, late and postdated rows, a hot account."""
     draw = random.Random(seed)
     users = [_user(draw, user_id) for user_id in USERS]
     starts = {user["user_id"]: user["created_date"] for user in users}
@@ -97,7 +97,9 @@ def untidy_tables(seed: int = 7) -> dict[str, list[dict]]:
             event = {"user_id": owner, "created_date": time}
             event["loaded_at"] = (time or start) + draw.choice(DELAYS)
             if draw.random() < 0.35:
-                event |= {"reason": draw.choice(REASONS), "channel": draw.choice(["SMS", "PUSH", None])}
+                event |= {
+                    "reason": draw.choice(REASONS), "channel": draw.choice(["SMS", "PUSH", None])
+                }
                 notifications.append(event)
             else:
                 event |= {
@@ -111,7 +113,9 @@ def untidy_tables(seed: int = 7) -> dict[str, list[dict]]:
                 transactions.append(event)
 
     def change(update_id: int) -> dict:
-        return {"update_id": update_id, "changed_at": START + timedelta(days=15 * draw.randrange(17))}
+        return {
+            "update_id": update_id, "changed_at": START + timedelta(days=15 * draw.randrange(17))
+        }
 
     user_updates = [
         change(update_id)
@@ -136,7 +140,9 @@ def untidy_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "bank_transactions": _with_copies(draw, transactions),
         "notifications": _with_copies(draw, notifications),
-        "country_code": [{"alpha_3_code": long, "alpha_2_code": short} for long, short in COUNTRIES],
+        "country_code": [
+            {"alpha_3_code": long, "alpha_2_code": short} for long, short in COUNTRIES
+        ],
         "user_updates": _with_copies(draw, user_updates),
         "transaction_updates": _with_copies(draw, transaction_updates),
         "transaction_lines": [

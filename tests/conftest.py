@@ -50,7 +50,7 @@ def as_if_huge(spark):
 
 @pytest.fixture
 def crash_before_commit(monkeypatch):
-    """Arm one failure: the next journal entry of the named table is lost, after its data is written."""
+    """Arm one failure: the named table's next write stores its rows but is never committed."""
     add = Journal.add
 
     def arm(table: str, skip: int = 0) -> None:

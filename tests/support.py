@@ -40,7 +40,9 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
         return Decimal(str(value)) if kind == MONEY and value is not None else value
 
     schema = SCHEMAS[name]
-    records = [{key: typed(value, schema[key].dataType) for key, value in row.items()} for row in rows]
+    records = [
+        {key: typed(value, schema[key].dataType) for key, value in row.items()} for row in rows
+    ]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
@@ -57,7 +59,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

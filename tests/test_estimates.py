@@ -142,7 +142,9 @@ def journey_paths(tables: dict) -> list[list]:
     for row in tables["bank_transactions"]:
         if row["transactions_state"] == "COMPLETED" and row["created_date"]:
             paid[row["user_id"]].append(row["created_date"])
-    touches = {(row["user_id"], row["created_date"], row["reason"]) for row in tables["notifications"]}
+    touches = {
+        (row["user_id"], row["created_date"], row["reason"]) for row in tables["notifications"]
+    }
     reasons = defaultdict(list)
     for user, time, reason in sorted(touch for touch in touches if None not in touch):
         reasons[user, min((t for t in paid[user] if t > time), default=None)].append(reason)
@@ -170,7 +172,9 @@ def test_removal_effects_equal_walking_the_chain(spark, untidy_bank, as_if_huge)
     assert found.keys() == {reason for path in paths for reason in path[1:-1]}
     for reason, values in found.items():
         left = walk_chain(paths, reason)
-        assert values == approx((sum(reason in path for path in paths), base, left, 1 - left / base))
+        assert values == approx(
+            (sum(reason in path for path in paths), base, left, 1 - left / base)
+        )
 
 
 def test_a_reason_that_never_leads_to_a_conversion_has_no_effect_at_all(spark, tmp_path):
@@ -184,5 +188,7 @@ def test_a_reason_that_never_leads_to_a_conversion_has_no_effect_at_all(spark, t
             for user, day, reason in touches
         ],
     )
-    effects = by_key(journeys.notification_removal_effect(spark, folder), "reason", "removal_effect")
+    effects = by_key(
+        journeys.notification_removal_effect(spark, folder), "reason", "removal_effect"
+    )
     assert effects == {"A": approx(1), "B": approx(1 / 3), "DEAD": 0}

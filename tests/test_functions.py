@@ -16,7 +16,9 @@ def check(spark):
     """Assert that an expression of the schema's columns maps each key of `cases` to its value."""
 
     def run(expression, schema: str, cases: dict) -> None:
-        rows = small_table(spark, [key if isinstance(key, tuple) else (key,) for key in cases], schema)
+        rows = small_table(
+            spark, [key if isinstance(key, tuple) else (key,) for key in cases], schema
+        )
         results = rows.select(expression(*map(F.col, rows.columns))).collect()
         assert dict(zip(cases, (row[0] for row in results))) == cases
 
@@ -77,7 +79,9 @@ def test_first_days_run_across_the_year():
 
 def test_quotients_round_like_exact_decimals(check):
     def exact(count: int, days: int) -> float | None:
-        return float((Decimal(count) / days).quantize(Decimal("0.01"), ROUND_HALF_UP)) if days else None
+        if days == 0:
+            return None
+        return float((Decimal(count) / days).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
     cases = {(n, days): exact(n, days) for n in range(60) for days in (-200, -3, 0, 7, 40, 200)}
     assert cases[29, 200] == 0.15

@@ -106,7 +106,9 @@ def test_notification_response(spark, tmp_path):
 )
 def test_predictions_are_the_same_without_the_held_out_rows(spark, untidy_bank, job):
     bank = Bank.open(spark, untidy_bank)
-    blind = bank.before(DEFAULT_HOLDOUT.start).where(F.expr("changed_at < '2019-03-17'"), "user_updates")
+    blind = bank.before(DEFAULT_HOLDOUT.start).where(
+        F.expr("changed_at < '2019-03-17'"), "user_updates"
+    )
     seeing, unseeing = (job(spark, source) for source in (bank, blind))
     predicted = seeing.columns[-1]
     assert by_key(seeing, "user_id", predicted) == approx(by_key(unseeing, "user_id", predicted))
@@ -136,7 +138,9 @@ def test_uplift_finds_the_users_whom_messages_move(spark, tmp_path):
 
     def some_moments(count: int) -> list[tuple]:
         hours = range(225 * 24)
-        return [(n, start + timedelta(hours=h)) for n in range(200) for h in draw.sample(hours, count)]
+        return [
+            (n, start + timedelta(hours=h)) for n in range(200) for h in draw.sample(hours, count)
+        ]
 
     sent = some_moments(10)
     paid = some_moments(45) + [(n, time + timedelta(hours=2)) for n, time in sent if n % 2]
@@ -145,7 +149,8 @@ def test_uplift_finds_the_users_whom_messages_move(spark, tmp_path):
         bank_users=users,
         notifications=[{"user_id": n, "created_date": time} for n, time in sent],
         bank_transactions=[
-            {"user_id": n, "created_date": time, "transactions_state": "COMPLETED"} for n, time in paid
+            {"user_id": n, "created_date": time, "transactions_state": "COMPLETED"}
+            for n, time in paid
         ],
     )
     found = response.notification_uplift(spark, folder, output=str(tmp_path)).toPandas()
@@ -173,7 +178,9 @@ def test_churn_odds_maximise_the_penalised_likelihood(spark, untidy_bank):
         JOIN ({sql_definition("plan_score")}) USING (user_id)
         WHERE subscription_date NOTNULL AND last_action_date NOTNULL
     """
-    users = run_sql(f"SELECT coalesce(COLUMNS(*)::DOUBLE, 0) FROM ({terms})", untidy_bank).to_pandas()
+    users = run_sql(
+        f"SELECT coalesce(COLUMNS(*)::DOUBLE, 0) FROM ({terms})", untidy_bank
+    ).to_pandas()
     churned = users.pop("churned")
     found = odds.churn_drivers(spark, untidy_bank).toPandas().set_index("term")
     assert (found.nb_users == len(users)).all()
@@ -210,7 +217,8 @@ def points_table(spark, values: list[float]):
 
 def test_fewer_distinct_points_give_fewer_clusters(spark):
     placed, _ = structure.cluster_users(points_table(spark, [3.0, -1.0, 3.0]))
-    assert by_key(placed, "user_id", "cluster_id", "centre_distance") == {0: (2, 0), 1: (1, 0), 2: (2, 0)}
+    found = by_key(placed, "user_id", "cluster_id", "centre_distance")
+    assert found == {0: (2, 0), 1: (1, 0), 2: (2, 0)}
 
 
 def test_the_principal_score_follows_the_first_singular_vector(spark, untidy_bank, tmp_path):

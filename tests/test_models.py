@@ -56,7 +56,9 @@ def five_users(tmp_path_factory) -> str:
             transactions_type="CARD_PAYMENT",
         ),
         notifications=named("user_id created_date", NOTIFICATIONS, reason="WELCOME"),
-        country_code=named("alpha_2_code alpha_3_code", [("FR", "FRA"), ("GB", "GBR"), ("US", "USA")]),
+        country_code=named(
+            "alpha_2_code alpha_3_code", [("FR", "FRA"), ("GB", "GBR"), ("US", "USA")]
+        ),
     )
 
 

@@ -43,7 +43,9 @@ def test_all_nine_transitions(spark):
         "pair string, transactions_type_1 string, reason_1 string, "
         "transactions_type string, reason string",
     )
-    labels = by_key(timeline.label_transitions(rows), "pair", "description", "consecutive_notification")
+    labels = by_key(
+        timeline.label_transitions(rows), "pair", "description", "consecutive_notification"
+    )
     assert labels == {
         "ss": ("creation_of_account", 0),
         "ts": ("creation_of_account", 0),
@@ -59,13 +61,17 @@ def test_all_nine_transitions(spark):
 
 def test_the_long_gap_is_the_end_of_the_fourth_bucket(spark):
     gaps = [(size, day * 24 or None, 1) for size in (1, 3, 4, 5, 6, 10) for day in range(size)]
-    cadence = churn.activity_cadence(small_table(spark, gaps, "user_id long, gap_hours long, copies long"))
+    cadence = churn.activity_cadence(
+        small_table(spark, gaps, "user_id long, gap_hours long, copies long")
+    )
     assert by_key(cadence, "user_id", "_80th_percentile") == {1: 0, 3: 0, 4: 3, 5: 3, 6: 4, 10: 7}
 
 
 def test_a_run_of_equal_gaps_is_shared_among_buckets(spark):
     gaps = [(1, None, 1), (1, 5, 8), (1, 11, 3)]
-    buckets = churn.gap_buckets(small_table(spark, gaps, "user_id long, gap_hours long, copies long"))
+    buckets = churn.gap_buckets(
+        small_table(spark, gaps, "user_id long, gap_hours long, copies long")
+    )
     assert by_key(buckets, "bucket", "nb_events", "avg_gap_hours") == {
         1: (3, 5),
         2: (3, 5),
@@ -105,7 +111,9 @@ def test_churn_status_around_the_cutoff(spark):
         [(name, *case[:2]) for name, case in cases.items()],
         "name string, subscription_date date, churned_date date",
     )
-    found = by_key(churn.churn_status(rows), "name", "month_when_churned", "day_when_churned", "churned")
+    found = by_key(
+        churn.churn_status(rows), "name", "month_when_churned", "day_when_churned", "churned"
+    )
     assert found == {name: case[2] for name, case in cases.items()}
 
 

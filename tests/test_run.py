@@ -36,7 +36,9 @@ def test_resuming_and_rebuilding(spark, untidy_bank, tmp_path, crash_before_comm
     assert versions(tables) == [1, 1, 2, 2, 2]
     for name, table in tables.items():
         assert_as_defined(table.read(), name, untidy_bank)
-        assert model_status(spark, output)[name] == {"status": "built", "rows": table.read().count()}
+        assert model_status(spark, output)[name] == {
+            "status": "built", "rows": table.read().count()
+        }
 
     later = ReportingDates(as_of=date(2019, 6, 1))
     assert versions(build_models(bank, output, later)) == [2, 2, 3, 3, 3]

@@ -36,7 +36,9 @@ def lopsided_events(spark, size: int = 24_000):
     number = F.col("id")
     owner = F.when(number % 2 == 0, 0).when(number % 10 != 1, number % 3000)
     time = F.lit("2019-01-01").cast("timestamp_ntz") + F.make_dt_interval(mins=number.cast("int"))
-    return spark.range(size, numPartitions=16).select(owner.alias("user_id"), time.alias("created_date"))
+    return spark.range(size, numPartitions=16).select(
+        owner.alias("user_id"), time.alias("created_date")
+    )
 
 
 def test_hot_keys_are_the_heavy_ones(spark, as_if_huge):
@@ -81,7 +83,8 @@ def test_totals_as_of_equal_a_pairwise_join(spark, backwards):
     draw = random.Random(3)
     times = [at("2019-01-01") + timedelta(minutes=20 * step) for step in range(25)] + [None]
     probes, facts = (
-        [(draw.choice([1, 2, 3, None]), draw.choice(times), n) for n in range(150)] for _ in range(2)
+        [(draw.choice([1, 2, 3, None]), draw.choice(times), n) for n in range(150)]
+        for _ in range(2)
     )
     moment = "user_id long, created_date timestamp_ntz"
     found = totals_as_of(
@@ -103,7 +106,9 @@ def test_totals_as_of_equal_a_pairwise_join(spark, backwards):
 @pytest.mark.parametrize("binned", [False, True])
 def test_medians_from_counts(spark, binned):
     draw = random.Random(5)
-    groups = {name: [draw.randrange(-20, 20) for _ in range(name or 7)] for name in (1, 2, 50, None)}
+    groups = {
+        name: [draw.randrange(-20, 20) for _ in range(name or 7)] for name in (1, 2, 50, None)
+    }
     rows = [(name, value) for name, values in groups.items() for value in values]
     counts = small_table(spark, rows, "name long, x long").groupBy("name", "x").count()
     placed = count_below(counts, ["name"], ["x"], F.floor(F.col("x") / 8) if binned else None)
@@ -124,7 +129,13 @@ def test_long_chains_stars_and_loops(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["user_dash", "churners", "engagement_score_kpi", "trailing_activity", "notification_before_after"],
+    [
+        "user_dash",
+        "churners",
+        "engagement_score_kpi",
+        "trailing_activity",
+        "notification_before_after",
+    ],
 )
 def test_large_inputs_get_no_pairing_broadcast_or_python(spark, untidy_bank, as_if_huge, name):
     plan = physical_plan(JOBS[name](spark, untidy_bank))
@@ -144,7 +155,8 @@ def test_the_profile_reads_the_transactions_once(spark, untidy_bank):
 
 
 def test_cadence_and_responses_share_one_shuffle(spark, untidy_bank):
-    assert physical_plan(JOBS["notification_receptiveness"](spark, untidy_bank)).count("Exchange") == 1
+    plan = physical_plan(JOBS["notification_receptiveness"](spark, untidy_bank))
+    assert plan.count("Exchange") == 1
 
 
 def test_leaders_are_picked_before_the_shuffle(spark, untidy_bank):

@@ -23,12 +23,15 @@ def pairs(spark, *rows):
 def test_missing_and_mistyped_columns_are_reported_together(spark, untidy_bank):
     users = Bank.open(spark, untidy_bank).users
     broken = users.drop("plan").withColumn("birth_year", F.col("birth_year").cast("string"))
-    with pytest.raises(SchemaError, match="bank_users: birth_year is string, not bigint; plan is missing"):
+    faults = "bank_users: birth_year is string, not bigint; plan is missing"
+    with pytest.raises(SchemaError, match=faults):
         Bank(spark, {"bank_users": broken}).table("bank_users")
 
 
 def test_further_columns_and_their_order_do_not_matter(spark):
-    devices = small_table(spark, [("x", "Apple", 1)], "note string, devices_type string, user_id long")
+    devices = small_table(
+        spark, [("x", "Apple", 1)], "note string, devices_type string, user_id long"
+    )
     assert Bank(spark, {"devices": devices}).devices.collect() == [(1, "Apple")]
 
 

@@ -38,7 +38,10 @@ class Feed:
         times = sorted(row["loaded_at"] for row in self.tables["bank_transactions"])
         cuts = [times[len(times) * part // parts] for part in range(1, parts)]
         return [
-            {name: [r for r in self.tables[name] if start <= r["loaded_at"] < end] for name in STREAMED}
+            {
+                name: [row for row in self.tables[name] if start <= row["loaded_at"] < end]
+                for name in STREAMED
+            }
             for start, end in pairwise([at("2000-01-01"), *cuts, at("2100-01-01")])
         ]
 
@@ -117,9 +120,12 @@ def test_a_late_transaction_breaks_a_pair_and_old_state_is_dropped(feed):
     assert pairs() == 1
     feed.deliver(bank_transactions=[payment(1, "2019-01-01 11:00", loaded="2019-01-03 11:00")])
     assert pairs() == 0
-    feed.deliver(notifications=[message(1, "2019-02-01 10:00")])
+    feed.deliver(
+        notifications=[message(1, "2019-02-01 10:00")],
+        bank_transactions=[payment(1, "2019-02-01 11:00", number=1)],
+    )
     assert pairs() == 1
-    assert StoredTable(feed.spark, f"{feed.output}/open_instants").read().count() == 1
+    assert StoredTable(feed.spark, f"{feed.output}/open_instants").read().count() == 2
 
     feed.deliver(notifications=[message(1, "2019-01-05 10:00")])
     with pytest.raises(StreamingQueryException, match="OutOfOrderError"):
@@ -128,7 +134,7 @@ def test_a_late_transaction_breaks_a_pair_and_old_state_is_dropped(feed):
 
 def test_an_outcome_is_written_only_when_it_is_final(feed):
     def answer_and_final_rows() -> tuple:
-        answer = feed.run("stream_notification_answers").first().transaction_id
+        answer = feed.run("stream_notification_answers").where("user_id = 1").first().transaction_id
         return answer, StoredTable(feed.spark, f"{feed.output}/outcomes").read().count()
 
     feed.deliver(
@@ -138,15 +144,20 @@ def test_an_outcome_is_written_only_when_it_is_final(feed):
     assert answer_and_final_rows() == (1, 0)
     earlier = payment(1, "2019-01-01 11:00", loaded="2019-01-03 09:00", number=2)
     feed.deliver(bank_transactions=[earlier, payment(2, "2019-01-09 00:00", number=3)])
+    # A copy of the notification can still come for as long as that feed has not moved on.
+    assert answer_and_final_rows() == (2, 0)
+    feed.deliver(notifications=[message(1, "2019-01-01 10:00"), message(2, "2019-01-09 00:00")])
     assert answer_and_final_rows() == (2, 1)
 
 
 def test_alerts_are_raised_by_the_clock_then_closed_or_withdrawn(feed):
     def alerts(*payments: dict) -> dict:
         feed.deliver(bank_transactions=list(payments))
-        return {row.user_id: row.returned_at for row in feed.run("stream_inactivity_alerts").collect()}
+        return {
+            row.user_id: row.returned_at for row in feed.run("stream_inactivity_alerts").collect()
+        }
 
-    assert alerts(payment(1, "2019-01-01"), payment(2, "2019-01-01"), payment(3, "2019-01-31")) == {}
+    assert not alerts(payment(1, "2019-01-01"), payment(2, "2019-01-01"), payment(3, "2019-01-31"))
     assert alerts(payment(3, "2019-01-31 00:00:01")) == {1: None, 2: None}
     just_in_time = payment(2, "2019-01-31", loaded="2019-02-01")
     assert alerts(payment(1, "2019-02-01"), just_in_time) == {1: at("2019-02-01")}
