@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.numbers import flag
-from ledgerpulse.operators.sequences import running_totals, slice_by_hour
+from ledgerpulse.operators.sequences import running_totals, slice_by_time
 from ledgerpulse.operators.skew import HotKeys
 
 
@@ -59,7 +59,7 @@ def plan_stretches(versions: DataFrame, hot: HotKeys | None = None) -> DataFrame
         return ended.select("user_id", number, "plan", "valid_from", "valid_to")
 
     sides = (hot or HotKeys.of(versions)).split(winners)
-    return sides.hot_only(lambda rows: slice_by_hour(rows, "valid_from")).both(cut).union()
+    return sides.hot_only(lambda rows: slice_by_time(rows, "valid_from")).both(cut).union()
 
 
 def plans_over_time(users: DataFrame, updates: DataFrame) -> DataFrame:

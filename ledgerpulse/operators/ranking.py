@@ -13,12 +13,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """Sort all rows and number them from 1. The result's partitions are sorted, disjoint ranges.
 
     Each range is numbered on its own and shifted by the sizes of those before it, so only one
-    count per partition is collected.
+    count per partition is collected. Rows that tie in `order` share a range, so it must break
+    large ties.
     """
     ranges = (
-        # Equal rows from different input partitions may part, so that copies spread over tasks.
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select(
             *rows.columns,

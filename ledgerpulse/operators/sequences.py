@@ -1,9 +1,9 @@
 """Computations along each user's history that stay parallel when one history is huge.
 
 An ordinary user's rows are sorted in one window. A hot user's rows are first condensed per
-instant and then cut into clock hours: each hour is sorted on its own, and what earlier hours
-contribute is carried in from a table with one row per hour. A task therefore sees at most one
-hour of a hot user's distinct instants, or one row per hour of the calendar.
+instant and then cut into slices of time, an hour by default: each slice is sorted on its own, and
+what earlier slices contribute is carried in from a table with one row per slice. A window therefore
+holds at most one slice of a hot user's distinct instants, or one row per slice of the calendar.
 """
 
 from collections.abc import Sequence
@@ -11,19 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerpulse.functions.dates import TICK, hour_index
+from ledgerpulse.functions.dates import EPOCH, TICK, instant
 from ledgerpulse.operators.joins import union_all
 from ledgerpulse.operators.skew import HotKeys, Sides
 from ledgerpulse.operators.totals import Totals, merge_pair, merge_totals
+from ledgerpulse.settings import SLICE_SECONDS, tuning
 
 MOMENT = ["user_id", "created_date"]
 SLICE = "_slice"
 UNDATED_SLICE = -(2**62)
 
 
-def slice_by_hour(rows: DataFrame, time: str = "created_date") -> DataFrame:
-    """Mark rows so that `in_order` and `running_totals` work on each clock hour separately."""
-    return rows.withColumn(SLICE, F.coalesce(hour_index(time), F.lit(UNDATED_SLICE)))
+def slice_by_time(rows: DataFrame, time: str = "created_date") -> DataFrame:
+    """Mark rows so that `in_order` and `running_totals` work on each slice of time separately."""
+    seconds = (F.col(time) - instant(EPOCH)).cast("long")
+    number = F.floor(seconds / tuning(rows.sparkSession, SLICE_SECONDS))
+    return rows.withColumn(SLICE, F.coalesce(number, F.lit(UNDATED_SLICE)))
 
 
 def gather_by_user(sides: Sides, totals: Totals) -> DataFrame:
@@ -62,7 +65,7 @@ def merge_instants(events: DataFrame, counts: Sequence[str], hot: HotKeys) -> Si
     sides = hot.split(events)
     ordinary = sides.ordinary.select(*MOMENT, *added, _leads_tie(by_time).alias("_first"))
     return Sides(ordinary.where("_first").drop("_first"), sides.hot).hot_only(
-        lambda rows: slice_by_hour(merge_totals(rows, dict.fromkeys(counts, F.sum), MOMENT))
+        lambda rows: slice_by_time(merge_totals(rows, dict.fromkeys(counts, F.sum), MOMENT))
     )
 
 
@@ -155,7 +158,7 @@ def totals_as_of(
     hot_facts = _without_copies(known.hot, once_by)
     # Probes that share an instant share their answer, so each instant is asked about only once.
     instants = merge_totals(union_all([hot_probes, hot_facts]), {**totals, "_probe": F.max}, MOMENT)
-    answers = answer(slice_by_hour(instants)).select(*MOMENT, *totals)
+    answers = answer(slice_by_time(instants)).select(*MOMENT, *totals)
     return Sides(ordinary, hot_probes.drop(*totals).join(answers, MOMENT, "left")).union()
 
 

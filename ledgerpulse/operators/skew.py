@@ -15,20 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = "spark.ledgerpulse.hotKeyRows"
-BROADCAST_BYTES = "spark.ledgerpulse.broadcastBytes"
-DEFAULTS = {HOT_KEY_ROWS: 50_000, BROADCAST_BYTES: 10 * 1024 * 1024}
+from ledgerpulse.settings import BROADCAST_BYTES, HOT_KEY_ROWS, tuning
 
-# The heaviest keys are listed first, so an unlisted key holds at most this fraction of all rows.
+# The heaviest keys are listed first, so an unlisted key holds at most one row in this many.
 MAX_HOT_KEYS = 10_000
 # Key sizes are estimated from a draw in which a key at the threshold shows up this many times.
 SIGHTINGS_AT_THRESHOLD = 500
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))
-
-
 class Sides(NamedTuple):
     """A table's rows of ordinary keys, and those of hot keys or None when no key is hot."""
 
@@ -80,7 +74,7 @@ class HotKeys:
             # What every task could be sent whole cannot overload one.
             return []
         keys = rows.select(self.key)
-        threshold = _setting(keys, HOT_KEY_ROWS)
+        threshold = tuning(keys.sparkSession, HOT_KEY_ROWS)
         fraction = min(1.0, SIGHTINGS_AT_THRESHOLD / max(threshold, 1))
         sizes = keys.sample(fraction, seed=0).groupBy(self.key).count()
         heaviest = sizes.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
@@ -105,7 +99,7 @@ class HotKeys:
 def is_small(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.ledgerpulse.broadcastBytes`."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _setting(table, BROADCAST_BYTES)
+    return int(str(estimate)) <= tuning(table.sparkSession, BROADCAST_BYTES)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

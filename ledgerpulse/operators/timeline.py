@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.functions.dates import hours_between
 from ledgerpulse.functions.numbers import flag
-from ledgerpulse.operators.sequences import in_order, running_totals, slice_by_hour
+from ledgerpulse.operators.sequences import in_order, running_totals, slice_by_time
 from ledgerpulse.operators.skew import HotKeys, Sides, explode_range
 from ledgerpulse.operators.totals import merge_totals
 
@@ -52,7 +52,7 @@ def pair_events(events: DataFrame, hot: HotKeys | None = None) -> Sides:
     remembered = ["created_date", *details]
 
     def collapse(rows: DataFrame) -> DataFrame:
-        return slice_by_hour(merge_totals(rows, {"copies": F.sum}, events.columns))
+        return slice_by_time(merge_totals(rows, {"copies": F.sum}, events.columns))
 
     def look_back(rows: DataFrame) -> DataFrame:
         by_time = in_order(rows, ["created_date"])

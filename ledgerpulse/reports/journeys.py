@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpulse.operators.sequences import next_event_time, running_totals, slice_by_hour
+from ledgerpulse.operators.sequences import next_event_time, running_totals, slice_by_time
 from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.workspace import materialize, small_table
@@ -29,7 +29,7 @@ def count_steps(touches: DataFrame, hot: HotKeys) -> DataFrame:
             F.isnotnull("next_at").alias("converted"),
         )
 
-    every_step = hot.split(touches).hot_only(slice_by_hour).both(steps).union()
+    every_step = hot.split(touches).hot_only(slice_by_time).both(steps).union()
     return every_step.groupBy(*every_step.columns).count()
 
 

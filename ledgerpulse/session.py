@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Event rows are narrow and compress well, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # No stream waits for a watermark to emit rows, so old state can go with the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Lets Spark drop a stream's checkpoints of past batches once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles more than the default 100 classes, and loads and batches repeat their plans.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.

@@ -19,7 +19,8 @@ from ledgerpulse.sources.schemas import SCHEMAS, conform
 
 Location = str | DataFrame
 
-TIMELINE_TABLES = ("bank_users", "bank_transactions", "notifications")
+EVENT_TABLES = ("bank_transactions", "notifications")
+TIMELINE_TABLES = ("bank_users", *EVENT_TABLES)
 SPEND_TABLES = ("bank_transactions", "bank_users", "country_code")
 
 
@@ -45,6 +46,7 @@ class Bank:
         self.spark = spark
         self._locations = dict(locations)
         self._opened: dict[str, DataFrame] = {}
+        self._checked: dict[str, DataFrame] = {}
         self.hot_spenders = self.hot_among("bank_transactions")
         self.hot_users = self.hot_among("bank_transactions", "notifications")
 
@@ -60,13 +62,18 @@ class Bank:
         """The bank whose tables are `<database>.<table>`; `database` may name a catalog too."""
         return cls(spark, {name: f"{database}.{name}" for name in SCHEMAS})
 
-    def table(self, name: str) -> DataFrame:
-        """One raw table; raises `SchemaError` on a missing or mistyped column."""
+    def _whole(self, name: str) -> DataFrame:
+        """A raw table with all the columns that it has."""
         if name not in self._opened:
-            found = read_location(self.spark, self._locations[name])
-            self._opened[name] = conform(found, SCHEMAS[name], name)
+            self._opened[name] = read_location(self.spark, self._locations[name])
         return self._opened[name]
 
+    def table(self, name: str) -> DataFrame:
+        """One raw table's declared columns; raises `SchemaError` if one is missing or mistyped."""
+        if name not in self._checked:
+            self._checked[name] = conform(self._whole(name), SCHEMAS[name], name)
+        return self._checked[name]
+
     def tables(self, *names: str) -> list[DataFrame]:
         """Several raw tables, whose files are listed and checked side by side."""
         unopened = set(names) - set(self._opened)
@@ -88,14 +95,14 @@ class Bank:
             # A file stream watches a folder or a pattern, so a lone file is named by a pattern.
             folder, _, file = location.rpartition("/")
             location = f"{folder}/{{{file}}}"
-        return reader.schema(schema).parquet(location)
+        return reader.schema(schema).parquet(location).select(*schema.names)
 
     def hot_among(self, *names: str) -> HotKeys:
         """The users with too many rows in these tables together; nothing is read until needed."""
         return HotKeys(lambda: union_all(self.tables(*names)))
 
     def with_tables(self, **tables: DataFrame) -> Bank:
-        """This bank with some tables narrowed to a part of their rows."""
+        """This bank with some tables replaced by versions of them that have no other hot users."""
         narrowed = Bank(self.spark, {**self._locations, **self._opened, **tables})
         narrowed.hot_spenders, narrowed.hot_users = self.hot_spenders, self.hot_users
         return narrowed
@@ -110,6 +117,20 @@ class Bank:
         dated = F.col("created_date") < instant(day)
         return self.where(dated, *TIMELINE_TABLES)
 
+    def loaded_between(self, start: date | None, end: date | None) -> Bank:
+        """The bank with only the events loaded from `start` to before `end`; None is open.
+
+        Spark cannot skip Parquet files by a zone-less timestamp. If a table is partitioned by
+        `loaded_on`, the day of `loaded_at`, that is used instead and other days stay unread.
+        """
+
+        def loaded(events: DataFrame) -> DataFrame:
+            day = F.col("loaded_on") if "loaded_on" in events.columns else F.to_date("loaded_at")
+            since = events.where(day >= start) if start else events
+            return since.where(day < end) if end else since
+
+        return self.with_tables(**{name: loaded(self._whole(name)) for name in EVENT_TABLES})
+
     def sends(self, *details: str) -> DataFrame:
         """The distinct users, times and `details` of the notifications with a user and a time."""
         moment = ["user_id", "created_date"]

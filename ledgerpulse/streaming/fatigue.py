@@ -8,7 +8,7 @@ from ledgerpulse.functions.numbers import sum_or_zero
 from ledgerpulse.operators.engagement import notification_fatigue, notification_pairs
 from ledgerpulse.operators.instants import INSTANT_COUNTS, count_events, look_back
 from ledgerpulse.operators.joins import union_all
-from ledgerpulse.operators.sequences import slice_by_hour
+from ledgerpulse.operators.sequences import slice_by_time
 from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.operators.totals import BY_USER, merge_totals
 from ledgerpulse.sources.bank import Bank, Source
@@ -21,7 +21,7 @@ INSTANT_TOTALS = dict.fromkeys(INSTANT_COUNTS, F.sum)
 
 
 def _count_pairs(instants: DataFrame, hot: HotKeys, is_settled: Column) -> DataFrame:
-    linked = hot.split(instants).hot_only(slice_by_hour).both(look_back).union()
+    linked = hot.split(instants).hot_only(slice_by_time).both(look_back).union()
     return linked.groupBy("user_id").agg(
         F.sum(notification_pairs()).alias("notification_pairs"),
         sum_or_zero(F.when(is_settled, notification_pairs())).alias("settled_pairs"),

@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpulse.operators.joins import union_all
-from ledgerpulse.sources.bank import Bank
+from ledgerpulse.sources.bank import EVENT_TABLES, Bank
 from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.streaming.runner import Pace
 
 MAX_DELAY = timedelta(hours=48)
-FEEDS = ("bank_transactions", "notifications")
 
 
 class OutOfOrderError(RuntimeError):
@@ -33,7 +32,7 @@ def is_on_time() -> Column:
 
 def on_time_events(bank: Bank, pace: Pace) -> DataFrame:
     """The on-time transactions and notifications as one stream, with their table's name, `feed`."""
-    feeds = (pace.read(bank, name).withColumn("feed", F.lit(name)) for name in FEEDS)
+    feeds = (pace.read(bank, name).withColumn("feed", F.lit(name)) for name in EVENT_TABLES)
     return union_all(feeds).where(is_on_time())
 
 
@@ -54,7 +53,7 @@ class Progress(NamedTuple):
     @property
     def horizon(self) -> datetime:
         """No on-time event still to come is dated before this; the slower feed decides."""
-        if len(self.loaded_until) < len(FEEDS):
+        if len(self.loaded_until) < len(EVENT_TABLES):
             return datetime.min
         return datetime.fromisoformat(min(self.loaded_until.values())) - MAX_DELAY
 

@@ -1,15 +1,23 @@
 """Handing the timeline to tools that read files in order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerpulse.operators.ranking import number_rows
-from ledgerpulse.operators.timeline import EVENT_COLUMNS
 from ledgerpulse.plans.customers import Customers
 from ledgerpulse.sources.bank import Source
 from ledgerpulse.sources.tables import store
 from ledgerpulse.sources.workspace import output_folder
 
 
+def number_events(timeline: DataFrame) -> DataFrame:
+    """The events sorted by all their columns, nulls first, with a running `event_number`."""
+    # An event's place in the scanned files tells copies apart, so that many tasks can share them.
+    distinct = timeline.withColumn("copy", F.monotonically_increasing_id())
+    numbered = number_rows(distinct, distinct.columns, "event_number")
+    return numbered.select("event_number", *timeline.columns)
+
+
 def sorted_timeline_export(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
@@ -17,6 +25,5 @@ def sorted_timeline_export(
 
     Each file is sorted and covers a range of its own, and the ranges follow the file names.
     """
-    numbered = number_rows(Customers(spark, source).timeline, EVENT_COLUMNS, "event_number")
-    folder = output_folder(spark, output, "timeline")
-    return store(numbered.select("event_number", *EVENT_COLUMNS), folder)
+    numbered = number_events(Customers(spark, source).timeline)
+    return store(numbered, output_folder(spark, output, "timeline"))

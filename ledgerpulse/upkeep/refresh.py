@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpulse.functions.dates import instant
 from ledgerpulse.operators import profile, spend
 from ledgerpulse.operators.joins import join_null_safe, union_all
 from ledgerpulse.operators.skew import join_lookup
@@ -16,11 +15,10 @@ from ledgerpulse.operators.totals import add_totals, merge_totals
 from ledgerpulse.plans.customers import Customers
 from ledgerpulse.plans.models import USER_DASH_COLUMNS
 from ledgerpulse.settings import DEFAULT_DATES, ReportingDates
-from ledgerpulse.sources.bank import Bank, Source
+from ledgerpulse.sources.bank import EVENT_TABLES, Bank, Source
 from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.sources.workspace import materialize, output_folder
 
-EVENT_TABLES = ("bank_transactions", "notifications")
 LOAD_BOUNDARIES = (date(2019, 4, 1), date(2019, 5, 1))
 
 # What the profile table keeps per user so that it never has to read a load again.
@@ -35,15 +33,6 @@ class Load:
     start: date | None
     end: date | None
 
-    def holds_row(self) -> Column:
-        """Whether a row's `loaded_at` lies in this load."""
-        loaded_at, holds = F.col("loaded_at"), F.lit(True)
-        if self.start:
-            holds &= loaded_at >= instant(self.start)
-        if self.end:
-            holds &= loaded_at < instant(self.end)
-        return holds
-
     def notes(self) -> dict:
         """What a table records on taking this load."""
         return {"batch": self.number, "loaded_until": str(self.end)}
@@ -80,7 +69,7 @@ def refresh_profiles(
     """Add one load to the stored `user_dash`; the first load creates it from all users."""
     if not load.is_due(table):
         return
-    arrived = bank.where(load.holds_row(), *EVENT_TABLES)
+    arrived = bank.loaded_between(load.start, load.end)
     added = merge_totals(_profile_parts(arrived, load), PROFILE_TOTALS)
     if table.version:
         rows = add_totals(table.read(), added, PROFILE_TOTALS)
@@ -100,13 +89,12 @@ def refresh_profiles(
 
 def _histories_touched(bank: Bank, load: Load) -> Bank:
     """The users who acted in this load, with all of their rows that have arrived by its end."""
-    # Churn ignores the notifications that have a reason.
-    bank = bank.where(F.isnull("reason"), "notifications")
-    arrived = bank.where(load.holds_row(), *EVENT_TABLES)
+    # Churn ignores the notifications that have a reason, so those touch nobody.
+    arrived = bank.loaded_between(load.start, load.end).where(F.isnull("reason"), "notifications")
     if load.start is None:
         return arrived
-    touched = union_all(arrived.table(name).select("user_id") for name in EVENT_TABLES).distinct()
-    earlier = bank.where(F.col("loaded_at") < instant(load.start), *EVENT_TABLES)
+    touched = union_all(arrived.tables(*EVENT_TABLES)).select("user_id").distinct()
+    earlier = bank.loaded_between(None, load.start)
 
     def history(name: str) -> DataFrame:
         # Earlier rows without a user match nothing here, and have no gaps to contribute either.

@@ -1,7 +1,7 @@
 import pytest
 
-from ledgerpulse.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
 from ledgerpulse.session import build_session
+from ledgerpulse.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from ledgerpulse.sources.files import Journal
 from tests.banks import untidy_tables
 from tests.support import SimulatedCrash, settings, write_bank

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerpulse.jobs import all_jobs
-from ledgerpulse.operators.ranking import count_below, median, number_rows
+from ledgerpulse.operators.ranking import count_below, median
 from ledgerpulse.operators.sequences import totals_as_of
 from ledgerpulse.operators.skew import HotKeys, explode_range, join_lookup
 from ledgerpulse.operators.timeline import previous_event
 from ledgerpulse.operators.trees import trace_trees
 from ledgerpulse.sources.workspace import small_table
+from ledgerpulse.upkeep.export import number_events
 from tests.support import at, by_key, physical_plan, settings
 
 JOBS = all_jobs()
@@ -70,9 +71,9 @@ def test_a_long_range_is_spread_over_tasks(spark, fixed_partitions):
 
 
 def test_copies_are_numbered_by_many_tasks(spark, fixed_partitions):
-    numbered = number_rows(lopsided_events(spark).select("user_id"), ["user_id"], "number")
+    numbered = number_events(lopsided_events(spark).select("user_id"))
     rows = numbered.collect()
-    assert [row.number for row in rows] == list(range(1, 24_001))
+    assert [row.event_number for row in rows] == list(range(1, 24_001))
     owners = [-1 if row.user_id is None else row.user_id for row in rows]
     assert owners == sorted(owners)
     assert largest_share(numbered) < 0.3

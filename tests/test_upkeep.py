@@ -99,13 +99,27 @@ def test_late_changes_recut_plan_periods(spark, bank, untidy_bank, tmp_path, cra
 def test_profiles_need_only_the_new_load(spark, bank, untidy_bank, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for load in refresh.cut_loads([date(2018, 12, 1), date(2019, 3, 1)]):
-        only_this_load = bank.where(load.holds_row(), *refresh.EVENT_TABLES)
+        only_this_load = bank.loaded_between(load.start, load.end)
         for _ in range(2):
             refresh.refresh_profiles(only_this_load, table, load)
     assert table.version == 3
     assert_as_defined(table.read().select(*USER_DASH_COLUMNS), "user_dash", untidy_bank)
 
 
+def test_earlier_days_of_a_partitioned_table_are_not_read(spark, bank, tmp_path):
+    path, start = tmp_path / "transactions", date(2019, 4, 1)
+    spring = bank.transactions.where("loaded_at BETWEEN '2019-03-25' AND '2019-04-10'")
+    spring.withColumn("loaded_on", F.to_date("loaded_at")).write.parquet(
+        str(path), partitionBy="loaded_on"
+    )
+    partitioned = bank.with_tables(bank_transactions=spark.read.parquet(str(path)))
+    for file in path.glob("loaded_on=2019-03-*/*.parquet"):
+        # Made-up damage: reading one of these files would fail.
+        file.write_bytes(b"not parquet")
+    recent = partitioned.loaded_between(start, None).transactions
+    assert len(recent.collect()) == spring.where(f"loaded_at >= '{start}'").count() > 0
+
+
 def test_a_load_may_not_be_skipped(spark, bank, tmp_path):
     _, second, _ = refresh.cut_loads(refresh.LOAD_BOUNDARIES)
     with pytest.raises(ValueError, match="left off"):
