@@ -15,14 +15,17 @@ from ledgerpulse.streaming.runner import Pace
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _HOURS = {"type": lambda text: timedelta(hours=float(text)), "metavar": "HOURS"}
 
-# How an option is read, by the type of the parameter's default. Any other is read as text.
+# How an option is read: by the parameter's name, else by the type of its default, else as text.
 _READERS = {
+    "boundaries": {**_DAY, "nargs": "*"},
+    "rerun": {**_DAY, "nargs": "+"},
+    "until": _DAY,
+    "limits": {"type": int, "nargs": "+"},
     date: _DAY,
     timedelta: _HOURS,
     int: {"type": int},
     float: {"type": float},
 }
-_LIST_READERS = {"rerun": _DAY, "limits": {"type": int}}
 
 # Parameters that bundle several settings: their class, and each field's option and reader.
 _BUNDLES = {
@@ -61,10 +64,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         if name in _BUNDLES:
             for field, (option, reader) in _BUNDLES[name][1].items():
                 add(option, field, getattr(default, field), reader)
-        elif name in _LIST_READERS:
-            add(f"--{name}", name, default, {**_LIST_READERS[name], "nargs": "+"})
         else:
-            add(f"--{name.replace('_', '-')}", name, default, _READERS.get(type(default), {}))
+            reader = _READERS.get(name) or _READERS.get(type(default), {})
+            add(f"--{name.replace('_', '-')}", name, default, reader)
 
 
 def job_arguments(job: Job, options: argparse.Namespace) -> dict:

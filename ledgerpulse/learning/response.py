@@ -26,8 +26,8 @@ from ledgerpulse.sources.workspace import materialize, output_folder
 RESPONSE_WITHIN = timedelta(hours=24)
 # Each user gets one moment without a notification, for comparison, per this many days.
 QUIET_MOMENT_DAYS = 30
-# The held-out check of uplift groups the predictions into bands of this width.
-UPLIFT_BAND = 0.05
+# The held-out check of uplift groups the predictions into bands of this many percentage points.
+UPLIFT_BAND_POINTS = 5
 
 
 def _labelled(bank: Bank, moments: DataFrame, holdout: Holdout) -> Described:
@@ -101,7 +101,7 @@ def _under_treatment(described: Described, treated: Column) -> Described:
 def _uplift_quality(scored: DataFrame) -> DataFrame:
     """Per band of predicted uplift: the observed gap between notified and quiet moments."""
     notified, label = F.col("notified") == 1, F.col(LABEL)
-    band = F.floor(F.col("uplift") / UPLIFT_BAND) * UPLIFT_BAND
+    band = F.floor(F.col("uplift") * 100 / UPLIFT_BAND_POINTS) * UPLIFT_BAND_POINTS / 100
     return scored.groupBy(band.alias("uplift_from")).agg(
         F.count_if(notified).alias("nb_notified"),
         F.count_if(~notified).alias("nb_quiet"),

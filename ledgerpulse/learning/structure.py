@@ -57,7 +57,8 @@ def cluster_users(
         + ", ".join(f"mean_{name} double" for name in averaged),
     )
     distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in AXES))
-    placed = assigned.join(centres, "prediction").select(
+    # There are at most `clusters` centres.
+    placed = assigned.join(F.broadcast(centres), "prediction").select(
         "user_id", "raw_score", "cluster_id", distance.alias("centre_distance")
     )
     return placed, centres.drop("prediction")

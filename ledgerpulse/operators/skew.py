@@ -15,12 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpulse.settings import BROADCAST_BYTES, HOT_KEY_ROWS, tuning
+from ledgerpulse.settings import HOT_KEY_ROWS, tuning
 
 # The heaviest keys are listed first, so an unlisted key holds at most one row in this many.
 MAX_HOT_KEYS = 10_000
 # Key sizes are estimated from a draw in which a key at the threshold shows up this many times.
 SIGHTINGS_AT_THRESHOLD = 500
+# Even all 17,576 possible three-letter codes would fit in this many bytes.
+MAX_CODE_LIST_BYTES = 1024 * 1024
 
 
 class Sides(NamedTuple):
@@ -96,15 +98,22 @@ class HotKeys:
         return Sides(rows.where(~self.matches), rows.where(self.matches))
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.ledgerpulse.broadcastBytes`."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= tuning(table.sparkSession, BROADCAST_BYTES)
+    """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a small table for broadcast; a larger one is left to a shuffle join."""
-    return F.broadcast(table) if is_small(table) else table
+def broadcast_codes(codes: DataFrame) -> DataFrame:
+    """Mark a list of codes for broadcast, as a shuffle by so few values would be lopsided.
+
+    A table too large to be such a list is left to a shuffle join.
+    """
+    return F.broadcast(codes) if _estimated_bytes(codes) <= MAX_CODE_LIST_BYTES else codes
 
 
 def join_lookup(
@@ -112,13 +121,11 @@ def join_lookup(
 ) -> DataFrame:
     """Join events to a table with one row per key ("left", "inner" or "left_semi").
 
-    A small lookup is broadcast. Otherwise both sides are shuffled, with the rows of each hot key
-    dealt out over all shuffle partitions and its single lookup row repeated for each of them.
+    Spark broadcasts a small lookup. Otherwise both sides are shuffled, with the rows of each hot
+    key dealt out over all shuffle partitions and its single lookup row repeated for each of them.
     """
     hot = hot or HotKeys.of(rows)
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), hot.key, how)
-    if not hot.values:
+    if is_small(lookup) or not hot.values:
         return rows.join(lookup, hot.key, how)
 
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

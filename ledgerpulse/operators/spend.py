@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerpulse.functions.bands import COMPLETED
 from ledgerpulse.functions.numbers import as_double, ratio
 from ledgerpulse.operators.profile import ACTIVITY_TOTALS, activity_parts
-from ledgerpulse.operators.skew import HotKeys, broadcast_if_small, join_lookup
+from ledgerpulse.operators.skew import HotKeys, broadcast_codes, join_lookup
 from ledgerpulse.operators.totals import BY_USER, merge_totals
 
 SPEND_TOTALS = {"international_amount": F.sum, "national_amount": F.sum, "global_amount": F.sum}
@@ -29,7 +29,7 @@ def locate_transactions(
     merchant country is missing or not a listed code; `keep_unlocated=False` drops those rows.
     """
     coded = transactions.join(
-        broadcast_if_small(country_code),
+        broadcast_codes(country_code),
         F.col("ea_merchant_country") == F.col("alpha_3_code"),
         "left" if keep_unlocated else "inner",
     )

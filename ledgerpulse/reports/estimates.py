@@ -1,6 +1,6 @@
 """Distinct counts and quantiles from summaries whose size does not grow with the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.dates import month_start
@@ -9,13 +9,14 @@ from ledgerpulse.operators.ranking import count_below, number_rows, value_at
 from ledgerpulse.operators.skew import join_lookup
 from ledgerpulse.plans.customers import Customers
 from ledgerpulse.sources.bank import Bank, Source
+from ledgerpulse.sources.schemas import MONEY
 from ledgerpulse.sources.tables import store
 from ledgerpulse.sources.workspace import output_folder
 
 # Sketches have 2^14 slots, for a standard error of about 0.8%.
 SKETCH_BITS = 14
-# Amount quantiles are off by at most one part in this many of the ranks.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misses a rank by about 0.04% of the values.
+QUANTILE_SKETCH_SIZE = 8192
 
 GAP_QUANTILES = {"p50_hours": 0.5, "p80_hours": 0.8, "p95_hours": 0.95}
 AMOUNT_QUANTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
@@ -80,15 +81,22 @@ def approx_gap_percentiles(spark: SparkSession, source: Source) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Typical and extreme amounts at home and abroad for each home country."""
     amounts = Customers(spark, source).tagged.dropna(subset="amount_usd")
-    shares = list(AMOUNT_QUANTILES.values())
-    estimates = F.percentile_approx("amount_usd", shares, QUANTILE_ACCURACY)
-    return amounts.groupBy("country", "is_international").agg(
+    # Sketched as whole cents, since doubles would alter the largest amounts.
+    cents = (F.col("amount_usd") * 100).cast("long")
+    summaries = amounts.groupBy("country", "is_international").agg(
         F.count("*").alias("nb_amounts"),
         F.min("amount_usd").alias("min_amount"),
         F.max("amount_usd").alias("max_amount"),
-        *(estimates[index].alias(name) for index, name in enumerate(AMOUNT_QUANTILES)),
+        F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
 
+    def quantile(share: float) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))
+        return (found.cast("decimal(18,0)") / 100).cast(MONEY)
+
+    quantiles = {name: quantile(share) for name, share in AMOUNT_QUANTILES.items()}
+    return summaries.withColumns(quantiles).drop("sketch")
+
 
 def approx_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """For every two notification reasons: about how many users got either, and how many both.

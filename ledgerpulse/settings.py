@@ -7,8 +7,7 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.ledgerpulse.hotKeyRows"
 SLICE_SECONDS = "spark.ledgerpulse.sliceSeconds"
-BROADCAST_BYTES = "spark.ledgerpulse.broadcastBytes"
-_TUNING_DEFAULTS = {HOT_KEY_ROWS: 50_000, SLICE_SECONDS: 3600, BROADCAST_BYTES: 10 * 1024 * 1024}
+_TUNING_DEFAULTS = {HOT_KEY_ROWS: 50_000, SLICE_SECONDS: 3600}
 
 
 def tuning(spark: SparkSession, name: str) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerpulse.functions.bands import plan_tier
 from ledgerpulse.functions.numbers import flag
 from ledgerpulse.operators.joins import union_all
-from ledgerpulse.operators.skew import broadcast_if_small, join_lookup
+from ledgerpulse.operators.skew import broadcast_codes, join_lookup
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.schemas import SCHEMAS
 from ledgerpulse.sources.tables import store
@@ -31,11 +31,11 @@ class Inspection(NamedTuple):
 def _mark_listed(rows: DataFrame, column: str, listed: DataFrame, mark: str) -> DataFrame:
     """Add `mark`: true if the column's value is in the one-column table `listed`, else null."""
     lookup = listed.toDF(column).withColumn(mark, F.lit(True))
-    return rows.join(broadcast_if_small(lookup), column, "left")
+    return rows.join(lookup, column, "left")
 
 
 def _inspect_users(bank: Bank) -> Inspection:
-    homes = bank.country_code.select("alpha_2_code").distinct()
+    homes = broadcast_codes(bank.country_code.select("alpha_2_code").distinct())
     rows = _mark_listed(bank.users, "country", homes, "known_country")
     rows = _mark_listed(rows, "user_id", bank.devices.select("user_id"), "has_device")
     checks = {
@@ -70,7 +70,7 @@ def _inspect_events(bank: Bank, events: DataFrame, kind: str) -> Inspection:
 
 def _inspect_transactions(bank: Bank) -> Inspection:
     rows, checks = _inspect_events(bank, bank.transactions, "transactions_type")
-    codes = bank.country_code.select("alpha_3_code")
+    codes = broadcast_codes(bank.country_code.select("alpha_3_code"))
     further = {
         "null_amount": F.isnull("amount_usd"),
         "unknown_country": F.isnotnull("ea_merchant_country") & F.isnull("known_country"),

@@ -47,9 +47,13 @@ class Load:
         return True
 
 
-def cut_loads(boundaries: Sequence[date]) -> list[Load]:
-    """All time, cut at the boundaries into loads that are numbered from 1."""
-    spans = pairwise([None, *sorted(boundaries), None])
+def cut_loads(boundaries: Sequence[date], until: date | None = None) -> list[Load]:
+    """The time up to `until`, cut at the boundaries into loads that are numbered from 1.
+
+    To go on later, add `until` to the boundaries and name a later one. Without `until` the last
+    load takes all that is there, and no other can follow it.
+    """
+    spans = pairwise([None, *sorted(boundaries), until])
     return [Load(number, *span) for number, span in enumerate(spans, start=1)]
 
 
@@ -147,12 +151,13 @@ def incremental_user_dash(
     *,
     output: str | None = None,
     boundaries: Sequence[date] = LOAD_BOUNDARIES,
+    until: date | None = None,
     dates: ReportingDates = DEFAULT_DATES,
 ) -> DataFrame:
     """Build the profile table load by load; return its moving columns and each user's last load."""
     bank = Bank.open(spark, source)
     table = StoredTable(spark, output_folder(spark, output, "user-dash"))
-    for load in cut_loads(boundaries):
+    for load in cut_loads(boundaries, until):
         refresh_profiles(bank, table, load, dates)
     return table.read().select(
         "user_id",
@@ -174,12 +179,13 @@ def incremental_churners(
     *,
     output: str | None = None,
     boundaries: Sequence[date] = LOAD_BOUNDARIES,
+    until: date | None = None,
     dates: ReportingDates = DEFAULT_DATES,
 ) -> DataFrame:
     """Build the table `churners` load by load, and return the log of status changes, `changes`."""
     bank = Bank.open(spark, source)
     folder = output_folder(spark, output, "churners")
     table, log = StoredTable(spark, f"{folder}/churners"), StoredTable(spark, f"{folder}/changes")
-    for load in cut_loads(boundaries):
+    for load in cut_loads(boundaries, until):
         refresh_churn(bank, table, log, load, dates)
     return log.read()

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import combinations, pairwise
 
 import pytest
@@ -93,6 +94,18 @@ def test_amount_quantiles(spark, folder):
             assert_quantile(estimate, amounts, share, 0.002)
 
 
+def test_a_quantile_of_huge_amounts_is_one_of_them(spark, tmp_path):
+    amounts = [Decimal(f"9999999999999999.{cents}") for cents in (97, 98, 99)]
+    payment = {"transactions_state": "COMPLETED", "ea_merchant_country": "FRA"}
+    folder = write_bank(
+        tmp_path,
+        bank_transactions=[payment | {"amount_usd": amount} for amount in amounts],
+        country_code=[{"alpha_3_code": "FRA"}],
+    )
+    found = estimates.approx_amount_quantiles(spark, folder).first()
+    assert [found.p50_amount, found.p99_amount] == amounts[1:]
+
+
 def test_audience_overlap(spark, folder):
     sql = "SELECT reason, list(user_id) FROM notifications WHERE user_id NOTNULL GROUP BY ALL"
     audiences = {name: set(ids) for (name,), ids in keyed(sql, folder).items() if name is not None}

@@ -79,5 +79,9 @@ def test_without_options_every_job_gets_its_own_defaults():
 def test_options_become_typed_arguments():
     assert arguments("churners --cutoff 2019-04-01")["dates"].cutoff == date(2019, 4, 1)
     assert arguments("monthly_churn_snapshots --rerun 2019-02-01")["rerun"] == [date(2019, 2, 1)]
+    assert arguments("incremental_churners --until 2019-06-01")["until"] == date(2019, 6, 1)
+    assert arguments(
+        "incremental_churners --boundaries 2019-02-01"
+    )["boundaries"] == [date(2019, 2, 1)]
     assert arguments("notification_conversion --within 6") == {"within": timedelta(hours=6)}
     assert arguments("stream_ratio_amount --files-per-batch 3")["pace"] == Pace(files_per_batch=3)

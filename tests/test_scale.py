@@ -138,9 +138,10 @@ def test_long_chains_stars_and_loops(spark):
         "notification_before_after",
     ],
 )
-def test_large_inputs_get_no_pairing_broadcast_or_python(spark, untidy_bank, as_if_huge, name):
+def test_no_pairing_no_python_and_only_codes_broadcast(spark, untidy_bank, as_if_huge, name):
     plan = physical_plan(JOBS[name](spark, untidy_bank))
-    assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python|Pandas", plan)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan)
+    assert all("alpha_3_code" in join for join in re.findall("BroadcastHashJoin.*", plan))
 
 
 def test_the_spend_model_filters_and_prunes_at_the_scan(spark, untidy_bank):

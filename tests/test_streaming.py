@@ -1,21 +1,24 @@
 """Streams fed in several deliveries, stopped between them and crashed within them."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from pathlib import Path
+from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerpulse.jobs import all_jobs
+from ledgerpulse.sources.bank import EVENT_TABLES, Bank
+from ledgerpulse.sources.schemas import SCHEMAS
 from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.streaming.runner import Pace
 from tests.banks import untidy_tables
 from tests.support import arrow_table, assert_as_defined, assert_same, at, run_sql
 
 JOBS = all_jobs()
-STREAMED = ("bank_transactions", "notifications")
 
 
 class Feed:
@@ -25,7 +28,9 @@ class Feed:
         self.spark, self.source, self.output = spark, str(folder / "raw"), str(folder / "out")
         self.tables = untidy_tables()
         self._deliveries = 0
-        self.deliver(**{name: rows for name, rows in self.tables.items() if name not in STREAMED})
+        self.deliver(
+            **{name: rows for name, rows in self.tables.items() if name not in EVENT_TABLES}
+        )
 
     def deliver(self, **tables: list[dict]) -> None:
         self._deliveries += 1
@@ -40,7 +45,7 @@ class Feed:
         return [
             {
                 name: [row for row in self.tables[name] if start <= row["loaded_at"] < end]
-                for name in STREAMED
+                for name in EVENT_TABLES
             }
             for start, end in pairwise([at("2000-01-01"), *cuts, at("2100-01-01")])
         ]
@@ -97,7 +102,7 @@ def test_these_need_no_order_at_all(feed, name):
     for rows in feed.tables.values():
         random.Random(1).shuffle(rows)
     for part in range(3):
-        feed.deliver(**{table: feed.tables[table][part::3] for table in STREAMED})
+        feed.deliver(**{table: feed.tables[table][part::3] for table in EVENT_TABLES})
     assert_as_defined(feed.run(name, pace=Pace(files_per_batch=1)), name, feed.source)
 
 
@@ -161,3 +166,32 @@ def test_alerts_are_raised_by_the_clock_then_closed_or_withdrawn(feed):
     assert alerts(payment(3, "2019-01-31 00:00:01")) == {1: None, 2: None}
     just_in_time = payment(2, "2019-01-31", loaded="2019-02-01")
     assert alerts(payment(1, "2019-02-01"), just_in_time) == {1: at("2019-02-01")}
+
+
+def test_a_running_stream_takes_in_new_rows_of_a_catalog_table(spark, tmp_path):
+    def insert(*payments: dict) -> None:
+        rows = arrow_table("bank_transactions", payments)
+        spark.createDataFrame(
+            rows, SCHEMAS["bank_transactions"]
+        ).write.saveAsTable("arrivals", mode="append")
+
+    def wait_for_batch(batch: int) -> None:
+        deadline = monotonic() + 120
+        while not StoredTable(spark, f"{tmp_path}/transactions").has_batch(batch):
+            assert monotonic() < deadline and not job.done()
+            sleep(0.1)
+
+    insert(payment(1, "2019-01-01", number=1))
+    bank, land = Bank(
+        spark, {"bank_transactions": "arrivals"}
+    ), JOBS["stream_distinct_transactions"]
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(land, spark, bank, output=str(tmp_path), pace=Pace(every="1 second"))
+        try:
+            wait_for_batch(0)
+            insert(payment(1, "2019-01-02", number=2))
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert sorted(row.transaction_id for row in job.result().collect()) == [1, 2]
