@@ -15,7 +15,7 @@ from ledgerpulse.functions.dates import EPOCH, TICK, instant
 from ledgerpulse.operators.joins import union_all
 from ledgerpulse.operators.skew import HotKeys, Sides
 from ledgerpulse.operators.totals import Totals, merge_pair, merge_totals
-from ledgerpulse.settings import SLICE_SECONDS, tuning
+from ledgerpulse.settings import SLICE_SECONDS
 
 MOMENT = ["user_id", "created_date"]
 SLICE = "_slice"
@@ -25,7 +25,7 @@ UNDATED_SLICE = -(2**62)
 def slice_by_time(rows: DataFrame, time: str = "created_date") -> DataFrame:
     """Mark rows so that `in_order` and `running_totals` work on each slice of time separately."""
     seconds = (F.col(time) - instant(EPOCH)).cast("long")
-    number = F.floor(seconds / tuning(rows.sparkSession, SLICE_SECONDS))
+    number = F.floor(seconds / int(rows.sparkSession.conf.get(SLICE_SECONDS, "3600")))
     return rows.withColumn(SLICE, F.coalesce(number, F.lit(UNDATED_SLICE)))
 
 

@@ -15,12 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpulse.settings import HOT_KEY_ROWS, tuning
+from ledgerpulse.settings import HOT_KEY_ROWS
 
+# One task gets through this many rows faster than they could be split up.
+HARMLESS_ROWS = 50_000
 # The heaviest keys are listed first, so an unlisted key holds at most one row in this many.
 MAX_HOT_KEYS = 10_000
-# Key sizes are estimated from a draw in which a key at the threshold shows up this many times.
-SIGHTINGS_AT_THRESHOLD = 500
+# Key sizes are estimated from a draw in which a hot key shows up at least this many times.
+SIGHTINGS_OF_A_HOT_KEY = 500
 # Even all 17,576 possible three-letter codes would fit in this many bytes.
 MAX_CODE_LIST_BYTES = 1024 * 1024
 
@@ -47,9 +49,10 @@ class Sides(NamedTuple):
 
 
 class HotKeys:
-    """The values of `key` with more rows than `spark.ledgerpulse.hotKeyRows`.
+    """The values of `key` that hold more rows than an average shuffle partition.
 
-    They are looked for once, when first needed, in the DataFrame that `rows` returns.
+    They are looked for once, when first needed, in the DataFrame that `rows` returns. Setting
+    `spark.ledgerpulse.hotKeyRows` puts a fixed number of rows in the place of that average.
     """
 
     def __init__(self, rows: Callable[[], DataFrame] | None, key: str = "user_id"):
@@ -75,12 +78,19 @@ class HotKeys:
         if is_small(rows):
             # What every task could be sent whole cannot overload one.
             return []
-        keys = rows.select(self.key)
-        threshold = tuning(keys.sparkSession, HOT_KEY_ROWS)
-        fraction = min(1.0, SIGHTINGS_AT_THRESHOLD / max(threshold, 1))
-        sizes = keys.sample(fraction, seed=0).groupBy(self.key).count()
-        heaviest = sizes.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
-        return [row[self.key] for row in heaviest.take(MAX_HOT_KEYS)]
+        fixed_limit = rows.sparkSession.conf.get(HOT_KEY_ROWS, None)
+        least_rows = int(fixed_limit or HARMLESS_ROWS)
+        fraction = SIGHTINGS_OF_A_HOT_KEY / max(least_rows, SIGHTINGS_OF_A_HOT_KEY)
+        drawn = rows.select(self.key).sample(fraction, seed=0)
+        sizes = drawn.rollup(self.key).agg(
+            F.grouping(self.key).alias("is_total"), F.count("*").alias("size")
+        )
+        heaviest = sizes.orderBy(F.desc("is_total"), F.desc("size")).take(1 + MAX_HOT_KEYS)
+
+        limit = least_rows * fraction
+        if heaviest and not fixed_limit:
+            limit = max(limit, heaviest[0]["size"] / _shuffle_partitions(rows))
+        return [row[self.key] for row in heaviest[1:] if row["size"] > limit]
 
     @cached_property
     def matches(self) -> Column:
@@ -98,6 +108,10 @@ class HotKeys:
         return Sides(rows.where(~self.matches), rows.where(self.matches))
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -128,7 +142,7 @@ def join_lookup(
     if is_small(lookup) or not hot.values:
         return rows.join(lookup, hot.key, how)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _shuffle_partitions(rows)
     # The input partition separates even exact copies, and stays the same when a task is retried.
     salt = F.when(hot.matches, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(hot.matches, salts - 1).otherwise(0))

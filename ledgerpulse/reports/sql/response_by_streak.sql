@@ -1,11 +1,11 @@
 WITH items AS (
     SELECT DISTINCT user_id, created_date, true AS is_send FROM notifications WHERE reason NOTNULL
     UNION ALL
-    SELECT user_id, created_date, false FROM bank_transactions
+    SELECT DISTINCT user_id, created_date, false FROM bank_transactions
 ),
 sends AS (
     SELECT
-        user_id, created_date, count(*) FILTER (NOT is_send) OVER history AS streak,
+        user_id, created_date, sum((NOT is_send)::INT) OVER history AS streak,
         NOT lead(is_send) OVER history
             AND lead(created_date) OVER history <= created_date + INTERVAL 72 HOUR AS answered
     FROM items

@@ -3,16 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
-
 HOT_KEY_ROWS = "spark.ledgerpulse.hotKeyRows"
 SLICE_SECONDS = "spark.ledgerpulse.sliceSeconds"
-_TUNING_DEFAULTS = {HOT_KEY_ROWS: 50_000, SLICE_SECONDS: 3600}
-
-
-def tuning(spark: SparkSession, name: str) -> int:
-    """The session's value for one of the settings above. None of them changes a result."""
-    return int(spark.conf.get(name, str(_TUNING_DEFAULTS[name])))
 
 
 @dataclass(frozen=True)

@@ -46,6 +46,15 @@ def test_hot_keys_are_the_heavy_ones(spark, as_if_huge):
     assert HotKeys.of(lopsided_events(spark)).values == [0, None]
 
 
+def test_by_default_a_hot_key_outweighs_an_average_partition(spark):
+    events = lopsided_events(spark, 1_000_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert HotKeys.of(events).values == [0]
+        assert HotKeys.of(lopsided_events(spark, 50_000)).values == []
+        with settings(spark, {"spark.sql.shuffle.partitions": 40}):
+            assert HotKeys.of(events).values == [0, None]
+
+
 def test_a_small_table_is_not_searched_for_hot_keys(spark):
     assert HotKeys.of(lopsided_events(spark)).values == []
 
