@@ -27,6 +27,13 @@ _READERS = {
     float: {"type": float},
 }
 
+_HINTS = {
+    "output": "folder for the job's tables; default: a new one in spark.checkpoint.dir",
+    "every": 'keep running with this trigger interval, such as "1 minute"',
+    "rebuild": "a model to build again, with those that depend on it",
+    "rerun": "snapshot dates to write again",
+}
+
 # Parameters that bundle several settings: their class, and each field's option and reader.
 _BUNDLES = {
     "dates": (
@@ -56,7 +63,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Give the job's command an option for each of its keyword parameters."""
 
     def add(option: str, name: str, default: object, reader: dict) -> None:
-        hint = f"default: {default}" if default else None
+        shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
+        hint = f"default: {shown}" if default else _HINTS.get(name)
         command.add_argument(option, dest=name, default=default, help=hint, **reader)
 
     for setting in _settings(job):

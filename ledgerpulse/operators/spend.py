@@ -86,15 +86,16 @@ def payments_by_country(
     users: DataFrame,
     country_code: DataFrame,
     *,
+    period: Column | None = None,
     keep_unlocated: bool = False,
 ) -> DataFrame:
     """As `tag_cross_border`, but merged per user and merchant country, with `ACTIVITY_TOTALS`.
 
-    Merging comes before the joins. It leaves a user one row per country, so no key is hot.
+    Merging comes before the joins. It leaves a user one row per country, or per country and
+    `period` if such a named column is given, so no key is hot.
     """
-    merged = merge_totals(
-        activity_parts(transactions), ACTIVITY_TOTALS, ["user_id", "ea_merchant_country"]
-    )
+    by = ["user_id", "ea_merchant_country", *([] if period is None else [period])]
+    merged = merge_totals(activity_parts(transactions), ACTIVITY_TOTALS, by)
     located = locate_transactions(
         merged, users, country_code, HotKeys.listed([]), keep_unlocated=keep_unlocated
     )

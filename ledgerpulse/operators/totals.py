@@ -15,7 +15,9 @@ Totals = Mapping[str, Aggregate]
 BY_USER = ("user_id",)
 
 
-def merge_totals(parts: DataFrame, totals: Totals, by: Sequence[str] = BY_USER) -> DataFrame:
+def merge_totals(
+    parts: DataFrame, totals: Totals, by: Sequence[Column | str] = BY_USER
+) -> DataFrame:
     """One row per group, in which every column of `totals` is merged over the group's rows."""
     return parts.groupBy(*by).agg(*(merge(name).alias(name) for name, merge in totals.items()))
 

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerpulse.operators import churn, engagement, profile, scoring, spend
 from ledgerpulse.operators.skew import HotKeys
@@ -30,11 +30,6 @@ class Customers:
         """Completed transactions in a known country, marked national or international."""
         return spend.tag_cross_border(*self.bank.tables(*SPEND_TABLES), hot=self.bank.hot_spenders)
 
-    @cached_property
-    def payments_by_country(self) -> DataFrame:
-        """The `tagged` transactions merged per user and merchant country."""
-        return spend.payments_by_country(*self.bank.tables(*SPEND_TABLES))
-
     @cached_property
     def users_devices(self) -> DataFrame:
         """The users with their device."""
@@ -80,11 +75,14 @@ class Customers:
         bank = self.bank
         return models.churners(self.timeline, bank.users, self.tenure, self.dates, bank.hot_users)
 
+    def payments_by_country(self, period: Column | None = None) -> DataFrame:
+        """The `tagged` transactions merged per user, merchant country and, if given, period."""
+        return spend.payments_by_country(*self.bank.tables(*SPEND_TABLES), period=period)
+
     def kpis(self, saved_churn: DataFrame | None = None) -> DataFrame:
         """The `engagement_score_kpi` model, with mean gaps from `saved_churn` if that is given."""
-        return models.engagement_score_kpi(
-            self.timeline, self.tenure, self.payments_by_country, saved_churn, self.bank.hot_users
-        )
+        tagged, hot = self.payments_by_country(), self.bank.hot_users
+        return models.engagement_score_kpi(self.timeline, self.tenure, tagged, saved_churn, hot)
 
     def with_devices(self, users: DataFrame) -> DataFrame:
         """Rows keyed by user, with their `devices_type`."""

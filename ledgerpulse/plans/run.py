@@ -43,7 +43,7 @@ def _churners(raw: Customers, dash: DataFrame) -> DataFrame:
 
 
 def _kpis(raw: Customers, dash: DataFrame, churn: DataFrame) -> DataFrame:
-    tagged = raw.payments_by_country
+    tagged = raw.payments_by_country()
     return models.engagement_score_kpi(raw.timeline, dash, tagged, churn, raw.bank.hot_users)
 
 

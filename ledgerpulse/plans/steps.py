@@ -29,7 +29,7 @@ def tag_cross_border(spark: SparkSession, source: Source) -> DataFrame:
 
 def foreign_country_count(spark: SparkSession, source: Source) -> DataFrame:
     """The number of foreign countries that each user has paid in."""
-    return spend.foreign_country_count(Customers(spark, source).payments_by_country)
+    return spend.foreign_country_count(Customers(spark, source).payments_by_country())
 
 
 def activity_summary(spark: SparkSession, source: Source) -> DataFrame:

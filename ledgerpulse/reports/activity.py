@@ -80,21 +80,19 @@ def rolling_active_users(spark: SparkSession, source: Source) -> DataFrame:
     return filled.withColumn("stickiness", ratio("users_1d", "users_30d"))
 
 
-def _country_changes(foreign: DataFrame, days: int) -> DataFrame:
+def _country_changes(customers: Customers, days: int) -> DataFrame:
     """Rows of +1 when a country enters a user's trailing window and -1 when it drops out.
 
     Payments within one block of `days` keep a country in the window without a break, so only each
     block's first and last matter. A block's cover starts no sooner than that before it ends.
     """
-    length = timedelta(days=days)
-    visits = ["user_id", "ea_merchant_country"]
-    blocks = foreign.groupBy(*visits, F.floor(day_index("created_date") / days)).agg(
-        F.min("created_date").alias("first"), (F.max("created_date") + length).alias("until")
-    )
-    covered_until = F.lag("until").over(Window.partitionBy(*visits).orderBy("first"))
-    changes = F.create_map(F.lit(1), F.col("since"), F.lit(-1), F.col("until"))
-    return blocks.withColumn("since", F.greatest("first", covered_until)).select(
-        "user_id", F.explode(changes).alias("countries", "created_date")
+    block = F.floor(day_index("created_date") / days).alias("block")
+    visits = customers.payments_by_country(block).where(is_abroad() & F.isnotnull("block"))
+    until = F.col("last_action_at") + timedelta(days=days)
+    in_country = Window.partitionBy("user_id", "ea_merchant_country").orderBy("block")
+    since = F.greatest("first_action_at", F.lag(until).over(in_country))
+    return visits.withColumn("changes", F.create_map(F.lit(1), since, F.lit(-1), until)).select(
+        "user_id", F.explode("changes").alias("countries", "created_date")
     )
 
 
@@ -117,8 +115,7 @@ def trailing_activity(spark: SparkSession, source: Source) -> DataFrame:
             "payments": F.lit(-1),
         }
     )
-    foreign = customers.tagged.where(is_abroad()).dropna(subset=["user_id", "created_date"])
-    changes = union_all([exits, _country_changes(foreign, TRAILING_DAYS)])
+    changes = union_all([exits, _country_changes(customers, TRAILING_DAYS)])
     totals = dict.fromkeys(["payments", "amount_usd", "countries"], F.sum)
     windows = totals_as_of(entries, changes, totals, bank.hot_spenders, once_by="transaction_id")
     return windows.select(

@@ -94,7 +94,7 @@ def kpi_correlations(
     known = (
         customers.features(customers.tenure.withColumn("is_known", F.lit(True)))
         .where("is_known")
-        .join(foreign_country_count(customers.payments_by_country), "user_id", "left")
+        .join(foreign_country_count(customers.payments_by_country()), "user_id", "left")
     )
     return correlations(known, [*KPI_FEATURES, "churned"]).withColumnRenamed("nb_rows", "nb_users")
 

@@ -1,85 +1,95 @@
 """Valuing notification reasons over whole sequences of messages, with a Markov chain."""
 
-import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerpulse.functions.numbers import flag, ratio
+from ledgerpulse.operators.chains import expected_visits
 from ledgerpulse.operators.sequences import next_event_time, running_totals, slice_by_time
 from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.sources.bank import Bank, Source
-from ledgerpulse.sources.workspace import materialize, small_table
+from ledgerpulse.sources.workspace import materialize
 
-# The chain is solved as a dense matrix, which has 4 million cells at this many reasons.
-MAX_REASONS = 2_000
+START, CONVERTED, LOST = "start", "converted", "lost"
 
 
-def count_steps(touches: DataFrame, hot: HotKeys) -> DataFrame:
-    """How often a journey goes from `origin`, null for its start, to `reason`.
+def _state(reason: str) -> Column:
+    """A reason's state in the chain, which cannot be mistaken for the three above."""
+    return F.concat(F.lit("reason:"), reason)
 
-    A journey is a user's touches with the same `next_at`; it is `converted` if that is not null.
+
+def journey_moves(touches: DataFrame, hot: HotKeys) -> DataFrame:
+    """The `chance` of each move from `origin` to `target`, as seen over all journeys.
+
+    A journey is a user's touches with the same `next_at`, and is lost if that is null.
     """
 
     def steps(rows: DataFrame) -> DataFrame:
         order = ["created_date", "reason"]
         offered = rows.withColumn("before", F.struct(*order, "next_at"))
-        same_journey = F.col("before.next_at").eqNullSafe(F.col("next_at"))
+        continued = F.isnotnull("before") & F.col("before.next_at").eqNullSafe(F.col("next_at"))
         return running_totals(offered, {"before": F.max}, order, exclusive=True).select(
-            F.when(same_journey, F.col("before.reason")).alias("origin"),
-            "reason",
-            F.isnotnull("next_at").alias("converted"),
+            F.when(continued, _state("before.reason")).otherwise(START).alias("origin"),
+            _state("reason").alias("target"),
+            F.when(F.isnull("next_at"), LOST).otherwise(CONVERTED).alias("end"),
         )
 
+    def move(origin: str, target: str, count: Column) -> Column:
+        ends = F.col(origin).alias("origin"), F.col(target).alias("target")
+        return F.struct(*ends, count.alias("count"))
+
+    # Every touch is booked as its journey's last, and the touch after it takes that back.
+    count = F.col("count")
+    booked = F.array(
+        move("origin", "target", count),
+        move("target", "end", count),
+        move("origin", "end", -count * flag(F.col("origin") != START)),
+    )
     every_step = hot.split(touches).hot_only(slice_by_time).both(steps).union()
-    return every_step.groupBy(*every_step.columns).count()
-
-
-def conversion_chances(reasons: list[str], steps: list[Row]) -> tuple[float, np.ndarray]:
-    """The chain's chance to convert, and that chance without each of the reasons."""
-    state = {name: index for index, name in enumerate([None, *reasons])}
-    moves = np.zeros((len(state), len(state)))
-    visits, conversions = np.zeros(len(state)), np.zeros(len(state))
-    for origin, reason, converted, count in steps:
-        moves[state[origin], state[reason]] += count
-        visits[state[reason]] += count
-        # A converted journey ends at a reason as often as it enters it and does not leave.
-        conversions[state[reason]] += count * converted
-        conversions[state[origin]] -= count * converted
-    visits[0] = moves[0].sum()
-    base = abs(conversions[0]) / visits[0]
-    conversions[0] = 0
-
-    expected_visits = np.linalg.inv(np.eye(len(state)) - moves / visits[:, None])
-    converts_from = expected_visits @ (conversions / visits)
-    is_reached = expected_visits[0] / expected_visits.diagonal()
-
-    # Rounding must not credit a reason from which no path leads to a conversion.
-    useful = frontier = conversions > 0
-    while frontier.any():
-        frontier = moves[:, frontier].any(axis=1) & ~useful
-        useful = useful | frontier
-    return base, np.clip(base - useful * is_reached * converts_from, 0, base)[1:]
+    chance = ratio(count, F.sum(count).over(Window.partitionBy("origin")))
+    return (
+        every_step.groupBy("origin", "target", "end")
+        .count()
+        .select(F.inline(booked))
+        .groupBy("origin", "target")
+        .agg(F.sum(count).alias("count"))
+        .where(count > 0)
+        .select("origin", "target", chance.alias("chance"))
+    )
 
 
 def notification_removal_effect(spark: SparkSession, source: Source) -> DataFrame:
     """For each reason: the share of conversions that would be lost if journeys ended at it.
 
     A user's notifications up to their next completed transaction form a converted journey, and
-    those after the last one a lost journey. Spark counts the steps of all journeys; only that
-    table of reasons by reasons is collected and solved.
+    those after the last one a lost journey. What a reason's removal costs is the chance of ever
+    reaching it times the chance of converting from there, so one solved chain serves all reasons.
     """
     bank = Bank.open(spark, source)
     with_reason = bank.sends("reason").dropna(subset="reason")
     touches = materialize(next_event_time(with_reason, bank.activity, bank.hot_users))
-    journeys = F.count_distinct(F.struct("user_id", "next_at"))
-    holding = dict(touches.groupBy("reason").agg(journeys).take(MAX_REASONS + 1))
-    if len(holding) > MAX_REASONS:
-        raise ValueError(f"more than {MAX_REASONS} notification reasons; group them first")
-
-    rows = []
-    if holding:
-        steps = count_steps(touches, bank.hot_users).collect()
-        base, without = conversion_chances(list(holding), steps)
-        rows = [(*held, float(base), float(left)) for held, left in zip(holding.items(), without)]
-    schema = "reason string, nb_journeys long, base_probability double, removed_probability double"
-    effect = 1 - F.try_divide("removed_probability", "base_probability")
-    return small_table(spark, rows, schema).withColumn("removal_effect", effect)
+    visits = expected_visits(materialize(journey_moves(touches, bank.hot_users)))
+    origin, target = F.col("origin"), F.col("target")
+
+    def figure(name: str, pairs: Column, state: Column) -> DataFrame:
+        return visits.where(pairs).select(state.alias("state"), F.col("visits").alias(name))
+
+    overall = visits.where((origin == START) & (target == CONVERTED)).first()
+    base = F.lit(min(overall.visits, 1.0) if overall else 0.0)
+    reached = F.col("from_start") / F.col("from_itself")
+    remaining = F.greatest(base - reached * F.zeroifnull("converts"), F.lit(0.0))
+    return (
+        touches.groupBy("reason")
+        .agg(F.count_distinct(F.struct("user_id", "next_at")).alias("nb_journeys"))
+        .withColumn("state", _state("reason"))
+        .join(figure("from_start", origin == START, target), "state")
+        .join(figure("from_itself", origin == target, target), "state")
+        .join(figure("converts", target == CONVERTED, origin), "state", "left")
+        .select(
+            "reason",
+            "nb_journeys",
+            base.alias("base_probability"),
+            remaining.alias("removed_probability"),
+            (1 - ratio(remaining, base)).alias("removal_effect"),
+        )
+    )

@@ -9,7 +9,7 @@ from ledgerpulse.functions.dates import instant, month_start
 from ledgerpulse.functions.numbers import money_total, ratio, sum_or_zero
 from ledgerpulse.operators.plan_periods import plans_over_time
 from ledgerpulse.operators.sequences import totals_as_of
-from ledgerpulse.operators.spend import foreign_country, is_abroad, locate_transactions
+from ledgerpulse.operators.spend import is_abroad, locate_transactions
 from ledgerpulse.plans.customers import Customers
 from ledgerpulse.sources.bank import Bank, Source
 
@@ -40,11 +40,13 @@ def spend_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 def spend_corridors(spark: SparkSession, source: Source) -> DataFrame:
     """Month by month, where the users of each home country spend abroad, ranked by amount."""
-    foreign = Customers(spark, source).tagged.where(is_abroad())
-    corridors = _by_month(foreign, "country", "ea_merchant_country").agg(
-        F.count("*").alias("nb_transactions"),
-        F.count_distinct("user_id").alias("nb_users"),
-        sum_or_zero("amount_usd").alias("amount"),
+    month = month_start("created_date").alias("month_start")
+    foreign = Customers(spark, source).payments_by_country(month).where(is_abroad())
+    # A user has one row per corridor and month, so counting rows counts distinct users.
+    corridors = foreign.groupBy("month_start", "country", "ea_merchant_country").agg(
+        F.sum("nb_transactions").alias("nb_transactions"),
+        F.count("user_id").alias("nb_users"),
+        sum_or_zero("global_amount").alias("amount"),
     )
     origin = Window.partitionBy("month_start", "country")
     return corridors.withColumns(
@@ -62,13 +64,9 @@ def foreign_trips(spark: SparkSession, source: Source, *, max_pause_days: int =
     `home_transactions` counts the payments at home in the same days; many of them mean that this
     was shopping from home rather than travel.
     """
-    tagged = Customers(spark, source).tagged.dropna(subset=["country", "created_date"])
-    # From here on a user has at most one row per day and country, with null for home.
-    days = tagged.groupBy(
-        "user_id", F.to_date("created_date").alias("day"), foreign_country().alias("visited")
-    ).agg(F.count("*").alias("count"), F.sum("amount_usd").alias("amount"))
-
-    at_home = F.sum(F.when(F.isnull("visited"), F.col("count")).otherwise(0))
+    by_day = Customers(spark, source).payments_by_country(F.to_date("created_date").alias("day"))
+    days = by_day.dropna(subset=["country", "day"])
+    at_home = F.sum(F.when(is_abroad(), 0).otherwise(F.col("nb_transactions")))
     history = Window.partitionBy("user_id").orderBy("day")
     same_day = history.rangeBetween(Window.currentRow, Window.currentRow)
     abroad = days.withColumns(
@@ -76,18 +74,18 @@ def foreign_trips(spark: SparkSession, source: Source, *, max_pause_days: int =
             "home_through": at_home.over(history),
             "home_before": at_home.over(history) - at_home.over(same_day),
         }
-    ).dropna(subset="visited")
+    ).where(is_abroad())
 
-    visits = Window.partitionBy("user_id", "visited").orderBy("day")
+    visits = Window.partitionBy("user_id", "ea_merchant_country").orderBy("day")
     resumed = F.datediff("day", F.lag("day").over(visits)) > max_pause_days
     return (
         abroad.withColumn("trip", F.count_if(resumed).over(visits))
-        .groupBy("user_id", F.col("visited").alias("ea_merchant_country"), "trip")
+        .groupBy("user_id", "ea_merchant_country", "trip")
         .agg(
             F.min("day").alias("start_date"),
             F.max("day").alias("end_date"),
-            F.sum("count").alias("nb_transactions"),
-            money_total("amount").alias("amount"),
+            F.sum("nb_transactions").alias("nb_transactions"),
+            money_total("global_amount").alias("amount"),
             (F.max("home_through") - F.min("home_before")).alias("home_transactions"),
         )
         .drop("trip")

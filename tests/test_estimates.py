@@ -11,6 +11,7 @@ from pytest import approx
 
 from ledgerpulse import Bank
 from ledgerpulse.definitions import sql_definition
+from ledgerpulse.operators import chains
 from ledgerpulse.reports import campaigns, estimates, journeys
 from tests.banks import untidy_tables
 from tests.support import by_key, records, run_sql, sample_folder, write_bank
@@ -177,7 +178,11 @@ def walk_chain(paths: list[list], removed: str | None) -> float:
     return converted
 
 
-def test_removal_effects_equal_walking_the_chain(spark, untidy_bank, as_if_huge):
+@pytest.mark.parametrize("dense_states", [chains.MAX_DENSE_STATES, 2])
+def test_removal_effects_equal_walking_the_chain(
+    spark, untidy_bank, as_if_huge, monkeypatch, dense_states
+):
+    monkeypatch.setattr(chains, "MAX_DENSE_STATES", dense_states)
     paths = journey_paths(untidy_tables())
     base = walk_chain(paths, None)
     rows = journeys.notification_removal_effect(spark, untidy_bank)
