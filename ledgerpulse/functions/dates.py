@@ -37,11 +37,6 @@ def day_index(time: Column | str) -> Column:
     return F.unix_date(F.to_date(time)).cast("long")
 
 
-def hour_index(time: Column | str) -> Column:
-    """Clock hours since 1970-01-01."""
-    return day_index(time) * 24 + F.hour(time)
-
-
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Signed number of midnights crossed from `start` to `end`."""
     return F.datediff(end, start).cast("long")

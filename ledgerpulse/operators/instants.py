@@ -36,9 +36,11 @@ def look_back(instants: DataFrame) -> DataFrame:
     undated = F.lit("-9999-01-01").cast("timestamp_ntz")
     time = F.coalesce("created_date", undated)
     actions, notifications = F.col("actions"), F.col("notifications")
+    # With every count read here, a hot user's slices and their carry can share one shuffle.
+    nothing_else = sum(map(F.col, INSTANT_COUNTS)) == notifications
     latest = {
         "_event": time,
-        "_lone_notification": F.when((actions == 0) & (notifications == 1), time),
+        "_lone_notification": F.when((notifications == 1) & nothing_else, time),
         "_action": F.when(actions > 0, time),
         "_lone_action": F.when(actions == 1, time),
     }

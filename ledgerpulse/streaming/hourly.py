@@ -1,12 +1,12 @@
 """Hourly activity per home country, for a live dashboard."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.bands import is_completed
-from ledgerpulse.functions.dates import hour_index, hour_start
+from ledgerpulse.functions.dates import hour_start, instant
 from ledgerpulse.functions.numbers import money_total
 from ledgerpulse.operators.joins import union_all
 from ledgerpulse.operators.spend import is_abroad, locate_transactions
@@ -18,17 +18,15 @@ from ledgerpulse.streaming.runner import UNTIL_DRAINED, Pace, upserting
 
 
 def _with_watermarked_hour(on_time: DataFrame) -> DataFrame:
-    """Add `hour_start`, and the same as a zoned timestamp, `hour`, which a watermark needs.
+    """Add `hour_start`, and `hour`, a zoned timestamp that stands for it in the watermark.
 
     An hour's state is dropped once no row of it can be on time any more. Rows dated after their
     own load still count, but must not move the watermark past rows that are yet to come.
     """
-    timed = on_time.withColumns(
-        {
-            "hour_start": hour_start("created_date"),
-            "hour": F.timestamp_seconds(hour_index("created_date") * 3600),
-        }
-    )
+    start = hour_start("created_date")
+    # Counted from year 1, because a new watermark already lies at 1970.
+    seconds = (start - instant(date.min)).cast("long")
+    timed = on_time.withColumns({"hour_start": start, "hour": F.timestamp_seconds(seconds)})
     open_for = MAX_DELAY + timedelta(hours=1)
     postdated = F.col("created_date") > F.col("loaded_at")
     trusted = timed.where(~postdated).withWatermark("hour", f"{open_for.total_seconds()} seconds")

@@ -1,10 +1,9 @@
 import pytest
 
 from ledgerpulse.session import build_session
-from ledgerpulse.settings import HOT_KEY_ROWS
 from ledgerpulse.sources.files import Journal
 from tests.banks import untidy_tables
-from tests.support import SimulatedCrash, settings, write_bank
+from tests.support import AS_IF_HUGE, SimulatedCrash, settings, write_bank
 
 
 @pytest.fixture(scope="session")
@@ -34,16 +33,7 @@ def empty_bank(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the ways meant for a cluster: no table counts as small, and a few dozen rows are hot.
-
-    The time zone has daylight saving, which no result may notice.
-    """
-    changes = {
-        HOT_KEY_ROWS: 25,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with settings(spark, changes):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

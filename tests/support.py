@@ -15,8 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerpulse.definitions import sql_definition
+from ledgerpulse.settings import HOT_KEY_ROWS
 from ledgerpulse.sources.schemas import MONEY, SCHEMAS, TIME
 
+# Makes jobs take the ways meant for a cluster: no table counts as small, and a few dozen rows are
+# hot. The time zone has daylight saving, which no result may notice.
+AS_IF_HUGE = {
+    HOT_KEY_ROWS: 25,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 class SimulatedCrash(Exception):
     """Raised by tests in the place of a lost machine."""

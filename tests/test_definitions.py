@@ -1,11 +1,13 @@
 """Every job that has a plain SQL definition returns exactly what that says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerpulse.definitions import defined_names
 from ledgerpulse.jobs import all_jobs
 from ledgerpulse.plans.run import MODELS
-from tests.support import assert_as_defined, sample_folder
+from tests.support import AS_IF_HUGE, assert_as_defined, sample_folder, settings
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if name in defined_names()]
@@ -34,35 +36,40 @@ SPLITTING = [
     "stream_notification_fatigue",
     "stream_notification_answers",
 ]
+# These compute something from the data while they are being planned.
+EAGER = [
+    "run_all_models",
+    "monthly_engagement_scores",
+    "sorted_timeline_export",
+    "kpi_correlations",
+    "clipped_engagement_score",
+    "rolling_active_users",
+    "referral_trees",
+    "stream_inactivity_alerts",
+]
+CASES = {"untidy": DEFINED, "hot_keys_split": SPLITTING, "sample": MODELS, "empty": EAGER}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_untidy_rows(spark, untidy_bank, name):
-    assert_as_defined(JOBS[name](spark, untidy_bank), name, untidy_bank)
-
+@pytest.fixture(scope="module")
+def comparisons(request, spark, untidy_bank, empty_bank):
+    """The selected cases, run a few at a time in sessions of their own, as futures.
 
-@pytest.mark.parametrize("name", SPLITTING)
-def test_with_hot_keys_split(spark, untidy_bank, as_if_huge, name):
-    assert_as_defined(JOBS[name](spark, untidy_bank), name, untidy_bank)
+    On so few rows a job spends its time planning, which keeps only one core busy.
+    """
 
+    def compare(case: str, name: str) -> None:
+        session = spark.newSession()
+        folder = {"sample": sample_folder(), "empty": empty_bank}.get(case, untidy_bank)
+        with settings(session, AS_IF_HUGE if case == "hot_keys_split" else {}):
+            assert_as_defined(JOBS[name](session, folder), name, folder)
 
-@pytest.mark.parametrize("name", MODELS)
-def test_on_the_sample_bank(spark, name):
-    assert_as_defined(JOBS[name](spark, sample_folder()), name, sample_folder())
+    chosen = (item.callspec.params for item in request.session.items if item.path == request.path)
+    cases = [(params["case"], params["name"]) for params in chosen]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "run_all_models",
-        "monthly_engagement_scores",
-        "sorted_timeline_export",
-        "kpi_correlations",
-        "clipped_engagement_score",
-        "rolling_active_users",
-        "referral_trees",
-        "stream_inactivity_alerts",
-    ],
-)
-def test_without_any_rows(spark, empty_bank, name):
-    assert_as_defined(JOBS[name](spark, empty_bank), name, empty_bank)
+@pytest.mark.parametrize(("case", "name"), [(case, name) for case in CASES for name in CASES[case]])
+def test_job_matches_its_definition(comparisons, case, name):
+    comparisons[case, name].result()
