@@ -20,6 +20,8 @@ from ledgerpulse.settings import SLICE_SECONDS
 MOMENT = ["user_id", "created_date"]
 SLICE = "_slice"
 UNDATED_SLICE = -(2**62)
+# The slice comes first because Spark sorts fastest by the first key, and hot users are few.
+USER_SLICE = [SLICE, "user_id"]
 
 
 def slice_by_time(rows: DataFrame, time: str = "created_date") -> DataFrame:
@@ -45,7 +47,7 @@ def gather_by_user(sides: Sides, totals: Totals) -> DataFrame:
 
 def in_order(rows: DataFrame, order: Sequence[Column | str]) -> WindowSpec:
     """The window over one user's rows, or over one slice of them if the rows are sliced."""
-    parts = ["user_id", SLICE] if SLICE in rows.columns else ["user_id"]
+    parts = USER_SLICE if SLICE in rows.columns else ["user_id"]
     return Window.partitionBy(*parts).orderBy(*order)
 
 
@@ -91,19 +93,18 @@ def running_totals(
     if SLICE not in rows.columns:
         return within
 
-    piece = ["user_id", SLICE]
     earlier = (
         Window.partitionBy("user_id")
         .orderBy(direction(SLICE))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carry = F.struct(*(merge(name).over(earlier).alias(name) for name, merge in totals.items()))
-    carried = merge_totals(rows, totals, piece).select(*piece, carry.alias("_carried"))
+    carried = merge_totals(rows, totals, USER_SLICE).select(*USER_SLICE, carry.alias("_carried"))
     combined = {
         name: merge_pair(merge, F.col("_carried")[name], F.col(name))
         for name, merge in totals.items()
     }
-    return within.join(carried, piece, "left").withColumns(combined).select(rows.columns)
+    return within.join(carried, USER_SLICE, "left").withColumns(combined).select(rows.columns)
 
 
 def _without_copies(rows: DataFrame, identity: str | None) -> DataFrame:
@@ -137,28 +138,30 @@ def totals_as_of(
     """
     ids = [once_by] if once_by in facts.columns else []
     facts = facts.dropna(subset=MOMENT).select(*MOMENT, *totals, *ids)
-    hot = hot or HotKeys.of(probes.select("user_id").union(facts.select("user_id")))
-    asking, known = hot.split(probes.withColumn("_probe", F.lit(True))), hot.split(facts)
+    hot = hot or HotKeys(lambda: [probes, facts])
+    asking, known = hot.split(probes), hot.split(facts)
 
-    def answer(rows: DataFrame) -> DataFrame:
-        answered = running_totals(rows, totals, backwards=backwards).where("_probe")
-        dated = F.isnotnull("created_date")
-        return answered.withColumns({name: F.when(dated, F.col(name)) for name in totals})
-
-    mixed = union_all([asking.ordinary, known.ordinary])
+    mixed = union_all([asking.ordinary.withColumn("_probe", F.lit(True)), known.ordinary])
     if once_by:
         # Copies lie side by side in the sort that follows, so they need no shuffle of their own.
         first = F.isnull(once_by) | _leads_tie(in_order(mixed, ["created_date", once_by]))
         mixed = mixed.withColumn("_first", first).where("_first")
-    ordinary = answer(mixed).select(*dict.fromkeys([*probes.columns, *totals]))
+    time = F.col("created_date")
+    ordinary = (
+        running_totals(mixed, totals, backwards=backwards)
+        .where("_probe")
+        .withColumns({name: F.when(time.isNotNull(), F.col(name)) for name in totals})
+        .select(*dict.fromkeys([*probes.columns, *totals]))
+    )
     if asking.hot is None:
         return ordinary
 
-    hot_probes = _without_copies(asking.hot, once_by)
-    hot_facts = _without_copies(known.hot, once_by)
     # Probes that share an instant share their answer, so each instant is asked about only once.
-    instants = merge_totals(union_all([hot_probes, hot_facts]), {**totals, "_probe": F.max}, MOMENT)
-    answers = answer(slice_by_time(instants)).select(*MOMENT, *totals)
+    hot_probes = _without_copies(asking.hot, once_by)
+    mixed = union_all([hot_probes.withColumn("_asked", time), _without_copies(known.hot, once_by)])
+    tracked = {**totals, "_asked": F.min if backwards else F.max}
+    instants = slice_by_time(merge_totals(mixed, tracked, MOMENT))
+    answers = running_totals(instants, tracked, backwards=backwards).where(F.col("_asked") == time)
     return Sides(ordinary, hot_probes.drop(*totals).join(answers, MOMENT, "left")).union()
 
 

@@ -8,13 +8,14 @@ work is spread, never a result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerpulse.operators.joins import union_all
 from ledgerpulse.settings import HOT_KEY_ROWS
 
 # One task gets through this many rows faster than they could be split up.
@@ -51,37 +52,38 @@ class Sides(NamedTuple):
 class HotKeys:
     """The values of `key` that hold more rows than an average shuffle partition.
 
-    They are looked for once, when first needed, in the DataFrame that `rows` returns. Setting
+    They are looked for once, when first needed, in all that `tables` returns. Setting
     `spark.ledgerpulse.hotKeyRows` puts a fixed number of rows in the place of that average.
     """
 
-    def __init__(self, rows: Callable[[], DataFrame] | None, key: str = "user_id"):
-        self._rows = rows
+    def __init__(self, tables: Callable[[], Sequence[DataFrame]], key: str = "user_id"):
+        self._tables = tables
         self.key = key
 
     @classmethod
     def of(cls, rows: DataFrame, key: str = "user_id") -> HotKeys:
         """The hot keys of one DataFrame."""
-        return cls(lambda: rows, key)
+        return cls(lambda: [rows], key)
 
     @classmethod
     def listed(cls, values: Iterable, key: str = "user_id") -> HotKeys:
         """Hot keys that are known without looking."""
-        known = cls(None, key)
+        known = cls(list, key)
         known.values = list(values)
         return known
 
     @cached_property
     def values(self) -> list:
         """The hot values, heaviest first; null can be one of them."""
-        rows = self._rows()
-        if is_small(rows):
+        tables = self._tables()
+        if all(map(is_small, tables)):
             # What every task could be sent whole cannot overload one.
             return []
+        rows = union_all(table.select(self.key) for table in tables)
         fixed_limit = rows.sparkSession.conf.get(HOT_KEY_ROWS, None)
         least_rows = int(fixed_limit or HARMLESS_ROWS)
         fraction = SIGHTINGS_OF_A_HOT_KEY / max(least_rows, SIGHTINGS_OF_A_HOT_KEY)
-        drawn = rows.select(self.key).sample(fraction, seed=0)
+        drawn = rows.sample(fraction, seed=0)
         sizes = drawn.rollup(self.key).agg(
             F.grouping(self.key).alias("is_total"), F.count("*").alias("size")
         )

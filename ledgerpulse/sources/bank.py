@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.functions.bands import is_completed
 from ledgerpulse.functions.dates import instant
-from ledgerpulse.operators.joins import union_all
 from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.sources.files import is_file
 from ledgerpulse.sources.schemas import SCHEMAS, conform
@@ -48,7 +47,7 @@ class Bank:
         self._opened: dict[str, DataFrame] = {}
         self._checked: dict[str, DataFrame] = {}
         self.hot_spenders = self.hot_among("bank_transactions")
-        self.hot_users = self.hot_among("bank_transactions", "notifications")
+        self.hot_users = self.hot_among(*EVENT_TABLES)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Bank:
@@ -99,7 +98,7 @@ class Bank:
 
     def hot_among(self, *names: str) -> HotKeys:
         """The users with too many rows in these tables together; nothing is read until needed."""
-        return HotKeys(lambda: union_all(self.tables(*names)))
+        return HotKeys(lambda: self.tables(*names))
 
     def with_tables(self, **tables: DataFrame) -> Bank:
         """This bank with some tables replaced by versions of them that have no other hot users."""

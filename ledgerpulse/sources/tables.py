@@ -94,9 +94,8 @@ class StoredTable:
         self._commit(rows, {"folders": [folder]}, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add the rows to a table that takes no upserts."""
-        if self._journal.latest.get("upserts"):
-            raise ValueError(f"{self.path} is keyed; use upsert")
+        """Add the rows to the table."""
+        self._refuse_if_it_has("key", "partitions")
         folders = [*self._journal.latest.get("folders", ()), self._write(rows)]
         self._commit(rows, {"folders": folders}, notes)
 
@@ -105,6 +104,7 @@ class StoredTable:
 
         Only they are written, and they are returned as stored.
         """
+        self._refuse_if_it_has("partitions")
         entry, folder = self._journal.latest, self._write(rows)
         upserts = [*entry.get("upserts", ()), folder] if entry else []
         layout = {"folders": entry.get("folders", [folder]), "upserts": upserts, "key": key}
@@ -115,10 +115,12 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the appended or upserted rows as a single folder."""
+        self._refuse_if_it_has("partitions")
         self.replace(self.read())
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Iterable) -> None:
         """Replace the rows of these dates or numbers, one folder each, and keep all others."""
+        self._refuse_if_it_has("folders")
         folder = self._write(rows, column)
         partitions = dict(self._journal.latest.get("partitions", {}))
         for value in values:
@@ -126,6 +128,11 @@ class StoredTable:
             partitions[str(value)] = name if exists(self.spark, f"{self.path}/{name}") else None
         self._commit(rows, {"partitions": partitions}, {})
 
+    def _refuse_if_it_has(self, *parts: str) -> None:
+        """Stop a kind of write that would lose track of rows written in another way."""
+        if not self._journal.latest.keys().isdisjoint(parts):
+            raise ValueError(f"{self.path} is kept in another way; only replace() can change that")
+
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)

@@ -73,6 +73,22 @@ def test_a_hot_history_is_spread_over_tasks(spark, fixed_partitions):
     assert largest_share(previous_event(lopsided_events(spark)).dropna()) < 0.2
 
 
+def test_probes_piled_on_one_instant_are_answered_by_many_tasks(spark, as_if_huge):
+    payout = F.lit("2019-01-09").cast("timestamp_ntz")
+    probes = spark.range(24_000, numPartitions=16).select(
+        "id", F.lit(0).cast("long").alias("user_id"), payout.alias("created_date")
+    )
+    facts = lopsided_events(spark).withColumn("events", F.lit(1))
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, small_partitions):
+        answered = totals_as_of(probes, facts, {"events": F.sum}).where("events = 5761")
+        assert answered.count() == 24_000
+        assert largest_share(answered.checkpoint()) < 0.3
+
+
 def test_a_long_range_is_spread_over_tasks(spark, fixed_partitions):
     numbers = explode_range(small_table(spark, [(1001,)], "n long"), F.col("n"), "i", chunk=10)
     assert sorted(row.i for row in numbers.collect()) == list(range(1, 1002))

@@ -102,6 +102,8 @@ def test_replacing_partitions_keeps_the_others(spark, tmp_path):
     table.replace_partitions(small_table(spark, [(second, "new")], schema), "day", [second, third])
     assert by_key(table.read(), "day", "value") == {first: "a", second: "new"}
     assert table.partitions == {"2019-01-01", "2019-02-01", "2019-03-01"}
+    with pytest.raises(ValueError, match="another way"):
+        table.append(small_table(spark, old, schema))
 
 
 def test_a_table_that_was_never_written(spark, tmp_path):
