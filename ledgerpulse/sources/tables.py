@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from ledgerpulse.operators.joins import join_null_safe, union_all
 from ledgerpulse.sources.files import Journal, exists
+from ledgerpulse.sources.workspace import small_table
 
 # Upserts are kept as separate layers, and folded into the table when there are this many.
 MAX_UPSERT_LAYERS = 16
@@ -151,7 +152,7 @@ class StoredTable:
         for folder in self.live_folders():
             by_write.setdefault(folder.rpartition("/")[0], []).append(folder)
         if not by_write:
-            return self.spark.createDataFrame([], schema)
+            return small_table(self.spark, [], schema.toDDL())
         return union_all(
             self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
             for base, folders in by_write.items()
