@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_scratch(rows: DataFrame) -> DataFrame:
+def write_scratch(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `materialize`, for the state of a loop of joins.
 
     A checkpoint inherits the size estimate of its plan, which every join multiplies; Parquet files
@@ -44,7 +44,7 @@ def write_scratch(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = output_folder(spark, None, "scratch")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
