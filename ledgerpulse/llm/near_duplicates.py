@@ -10,20 +10,23 @@
 4. The collisions of the other pairs are counted, and those that reach the threshold are confirmed
    on their full shingle sets.
 
-Only components are wanted, so each list's members first meet just one of them, its anchor. That
-joins up a group of near copies in linear time. Afterwards all pairs that are still in different
-components are merged, in blocks, so that no link between groups is lost.
+Pairs of documents are never written out. Documents with the same long lists form a family, and
+families are cut into blocks. A cell of one or two blocks yields just enough links to connect it.
+First each block meets itself and its family's most typical member, which joins up any number of
+near copies in linear time. Then the lists are merged family by family, and all blocks that could
+still hold a link between two components meet, so that none is lost.
 """
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
-from itertools import count
+from functools import cached_property, partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerpulse.llm.arrays import bounds_of, ranges, row_sums
 from ledgerpulse.llm.components import connected_components
 from ledgerpulse.llm.runtime import look_up, per_text, settle, settle_counting
 from ledgerpulse.llm.signatures import (
@@ -31,16 +34,16 @@ from ledgerpulse.llm.signatures import (
     MASK_WORDS,
     SHINGLED,
     SIGNED,
+    SKETCH_WORDS,
     match_threshold,
     sign,
 )
-from ledgerpulse.operators.skew import HotKeys, join_lookup
 
-# A list is merged in blocks of about this many members on either side.
-BLOCK_MEMBERS = 256
-# Further anchors are tried while they help and merging would take more comparisons per posting.
-COMPARISONS_PER_POSTING = 64
-ANCHORS_PER_DOCUMENT = 2
+# A block has about this many documents, or fewer long ones with about this many shingles.
+BLOCK_DOCUMENTS = 256
+BLOCK_SHINGLES = 2**18
+# Up to this many ids, 8 MB, are sent to the texts. With more, the texts are shuffled to the ids.
+BROADCAST_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,7 @@ class Resemblance:
     similarity: float = 0.8
     miss_probability: float = 1e-6
 
-    @property
+    @cached_property
     def threshold(self) -> int:
         """The collisions that a pair needs."""
         return match_threshold(self.similarity, self.miss_probability)
@@ -85,21 +88,15 @@ def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblanc
     comparable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     originals, copies = _split_off_copies(comparable)
 
-    postings, size = settle_counting(_prefix_postings(originals, resemblance.threshold))
-    components, comparisons = copies, math.inf
-    lists = postings.withColumn("component_id", F.col("doc_id"))
-    for attempt in count():
-        pairs = _anchor_pairs(lists, resemblance.threshold, attempt)
-        components = connected_components(components.union(_confirm(pairs, texts, resemblance)))
-        before = comparisons
-        lists, comparisons = _mixed_lists(postings, components)
-        if comparisons <= COMPARISONS_PER_POSTING * size or 2 * comparisons > before:
-            break
-    if comparisons:
-        pairs = _remaining_pairs(lists, resemblance.threshold)
-        links, found = settle_counting(_confirm(pairs, texts, resemblance))
-        if found:
-            components = connected_components(components.union(links))
+    postings = settle(_prefix_postings(originals, resemblance.threshold))
+    members = settle(_families(postings))
+    links = _confirm(_cells_within_families(members), texts, resemblance)
+    components = connected_components(copies.union(links))
+
+    cells = _cells_across_components(postings, members, components, resemblance.threshold)
+    links, found = settle_counting(_confirm(cells, texts, resemblance))
+    if found:
+        components = connected_components(components.union(links))
 
     return (
         look_up(signed.select("doc_id", "n_shingles"), components, "doc_id", "left")
@@ -136,13 +133,14 @@ def _split_off_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _prefix_postings(signed: DataFrame, threshold: int) -> DataFrame:
-    """Each document under the `entry`s of its prefix, with a mask of the lists from there `ahead`.
+    """Each document under the `entry`s of its prefix, with the `sketch` of its lists from there on.
 
     A list with one member leads nowhere, but counts towards the prefix. Most documents have so
     many of those that they are not posted at all.
     """
     postings = signed.select("row", F.explode("signature").alias("entry"))
-    lengths = settle(postings.groupBy("entry").count().where("count > 1"))
+    lists = postings.groupBy("entry").agg(F.count("*").alias("count"), F.min("row").alias("head"))
+    lengths = settle(lists.where("count > 1"))
     own = Window.partitionBy("row").orderBy(F.desc("count"), F.desc("entry"))
     longer = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     coordinate = F.col("entry").bitwiseAND(COORDINATES - 1).cast("int")
@@ -151,120 +149,174 @@ def _prefix_postings(signed: DataFrame, threshold: int) -> DataFrame:
         F.bit_or(F.when(F.shiftright(coordinate, 6) == word, bit).otherwise(0)).over(longer)
         for word in range(MASK_WORDS)
     ]
-    ranked = look_up(postings, lengths, "entry").select(
-        "row", "entry", F.row_number().over(own).alias("rank"), F.array(*masks).alias("ahead")
+    ranked = look_up(postings, lengths, "entry").withColumns(
+        {"rank": F.row_number().over(own), "ahead": F.array(*masks)}
     )
+    sketch, ahead = F.col("sketch"), F.col("ahead")
+    onward = F.array(*(sketch[n].bitwiseAND(ahead[n % MASK_WORDS]) for n in range(SKETCH_WORDS)))
     return (
         ranked.where(F.col("rank") >= threshold)
-        .join(signed.select("row", "doc_id", "sketch"), "row")
-        .drop("row")
+        .join(signed, "row")
+        .select("entry", "count", "head", "row", "doc_id", "n_shingles", onward.alias("sketch"))
     )
 
 
-def _may_reach(threshold: int) -> Column:
-    """Whether postings `one` and `other` can collide often enough, if this list is their first."""
-    one, other = F.col("one"), F.col("other")
-    possible = F.lit(0)
-    for word in range(MASK_WORDS):
-        low, high = (one.sketch[n].bitwiseXOR(other.sketch[n]) for n in (word, word + MASK_WORDS))
-        ahead = one.ahead[word].bitwiseAND(other.ahead[word])
-        possible += F.bit_count(ahead.bitwiseAND(F.bitwise_not(low.bitwiseOR(high))))
-    return (one.component_id != other.component_id) & (possible >= threshold)
+def _families(postings: DataFrame) -> DataFrame:
+    """Each posted document with its `family`, how `typical` it is, and the `room` it takes up.
 
+    A family is named for the first member of the longest lists in a prefix. That keeps similar
+    documents together; no result depends on it.
+    """
+    by_length = F.struct(-F.floor(F.log2("count")), "head")
+    room = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
+    return postings.groupBy("row", "doc_id", room.alias("room")).agg(
+        F.min(by_length).head.alias("family"), F.sum("count").alias("typical")
+    )
 
-def _member(name: str) -> Column:
-    return F.struct("doc_id", "component_id", "ahead", "sketch").alias(name)
 
+def _cut_into_blocks(members: DataFrame) -> DataFrame:
+    """Add each member's `block`, and its family's number of `blocks`, `size` and `anchor`."""
+    shapes = members.groupBy("family").agg(
+        F.ceil(F.sum("room")).alias("blocks"),
+        F.count("*").alias("size"),
+        F.max(F.struct("typical", "row")).row.alias("anchor"),
+    )
+    block = F.pmod(F.xxhash64("row"), F.col("blocks"))
+    return look_up(members, shapes, "family").withColumn("block", block)
 
-def _ids_of_pairs(met: DataFrame) -> DataFrame:
-    return met.select(F.col("one.doc_id").alias("one"), F.col("other.doc_id").alias("other"))
 
+def _every_block(blocks: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
 
-def _anchor_pairs(lists: DataFrame, threshold: int, attempt: int) -> DataFrame:
-    """Each document with the anchors that it collides with most.
 
-    At first a list's anchor is the member with most lists ahead, the least changed of a group.
-    """
-    merit = F.xxhash64("doc_id", "entry", F.lit(attempt)) if attempt else F.col("rank")
-    anchors = lists.groupBy("entry").agg(
-        F.max_by(_member("other"), F.struct(merit, F.bitwise_not("doc_id"))).alias("other")
+def _cells_within_families(members: DataFrame) -> DataFrame:
+    """A cell for each block, which its family's anchor visits."""
+    is_anchor = F.col("row") == F.col("anchor")
+    visited = F.when(is_anchor, _every_block("blocks")).otherwise(F.array("block"))
+    return (
+        _cut_into_blocks(members)
+        .where("size > 1")
+        .withColumn("block", F.explode(visited))
+        .select(
+            F.xxhash64("family", "block").alias("cell"),
+            F.lit(0).alias("side"),
+            "doc_id",
+            F.col("doc_id").alias("component_id"),
+        )
     )
-    met = look_up(lists.select("entry", _member("one")), settle(anchors), "entry")
-    collisions = _ids_of_pairs(met.where(_may_reach(threshold))).groupBy("one", "other").count()
-    place = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("count"), "other"))
-    best = collisions.withColumn("place", place).where(F.col("place") <= ANCHORS_PER_DOCUMENT)
-    return best.select("one", "other")
 
 
-def _mixed_lists(postings: DataFrame, components: DataFrame) -> tuple[DataFrame, int]:
-    """The postings of the lists that span components, and the comparisons it takes to merge them.
+def _cells_across_components(
+    postings: DataFrame, members: DataFrame, components: DataFrame, threshold: int
+) -> DataFrame:
+    """A cell for every two blocks whose families may hold a link between components.
 
-    Members of a list's `largest` component need only meet the `outsiders`, not each other.
+    A component of more than a block becomes a family of its own, which need not meet itself.
     """
-    labelled = postings.join(components, "doc_id", "left")
+    labelled = members.join(components, "doc_id", "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    shapes = (
-        labelled.groupBy("entry", "component_id")
-        .count()
-        .groupBy("entry")
-        .agg(
-            F.max_by("component_id", "count").alias("largest"),
-            F.sum("count").alias("members"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
+    large = labelled.groupBy("component_id").agg(F.sum("room").alias("rooms")).where("rooms > 1")
+    regrouped = look_up(_cut_into_blocks(labelled), large, "component_id", "left").select(
+        *(name for name in labelled.columns if name != "family"),
+        F.nvl2("rooms", F.xxhash64("component_id"), "family").alias("family"),
+        F.xxhash64("family", "block").alias("first_cell"),
+    )
+    blocks = settle(_cut_into_blocks(regrouped))
+
+    pairs = _merge_lists(postings.join(blocks, "row"), threshold)
+    both_ways = F.array_distinct(F.array(F.array("one", "other"), F.array("other", "one")))
+    pair = F.col("pair")
+    visits = pairs.select(F.explode(both_ways).alias("pair")).select(
+        pair[0].family.alias("family"),
+        pair[0].blocks.alias("own_blocks"),
+        pair[1].family.alias("host"),
+        pair[1].blocks.alias("host_blocks"),
+    )
+    visits = visits.withColumn("block", F.explode(_every_block("own_blocks")))
+    own, host = F.xxhash64("family", "block"), F.xxhash64("host", "host_block")
+    return (
+        blocks.join(visits, ["family", "block"])
+        .withColumn("host_block", F.explode(_every_block("host_blocks")))
+        .select(
+            F.xxhash64(F.least(own, host), F.greatest(own, host)).alias("cell"),
+            F.when(own < host, -1).when(own > host, 1).otherwise(0).alias("side"),
+            "doc_id",
+            "component_id",
         )
-        .where("outsiders > 0")
     )
-    shapes, comparisons = settle_counting(shapes, F.col("members") * F.col("outsiders"))
-    return (look_up(labelled, shapes, "entry") if comparisons else labelled), comparisons
 
 
-def _remaining_pairs(lists: DataFrame, threshold: int) -> DataFrame:
-    """Every pair from different components that no skip rules out, block by block."""
+def _merge_lists(postings: DataFrame, threshold: int) -> DataFrame:
+    """The pairs of families, `one` and `other`, that meet in a list and that no skip rules out.
 
-    def blocks(size: str) -> Column:
-        return F.ceil(F.col(size) / BLOCK_MEMBERS)
+    A family stands in a list once, with the union of its members' sketches.
+    """
 
-    def own_block(size: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), blocks(size)).alias(f"block_of_{size}")
+    def if_shared(name: str) -> Column:
+        return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
 
-    def every_block(size: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), blocks(size) - 1)).alias(f"block_of_{size}")
+    sketch = F.array(*(F.bit_or(F.col("sketch")[n]) for n in range(SKETCH_WORDS))).alias("sketch")
+    slot = F.struct("family", "blocks", sketch, if_shared("component_id"), if_shared("first_cell"))
+    slots = postings.groupBy("entry", "family", "blocks").agg(slot).drop("family", "blocks")
 
-    is_outsider = F.col("component_id") != F.col("largest")
-    outsiders = lists.where(is_outsider).select(
-        "entry", _member("one"), own_block("outsiders"), every_block("members")
+    one, other = F.col("one"), F.col("other")
+    agreeing = [one.sketch[n].bitwiseAND(other.sketch[n]) for n in range(SKETCH_WORDS)]
+    possible = sum(
+        F.bit_count(reduce(lambda mask, more: mask.bitwiseOR(more), agreeing[word::MASK_WORDS]))
+        for word in range(MASK_WORDS)
     )
-    members = lists.select(
-        "entry", "largest", _member("other"), every_block("outsiders"), own_block("members")
+    settled = (one.component_id == other.component_id) | (one.first_cell == other.first_cell)
+    return (
+        slots.toDF("entry", "one")
+        .join(slots.toDF("entry", "other"), "entry")
+        .where((one.family <= other.family) & ~settled.eqNullSafe(True) & (possible >= threshold))
+        .select(F.struct("one.family", "one.blocks"), F.struct("other.family", "other.blocks"))
+        .toDF("one", "other")
+        .distinct()
     )
-    one, other = F.col("one"), F.col("other")
-    once = (other.component_id == F.col("largest")) | (one.doc_id > other.doc_id)
-    met = outsiders.join(members, ["entry", "block_of_outsiders", "block_of_members"])
-    return _ids_of_pairs(met.where(once & _may_reach(threshold))).distinct()
-
 
-def _confirm(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The pairs with enough collisions whose full sets are similar enough.
 
-    Sets are larger than their texts, so only the paired documents' are made again and stored.
-    """
-    pairs, size = settle_counting(pairs)
-    if not size:
-        return pairs
-    ids = settle(pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct())
-    sets = settle(
-        texts.join(ids, "doc_id", "left_semi")
-        .select("doc_id", resemblance.signed(with_shingles=True).alias("set"))
-        .distinct()
+def _confirm(cells: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The links found in the cells. Sets are larger than texts, so they are made when needed."""
+    seats = F.collect_set(F.struct("cell", "side", "component_id")).alias("seats")
+    wanted, size = settle_counting(cells.groupBy("doc_id").agg(seats))
+    if size <= BROADCAST_IDS:
+        texts = texts.join(F.broadcast(wanted.select("doc_id")), "doc_id", "left_semi")
+    return (
+        texts.join(wanted, "doc_id")
+        .select("seats", resemblance.signed(with_shingles=True).alias("set"))
+        .select("set.signature", "set.shingles", F.inline("seats"))
+        .groupBy("cell")
+        .applyInArrow(lambda cell: link_cell(cell, resemblance), "one long, other long")
     )
-    both = pairs
-    for side in ("other", "one"):
-        both = join_lookup(both, sets.toDF(side, f"{side}_set"), HotKeys.of(pairs, side), "inner")
-
-    one, other = F.col("one_set"), F.col("other_set")
-    collisions = F.size(F.array_intersect(one.signature, other.signature))
-    shared = F.size(F.array_intersect(one.shingles, other.shingles)).cast("long")
-    least = Fraction(resemblance.similarity).limit_denominator(10_000)
-    sizes = one.n_shingles + other.n_shingles
-    similar = shared * (least.numerator + least.denominator) >= sizes * least.numerator
-    return both.where((collisions >= resemblance.threshold) & similar).select("one", "other")
+
+
+def link_cell(cell: pa.Table, resemblance: Resemblance) -> pa.Table:
+    """Enough links to connect all similar documents from opposite sides; side 0 faces itself."""
+    sides, components = cell["side"].to_numpy(), cell["component_id"].to_numpy().copy()
+    signatures = cell["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    sets = cell["shingles"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    distinct, shingles = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    bounds, least = bounds_of(sizes), Fraction(resemblance.similarity).limit_denominator(10_000)
+
+    links = []
+    for one in np.flatnonzero(sides <= 0):
+        facing = (sides == -sides[one]) & ((sides > 0) | (np.arange(len(sides)) > one))
+        others = np.flatnonzero(facing & (components != components[one]))
+        others = others[(signatures[others] == signatures[one]).sum(1) >= resemblance.threshold]
+        if not len(others):
+            continue
+        has = np.zeros(len(distinct), bool)
+        has[shingles[bounds[one] : bounds[one + 1]]] = True
+        theirs = shingles[ranges(bounds[others], sizes[others])]
+        shared = row_sums(has[theirs], bounds_of(sizes[others]))
+        united = sizes[one] + sizes[others] - shared
+        for other in others[shared * least.denominator >= united * least.numerator]:
+            if components[other] != components[one]:
+                low, high = sorted((components[one], components[other]))
+                components[components == high] = low
+                links.append((high, other))
+    # Pointing straight at the smallest id saves passes over the graph.
+    merged, members = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"one": merged, "other": components[members]})

@@ -23,9 +23,10 @@ from ledgerpulse.llm.words import Words
 # A power of two, and a multiple of 64: one bit per coordinate fills `MASK_WORDS` longs.
 COORDINATES = 128
 MASK_WORDS = COORDINATES // 64
+SKETCH_WORDS = 4 * MASK_WORDS
 
 # Each entry of `signature` is a coordinate-value pair, with the coordinate in its lowest bits.
-# `sketch` holds two bits of every value: first one mask of `MASK_WORDS` longs, then another.
+# `sketch` is four masks: the coordinates whose values end in the bits 00, 01, 10 and 11.
 SIGNED = "n_shingles long, fingerprint string, signature array<long>, sketch array<long>"
 SHINGLED = f"{SIGNED}, shingles array<long>"
 
@@ -73,7 +74,7 @@ def sign(texts: pa.Array, shingle_words: int, with_shingles: bool = False) -> pa
     """A `SIGNED` or `SHINGLED` value for each text; equal sets have equal `fingerprint`s."""
     shingles, bounds = shingle_sets(Words(pc.ascii_lower(texts)), shingle_words)
     values = mix(_minima(shingles, bounds))
-    bits = np.hstack([values & np.uint64(1), values & np.uint64(2)]) > 0
+    bits = np.hstack([values & np.uint64(3) == ending for ending in range(4)])
 
     def per_row(matrix: np.ndarray) -> pa.Array:
         return as_lists(matrix.ravel().view(np.int64), np.arange(len(bounds)) * matrix.shape[1])

@@ -38,7 +38,7 @@ def as_defined(name: str, folder: str) -> pa.Table:
 def test_groups_match_all_pairs_with_hot_lists_chains_and_borderline_links(
     spark, as_if_huge, monkeypatch
 ):
-    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 16)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
     writer = Writer(3)
     crowd, loose, passage, chain = (writer.prose(100) for _ in range(4))
     numbered = [f"n{number}" for number in range(11)]
