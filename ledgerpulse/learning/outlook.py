@@ -1,11 +1,11 @@
 """What each user will do over the next weeks: fall silent, spend, or move to a higher plan.
 
-Each job describes users at the start of several earlier periods, learns what they did in those,
+Each job describes users at the start of all earlier periods, learns what they did in those,
 and applies that at the start of the held-out period. Under `output` it saves the `model`, and the
 table `quality` with its results on the held-out period.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml import Predictor
 from pyspark.ml.regression import LinearRegression
@@ -27,19 +27,18 @@ from ledgerpulse.learning.training import (
 )
 from ledgerpulse.operators.plan_periods import plans_over_time
 from ledgerpulse.sources.bank import Bank, Source
-from ledgerpulse.sources.tables import store
 from ledgerpulse.sources.workspace import materialize, output_folder
 
-TRAINING_PERIODS = 3
 KEY = ["user_id", "day"]
 # Spend is fitted as this root of itself: unlike a logarithm, a root extrapolates tamely.
 SPEND_ROOT = 4
 
 
-def _period_starts(holdout: Holdout) -> list[date]:
-    """The start of the held-out period and those of the equally long ones before it."""
-    length = timedelta(days=holdout.days)
-    return [holdout.start - back * length for back in range(TRAINING_PERIODS + 1)]
+def _period_starts(bank: Bank, holdout: Holdout) -> list[date]:
+    """The start of the held-out period, and of every equally long one before it with activity."""
+    periods = bank.activity.select(_period_of("created_date", holdout)).distinct()
+    earlier = periods.where(F.col("day") < holdout.start).collect()
+    return [holdout.start, *sorted((row.day for row in earlier), reverse=True)]
 
 
 def _period_of(time: str, holdout: Holdout) -> Column:
@@ -62,6 +61,10 @@ def _learn_and_apply(
     return model.score(examples.where(F.col("day") == holdout.start))
 
 
+def _report(quality: DataFrame, folder: str) -> None:
+    SavedModel(quality.sparkSession, f"{folder}/model").report(quality, f"{folder}/quality")
+
+
 def churn_prediction(
     spark: SparkSession,
     source: Source,
@@ -72,14 +75,14 @@ def churn_prediction(
     """For users active in the period before: the chance of no activity in the held-out one."""
     bank = Bank.open(spark, source)
     folder = output_folder(spark, output, "churn-prediction")
-    users, features = users_on_days(bank, _period_starts(holdout))
+    users, features = users_on_days(bank, _period_starts(bank, holdout))
     examples = (
         users.where(F.col("idle_days") <= holdout.days)
         .join(_spend_by_period(bank, holdout), KEY, "left")
         .withColumn(LABEL, flag(F.isnull("actual_amount")))
     )
     scored = _learn_and_apply(classifier(), examples, features, holdout, folder)
-    store(classifier_quality(scored), f"{folder}/quality")
+    _report(classifier_quality(scored), folder)
     return scored.select("user_id", LABEL, PREDICTION).toDF(
         "user_id", "went_silent", "churn_probability"
     )
@@ -95,7 +98,7 @@ def future_spend_model(
     """Each user's completed spend in the held-out period, and a typical amount predicted for it."""
     bank = Bank.open(spark, source)
     folder = output_folder(spark, output, "future-spend")
-    users, features = users_on_days(bank, _period_starts(holdout))
+    users, features = users_on_days(bank, _period_starts(bank, holdout))
     examples = (
         users.join(_spend_by_period(bank, holdout), KEY, "left")
         .fillna({"actual_amount": 0})
@@ -104,11 +107,11 @@ def future_spend_model(
     learner = LinearRegression(solver="normal", regParam=0.001)
     roots = _learn_and_apply(learner, examples, features, holdout, folder)
     scored = roots.withColumn(PREDICTION, F.greatest(PREDICTION, F.lit(0)) ** SPEND_ROOT)
-    store(regression_quality(scored, "actual_amount"), f"{folder}/quality")
+    _report(regression_quality(scored, "actual_amount"), folder)
     return scored.select("user_id", "actual_amount", F.col(PREDICTION).alias("predicted_amount"))
 
 
-def _plan_outcomes(bank: Bank, holdout: Holdout) -> DataFrame:
+def _plan_outcomes(bank: Bank, holdout: Holdout, starts: list[date]) -> DataFrame:
     """Who was on the lowest tier just before each period, labelled by whether they left it."""
     periods = plans_over_time(bank.users, bank.table("user_updates"))
     tier, start = plan_tier(F.col("plan")), F.col("day").cast("timestamp_ntz")
@@ -116,7 +119,7 @@ def _plan_outcomes(bank: Bank, holdout: Holdout) -> DataFrame:
     had_not_ended = F.isnull("valid_to") | (F.col("valid_to") >= start)
     begins_within = _period_of("valid_from", holdout) == F.col("day")
     return (
-        periods.withColumn("day", F.explode(F.lit(_period_starts(holdout))))
+        periods.withColumn("day", F.explode(F.lit(starts)))
         .groupBy(*KEY)
         .agg(
             F.bool_or((tier == 1) & had_begun & had_not_ended).alias("eligible"),
@@ -136,10 +139,11 @@ def plan_upgrade_model(
     """For users on the standard plan: the chance of taking a higher one in the held-out period."""
     bank = Bank.open(spark, source)
     folder = output_folder(spark, output, "plan-upgrades")
-    users, features = users_on_days(bank, _period_starts(holdout))
-    examples = users.join(_plan_outcomes(bank, holdout), KEY)
+    starts = _period_starts(bank, holdout)
+    users, features = users_on_days(bank, starts)
+    examples = users.join(_plan_outcomes(bank, holdout, starts), KEY)
     scored = _learn_and_apply(classifier(), examples, features, holdout, folder)
-    store(classifier_quality(scored), f"{folder}/quality")
+    _report(classifier_quality(scored), folder)
     return scored.select("user_id", LABEL, PREDICTION).toDF(
         "user_id", "upgraded", "upgrade_probability"
     )

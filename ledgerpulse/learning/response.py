@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpulse.functions.dates import instant
-from ledgerpulse.functions.numbers import flag
+from ledgerpulse.functions.dates import TICK, instant
+from ledgerpulse.functions.numbers import flag, ratio
 from ledgerpulse.learning.features import Described, users_at_moments
 from ledgerpulse.learning.training import (
     DEFAULT_HOLDOUT,
@@ -18,9 +18,9 @@ from ledgerpulse.learning.training import (
     classifier_quality,
 )
 from ledgerpulse.operators.joins import union_all
-from ledgerpulse.operators.sequences import next_event_time
+from ledgerpulse.operators.sequences import next_event_time, totals_as_of
+from ledgerpulse.operators.skew import join_lookup
 from ledgerpulse.sources.bank import Bank, Source
-from ledgerpulse.sources.tables import store
 from ledgerpulse.sources.workspace import materialize, output_folder
 
 RESPONSE_WITHIN = timedelta(hours=24)
@@ -67,7 +67,7 @@ def notification_response_model(
     model = SavedModel(spark, f"{folder}/model")
     model.train(classifier(), examples.where(_is_settled_by(holdout.start)), features, categories)
     scored = model.score(examples.where(_is_held_out(holdout)))
-    store(classifier_quality(scored), f"{folder}/quality")
+    model.report(classifier_quality(scored), f"{folder}/quality")
     return scored.select(
         "user_id",
         F.col("created_date").alias("notified_at"),
@@ -91,6 +91,28 @@ def _arbitrary_moments(users: DataFrame, until: date) -> DataFrame:
     )
 
 
+def comparable_moments(bank: Bank, until: date) -> DataFrame:
+    """Moments of users' lives before `until`, `notified` (1) or quiet (0), that differ only so.
+
+    No other notification lies within a day on either side, and each user has both kinds. A user's
+    two kinds have the same total `weight`, so it does not matter who was notified most.
+    """
+    known, hot, time = bank.before(until), bank.hot_users, F.col("created_date")
+    sends = materialize(known.sends())
+    signups = known.users.select("user_id", time.alias("joined_at"))
+    to_users = join_lookup(sends, signups, hot, "inner").where(time >= F.col("joined_at"))
+    arms = _arbitrary_moments(known.users, until), to_users.drop("joined_at")
+    moments = union_all(arm.withColumn("notified", F.lit(n)) for n, arm in enumerate(arms))
+
+    reach = F.create_map(F.lit(1), time - RESPONSE_WITHIN, F.lit(-1), time + RESPONSE_WITHIN + TICK)
+    changes = sends.select("user_id", F.explode(reach).alias("nearby", "created_date"))
+    counted = totals_as_of(moments, changes, {"nearby": F.sum}, hot)
+    alone = materialize(counted.where(F.zeroifnull("nearby") == F.col("notified")).drop("nearby"))
+    shares = alone.groupBy("user_id").agg(F.avg("notified").alias("share"))
+    mixed = join_lookup(alone, shares.where("share > 0 AND share < 1"), hot, "inner")
+    return mixed.withColumn("weight", F.abs(F.col("notified") - F.col("share"))).drop("share")
+
+
 def _under_treatment(described: Described, treated: Column) -> Described:
     """Add the treatment and its product with every feature, so that its effect can vary by user."""
     terms = {"treatment": treated}
@@ -100,13 +122,18 @@ def _under_treatment(described: Described, treated: Column) -> Described:
 
 def _uplift_quality(scored: DataFrame) -> DataFrame:
     """Per band of predicted uplift: the observed gap between notified and quiet moments."""
-    notified, label = F.col("notified") == 1, F.col(LABEL)
+
+    def rate(arm: Column) -> Column:
+        weight = F.when(arm, F.col("weight"))
+        return ratio(F.sum(weight * F.col(LABEL)), F.sum(weight))
+
+    notified = F.col("notified") == 1
     band = F.floor(F.col("uplift") * 100 / UPLIFT_BAND_POINTS) * UPLIFT_BAND_POINTS / 100
     return scored.groupBy(band.alias("uplift_from")).agg(
         F.count_if(notified).alias("nb_notified"),
         F.count_if(~notified).alias("nb_quiet"),
         F.avg("uplift").alias("predicted_uplift"),
-        (F.avg(F.when(notified, label)) - F.avg(F.when(~notified, label))).alias("observed_uplift"),
+        (rate(notified) - rate(~notified)).alias("observed_uplift"),
     )
 
 
@@ -120,30 +147,25 @@ def notification_uplift(
 ) -> DataFrame:
     """How much a notification, sent as the held-out period ends, would move each user to transact.
 
-    One model learns the chance of a transaction within a day from past notifications and from
-    arbitrary moments without one, and is then asked about each user both ways. Notifications were
-    not sent at random, so the difference is causal only as far as the features explain who got
-    them; a campaign with a control group can confirm it.
+    One model learns the chance of a transaction within a day from `comparable_moments` with and
+    without a notification, and is then asked about each user both ways. Notifications were not sent
+    at random, so the difference is causal only as far as the features explain who got them;
+    `campaign_readout` can confirm it.
 
     Saves the `model` and the table `quality` under `output`.
     """
     bank = Bank.open(spark, source)
     folder = output_folder(spark, output, "notification-uplift")
-    known = bank.before(holdout.end)
     notified = F.col("notified")
-    moments = union_all(
-        [
-            known.sends().withColumn("notified", F.lit(1)),
-            _arbitrary_moments(known.users, holdout.end).withColumn("notified", F.lit(0)),
-            bank.users.select("user_id", instant(holdout.end).alias("created_date")),
-        ]
-    )
+    now = bank.users.select("user_id", instant(holdout.end).alias("created_date"))
+    moments = union_all([comparable_moments(bank, holdout.end), now])
     rows, features = _labelled(bank, moments, holdout)
 
     model = SavedModel(spark, f"{folder}/model")
     past = Described(rows.where(_is_settled_by(holdout.start)), features)
     # Few traits change the effect of a message, and a lasso sets the other products to zero.
-    model.train(classifier().setElasticNetParam(1.0), *_under_treatment(past, notified))
+    lasso = classifier().setElasticNetParam(1.0).setWeightCol("weight")
+    model.train(lasso, *_under_treatment(past, notified))
 
     scored = rows.where(_is_held_out(holdout) | notified.isNull())
     for treated, name in enumerate(["baseline_probability", "notified_probability"]):
@@ -153,7 +175,7 @@ def notification_uplift(
         "uplift", F.col("notified_probability") - F.col("baseline_probability")
     )
 
-    store(_uplift_quality(scored.where(notified.isNotNull())), f"{folder}/quality")
+    model.report(_uplift_quality(scored.where(notified.isNotNull())), f"{folder}/quality")
     return scored.where(notified.isNull()).select(
         "user_id",
         "baseline_probability",

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from ledgerpulse.functions.numbers import ratio, sum_or_zero
 from ledgerpulse.operators.ranking import count_below
 from ledgerpulse.sources.files import Journal
+from ledgerpulse.sources.tables import store
 
 LABEL = "label"
 PREDICTION = "prediction"
 
 # Text features are hashed into this many slots, so that unseen values need no special care.
 CATEGORY_SLOTS = 512
-# The area under the ROC curve is computed from probabilities cut to this many steps.
-PROBABILITY_STEPS = 10_000
+# Probabilities are ranked exactly, by sorting each of this many bins on its own.
+PROBABILITY_BINS = 10_000
 
 
 @dataclass(frozen=True)
@@ -66,11 +67,17 @@ class SavedModel:
             hasher = FeatureHasher(numFeatures=CATEGORY_SLOTS, inputCols=list(categories))
             stages, inputs = [hasher.setOutputCol("hashed")], [*numbers, "hashed"]
         stages += [VectorAssembler(inputCols=inputs, outputCol="features"), learner]
-        if examples.isEmpty():
+        size = examples.count()
+        if not size:
             stages = [SQLTransformer(statement=f"SELECT *, 0D AS {PREDICTION} FROM __THIS__")]
         folder = uuid.uuid4().hex
         Pipeline(stages=stages).fit(examples).save(f"{self._path}/{folder}")
-        self._journal.add({"folder": folder, "features": [*numbers, *categories]})
+        self._journal.add({"folder": folder, "features": [*numbers, *categories], "examples": size})
+
+    def report(self, quality: DataFrame, path: str) -> None:
+        """Store measures of the model, with `nb_examples`: how many it learned from, perhaps 0."""
+        size = F.lit(self._journal.latest["examples"]).cast("long")
+        store(quality.withColumn("nb_examples", size), path)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Load the model and add its `prediction`; for a classifier, the chance of label 1."""
@@ -86,14 +93,15 @@ class SavedModel:
 def classifier_quality(scored: DataFrame) -> DataFrame:
     """One row: the true rate of `label`, the mean `prediction` and the area under the ROC curve."""
     label, positives, negatives = F.col(LABEL), F.col("positives"), F.col("negatives")
-    steps = scored.groupBy(F.floor(F.col(PREDICTION) * PROBABILITY_STEPS).alias("step")).agg(
+    steps = scored.groupBy(PREDICTION).agg(
         F.sum(label).cast("double").alias("positives"),
         F.sum(1 - label).cast("double").alias("negatives"),
         F.sum(PREDICTION).alias("expected"),
     )
     size = sum_or_zero(positives + negatives)
     ranked_right = F.sum(positives * (F.col("below") + negatives / 2))
-    return count_below(steps, [], ["step"], weight="negatives").agg(
+    coarse = F.floor(F.col(PREDICTION) * PROBABILITY_BINS)
+    return count_below(steps, [], [PREDICTION], coarse, weight="negatives").agg(
         size.cast("long").alias("nb_rows"),
         ratio(F.sum(positives), size).alias("true_rate"),
         ratio(F.sum("expected"), size).alias("mean_probability"),

@@ -1,57 +1,42 @@
 """Absorbing Markov chains, given as rows of `origin`, `target` and the `chance` of that move."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpulse.sources.workspace import small_table, write_scratch
+from ledgerpulse.operators.skew import shuffle_partitions
 
-# A chain of up to this many states is inverted in memory, and a larger one by joins.
-MAX_DENSE_STATES = 300
-# Walks that are less likely than this to go on no longer change a double.
-NEGLIGIBLE = 1e-17
 
+def chances_without_each_state(moves: DataFrame, start: str, goal: str) -> DataFrame:
+    """For each `state`: the chance of getting from `start` to `goal`, `with_it` and `without_it`.
 
-def _by_inversion(moves: DataFrame, states: list[str]) -> DataFrame:
-    index = {state: number for number, state in enumerate(states)}
-    step, stay = np.zeros((len(states), len(states))), np.eye(len(states))
-    for origin, target, chance in moves.collect():
-        step[index[origin], index[target]] = chance
-    visits = np.linalg.inv(stay - step)
-
-    # The inverse has rounding noise in the place of zeros, so reachability is worked out exactly.
-    reachable = step + stay > 0
-    for _ in range(len(states).bit_length()):
-        reachable = reachable @ reachable
-    rows = [(states[a], states[b], visits[a, b]) for a, b in np.argwhere(reachable)]
-    return small_table(moves.sparkSession, rows, "origin string, target string, visits double")
-
-
-def _by_squaring(moves: DataFrame, states: DataFrame) -> DataFrame:
-    """Add up the walks of all lengths; every pass doubles the lengths that are covered."""
-
-    def total(walks: DataFrame) -> DataFrame:
-        return write_scratch(walks.groupBy("origin", "target").agg(F.sum("chance").alias("chance")))
-
-    def extend(walks: DataFrame, further: DataFrame) -> DataFrame:
-        joined = walks.toDF("origin", "via", "a").join(further.toDF("via", "target", "b"), "via")
-        return joined.select("origin", "target", (F.col("a") * F.col("b")).alias("chance"))
-
-    shorter, longest = states.select("state", "state", F.lit(1.0)).toDF(*moves.columns), moves
-    while not longest.where(F.col("chance") > NEGLIGIBLE).isEmpty():
-        shorter = total(shorter.union(extend(shorter, longest)))
-        longest = total(extend(longest, longest))
-    return shorter.withColumnRenamed("chance", "visits")
-
-
-def expected_visits(moves: DataFrame) -> DataFrame:
-    """How many `visits` a walk from `origin` pays `target` on average, the start included.
-
-    There are rows only for targets that can be reached. Every walk must end at some state without
-    moves, and for such a target the figure is the chance of ending there.
+    Every walk must end at some state without moves. The states are dealt out over tasks, and a task
+    repeats the sparse moves until no chance changes any more. Its memory is that of the distinct
+    moves, however many events they were counted from.
     """
-    states = moves.select(F.explode(F.array("origin", "target")).alias("state")).distinct()
-    few = states.take(MAX_DENSE_STATES + 1)
-    if len(few) <= MAX_DENSE_STATES:
-        return _by_inversion(moves, sorted(row.state for row in few))
-    return _by_squaring(moves, states)
+    tasks = shuffle_partitions(moves)
+
+    def solve(key: tuple, chain: pd.DataFrame) -> pd.DataFrame:
+        # Staying put only delays a walk, so the other moves share its chance.
+        chain = chain[chain.origin != chain.target]
+        numbers, states = pd.factorize(np.concatenate([[start, goal], chain.origin, chain.target]))
+        origins, targets = numbers[2:].reshape(2, -1)
+        chances = chain.chance.to_numpy() / np.bincount(origins, chain.chance)[origins]
+
+        def reaching(*closed: int) -> float:
+            known = np.zeros(len(states))
+            while True:
+                further = np.bincount(origins, chances * known[targets], len(states)).clip(max=1.0)
+                further[1], further[list(closed)] = 1.0, 0.0
+                if np.array_equal(further, known):
+                    return known[0]
+                known = further
+
+        own = np.argsort(states)[key[0] :: tasks]
+        without = np.fromiter(map(reaching, own), float)
+        return pd.DataFrame({"state": states[own], "with_it": reaching(), "without_it": without})
+
+    dealt = moves.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    by_task = dealt.repartition(tasks, "task").groupBy("task")
+    return by_task.applyInPandas(solve, "state string, with_it double, without_it double")

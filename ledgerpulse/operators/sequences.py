@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.functions.dates import EPOCH, TICK, instant
 from ledgerpulse.operators.joins import union_all
-from ledgerpulse.operators.skew import HotKeys, Sides
+from ledgerpulse.operators.skew import HotKeys, Sides, shuffle_partitions
 from ledgerpulse.operators.totals import Totals, merge_pair, merge_totals
 from ledgerpulse.settings import SLICE_SECONDS
+from ledgerpulse.sources.workspace import materialize
 
 MOMENT = ["user_id", "created_date"]
 SLICE = "_slice"
@@ -110,7 +111,8 @@ def running_totals(
 def _without_copies(rows: DataFrame, identity: str | None) -> DataFrame:
     if identity not in rows.columns:
         return rows
-    return rows.where(F.isnotnull(identity)).distinct().union(rows.where(F.isnull(identity)))
+    apart = F.when(F.isnull(identity), F.monotonically_increasing_id())
+    return rows.withColumn("_apart", apart).distinct().drop("_apart")
 
 
 def totals_as_of(
@@ -156,13 +158,20 @@ def totals_as_of(
     if asking.hot is None:
         return ordinary
 
-    # Probes that share an instant share their answer, so each instant is asked about only once.
-    hot_probes = _without_copies(asking.hot, once_by)
+    # Hot rows lie in every file, so they are picked out once for all the steps below.
+    hot_probes = _without_copies(asking.hot, once_by).withColumn("_probe", F.lit(True))
     mixed = union_all([hot_probes.withColumn("_asked", time), _without_copies(known.hot, once_by)])
+    salt = F.monotonically_increasing_id() % shuffle_partitions(probes)
+    mixed = materialize(mixed.withColumn("_salt", salt))
+
+    # Probes that share an instant share their answer, so each instant is asked about only once.
     tracked = {**totals, "_asked": F.min if backwards else F.max}
     instants = slice_by_time(merge_totals(mixed, tracked, MOMENT))
     answers = running_totals(instants, tracked, backwards=backwards).where(F.col("_asked") == time)
-    return Sides(ordinary, hot_probes.drop(*totals).join(answers, MOMENT, "left")).union()
+    # It is then repeated for each salt of its probes, so that a payout does not meet in one task.
+    salted, hot_probes = [*MOMENT, "_salt"], mixed.where("_probe").drop(*totals, "_asked")
+    repeated = hot_probes.select(salted).distinct().join(answers, MOMENT)
+    return Sides(ordinary, hot_probes.join(repeated, salted, "left")).union()
 
 
 def next_event_time(probes: DataFrame, events: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -91,7 +91,7 @@ class HotKeys:
 
         limit = least_rows * fraction
         if heaviest and not fixed_limit:
-            limit = max(limit, heaviest[0]["size"] / _shuffle_partitions(rows))
+            limit = max(limit, heaviest[0]["size"] / shuffle_partitions(rows))
         return [row[self.key] for row in heaviest[1:] if row["size"] > limit]
 
     @cached_property
@@ -110,7 +110,8 @@ class HotKeys:
         return Sides(rows.where(~self.matches), rows.where(self.matches))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -144,7 +145,7 @@ def join_lookup(
     if is_small(lookup) or not hot.values:
         return rows.join(lookup, hot.key, how)
 
-    salts = _shuffle_partitions(rows)
+    salts = shuffle_partitions(rows)
     # The input partition separates even exact copies, and stays the same when a task is retried.
     salt = F.when(hot.matches, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(hot.matches, salts - 1).otherwise(0))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.functions.dates import day_index, month_boundaries, month_start
 from ledgerpulse.functions.numbers import ratio
-from ledgerpulse.operators.joins import union_all
 from ledgerpulse.operators.sequences import totals_as_of
 from ledgerpulse.operators.spend import is_abroad
 from ledgerpulse.plans.customers import Customers
@@ -105,20 +104,22 @@ def trailing_activity(spark: SparkSession, source: Source) -> DataFrame:
     customers = Customers(spark, source)
     bank = customers.bank
     time = F.col("created_date")
-    entries = bank.activity.select(
-        "transaction_id", "user_id", time, "amount_usd", F.lit(1).alias("payments")
-    )
-    exits = entries.withColumns(
+    sign, enters = F.col("payments"), F.col("payments") == 1
+    changes = bank.activity.select(
+        "transaction_id", "user_id", time, "amount_usd", F.explode(F.lit([1, -1])).alias("payments")
+    ).withColumns(
         {
-            "created_date": time + timedelta(days=TRAILING_DAYS),
-            "amount_usd": -F.col("amount_usd"),
-            "payments": F.lit(-1),
+            "created_date": F.when(enters, time).otherwise(time + timedelta(days=TRAILING_DAYS)),
+            "amount_usd": sign * F.col("amount_usd"),
+            "enters": enters,
         }
     )
-    changes = union_all([exits, _country_changes(customers, TRAILING_DAYS)])
+    countries = _country_changes(customers, TRAILING_DAYS).withColumns(
+        dict.fromkeys(["payments", "amount_usd"], F.lit(0))
+    )
     totals = dict.fromkeys(["payments", "amount_usd", "countries"], F.sum)
-    windows = totals_as_of(entries, changes, totals, bank.hot_spenders, once_by="transaction_id")
-    return windows.select(
+    windows = totals_as_of(changes, countries, totals, bank.hot_spenders, once_by="transaction_id")
+    return windows.where("enters").select(
         "transaction_id",
         "user_id",
         time,

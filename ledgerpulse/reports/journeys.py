@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.numbers import flag, ratio
-from ledgerpulse.operators.chains import expected_visits
+from ledgerpulse.operators.chains import chances_without_each_state
 from ledgerpulse.operators.sequences import next_event_time, running_totals, slice_by_time
 from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.sources.bank import Bank, Source
@@ -62,34 +62,21 @@ def notification_removal_effect(spark: SparkSession, source: Source) -> DataFram
     """For each reason: the share of conversions that would be lost if journeys ended at it.
 
     A user's notifications up to their next completed transaction form a converted journey, and
-    those after the last one a lost journey. What a reason's removal costs is the chance of ever
-    reaching it times the chance of converting from there, so one solved chain serves all reasons.
+    those after the last one a lost journey.
     """
     bank = Bank.open(spark, source)
     with_reason = bank.sends("reason").dropna(subset="reason")
     touches = materialize(next_event_time(with_reason, bank.activity, bank.hot_users))
-    visits = expected_visits(materialize(journey_moves(touches, bank.hot_users)))
-    origin, target = F.col("origin"), F.col("target")
-
-    def figure(name: str, pairs: Column, state: Column) -> DataFrame:
-        return visits.where(pairs).select(state.alias("state"), F.col("visits").alias(name))
-
-    overall = visits.where((origin == START) & (target == CONVERTED)).first()
-    base = F.lit(min(overall.visits, 1.0) if overall else 0.0)
-    reached = F.col("from_start") / F.col("from_itself")
-    remaining = F.greatest(base - reached * F.zeroifnull("converts"), F.lit(0.0))
+    chances = chances_without_each_state(journey_moves(touches, bank.hot_users), START, CONVERTED)
     return (
         touches.groupBy("reason")
         .agg(F.count_distinct(F.struct("user_id", "next_at")).alias("nb_journeys"))
-        .withColumn("state", _state("reason"))
-        .join(figure("from_start", origin == START, target), "state")
-        .join(figure("from_itself", origin == target, target), "state")
-        .join(figure("converts", target == CONVERTED, origin), "state", "left")
+        .join(chances, _state("reason") == F.col("state"))
         .select(
             "reason",
             "nb_journeys",
-            base.alias("base_probability"),
-            remaining.alias("removed_probability"),
-            (1 - ratio(remaining, base)).alias("removal_effect"),
+            F.col("with_it").alias("base_probability"),
+            F.col("without_it").alias("removed_probability"),
+            (1 - ratio("without_it", "with_it")).alias("removal_effect"),
         )
     )

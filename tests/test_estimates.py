@@ -13,6 +13,7 @@ from ledgerpulse import Bank
 from ledgerpulse.definitions import sql_definition
 from ledgerpulse.operators import chains
 from ledgerpulse.reports import campaigns, estimates, journeys
+from ledgerpulse.sources.workspace import small_table
 from tests.banks import untidy_tables
 from tests.support import by_key, records, run_sql, sample_folder, write_bank
 
@@ -178,11 +179,20 @@ def walk_chain(paths: list[list], removed: str | None) -> float:
     return converted
 
 
-@pytest.mark.parametrize("dense_states", [chains.MAX_DENSE_STATES, 2])
-def test_removal_effects_equal_walking_the_chain(
-    spark, untidy_bank, as_if_huge, monkeypatch, dense_states
-):
-    monkeypatch.setattr(chains, "MAX_DENSE_STATES", dense_states)
+@pytest.mark.parametrize("states", [10, 1000])
+def test_one_method_solves_small_and_large_chains(spark, states):
+    """From any state of a ring a walk wins, loses, stays or goes on, each with a chance of 1/4."""
+    moves = [("start", str(n), 1 / states) for n in range(states)]
+    for n in range(states):
+        moves += [(str(n), end, 0.25) for end in ("won", "lost", str(n), str((n + 1) % states))]
+    chain = small_table(spark, moves, "origin string, target string, chance double")
+    found = chains.chances_without_each_state(chain, "start", "won")
+    chances = by_key(found, "state", "with_it", "without_it")
+    reached = sum(3.0**-steps for steps in range(states)) / states
+    assert [chances[str(n)] for n in range(states)] == [approx((0.5, (1 - reached) / 2))] * states
+
+
+def test_removal_effects_equal_walking_the_chain(spark, untidy_bank, as_if_huge):
     paths = journey_paths(untidy_tables())
     base = walk_chain(paths, None)
     rows = journeys.notification_removal_effect(spark, untidy_bank)

@@ -36,7 +36,8 @@ def assert_classifies(rows, output, least_area: float, slack: float) -> None:
     assert scores.mean() == approx(labels.mean(), abs=slack)
     report = StoredTable(rows.sparkSession, f"{output}/quality").read().first()
     expected = (len(labels), labels.mean(), scores.mean(), area_under_roc(labels, scores))
-    assert tuple(report) == approx(expected, abs=1e-3)
+    assert report[:-1] == approx(expected, abs=1e-9)
+    assert report.nb_examples > len(labels)
 
 
 def test_churn_prediction(spark, tmp_path):
@@ -128,6 +129,30 @@ def test_without_a_past_to_learn_from_predictions_are_zero(spark, tmp_path):
     assert outlook.future_spend_model(spark, folder).collect() == [(1, 0, 0)]
 
 
+def test_messages_sent_mostly_to_active_users_but_without_effect_show_no_uplift(spark, tmp_path):
+    draw, start = random.Random(3), at("2018-10-01")
+
+    def moments(if_idle: int, if_active: int) -> list[dict]:
+        return [
+            {"user_id": n, "created_date": start + timedelta(hours=hour)}
+            for n in range(300)
+            for hour in draw.sample(range(225 * 24), if_active if n % 2 else if_idle)
+        ]
+
+    sent = moments(2, 25)
+    folder = write_bank(
+        tmp_path,
+        bank_users=[{"user_id": n, "created_date": start} for n in range(300)],
+        notifications=sent,
+        bank_transactions=[row | {"transactions_state": "COMPLETED"} for row in moments(10, 200)],
+    )
+    compared = response.comparable_moments(Bank.open(spark, folder), DEFAULT_HOLDOUT.end).collect()
+    for user, time, notified, _ in compared[::20]:
+        gaps = (abs(row["created_date"] - time) for row in sent if row["user_id"] == user)
+        assert sum(gap <= timedelta(hours=24) for gap in gaps) == notified
+    assert response.notification_uplift(spark, folder).toPandas().uplift.abs().mean() < 0.03
+
+
 def test_uplift_finds_the_users_whom_messages_move(spark, tmp_path):
     """Everyone pays on a fifth of all days; only those who allow push also pay when notified."""
     draw, start = random.Random(2), at("2018-10-01")
