@@ -10,6 +10,7 @@ from ledgerpulse.learning.training import Holdout
 from ledgerpulse.session import build_session
 from ledgerpulse.settings import ReportingDates
 from ledgerpulse.sources.bank import Bank
+from ledgerpulse.sources.schemas import PREPARED
 from ledgerpulse.streaming.runner import Pace
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -32,6 +33,8 @@ _HINTS = {
     "every": 'keep running with this trigger interval, such as "1 minute"',
     "rebuild": "a model to build again, with those that depend on it",
     "rerun": "snapshot dates to write again",
+    "schema": "catalog schema in which to name the built models",
+    **dict.fromkeys(PREPARED, "path or table that holds this input ready-made"),
 }
 
 # Parameters that bundle several settings: their class, and each field's option and reader.

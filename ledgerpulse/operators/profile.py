@@ -27,17 +27,20 @@ def attach_devices(rows: DataFrame, devices: DataFrame, hot: HotKeys | None = No
     return joined.select(*rows.columns, "devices_type")
 
 
+def activity_shares() -> dict[str, Column]:
+    """What one transaction contributes to the `ACTIVITY_TOTALS`."""
+    return {
+        "first_action_at": F.col("created_date"),
+        "last_action_at": F.col("created_date"),
+        "nb_transactions": F.lit(1),
+        "completed_amount": F.col("amount_usd"),
+        "nb_amounts": flag(F.col("amount_usd").isNotNull()),
+    }
+
+
 def activity_parts(transactions: DataFrame, state: str = COMPLETED) -> DataFrame:
-    """The transactions in `state`, each with its contribution to `ACTIVITY_TOTALS`."""
-    return transactions.where(F.col("transactions_state") == state).withColumns(
-        {
-            "first_action_at": F.col("created_date"),
-            "last_action_at": F.col("created_date"),
-            "nb_transactions": F.lit(1),
-            "completed_amount": F.col("amount_usd"),
-            "nb_amounts": flag(F.col("amount_usd").isNotNull()),
-        }
-    )
+    """The transactions in `state`, each with its `activity_shares`."""
+    return transactions.where(F.col("transactions_state") == state).withColumns(activity_shares())
 
 
 def activity_measures() -> dict[str, Column]:

@@ -1,7 +1,8 @@
 """Turning numeric features into one score that is relative to the population.
 
 The functions that need population statistics compute them right away, so give them rows that
-are stored or materialized. With `by`, each group is a population of its own.
+are stored or materialized. With `by`, each group is a population of its own. With `lazily`,
+the statistics of a single population are a subquery instead, which runs whenever the rows are read.
 """
 
 import operator
@@ -28,7 +29,7 @@ MAX_BROADCAST_GROUPS = 10_000
 
 
 def _with_statistics(
-    rows: DataFrame, statistics: Mapping[str, Column], by: Sequence[str]
+    rows: DataFrame, statistics: Mapping[str, Column], by: Sequence[str], lazily: bool
 ) -> DataFrame:
     """Add aggregates of each row's population to it.
 
@@ -38,6 +39,9 @@ def _with_statistics(
     summary = rows.groupBy(*by).agg(
         *(as_double(value).alias(name) for name, value in statistics.items())
     )
+    if lazily:
+        held = rows.withColumn("_statistics", summary.select(F.struct(*statistics)).scalar())
+        return held.select(*rows.columns, "_statistics.*")
     if not by:
         found = summary.first().asDict()
         return rows.withColumns({name: as_double(F.lit(value)) for name, value in found.items()})
@@ -75,6 +79,7 @@ def standardize(
     features: Mapping[str, str],
     zero_if_null: Collection[str] = (),
     by: Sequence[str] = (),
+    lazily: bool = False,
 ) -> DataFrame:
     """Add the z-score of each feature under the name that `features` maps it to.
 
@@ -90,7 +95,7 @@ def standardize(
             .when(F.col(deviation) == 0, 0.0)
             .otherwise(F.try_divide(value - F.col(mean), F.col(deviation)))
         )
-    return _with_statistics(rows, statistics, by).withColumns(scores).drop(*statistics)
+    return _with_statistics(rows, statistics, by, lazily).withColumns(scores).drop(*statistics)
 
 
 def composite_score(rows: DataFrame, components: Collection[str]) -> DataFrame:
@@ -99,21 +104,31 @@ def composite_score(rows: DataFrame, components: Collection[str]) -> DataFrame:
 
 
 def min_max_scale(
-    rows: DataFrame, column: str, name: str, scale: float = 100, by: Sequence[str] = ()
+    rows: DataFrame,
+    column: str,
+    name: str,
+    scale: float = 100,
+    by: Sequence[str] = (),
+    lazily: bool = False,
 ) -> DataFrame:
     """Add `column` stretched to run from exactly 0 to exactly `scale`; null if it is constant."""
     extremes = {"_lowest": F.min(column), "_highest": F.max(column)}
     lowest, highest = map(F.col, extremes)
     scaled = F.try_divide(F.col(column) - lowest, highest - lowest) * scale
-    return _with_statistics(rows, extremes, by).withColumn(name, scaled).drop(*extremes)
+    return _with_statistics(rows, extremes, by, lazily).withColumn(name, scaled).drop(*extremes)
 
 
-def raw_engagement(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def raw_engagement(
+    features: DataFrame, by: Sequence[str] = (), lazily: bool = False
+) -> DataFrame:
     """Add the standardised `SCORE_COMPONENTS` and their sum, `raw_score`."""
-    standardised = standardize(features, SCORE_COMPONENTS, AVERAGE_IF_MISSING, by)
+    standardised = standardize(features, SCORE_COMPONENTS, AVERAGE_IF_MISSING, by, lazily)
     return composite_score(standardised, SCORE_COMPONENTS.values())
 
 
-def score_engagement(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def score_engagement(
+    features: DataFrame, by: Sequence[str] = (), lazily: bool = False
+) -> DataFrame:
     """Add the 0-100 `engagement_score` and the parts it is made of."""
-    return min_max_scale(raw_engagement(features, by), "raw_score", "engagement_score", by=by)
+    raw = raw_engagement(features, by, lazily)
+    return min_max_scale(raw, "raw_score", "engagement_score", by=by, lazily=lazily)

@@ -96,6 +96,13 @@ def payments_by_country(
     """
     by = ["user_id", "ea_merchant_country", *([] if period is None else [period])]
     merged = merge_totals(activity_parts(transactions), ACTIVITY_TOTALS, by)
+    return locate_totals(merged, users, country_code, keep_unlocated=keep_unlocated)
+
+
+def locate_totals(
+    merged: DataFrame, users: DataFrame, country_code: DataFrame, *, keep_unlocated: bool = True
+) -> DataFrame:
+    """Add `is_international` and the `SPEND_TOTALS` to totals per user and merchant country."""
     located = locate_transactions(
         merged, users, country_code, HotKeys.listed([]), keep_unlocated=keep_unlocated
     )

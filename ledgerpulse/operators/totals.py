@@ -27,13 +27,3 @@ def merge_pair(merge: Aggregate, first: Column, second: Column) -> Column:
     if merge is F.sum:
         return F.coalesce(first + second, first, second)
     return {F.min: F.least, F.max: F.greatest}[merge](first, second)
-
-
-def add_totals(stored: DataFrame, added: DataFrame, totals: Totals) -> DataFrame:
-    """The `stored` rows of the users in `added`, with both rows' totals merged into them."""
-    packed = added.select("user_id", F.struct(*totals).alias("_added"))
-    merged = {}
-    for name, merge in totals.items():
-        both = merge_pair(merge, F.col(name), F.col("_added")[name])
-        merged[name] = both.cast(stored.schema[name].dataType)
-    return stored.join(packed, "user_id").withColumns(merged).drop("_added")

@@ -3,10 +3,12 @@
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerpulse.operators import churn, engagement, profile, scoring, spend
 from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.operators.timeline import build_timeline
+from ledgerpulse.operators.totals import merge_totals
 from ledgerpulse.plans import models
 from ledgerpulse.settings import DEFAULT_DATES, ReportingDates
 from ledgerpulse.sources.bank import SPEND_TABLES, TIMELINE_TABLES, Bank, Source
@@ -23,6 +25,8 @@ class Customers:
     @cached_property
     def timeline(self) -> DataFrame:
         """Sign-ups, transactions and notifications as one event table."""
+        if "total_timeline" in self.bank.prepared:
+            return self.bank.table("total_timeline")
         return build_timeline(*self.bank.tables(*TIMELINE_TABLES))
 
     @cached_property
@@ -33,8 +37,15 @@ class Customers:
     @cached_property
     def users_devices(self) -> DataFrame:
         """The users with their device."""
+        if "users_devices" in self.bank.prepared:
+            return self.bank.table("users_devices")
         return self.with_devices(self.bank.users)
 
+    @cached_property
+    def stored_payments(self) -> DataFrame:
+        """`payments_by_country`, computed once for several models."""
+        return materialize(self.payments_by_country())
+
     @cached_property
     def tenure(self) -> DataFrame:
         """The users with their cohort and the summary of their completed transactions."""
@@ -81,8 +92,18 @@ class Customers:
 
     def kpis(self, saved_churn: DataFrame | None = None) -> DataFrame:
         """The `engagement_score_kpi` model, with mean gaps from `saved_churn` if that is given."""
-        tagged, hot = self.payments_by_country(), self.bank.hot_users
-        return models.engagement_score_kpi(self.timeline, self.tenure, tagged, saved_churn, hot)
+        bank = self.bank
+        # One pass gives both the activity of the known users and everyone's foreign countries.
+        by_country = spend.payments_by_country(*bank.tables(*SPEND_TABLES), keep_unlocated=True)
+        totals = merge_totals(by_country, profile.ACTIVITY_TOTALS | {"is_international": F.sum})
+        payers = (
+            profile.signup_cohort(bank.users.withColumn("is_known", F.lit(True)))
+            .join(totals.withColumns(profile.activity_measures()), "user_id", "full")
+            .withColumns(profile.tenure_measures())
+            .withColumn("nb_transactions", F.when(F.col("is_known"), F.col("nb_transactions")))
+            .withColumnRenamed("is_international", "nb_international_country")
+        )
+        return models.engagement_score_kpi(self.timeline, payers, None, saved_churn, bank.hot_users)
 
     def with_devices(self, users: DataFrame) -> DataFrame:
         """Rows keyed by user, with their `devices_type`."""

@@ -105,27 +105,29 @@ def churners(
 def engagement_score_kpi(
     timeline: DataFrame,
     user_dash: DataFrame,
-    tagged: DataFrame,
+    tagged: DataFrame | None,
     churners: DataFrame | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """The seven engagement features of everyone in the timeline.
 
     The users' mean gaps come from `churners` if it is given, and otherwise from the timeline.
+    Without `tagged`, `user_dash` must bring `nb_international_country` along.
     """
     behaviour = engagement.user_behaviour(engagement.behaviour_parts(timeline, hot))
     if churners is not None:
         mean_gap = "avg_day_between_transaction"
         saved = churners.select("user_id", mean_gap)
         behaviour = behaviour.drop(mean_gap).join(saved, "user_id", "left")
-    return (
-        engagement.engagement_features(behaviour, user_dash)
-        .join(spend.foreign_country_count(tagged), "user_id", "left")
-        .select("user_id", *KPI_FEATURES)
-    )
+    features = engagement.engagement_features(behaviour, user_dash)
+    if tagged is not None:
+        features = features.join(spend.foreign_country_count(tagged), "user_id", "left")
+    return features.select("user_id", *KPI_FEATURES)
 
 
-def engagement_score_by_user(kpis: DataFrame, user_dash: DataFrame) -> DataFrame:
+def engagement_score_by_user(
+    kpis: DataFrame, user_dash: DataFrame, lazily: bool = False
+) -> DataFrame:
     """The 0-100 score with the user's segments. `kpis` is read three times; pass a stored one."""
-    scores = scoring.score_engagement(kpis).select("user_id", "engagement_score")
+    scores = scoring.score_engagement(kpis, lazily=lazily).select("user_id", "engagement_score")
     return scores.join(user_dash.select("user_id", *SCORE_SEGMENTS), "user_id", "left")

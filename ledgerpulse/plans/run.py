@@ -1,18 +1,20 @@
 """Building all five models as stored tables, each from the tables before it."""
 
-import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpulse.operators.joins import join_null_safe
+from ledgerpulse.operators.spend import spend_split
 from ledgerpulse.plans import models
 from ledgerpulse.plans.customers import Customers
 from ledgerpulse.settings import DEFAULT_DATES, ReportingDates
-from ledgerpulse.sources.bank import Bank, Source
+from ledgerpulse.sources.bank import Bank, Location, Source
 from ledgerpulse.sources.files import Journal
+from ledgerpulse.sources.publish import register
 from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.sources.workspace import output_folder
 
@@ -27,15 +29,13 @@ class Model(NamedTuple):
 
 
 def _ratio_amount(raw: Customers) -> DataFrame:
-    bank = raw.bank
-    return models.ratio_amount(bank.transactions, bank.users, bank.country_code)
+    return spend_split(raw.stored_payments)
 
 
 def _user_dash(raw: Customers, ratios: DataFrame) -> DataFrame:
-    bank = raw.bank
-    return models.user_dash(
-        raw.users_devices, bank.transactions, bank.notifications, ratios, raw.dates
-    )
+    bank, prepared = raw.bank, "transactions_devices"
+    transactions = bank.table(prepared) if prepared in bank.prepared else bank.transactions
+    return models.user_dash(raw.users_devices, transactions, bank.notifications, ratios, raw.dates)
 
 
 def _churners(raw: Customers, dash: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def _churners(raw: Customers, dash: DataFrame) -> DataFrame:
 
 
 def _kpis(raw: Customers, dash: DataFrame, churn: DataFrame) -> DataFrame:
-    tagged = raw.payments_by_country()
+    tagged = raw.stored_payments
     return models.engagement_score_kpi(raw.timeline, dash, tagged, churn, raw.bank.hot_users)
 
 
@@ -80,24 +80,23 @@ def _one_row_per_user(written: DataFrame) -> dict:
     return {"rows": rows}
 
 
-def _input_digest(bank: Bank) -> str:
-    """Checks every raw table's schema, and changes when files are added to one or removed."""
-    files = sorted(file for table in bank.tables(*RAW_TABLES) for file in table.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()
-
-
 def build_models(
-    bank: Bank, output: str, dates: ReportingDates = DEFAULT_DATES, rebuild: str | None = None
+    bank: Bank,
+    output: str,
+    dates: ReportingDates = DEFAULT_DATES,
+    rebuild: str | None = None,
+    schema: str | None = None,
 ) -> dict[str, StoredTable]:
     """Bring the five tables under `output` up to date, and return them by name.
 
     A table is kept if it was built from the present input files, dates and versions of the models
     it reads. So a stopped run resumes where it was, and naming one model in `rebuild` builds it
-    again along with exactly the models that depend on it.
+    again along with exactly the models that depend on it. With a `schema`, each finished table is
+    also named `<schema>.<model>` in the catalog.
     """
     if rebuild is not None and rebuild not in MODELS:
         raise ValueError(f"rebuild must be one of {list(MODELS)}, not {rebuild!r}")
-    inputs = {"files": _input_digest(bank), "dates": repr(dates)}
+    inputs = {"files": bank.fingerprint(*RAW_TABLES, *bank.prepared), "dates": repr(dates)}
     raw = Customers(bank.spark, bank, dates)
     tables = {name: StoredTable(bank.spark, f"{output}/{name}") for name in MODELS}
     log = Journal(bank.spark, f"{output}/_status")
@@ -118,6 +117,8 @@ def build_models(
             except Exception:
                 record(name, "failed")
                 raise
+        if schema:
+            register(table, schema, name)
         record(name, "built", table.notes["rows"])
     return tables
 
@@ -127,6 +128,16 @@ def model_status(spark: SparkSession, output: str) -> dict[str, dict]:
     return Journal(spark, f"{output}/_status").latest
 
 
+def overview(
+    read: Callable[[str], DataFrame], shown: Mapping[str, Sequence[str]] = OVERVIEW
+) -> DataFrame:
+    """Each scored user's `shown` columns of the other models, which `read` gives by name."""
+    rows = read("engagement_score_by_user").select("user_id", "engagement_score")
+    for name, columns in shown.items():
+        rows = join_null_safe(rows, read(name).select("user_id", *columns), ["user_id"], "left")
+    return rows.select("user_id", *chain.from_iterable(shown.values()), "engagement_score")
+
+
 def run_all_models(
     spark: SparkSession,
     source: Source,
@@ -134,13 +145,20 @@ def run_all_models(
     output: str | None = None,
     dates: ReportingDates = DEFAULT_DATES,
     rebuild: str | None = None,
+    schema: str | None = None,
+    total_timeline: Location | None = None,
+    users_devices: Location | None = None,
+    transactions_devices: Location | None = None,
 ) -> DataFrame:
-    """Build the five models as tables, and read back each user's headline figures from them."""
-    folder = output_folder(spark, output, "models")
-    tables = build_models(Bank.open(spark, source), folder, dates, rebuild)
-    overview = tables["engagement_score_by_user"].read().select("user_id", "engagement_score")
-    for name, columns in OVERVIEW.items():
-        figures = tables[name].read().select("user_id", *columns)
-        overview = join_null_safe(overview, figures, ["user_id"], "left")
-    shown = [column for columns in OVERVIEW.values() for column in columns]
-    return overview.select("user_id", *shown, "engagement_score")
+    """Build the five models as tables, and read back each user's headline figures from them.
+
+    The last three options name, by path or table, inputs that were prepared elsewhere. They are
+    checked before anything is written, and read as they are instead of being derived.
+    """
+    bank = Bank.open(spark, source).replacing(
+        total_timeline=total_timeline,
+        users_devices=users_devices,
+        transactions_devices=transactions_devices,
+    )
+    tables = build_models(bank, output_folder(spark, output, "models"), dates, rebuild, schema)
+    return overview(lambda name: tables[name].read())

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # No stream waits for a watermark to emit rows, so old state can go with the next real batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # The per-user streams keep a row for every user, which need not fit in an executor's heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Lets Spark drop a stream's checkpoints of past batches once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles more than the default 100 classes, and loads and batches repeat their plans.

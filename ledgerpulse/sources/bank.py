@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +16,7 @@ from ledgerpulse.functions.bands import is_completed
 from ledgerpulse.functions.dates import instant
 from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.sources.files import is_file
-from ledgerpulse.sources.schemas import SCHEMAS, conform
+from ledgerpulse.sources.schemas import PREPARED, SCHEMAS, conform
 
 Location = str | DataFrame
 
@@ -36,10 +38,11 @@ class Bank:
     Attributes:
         hot_spenders: The users with too many transactions for one task.
         hot_users: The same, counting notifications as well.
+        prepared: The names of the models' inputs that were supplied ready-made.
     """
 
     def __init__(self, spark: SparkSession, locations: Mapping[str, Location]):
-        unknown = sorted(set(locations) - set(SCHEMAS))
+        unknown = sorted(set(locations) - set(SCHEMAS) - set(PREPARED))
         if unknown:
             raise ValueError(f"unknown tables {unknown}; expected some of {sorted(SCHEMAS)}")
         self.spark = spark
@@ -47,7 +50,9 @@ class Bank:
         self._opened: dict[str, DataFrame] = {}
         self._checked: dict[str, DataFrame] = {}
         self.hot_spenders = self.hot_among("bank_transactions")
-        self.hot_users = self.hot_among(*EVENT_TABLES)
+        self.prepared = [name for name in PREPARED if name in locations]
+        events = ["total_timeline"] if "total_timeline" in locations else EVENT_TABLES
+        self.hot_users = self.hot_among(*events)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Bank:
@@ -61,7 +66,7 @@ class Bank:
         """The bank whose tables are `<database>.<table>`; `database` may name a catalog too."""
         return cls(spark, {name: f"{database}.{name}" for name in SCHEMAS})
 
-    def _whole(self, name: str) -> DataFrame:
+    def whole(self, name: str) -> DataFrame:
         """A raw table with all the columns that it has."""
         if name not in self._opened:
             self._opened[name] = read_location(self.spark, self._locations[name])
@@ -70,7 +75,7 @@ class Bank:
     def table(self, name: str) -> DataFrame:
         """One raw table's declared columns; raises `SchemaError` if one is missing or mistyped."""
         if name not in self._checked:
-            self._checked[name] = conform(self._whole(name), SCHEMAS[name], name)
+            self._checked[name] = conform(self.whole(name), (SCHEMAS | PREPARED)[name], name)
         return self._checked[name]
 
     def tables(self, *names: str) -> list[DataFrame]:
@@ -106,6 +111,11 @@ class Bank:
         narrowed.hot_spenders, narrowed.hot_users = self.hot_spenders, self.hot_users
         return narrowed
 
+    def replacing(self, **tables: Location | None) -> Bank:
+        """This bank with other tables, or with `PREPARED` inputs for the models to read as is."""
+        given = {name: location for name, location in tables.items() if location is not None}
+        return Bank(self.spark, self._locations | given) if given else self
+
     def where(self, condition: Column, *names: str) -> Bank:
         """This bank with only those rows of the named tables that meet the condition."""
         kept = (table.where(condition) for table in self.tables(*names))
@@ -116,19 +126,29 @@ class Bank:
         dated = F.col("created_date") < instant(day)
         return self.where(dated, *TIMELINE_TABLES)
 
-    def loaded_between(self, start: date | None, end: date | None) -> Bank:
-        """The bank with only the events loaded from `start` to before `end`; None is open.
+    def with_load_day(self, name: str) -> DataFrame:
+        """An event table with `loaded_on`, the day of `loaded_at`.
 
-        Spark cannot skip Parquet files by a zone-less timestamp. If a table is partitioned by
-        `loaded_on`, the day of `loaded_at`, that is used instead and other days stay unread.
+        If the table is partitioned by such a column, a filter on it leaves other days unread.
         """
+        whole = self.whole(name)
+        day = F.col("loaded_on") if "loaded_on" in whole.columns else F.to_date("loaded_at")
+        return whole.select(*self.table(name).columns, day.alias("loaded_on"))
 
-        def loaded(events: DataFrame) -> DataFrame:
-            day = F.col("loaded_on") if "loaded_on" in events.columns else F.to_date("loaded_at")
-            since = events.where(day >= start) if start else events
-            return since.where(day < end) if end else since
+    def fingerprint(self, *names: str) -> str:
+        """Checks these tables' schemas, and changes with any file's name, size or time of writing.
 
-        return self.with_tables(**{name: loaded(self._whole(name)) for name in EVENT_TABLES})
+        What a DataFrame holds cannot be told from files, so with one of those it always changes.
+        """
+        paths = []
+        for name, table in zip(names, self.tables(*names)):
+            location = self._locations[name]
+            if isinstance(location, DataFrame):
+                return uuid.uuid4().hex
+            paths += [location] if "/" in location else map(unquote, table.inputFiles())
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38, 0)")
+        return str(files.agg(F.sum(digest)).first()[0])
 
     def sends(self, *details: str) -> DataFrame:
         """The distinct users, times and `details` of the notifications with a user and a time."""

@@ -33,6 +33,24 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def move_files(spark: SparkSession, folder: str, prefix: str, target: str) -> None:
+    """Move the folder's files whose names start with `prefix` into the folder `target`."""
+    system, location = _resolve(spark, folder)
+    _, destination = _resolve(spark, target)
+    for status in system.listStatus(location):
+        if (name := status.getPath().getName()).startswith(prefix):
+            system.mkdirs(destination)
+            if not system.rename(status.getPath(), destination.suffix(f"/{name}")):
+                raise OSError(f"could not move {name} from {folder} to {target}")
+
+
+def is_vacant(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder is missing, or has only entries that readers of data skip."""
+    system, location = _resolve(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else ()
+    return all(status.getPath().getName()[0] in "_." for status in entries)
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer added to a journal after this one last read it."""
 

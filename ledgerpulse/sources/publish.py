@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerpulse.sources.tables import StoredTable
+
 
 def publish(rows: DataFrame, name: str, materialized: str = "view") -> DataFrame:
     """Make the rows available to SQL under `name`, replacing what was published before.
 
-    A "view" lasts for the session and is computed when read; a "table" is written now and kept
-    by the catalog.
+    A "view" lasts for the session and runs the rows' plan when read, on the files and checkpoints
+    that the plan was made from; a "table" is written now and kept by the catalog.
     """
     spark = rows.sparkSession
     if materialized == "view":
@@ -19,3 +21,15 @@ def publish(rows: DataFrame, name: str, materialized: str = "view") -> DataFrame
     else:
         raise ValueError(f"materialized must be 'view' or 'table', not {materialized!r}")
     return spark.table(name)
+
+
+def register(table: StoredTable, schema: str, name: str) -> None:
+    """Let `<schema>.<name>` show a stored table's present version to any SQL client.
+
+    The name is a lasting view of that version's one folder, and switches in one step.
+    """
+    (folder,) = table.live_folders()
+    files = folder.replace("`", "``")
+    table.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": schema})
+    quoted = ".".join(f"`{part.replace('`', '``')}`" for part in (*schema.split("."), name))
+    table.spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.`{files}`")

@@ -66,6 +66,30 @@ SCHEMAS = {
         amount_usd=MONEY,
     ),
     "transaction_lines": _schema(line_id=INTEGER, file_name=TEXT, raw_line=TEXT),
+    "campaign_assignments": _schema(
+        assignment_id=INTEGER, campaign=TEXT, user_id=INTEGER, assigned_at=TIME, arm=TEXT
+    ),
+    "campaign_transactions": _schema(
+        transaction_id=INTEGER,
+        user_id=INTEGER,
+        created_date=TIME,
+        transactions_state=TEXT,
+        amount_usd=MONEY,
+    ),
+}
+
+# The models' inputs that may come ready-made instead of being derived, with the columns needed.
+PREPARED = {
+    "total_timeline": _schema(
+        user_id=INTEGER, created_date=TIME, transactions_type=TEXT, reason=TEXT
+    ),
+    "users_devices": _schema(
+        **{name: kind for name, kind in _USER_COLUMNS.items() if name != "referred_by"},
+        devices_type=TEXT,
+    ),
+    "transactions_devices": _schema(
+        user_id=INTEGER, created_date=TIME, transactions_state=TEXT, amount_usd=MONEY
+    ),
 }
 
 # What the engagement features need from a churn table saved earlier.

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from ledgerpulse.sources.workspace import small_table
 
 # Upserts are kept as separate layers, and folded into the table when there are this many.
 MAX_UPSERT_LAYERS = 16
+# Likewise, this many appends within the same days are rewritten as one.
+MAX_APPENDS_PER_SPAN = 16
 
 
 class StoredTable:
@@ -52,7 +55,8 @@ class StoredTable:
         """The folders that hold the current rows."""
         entry = self._journal.latest
         partitions = filter(None, entry.get("partitions", {}).values())
-        names = [*entry.get("folders", ()), *entry.get("upserts", ()), *partitions]
+        names = [name for part in ("folders", "tail", "upserts") for name in entry.get(part, ())]
+        names += partitions
         return [f"{self.path}/{name}" for name in names]
 
     def read(self, or_like: DataFrame | None = None) -> DataFrame:
@@ -65,7 +69,7 @@ class StoredTable:
         schema = StructType.fromJson(entry["schema"])
         if "partitions" in entry:
             return self._read_partitions(schema)
-        rows = self._scan(schema, entry["folders"])
+        rows = self._scan(schema, [*entry["folders"], *entry.get("tail", ())])
         if not entry.get("upserts"):
             return rows
 
@@ -100,6 +104,29 @@ class StoredTable:
         folders = [*self._journal.latest.get("folders", ()), self._write(rows)]
         self._commit(rows, {"folders": folders}, notes)
 
+    def append_days(self, rows: DataFrame, first: date, last: date, **notes) -> None:
+        """Add rows that all belong to the days from `first` to `last`, for `read_days` to find."""
+        self._refuse_if_it_has("key", "partitions")
+        spans, own = self._spans(), [str(first), str(last)]
+        within = [name for name, (start, end) in spans.items() if own[0] <= start and end <= own[1]]
+        if len(within) >= MAX_APPENDS_PER_SPAN:
+            rows = rows.union(self._scan(rows.schema, within))
+            spans = {name: span for name, span in spans.items() if name not in within}
+        spans[self._write(rows)] = own
+        self._commit(rows, {"folders": list(spans), "spans": spans}, notes)
+
+    def read_days(self, first: date, last: date, like: DataFrame) -> DataFrame:
+        """The appends that overlap these days, with the columns of `like`; no other is opened."""
+        spans = self._spans().items()
+        names = [name for name, (start, end) in spans if start <= str(last) and str(first) <= end]
+        return self._scan(like.schema, names) if names else like.where(F.lit(False))
+
+    def set_tail(self, rows: DataFrame) -> None:
+        """Show provisional rows after the appended ones, until the next write."""
+        self._refuse_if_it_has("key", "partitions", "spans")
+        folders = self._journal.latest.get("folders", [])
+        self._commit(rows, {"folders": folders, "tail": [self._write(rows)]}, {})
+
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> DataFrame:
         """Let `rows` take the place of all stored rows with the same `key`.
 
@@ -119,7 +146,7 @@ class StoredTable:
         self._refuse_if_it_has("partitions")
         self.replace(self.read())
 
-    def replace_partitions(self, rows: DataFrame, column: str, values: Iterable) -> None:
+    def replace_partitions(self, rows: DataFrame, column: str, values: Iterable, **notes) -> None:
         """Replace the rows of these dates or numbers, one folder each, and keep all others."""
         self._refuse_if_it_has("folders")
         folder = self._write(rows, column)
@@ -127,7 +154,11 @@ class StoredTable:
         for value in values:
             name = f"{folder}/{column}={value}"
             partitions[str(value)] = name if exists(self.spark, f"{self.path}/{name}") else None
-        self._commit(rows, {"partitions": partitions}, {})
+        self._commit(rows, {"partitions": partitions}, notes)
+
+    def _spans(self) -> dict[str, list[str]]:
+        entry, always = self._journal.latest, [str(date.min), str(date.max)]
+        return {name: entry.get("spans", {}).get(name, always) for name in entry.get("folders", ())}
 
     def _refuse_if_it_has(self, *parts: str) -> None:
         """Stop a kind of write that would lose track of rows written in another way."""

@@ -43,38 +43,50 @@ def match_answers(events: DataFrame) -> DataFrame:
 
 
 class NotificationAnswers:
-    """The table `outcomes`, to which each notification is added once, when its outcome is final.
+    """The table `outcomes`, to which each notification is added once, when it `is_final`.
 
-    Until then it waits in `open_events` with its answer so far, along with the transactions that
-    could answer a notification yet to arrive.
+    Until then it waits in `open_events`, along with the transactions that could answer it or a
+    notification yet to arrive.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.outcomes = StoredTable(spark, f"{folder}/outcomes")
         self.open_events = StoredTable(spark, f"{folder}/open_events")
+        self.out_of_order = StoredTable(spark, f"{folder}/out_of_order")
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Take in one batch of on-time notifications and completed transactions."""
         if self.open_events.has_batch(batch):
             return
-        progress = Progress.of(self.open_events).after(arrivals)
-        new_events = arrivals.drop("feed", "loaded_at")
-        events = union_all([new_events, self.open_events.read(or_like=new_events)])
-        matched = materialize(match_answers(events))
+        before = Progress.of(self.open_events)
+        arrived, progress = before.admit(arrivals, batch, self.out_of_order)
+        notes = {"batch": batch, **progress._asdict()}
+        if progress.horizon == before.horizon:
+            self.open_events.append(arrived, **notes)
+            return
 
+        events = arrived.unionByName(self.open_events.read(or_like=arrived))
+        matched = materialize(match_answers(events))
         time, horizon = F.col("created_date"), instant(progress.horizon)
         is_final = F.coalesce("answered_at", time + ANSWER_WITHIN) < horizon
         if not self.outcomes.has_batch(batch):
-            self.outcomes.append(matched.where(is_final), batch=batch)
+            self.outcomes.append(_as_outcomes(matched.where(is_final), True), batch=batch)
         recent_payments = events.where(F.isnull("reason") & (time >= horizon))
-        still_open = union_all([matched.where(~is_final), recent_payments])
-        self.open_events.replace(still_open, batch=batch, **progress._asdict())
+        waiting = matched.where(~is_final).drop("transaction_id", "answered_at")
+        self.open_events.replace(union_all([recent_payments, waiting]), **notes)
+
+    def complete(self) -> DataFrame:
+        """Add the waiting notifications with their answers so far, and return the whole table.
+
+        They give way to the final rows when the stream goes on.
+        """
+        self.outcomes.set_tail(_as_outcomes(match_answers(self.open_events.read()), False))
+        return self.outcomes.read()
+
 
-    def read(self) -> DataFrame:
-        """The final outcomes, and those of the latest notifications as far as they are known."""
-        waiting = self.open_events.read().where(F.isnotnull("reason"))
-        known = self.outcomes.read().unionByName(waiting)
-        return known.withColumnRenamed("created_date", "notified_at")
+def _as_outcomes(matched: DataFrame, is_final: bool) -> DataFrame:
+    named = matched.withColumnRenamed("created_date", "notified_at")
+    return named.withColumn("is_final", F.lit(is_final))
 
 
 def stream_notification_answers(
@@ -82,7 +94,8 @@ def stream_notification_answers(
 ) -> DataFrame:
     """Report for every on-time notification the first completed transaction within a day, if any.
 
-    Each table's files must be added in the order in which their rows were loaded.
+    Each table's files should be added in the order in which their rows were loaded. Rows that come
+    after their time was settled go to the table `out_of_order`.
     """
     bank = Bank.open(spark, source)
     folder = output_folder(spark, output, "notification-answers")
@@ -93,4 +106,4 @@ def stream_notification_answers(
     )
     answers = NotificationAnswers(spark, folder)
     pace.run(folder, outcomes=arrivals.writeStream.foreachBatch(answers.apply))
-    return answers.read()
+    return answers.complete().drop("is_final")

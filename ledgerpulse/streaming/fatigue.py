@@ -7,9 +7,8 @@ from ledgerpulse.functions.dates import instant
 from ledgerpulse.functions.numbers import sum_or_zero
 from ledgerpulse.operators.engagement import notification_fatigue, notification_pairs
 from ledgerpulse.operators.instants import INSTANT_COUNTS, count_events, look_back
-from ledgerpulse.operators.joins import union_all
-from ledgerpulse.operators.sequences import slice_by_time
-from ledgerpulse.operators.skew import HotKeys
+from ledgerpulse.operators.sequences import MOMENT, slice_by_time
+from ledgerpulse.operators.skew import HotKeys, join_lookup
 from ledgerpulse.operators.totals import BY_USER, merge_totals
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.tables import StoredTable
@@ -40,19 +39,30 @@ class FatigueScores:
     def __init__(self, spark: SparkSession, folder: str):
         self.scores = StoredTable(spark, f"{folder}/scores")
         self.open_instants = StoredTable(spark, f"{folder}/open_instants")
+        self.out_of_order = StoredTable(spark, f"{folder}/out_of_order")
 
     def apply(self, events: DataFrame, batch: int) -> None:
         """Take in one batch of on-time events."""
         if self.open_instants.has_batch(batch):
             return
-        progress = Progress.of(self.open_instants).after(events)
+        before = Progress.of(self.open_instants)
+        events, progress = before.admit(events, batch, self.out_of_order)
+        settles = progress.horizon > before.horizon
         is_settled = F.col("created_date") < instant(progress.horizon)
-        unsettled = union_all([events, self.open_instants.read(or_like=events)])
-        instants = materialize(merge_totals(unsettled, INSTANT_TOTALS, ["user_id", "created_date"]))
+
+        arrived = merge_totals(events, INSTANT_TOTALS, MOMENT)
+        waiting = self.open_instants.read(or_like=arrived)
+        if not settles:
+            waiting = join_lookup(waiting, arrived.select("user_id").distinct(), how="left_semi")
+        instants = materialize(merge_totals(arrived.unionByName(waiting), INSTANT_TOTALS, MOMENT))
         if not self.scores.has_batch(batch):
             scores = notification_fatigue(self._recount(instants, is_settled))
             self.scores.upsert(scores, BY_USER, batch=batch)
-        self.open_instants.replace(instants.where(~is_settled), batch=batch, **progress._asdict())
+        notes = {"batch": batch, **progress._asdict()}
+        if settles:
+            self.open_instants.replace(instants.where(~is_settled), **notes)
+        else:
+            self.open_instants.append(arrived, **notes)
 
     def _recount(self, instants: DataFrame, is_settled: Column) -> DataFrame:
         hot = HotKeys.of(instants)
@@ -81,7 +91,8 @@ def stream_notification_fatigue(
 ) -> DataFrame:
     """Keep each user's fatigue score current from the on-time transactions and notifications.
 
-    Each table's files must be added in the order in which their rows were loaded.
+    Each table's files should be added in the order in which their rows were loaded. Rows that come
+    after their time was settled go to the table `out_of_order`.
     """
     bank = Bank.open(spark, source)
     folder = output_folder(spark, output, "live-fatigue")

@@ -1,65 +1,67 @@
 """Hourly activity per home country, for a live dashboard."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.bands import is_completed
-from ledgerpulse.functions.dates import hour_start, instant
+from ledgerpulse.functions.dates import hour_start
 from ledgerpulse.functions.numbers import money_total
-from ledgerpulse.operators.joins import union_all
 from ledgerpulse.operators.spend import is_abroad, locate_transactions
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.tables import StoredTable
-from ledgerpulse.sources.workspace import output_folder
-from ledgerpulse.streaming.lateness import MAX_DELAY, is_on_time
-from ledgerpulse.streaming.runner import UNTIL_DRAINED, Pace, upserting
+from ledgerpulse.sources.workspace import materialize, output_folder
+from ledgerpulse.streaming.lateness import is_on_time
+from ledgerpulse.streaming.runner import UNTIL_DRAINED, Pace
 
+HOUR = ["hour_start", "country"]
 
-def _with_watermarked_hour(on_time: DataFrame) -> DataFrame:
-    """Add `hour_start`, and `hour`, a zoned timestamp that stands for it in the watermark.
 
-    An hour's state is dropped once no row of it can be on time any more. Rows dated after their
-    own load still count, but must not move the watermark past rows that are yet to come.
-    """
-    start = hour_start("created_date")
-    # Counted from year 1, because a new watermark already lies at 1970.
-    seconds = (start - instant(date.min)).cast("long")
-    timed = on_time.withColumns({"hour_start": start, "hour": F.timestamp_seconds(seconds)})
-    open_for = MAX_DELAY + timedelta(hours=1)
-    postdated = F.col("created_date") > F.col("loaded_at")
-    trusted = timed.where(~postdated).withWatermark("hour", f"{open_for.total_seconds()} seconds")
-    return trusted.union(timed.where(postdated))
+class HourlyActivity:
+    """The table `hourly`, and in `visits` what each batch added to each user's hours.
 
+    The hours that a batch touches are added up again from their visits, for which only the files of
+    those days are opened. No hour is ever closed, so files may come in any order.
+    """
 
-def hourly_activity(located: DataFrame) -> DataFrame:
-    """A streaming aggregate of on-time, located transactions by hour and country.
+    def __init__(self, bank: Bank, folder: str):
+        self._bank = bank
+        self.hourly = StoredTable(bank.spark, f"{folder}/hourly")
+        self.visits = StoredTable(bank.spark, f"{folder}/visits")
 
-    Streams cannot count distinct values, so each user's first row of an hour is counted instead.
-    """
-    hour = ["hour", "hour_start", "country"]
-    payments = _with_watermarked_hour(located)
-    visitors = (
-        payments.select(*hour, F.col("user_id").alias("visitor"))
-        # Thinning out each input partition first keeps a busy account's hour off a single task.
-        .withColumn("origin", F.spark_partition_id())
-        .dropDuplicates()
-        .drop("origin")
-        .dropDuplicates()
-    )
-    amount = F.when(is_completed(), F.col("amount_usd"))
-    return (
-        union_all([payments, visitors])
-        .groupBy(*hour)
-        .agg(
-            F.count("transaction_id").alias("nb_transactions"),
-            F.count("visitor").alias("nb_users"),
-            F.count_if(is_completed()).alias("nb_completed"),
-            money_total(amount).alias("amount"),
-            money_total(F.when(is_abroad(), amount)).alias("international_amount"),
+    def apply(self, on_time: DataFrame, batch: int) -> None:
+        """Take in one batch of on-time transactions."""
+        if self.visits.has_batch(batch):
+            return
+        bank, amount = self._bank, F.when(is_completed(), F.col("amount_usd"))
+        located = locate_transactions(on_time, bank.users, bank.country_code, bank.hot_spenders)
+        visits = materialize(
+            located.withColumn("hour_start", hour_start("created_date"))
+            .groupBy(*HOUR, "user_id")
+            .agg(
+                F.count("*").alias("nb_transactions"),
+                F.count_if(is_completed()).alias("nb_completed"),
+                F.sum(amount).alias("amount"),
+                F.sum(F.when(is_abroad(), amount)).alias("international_amount"),
+            )
         )
-        .drop("hour")
+        day = F.to_date("hour_start")
+        days = [edge or date.min for edge in visits.agg(F.min(day), F.max(day)).first()]
+        if not self.hourly.has_batch(batch):
+            totals = _add_up(visits.union(self.visits.read_days(*days, like=visits)))
+            touched = totals.join(visits.select("hour_start").distinct(), "hour_start", "left_semi")
+            self.hourly.upsert(touched, HOUR, batch=batch)
+        self.visits.append_days(visits, *days, batch=batch)
+
+
+def _add_up(visits: DataFrame) -> DataFrame:
+    return visits.groupBy(*HOUR).agg(
+        F.sum("nb_transactions").alias("nb_transactions"),
+        F.count_distinct("user_id").alias("nb_users"),
+        F.sum("nb_completed").alias("nb_completed"),
+        money_total("amount").alias("amount"),
+        money_total("international_amount").alias("international_amount"),
     )
 
 
@@ -69,19 +71,14 @@ def stream_hourly_activity(
     """Keep hourly transactions, exact active users and spend per home country in table `hourly`.
 
     Rows that are late, undated or without a user go to the Parquet folder `ignored` instead.
-    Files must be added in the order in which their rows were loaded.
     """
     bank = Bank.open(spark, source)
     folder = output_folder(spark, output, "hourly-activity")
-    arrivals = pace.read(bank, "bank_transactions")
-    located = locate_transactions(
-        arrivals.where(is_on_time()), bank.users, bank.country_code, bank.hot_spenders
-    )
-    table = StoredTable(spark, f"{folder}/hourly")
+    arrivals, activity = pace.read(bank, "bank_transactions"), HourlyActivity(bank, folder)
     ignored = arrivals.where(~is_on_time()).writeStream.format("parquet")
     pace.run(
         folder,
-        hourly=upserting(hourly_activity(located), table, ["hour_start", "country"]),
+        hourly=arrivals.where(is_on_time()).writeStream.foreachBatch(activity.apply),
         ignored=ignored.option("path", f"{folder}/ignored"),
     )
-    return table.read()
+    return activity.hourly.read()

@@ -1,5 +1,6 @@
 """Landing the transaction stream without its redelivered copies."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,15 @@ def append_unseen(table: StoredTable, transactions: DataFrame, batch: int) -> No
     """Append one copy of each transaction that the table does not hold yet.
 
     Copies can arrive any time apart, so Spark's own state would have to keep every id for ever.
-    The table has them anyway, and as copies agree in `loaded_on`, only those days are searched.
+    The table has them anyway, and as copies agree in `loaded_on`, only those days are opened.
     """
     if table.has_batch(batch):
         return
-    unseen = transactions.distinct()
-    if table.version:
-        first, last = transactions.agg(F.min("loaded_on"), F.max("loaded_on")).first()
-        landed = table.read().where(F.col("loaded_on").between(first, last))
-        unseen = unseen.join(landed, "transaction_id", "left_anti")
-    table.append(unseen, batch=batch)
+    first, last = transactions.agg(F.min("loaded_on"), F.max("loaded_on")).first()
+    days = first or date.min, last or date.min
+    landed = table.read_days(*days, like=transactions)
+    unseen = transactions.distinct().join(landed, "transaction_id", "left_anti")
+    table.append_days(unseen, *days, batch=batch)
 
 
 def stream_distinct_transactions(

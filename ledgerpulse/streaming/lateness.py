@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerpulse.functions.dates import instant
 from ledgerpulse.operators.joins import union_all
 from ledgerpulse.sources.bank import EVENT_TABLES, Bank
 from ledgerpulse.sources.tables import StoredTable
@@ -16,10 +17,6 @@ from ledgerpulse.streaming.runner import Pace
 MAX_DELAY = timedelta(hours=48)
 
 
-class OutOfOrderError(RuntimeError):
-    """Files came in another order than they were loaded in, too late to give exact results."""
-
-
 def is_late() -> Column:
     """Whether a row was loaded more than `MAX_DELAY` after it happened; false if it is undated."""
     return F.coalesce(F.col("loaded_at") > F.col("created_date") + MAX_DELAY, F.lit(False))
@@ -52,17 +49,28 @@ class Progress(NamedTuple):
 
     @property
     def horizon(self) -> datetime:
-        """No on-time event still to come is dated before this; the slower feed decides."""
+        """No on-time event still to come is dated before this; the slower feed decides.
+
+        It moves by whole days, so a job settles its open state at most once a day, and while a feed
+        is silent only adds to it.
+        """
         if len(self.loaded_until) < len(EVENT_TABLES):
             return datetime.min
-        return datetime.fromisoformat(min(self.loaded_until.values())) - MAX_DELAY
-
-    def after(self, events: DataFrame) -> Progress:
-        """The progress once a batch of `on_time_events` is taken in."""
-        spans = events.groupBy("feed").agg(F.min("created_date"), F.max("loaded_at")).collect()
-        loaded_until = dict(self.loaded_until)
-        for feed, earliest, last_load in spans:
-            if earliest < self.horizon:
-                raise OutOfOrderError(f"{feed} has {earliest}, but up to {self.horizon} is settled")
-            loaded_until[feed] = max(str(last_load), loaded_until.get(feed, ""))
-        return Progress(loaded_until)
+        earliest = datetime.fromisoformat(min(self.loaded_until.values())) - MAX_DELAY
+        return datetime.combine(earliest, time.min)
+
+    def admit(
+        self, events: DataFrame, batch: int, out_of_order: StoredTable
+    ) -> tuple[DataFrame, Progress]:
+        """Those of a batch of `on_time_events` that can still count, and the progress after it.
+
+        A file that comes out of load order can hold events from before the horizon. They are added
+        to the table `out_of_order`, and the stream goes on.
+        """
+        is_behind = F.col("created_date") < instant(self.horizon)
+        feeds = events.groupBy("feed").agg(F.max("loaded_at"), F.bool_or(is_behind)).collect()
+        if any(behind for _, _, behind in feeds) and not out_of_order.has_batch(batch):
+            out_of_order.append(events.where(is_behind), batch=batch)
+        latest = {feed: max(str(at), self.loaded_until.get(feed, "")) for feed, at, _ in feeds}
+        admitted = events.where(~is_behind).drop("feed", "loaded_at")
+        return admitted, Progress(self.loaded_until | latest)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerpulse.operators.ranking import number_rows
 from ledgerpulse.plans.customers import Customers
 from ledgerpulse.sources.bank import Source
-from ledgerpulse.sources.tables import store
+from ledgerpulse.sources.files import Journal, is_vacant, move_files
 from ledgerpulse.sources.workspace import output_folder
 
 
@@ -23,7 +23,17 @@ def sorted_timeline_export(
 ) -> DataFrame:
     """Export all events, numbered in order of user and time, replacing the last export.
 
-    Each file is sorted and covers a range of its own, and the ranges follow the file names.
+    `output` is a plain Parquet folder. Each file is sorted and covers a range of its own, and the
+    ranges follow the file names. The files of the last export are kept in a `_replaced` subfolder,
+    which readers skip. A folder with other data than an export is refused.
     """
+    folder = output_folder(spark, output, "timeline")
+    exports = Journal(spark, f"{folder}/_exports")
+    if not exports.number and not is_vacant(spark, folder):
+        raise ValueError(f"{folder} holds something other than an export of the timeline")
     numbered = number_events(Customers(spark, source).timeline)
-    return store(numbered, output_folder(spark, output, "timeline"))
+    exports.add({"columns": numbered.columns})
+    for prefix in ("_SUCCESS", "part-"):
+        move_files(spark, folder, prefix, f"{folder}/_replaced/{exports.number - 1}")
+    numbered.write.parquet(folder, mode="append")
+    return spark.read.schema(numbered.schema).parquet(folder)

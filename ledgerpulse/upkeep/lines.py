@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerpulse.operators.joins import union_all
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.schemas import EXPORTED_COLUMNS
 from ledgerpulse.sources.tables import StoredTable
@@ -20,6 +21,12 @@ FIELD_FORMATS = {
 }
 
 
+def stated_user(raw_line: Column) -> Column:
+    """The user id in a line's second field, whatever is wrong with the rest of it."""
+    field = F.trim(F.get(F.split(raw_line, ","), list(EXPORTED_COLUMNS).index("user_id")))
+    return F.when(field.rlike(rf"\A{_ID}\z"), field.try_cast("long"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields of each `raw_line`, and in `status` its first fault, if it has one.
 
@@ -58,22 +65,35 @@ class LineLoader:
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def load(self, lines: DataFrame) -> None:
-        """Take in the lines not seen before. Of those for one transaction, the first is loaded."""
+        """Take in the lines not seen before.
+
+        Of all lines for one transaction, that with the smallest id is loaded, whenever it arrives.
+        """
+        unseen = lines
         for table in (self.transactions, self.quarantine):
             if table.version:
-                lines = lines.join(table.read(), "line_id", "left_anti")
-        parsed = materialize(parse_lines(lines))
-
-        sound = parsed.where(F.col("status").isNull())
-        firsts = sound.groupBy("transaction_id").agg(F.min("line_id").alias("line_id"))
-        if self.transactions.version:
-            firsts = firsts.join(self.transactions.read(), "transaction_id", "left_anti")
+                unseen = unseen.join(table.read(), "line_id", "left_anti")
+        parsed = materialize(parse_lines(unseen))
+        sound = parsed.where(F.isnull("status")).select("line_id", "file_name", *EXPORTED_COLUMNS)
+        loaded = self.transactions.read(or_like=sound)
+        rivals = sound.union(loaded)
+        firsts = rivals.groupBy("transaction_id").agg(F.min("line_id").alias("line_id"))
 
         # Joining back by line rather than by transaction keeps a much repeated id spread out.
-        accepted = sound.join(firsts, "line_id", "left_semi")
-        rejected = parsed.join(firsts, "line_id", "left_anti").fillna({"status": "repeat"})
-        self.transactions.append(accepted.select("line_id", "file_name", *EXPORTED_COLUMNS))
-        self.quarantine.append(rejected.select("line_id", "file_name", "raw_line", "status"))
+        rejected, displaced = parsed.join(firsts, "line_id", "left_anti"), False
+        if self.transactions.version:
+            beaten = materialize(loaded.join(firsts, "line_id", "left_anti"))
+            displaced = not beaten.isEmpty()
+            moving = beaten.join(self.quarantine.read(), "line_id", "left_anti")
+            worded = moving.join(lines.select("line_id", "raw_line"), "line_id", "left")
+            rejected = union_all([rejected, worded])
+        # The quarantine goes first, so that a run stopped in between loses no displaced line.
+        rejected = rejected.select("line_id", "file_name", "raw_line", "status")
+        self.quarantine.append(rejected.fillna({"status": "repeat"}))
+        if displaced:
+            self.transactions.replace(rivals.join(firsts, "line_id", "left_semi"))
+        else:
+            self.transactions.append(sound.join(firsts, "line_id", "left_semi"))
 
     def outcomes(self) -> DataFrame:
         """Every line seen, with its status and, if it was loaded, its values."""

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerpulse.functions.dates import EPOCH, day_index, instant
+from ledgerpulse.operators.joins import union_all
 from ledgerpulse.operators.plan_periods import (
     first_versions,
     is_delete,
@@ -13,9 +15,10 @@ from ledgerpulse.operators.skew import HotKeys, join_lookup
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.schemas import SCHEMAS
 from ledgerpulse.sources.tables import StoredTable
-from ledgerpulse.sources.workspace import output_folder
+from ledgerpulse.sources.workspace import materialize, output_folder
 
 CORRECTED_COLUMNS = ("transactions_state", "amount_usd")
+PERIOD_DAYS = 30
 
 
 def _never_changed() -> Column:
@@ -26,54 +29,89 @@ class CorrectedTransactions:
     """Transactions kept once each with their corrections applied.
 
     Tables under the folder: `transactions`; `updates`, every distinct correction received; and
-    `unmatched`, the corrections of unknown transactions.
+    `unmatched`, the corrections of unknown transactions. The transactions are partitioned by the
+    `period_days` in which they were loaded. A change rewrites only the periods that it touches, and
+    reading needs no shuffle.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, period_days: int = PERIOD_DAYS):
         self.transactions = StoredTable(spark, f"{folder}/transactions")
         self.updates = StoredTable(spark, f"{folder}/updates")
         self.unmatched = StoredTable(spark, f"{folder}/unmatched")
+        self._period_days = period_days
 
     def start_from(self, transactions: DataFrame) -> None:
-        """Store the uncorrected transactions, unless that was done before."""
-        if not self.transactions.version:
-            untouched = {
-                "updates_applied": F.lit(0).cast("long"), "last_changed_at": _never_changed()
+        """Make these the stored transactions; those that are stored already stay as they are."""
+        loaded = day_index(F.coalesce("loaded_at", "created_date", instant(EPOCH)))
+        source = transactions.withColumns(
+            {
+                "updates_applied": F.lit(0).cast("long"),
+                "last_changed_at": _never_changed(),
+                "source_digest": F.xxhash64(*transactions.columns),
+                "load_period": F.floor(loaded / self._period_days),
             }
-            self.transactions.replace(transactions.distinct().withColumns(untouched))
+        )
+        if not self.transactions.version:
+            self._rewrite(source.distinct(), source)
+            return
+        stored, key = self.transactions.read(), ["transaction_id", "source_digest"]
+        added = materialize(source.join(stored, key, "left_anti").distinct())
+        gone = materialize(stored.join(source, key, "left_anti").select(*key, "load_period"))
+        if self.updates.version:
+            added = _apply(added, self._corrections(added))
+        rows = stored.join(gone, key, "left_anti").unionByName(added).select(stored.columns)
+        self._rewrite(rows, union_all([added, gone]))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of corrections; a null value in one leaves that column as it is.
 
         The transactions that the batch names are worked out from all their corrections so far, so
-        a late older one cannot undo a newer one, and a repeated one counts once.
+        a late older one cannot undo a newer one, and a repeated one counts once. Corrections that
+        matched nothing before are tried again.
         """
         batch = updates.distinct()
         self.updates.append(batch.join(self.updates.read(or_like=batch), "update_id", "left_anti"))
-        stored = self.transactions.read()
+        pending = updates.unionByName(self.unmatched.read(or_like=updates)).distinct()
+        stored, corrections = self.transactions.read(), materialize(self._corrections(pending))
+        named = stored.join(corrections, "transaction_id")
+        behind = named.where(F.col("updates_applied") != F.col("new_updates_applied"))
+        self._rewrite(_apply(stored, corrections), behind)
+        unmatched = pending.join(stored, "transaction_id", "left_anti")
+        self.unmatched.replace(unmatched.select(updates.columns))
+
+    def _corrections(self, named: DataFrame) -> DataFrame:
+        """What all corrections so far make of the transactions that are `named`."""
 
         def last_given(name: str) -> Column:
             given = F.when(F.isnotnull(name), F.struct("changed_at", "update_id", name))
             return F.max(given)[name].alias(f"new_{name}")
 
-        corrections = (
+        return (
             self.updates.read()
+            .join(named.select("transaction_id").distinct(), "transaction_id", "left_semi")
             .groupBy("transaction_id")
             .agg(
                 *map(last_given, CORRECTED_COLUMNS),
-                F.count("*").alias("updates_applied"),
-                F.max("changed_at").alias("last_changed_at"),
+                F.count("*").alias("new_updates_applied"),
+                F.max("changed_at").alias("new_last_changed_at"),
             )
-            .join(updates.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        )
-        corrected = (
-            stored.drop("updates_applied", "last_changed_at")
-            .join(corrections, "transaction_id")
-            .withColumns({name: F.coalesce(f"new_{name}", name) for name in CORRECTED_COLUMNS})
         )
-        matched = self.transactions.upsert(corrected.select(stored.columns), ["transaction_id"])
-        unmatched = batch.join(matched, "transaction_id", "left_anti").select(updates.columns)
-        self.unmatched.upsert(unmatched, ["update_id"])
+
+    def _rewrite(self, rows: DataFrame, changed: DataFrame) -> None:
+        """Store those of the rows that lie in a period with a `changed` one."""
+        periods = [row.load_period for row in changed.select("load_period").distinct().collect()]
+        if periods or not self.transactions.version:
+            touched = rows.where(F.col("load_period").isin(periods))
+            self.transactions.replace_partitions(touched, "load_period", periods)
+
+
+def _apply(transactions: DataFrame, corrections: DataFrame) -> DataFrame:
+    changing = (*CORRECTED_COLUMNS, "updates_applied", "last_changed_at")
+    return (
+        transactions.join(corrections, "transaction_id", "left")
+        .withColumns({name: F.coalesce(f"new_{name}", name) for name in changing})
+        .select(transactions.columns)
+    )
 
 
 class CurrentUsers:
@@ -86,14 +124,20 @@ class CurrentUsers:
         self.table = StoredTable(spark, path)
 
     def start_from(self, users: DataFrame) -> None:
-        """Store the users as first loaded, unless that was done before."""
+        """Make these the users as first loaded. Whoever has had a change keeps their row."""
+        untouched = {
+            "last_changed_at": _never_changed(),
+            "update_id": F.lit(None).cast("long"),
+            "deleted": F.lit(False),
+        }
+        source = users.withColumns(untouched)
         if not self.table.version:
-            untouched = {
-                "last_changed_at": _never_changed(),
-                "update_id": F.lit(None).cast("long"),
-                "deleted": F.lit(False),
-            }
-            self.table.replace(users.withColumns(untouched))
+            self.table.replace(source)
+            return
+        stored = self.table.read()
+        fresh = source.subtract(stored).join(stored.dropna(subset="update_id"), "user_id", "anti")
+        gone = stored.where("update_id IS NULL AND NOT deleted").join(users, "user_id", "anti")
+        self.table.upsert(fresh.union(gone.withColumn("deleted", F.lit(True))), ["user_id"])
 
     def merge(self, updates: DataFrame) -> None:
         """Apply each user's newest change in the batch, if it is newer than their stored row."""
@@ -122,29 +166,34 @@ class CurrentUsers:
 class PlanHistory:
     """The periods in which each user held each plan.
 
-    Tables under the folder: `periods`, and `versions`, from which a user's periods are cut again
-    when a change arrives; a late one can split or join periods that were already closed.
+    Tables under the folder: `periods`; and `first_plans` and `versions`, from which a user's
+    periods are cut again when either changes. A late change can split or join closed periods.
     """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
+        self.first_plans = StoredTable(spark, f"{folder}/first_plans")
         self.versions = StoredTable(spark, f"{folder}/versions")
         self.periods = StoredTable(spark, f"{folder}/periods")
         self._users = users
 
     def merge(self, updates: DataFrame) -> None:
-        """Fold a batch of the user feed in. The first batch brings the users' first plans along."""
-        batch = later_versions(updates).distinct()
-        if self.versions.version:
-            unseen = batch.join(self.versions.read(), "update_id", "left_anti")
-            self.versions.append(unseen.select(batch.columns))
-        else:
-            self.versions.append(first_versions(self._users).unionByName(batch))
+        """Fold in a batch of the user feed, and any change to the users as first loaded."""
+        batch, firsts = later_versions(updates).distinct(), first_versions(self._users)
+        unseen = batch.join(self.versions.read(or_like=batch), "update_id", "left_anti")
+        self.versions.append(unseen.select(batch.columns))
 
-        versions = self.versions.read()
+        versions = firsts.unionByName(self.versions.read())
         hot = HotKeys.of(versions)
         if self.periods.version:
-            versions = join_lookup(versions, updates.select("user_id").distinct(), hot, "left_semi")
-        self.periods.upsert(plan_stretches(versions, hot), ["user_id"])
+            before = self.first_plans.read(or_like=firsts)
+            touched = union_all([batch, firsts.subtract(before), before.subtract(firsts)])
+            touched = materialize(touched.select("user_id").distinct())
+            recut = plan_stretches(join_lookup(versions, touched, hot, "left_semi"), hot)
+            # A row without a period takes the place of a user's old ones even if none is left.
+            self.periods.upsert(union_all([recut, touched]), ["user_id"])
+        else:
+            self.periods.upsert(plan_stretches(versions, hot), ["user_id"])
+        self.first_plans.replace(firsts)
 
     def read(self) -> DataFrame:
         """One row per user and period; `valid_from` is inclusive, `valid_to` exclusive."""
@@ -152,11 +201,15 @@ class PlanHistory:
 
 
 def merge_transaction_updates(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    period_days: int = PERIOD_DAYS,
 ) -> DataFrame:
     """Merge late corrections of state and amount into the stored transactions."""
     bank = Bank.open(spark, source)
-    target = CorrectedTransactions(spark, output_folder(spark, output, "transactions"))
+    target = CorrectedTransactions(spark, output_folder(spark, output, "transactions"), period_days)
     target.start_from(bank.transactions)
     target.merge(bank.table("transaction_updates"))
     return target.transactions.read().select(

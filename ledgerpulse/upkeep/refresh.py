@@ -1,139 +1,118 @@
 """Keeping the profile and the churn table current, one load of new rows at a time."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerpulse.functions.bands import is_completed
 from ledgerpulse.operators import profile, spend
-from ledgerpulse.operators.joins import join_null_safe, union_all
+from ledgerpulse.operators.joins import join_null_safe
 from ledgerpulse.operators.skew import join_lookup
-from ledgerpulse.operators.totals import add_totals, merge_totals
+from ledgerpulse.operators.totals import BY_USER, merge_totals
 from ledgerpulse.plans.customers import Customers
 from ledgerpulse.plans.models import USER_DASH_COLUMNS
 from ledgerpulse.settings import DEFAULT_DATES, ReportingDates
-from ledgerpulse.sources.bank import EVENT_TABLES, Bank, Source
+from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.sources.workspace import materialize, output_folder
+from ledgerpulse.upkeep.loads import Loads, is_from
 
 LOAD_BOUNDARIES = (date(2019, 4, 1), date(2019, 5, 1))
 
-# What the profile table keeps per user so that it never has to read a load again.
-PROFILE_TOTALS = spend.PAYMENT_TOTALS | {"notif_count": F.sum, "last_batch": F.max}
-
-
-@dataclass(frozen=True)
-class Load:
-    """The rows that reached the warehouse from `start` to just before `end`; None is open."""
-
-    number: int
-    start: date | None
-    end: date | None
-
-    def notes(self) -> dict:
-        """What a table records on taking this load."""
-        return {"batch": self.number, "loaded_until": str(self.end)}
-
-    def is_due(self, table: StoredTable) -> bool:
-        """False if the table has this load already; raises if rows would be missed or doubled."""
-        if table.has_batch(self.number):
-            return False
-        follows = self.start and table.notes.get("loaded_until") == str(self.start)
-        if not (follows if table.version else self.start is None):
-            raise ValueError(f"{self} does not start where {table.path} left off")
-        return True
-
-
-def cut_loads(boundaries: Sequence[date], until: date | None = None) -> list[Load]:
-    """The time up to `until`, cut at the boundaries into loads that are numbered from 1.
-
-    To go on later, add `until` to the boundaries and name a later one. Without `until` the last
-    load takes all that is there, and no other can follow it.
-    """
-    spans = pairwise([None, *sorted(boundaries), until])
-    return [Load(number, *span) for number, span in enumerate(spans, start=1)]
-
-
-def _profile_parts(arrived: Bank, load: Load) -> DataFrame:
-    """What a load adds to its users' `PROFILE_TOTALS`."""
-    parts = [
-        arrived.transactions.select("user_id"),
-        spend.payment_totals(arrived.transactions, arrived.users, arrived.country_code),
-        arrived.notifications.select("user_id", F.lit(1).alias("notif_count")),
-    ]
-    return union_all(parts).withColumn("last_batch", F.lit(load.number).cast("long"))
+# Totals are kept per merchant country, so that they still serve a user who moves or signs up later.
+BY_COUNTRY = ("user_id", "ea_merchant_country")
+LOAD_TOTALS = {"notif_count": F.sum, "last_batch": F.max}
+
+
+def _add_to_totals(loads: Loads, totals: StoredTable, number: int) -> DataFrame:
+    """Take in one load, in a single pass, and return all totals of the users that it names."""
+    if totals.has_batch(number):
+        return totals.read().where(F.col("batch") == number)
+    parts = {name: F.when(is_completed(), part) for name, part in profile.activity_shares().items()}
+    parts["notif_count"] = F.when(is_from("notifications"), 1)
+    parts["last_batch"] = F.when(~is_from("bank_users"), F.col("batch"))
+    kept = profile.ACTIVITY_TOTALS | LOAD_TOTALS
+    rows = merge_totals(loads.read(F.col("batch") == number).withColumns(parts), kept, BY_COUNTRY)
+    if totals.version:
+        added = materialize(rows)
+        earlier = totals.read().join(added, "user_id", "left_semi").drop("batch")
+        merged = merge_totals(earlier.unionByName(added), kept, BY_COUNTRY)
+        rows = merged.select(*(F.col(name).cast(kind) for name, kind in added.dtypes))
+    rows = rows.dropna(subset="user_id").withColumn("batch", F.lit(number))
+    return totals.upsert(rows, BY_USER, batch=number)
 
 
 def refresh_profiles(
-    bank: Bank, table: StoredTable, load: Load, dates: ReportingDates = DEFAULT_DATES
+    loads: Loads,
+    table: StoredTable,
+    totals: StoredTable,
+    number: int,
+    dates: ReportingDates = DEFAULT_DATES,
 ) -> None:
-    """Add one load to the stored `user_dash`; the first load creates it from all users."""
-    if not load.is_due(table):
+    """Write the `user_dash` rows of one load's users; the first load has all users."""
+    if not _is_due(table, number):
         return
-    arrived = bank.loaded_between(load.start, load.end)
-    added = merge_totals(_profile_parts(arrived, load), PROFILE_TOTALS)
-    if table.version:
-        rows = add_totals(table.read(), added, PROFILE_TOTALS)
-    else:
-        users = Customers(bank.spark, bank).users_devices
-        users = profile.signup_cohort(profile.age_generation(users, dates.age_year))
-        rows = users.join(added, "user_id", "left").fillna({"last_batch": load.number})
-
+    bank = loads.bank
+    by_country = _add_to_totals(loads, totals, number)
+    located = spend.locate_totals(by_country, bank.users, bank.country_code)
+    users = profile.age_generation(Customers(bank.spark, bank).users_devices, dates.age_year)
     rows = (
-        rows.withColumns(profile.activity_measures())
+        profile.signup_cohort(users)
+        .join(merge_totals(located, spend.PAYMENT_TOTALS | LOAD_TOTALS), "user_id")
+        .withColumns(profile.activity_measures())
         .withColumns(profile.tenure_measures())
         .withColumn("ratio_international", spend.spend_measures()["ratio_international"])
+        .fillna({"last_batch": 1})
     )
-    kept = dict.fromkeys([*USER_DASH_COLUMNS, *PROFILE_TOTALS])
-    table.upsert(rows.select(*kept), ["user_id"], **load.notes())
+    table.upsert(rows.select(*USER_DASH_COLUMNS, "last_batch"), BY_USER, batch=number)
+
+
+def _is_due(table: StoredTable, number: int) -> bool:
+    if number > table.notes.get("batch", 0) + 1:
+        raise ValueError(f"load {number} does not start where {table.path} left off")
+    return not table.has_batch(number)
 
 
-def _histories_touched(bank: Bank, load: Load) -> Bank:
+def _histories_touched(loads: Loads, number: int) -> Bank:
     """The users who acted in this load, with all of their rows that have arrived by its end."""
     # Churn ignores the notifications that have a reason, so those touch nobody.
-    arrived = bank.loaded_between(load.start, load.end).where(F.isnull("reason"), "notifications")
-    if load.start is None:
-        return arrived
-    touched = union_all(arrived.tables(*EVENT_TABLES)).select("user_id").distinct()
-    earlier = bank.loaded_between(None, load.start)
-
-    def history(name: str) -> DataFrame:
-        # Earlier rows without a user match nothing here, and have no gaps to contribute either.
-        known = join_lookup(earlier.table(name), touched, bank.hot_users, "left_semi")
-        return arrived.table(name).unionByName(known)
-
-    return bank.with_tables(
-        bank_users=bank.users.join(touched, "user_id", "left_semi"),
-        **{name: history(name) for name in EVENT_TABLES},
-    )
+    bank, is_action = loads.bank, F.isnull("reason")
+    arrived = loads.read((F.col("batch") == number) & is_action)
+    if number == 1:
+        return loads.as_bank(arrived)
+    touched = materialize(arrived.select("user_id").distinct())
+    earlier = loads.read((F.col("batch") < number) & is_action)
+    # Earlier rows without a user match nothing here, and have no gaps to contribute either.
+    known = join_lookup(earlier, touched, bank.hot_users, "left_semi")
+    histories = loads.as_bank(materialize(arrived.unionByName(known)))
+    return histories.with_tables(bank_users=bank.users.join(touched, "user_id", "left_semi"))
 
 
 def refresh_churn(
-    bank: Bank,
+    loads: Loads,
     table: StoredTable,
     log: StoredTable,
-    load: Load,
+    number: int,
     dates: ReportingDates = DEFAULT_DATES,
 ) -> None:
     """Recompute the stored `churners` rows of one load's users, and log whose status changed.
 
-    A late row can split a gap of long ago, so these users' whole histories are read.
+    A late row can split a gap of long ago, so these users' whole histories are read, once.
     """
-    if not load.is_due(table):
+    if not _is_due(table, number):
         return
-    rows = materialize(Customers(bank.spark, _histories_touched(bank, load), dates).churners)
+    rows = materialize(Customers(table.spark, _histories_touched(loads, number), dates).churners)
     # The log goes first: it needs the table as it was, also when a stopped run is repeated.
-    if not log.has_batch(load.number):
+    if not log.has_batch(number):
         status = F.struct("churned_date", "churned")
         before = table.read(or_like=rows).select("user_id", status.alias("before"))
         changes = (
-            join_null_safe(rows, before, ["user_id"], "left")
+            join_null_safe(rows, before, BY_USER, "left")
             .where(~status.eqNullSafe(F.col("before")))
             .select(
-                F.lit(load.number).cast("long").alias("batch_number"),
+                F.lit(number).cast("long").alias("batch_number"),
                 "user_id",
                 "churned_date",
                 "churned",
@@ -141,8 +120,8 @@ def refresh_churn(
                 F.col("before.churned").alias("previous_churned"),
             )
         )
-        log.append(changes, **load.notes())
-    table.upsert(rows, ["user_id"], **load.notes())
+        log.append(changes, batch=number)
+    table.upsert(rows, BY_USER, batch=number)
 
 
 def incremental_user_dash(
@@ -154,11 +133,16 @@ def incremental_user_dash(
     until: date | None = None,
     dates: ReportingDates = DEFAULT_DATES,
 ) -> DataFrame:
-    """Build the profile table load by load; return its moving columns and each user's last load."""
-    bank = Bank.open(spark, source)
-    table = StoredTable(spark, output_folder(spark, output, "user-dash"))
-    for load in cut_loads(boundaries, until):
-        refresh_profiles(bank, table, load, dates)
+    """Build the profile table load by load; return its moving columns and each user's last load.
+
+    Run again with the same `output`, it takes in the rows and users that have come since.
+    """
+    folder = output_folder(spark, output, "user-dash")
+    table, totals = StoredTable(spark, folder), StoredTable(spark, f"{folder}/totals")
+    loads = Loads(Bank.open(spark, source), f"{folder}/loads")
+    loads.take_in(boundaries, until)
+    for number in loads.numbers:
+        refresh_profiles(loads, table, totals, number, dates)
     return table.read().select(
         "user_id",
         "first_action_date",
@@ -182,10 +166,14 @@ def incremental_churners(
     until: date | None = None,
     dates: ReportingDates = DEFAULT_DATES,
 ) -> DataFrame:
-    """Build the table `churners` load by load, and return the log of status changes, `changes`."""
-    bank = Bank.open(spark, source)
+    """Build the table `churners` load by load, and return the log of status changes, `changes`.
+
+    Run again with the same `output`, it takes in the rows and users that have come since.
+    """
     folder = output_folder(spark, output, "churners")
     table, log = StoredTable(spark, f"{folder}/churners"), StoredTable(spark, f"{folder}/changes")
-    for load in cut_loads(boundaries, until):
-        refresh_churn(bank, table, log, load, dates)
+    loads = Loads(Bank.open(spark, source), f"{folder}/loads")
+    loads.take_in(boundaries, until)
+    for number in loads.numbers:
+        refresh_churn(loads, table, log, number, dates)
     return log.read()

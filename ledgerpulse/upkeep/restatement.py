@@ -18,23 +18,21 @@ def apply_feeds(bank: Bank, folder: str) -> Bank:
     """Merge all three feeds into the tables under `folder`, and return the bank as they have it.
 
     Any job takes the result as its source. It has the current users, and every transaction once
-    with its corrections; an export line adds a transaction only if its id is new.
+    with its corrections; an export line adds a transaction only if its id is new, and is corrected
+    like any other.
     """
     users = CurrentUsers(bank.spark, f"{folder}/users")
     users.start_from(bank.users)
     users.merge(bank.table("user_updates"))
 
-    corrected = CorrectedTransactions(bank.spark, f"{folder}/corrected")
-    corrected.start_from(bank.transactions)
-    corrected.merge(bank.table("transaction_updates"))
-
     lines = LineLoader(bank.spark, f"{folder}/lines")
     lines.load(bank.table("transaction_lines"))
+    exported = lines.transactions.read().join(bank.transactions, "transaction_id", "left_anti")
 
-    stored = corrected.transactions.read()
-    exported = lines.transactions.read().join(stored, "transaction_id", "left_anti")
-    transactions = union_all([stored, exported])
-    return bank.with_tables(bank_users=users.read(), bank_transactions=transactions)
+    corrected = CorrectedTransactions(bank.spark, f"{folder}/corrected")
+    corrected.start_from(union_all([bank.transactions, exported.drop("line_id", "file_name")]))
+    corrected.merge(bank.table("transaction_updates"))
+    return bank.replacing(bank_users=users.read(), bank_transactions=corrected.transactions.read())
 
 
 def churn_restatement(

@@ -1,10 +1,16 @@
 WITH current_users AS (${merge_user_updates}),
-current_transactions AS (
-    FROM (${merge_transaction_updates})
+all_transactions AS (
+    FROM bank_transactions
     UNION ALL BY NAME
     FROM (${load_transaction_lines}) ANTI JOIN bank_transactions USING (transaction_id)
     WHERE status = 'loaded'
 ),
+current_transactions AS (
+    WITH bank_transactions AS (FROM all_transactions)
+    FROM (${merge_transaction_updates})
+    JOIN (SELECT DISTINCT transaction_id, transactions_type FROM all_transactions)
+    USING (transaction_id)
+),
 restated AS (
     WITH bank_users AS (FROM current_users), bank_transactions AS (FROM current_transactions)
     FROM (${churners}) SEMI JOIN bank_users USING (user_id)

@@ -3,6 +3,8 @@
 import random
 from datetime import datetime, timedelta
 
+from ledgerpulse.sources.schemas import SCHEMAS
+
 START = datetime(2018, 9, 1)
 TICK = timedelta(microseconds=1)
 COMPANY = 1
@@ -117,6 +119,16 @@ def untidy_tables(seed: int = 7) -> dict[str, list[dict]]:
             "update_id": update_id, "changed_at": START + timedelta(days=15 * draw.randrange(17))
         }
 
+    def assignment(numbered: tuple[int, dict]) -> dict:
+        number, message = numbered
+        return {
+            "assignment_id": number,
+            "campaign": message["reason"],
+            "user_id": message["user_id"],
+            "assigned_at": message["created_date"],
+            "arm": draw.choice(["SENT", "SENT", "HELD_OUT", "HELD_OUT", "sent", None]),
+        }
+
     user_updates = [
         change(update_id)
         | _user(draw, draw.choice([COMPANY, draw.choice(USERS), draw.choice([*USERS[:9], 901])]))
@@ -149,4 +161,9 @@ def untidy_tables(seed: int = 7) -> dict[str, list[dict]]:
             {"line_id": number, "file_name": f"export_{number // 5}.csv", "raw_line": line}
             for number, line in enumerate(LINES)
         ],
+        "campaign_assignments": _with_copies(draw, list(map(assignment, enumerate(notifications)))),
+        "campaign_transactions": [
+            {name: row[name] for name in SCHEMAS["campaign_transactions"].names}
+            for row in _with_copies(draw, transactions)
+        ],
     }

@@ -33,6 +33,8 @@ class SimulatedCrash(Exception):
 
 def sample_folder(scale: str = "sf0.01") -> str:
     """One of the generated banks under TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -66,10 +68,9 @@ def write_bank(folder: Path, **tables: Iterable[Mapping]) -> str:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a statement over the raw tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(name)
+            connection.read_parquet(str(files)).to_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

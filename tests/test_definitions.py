@@ -32,6 +32,7 @@ SPLITTING = [
     "response_by_streak",
     "spend_by_plan_held",
     "referral_trees",
+    "campaign_readout",
     "stream_ratio_amount",
     "stream_notification_fatigue",
     "stream_notification_answers",
@@ -41,6 +42,9 @@ EAGER = [
     "run_all_models",
     "monthly_engagement_scores",
     "sorted_timeline_export",
+    "incremental_user_dash",
+    "merge_transaction_updates",
+    "erase_closed_accounts",
     "kpi_correlations",
     "clipped_engagement_score",
     "rolling_active_users",
@@ -59,7 +63,8 @@ def comparisons(request, spark, untidy_bank, empty_bank):
 
     def compare(case: str, name: str) -> None:
         session = spark.newSession()
-        folder = {"sample": sample_folder(), "empty": empty_bank}.get(case, untidy_bank)
+        made_up = empty_bank if case == "empty" else untidy_bank
+        folder = sample_folder() if case == "sample" else made_up
         with settings(session, AS_IF_HUGE if case == "hot_keys_split" else {}):
             assert_as_defined(JOBS[name](session, folder), name, folder)
 

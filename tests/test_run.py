@@ -5,11 +5,23 @@ from datetime import date, timedelta
 import pytest
 
 from ledgerpulse import Bank, ReportingDates, SchemaError, cli
+from ledgerpulse.definitions import sql_definition
 from ledgerpulse.jobs import all_jobs
-from ledgerpulse.plans.run import DuplicateUserError, build_models, model_status, run_all_models
+from ledgerpulse.plans.catalog import model_catalog
+from ledgerpulse.plans.live import LiveModels
+from ledgerpulse.plans.run import (
+    MODELS,
+    DuplicateUserError,
+    build_models,
+    model_status,
+    run_all_models,
+)
+from ledgerpulse.sources.schemas import PREPARED
 from ledgerpulse.sources.tables import StoredTable
+from ledgerpulse.sources.workspace import small_table
 from ledgerpulse.streaming.runner import Pace
-from tests.support import SimulatedCrash, assert_as_defined
+from tests.banks import untidy_tables
+from tests.support import SimulatedCrash, assert_as_defined, at, run_sql, write_bank
 
 
 def versions(tables: dict) -> list[int]:
@@ -60,6 +72,40 @@ def test_a_model_with_a_user_twice_is_not_exposed(spark, untidy_bank, tmp_path):
     assert StoredTable(spark, f"{tmp_path}/user_dash").version == 0
 
 
+def test_built_models_are_read_by_name_and_follow_a_rebuild(spark, untidy_bank, tmp_path):
+    options = {"output": str(tmp_path), "schema": "marts"}
+    dictionary = model_catalog(spark, untidy_bank, **options).collect()
+    assert len(dictionary) == 57
+    models = {name: run_sql(sql_definition(name), untidy_bank) for name in MODELS}
+    for model, name, number, kind, *counts in dictionary:
+        values = models[model][name].to_pylist()
+        distinct = None if kind == "double" else len(set(values) - {None})
+        assert counts == [len(values), values.count(None), distinct]
+        assert models[model].column_names[number - 1] == name
+
+    events = [(1, at(f"2019-01-0{day}"), "FEE", None) for day in (1, 4)]
+    small_table(spark, events, PREPARED["total_timeline"].toDDL()).write.saveAsTable("marts.events")
+    run_all_models(spark, untidy_bank, total_timeline="marts.events", **options)
+    gaps = spark.newSession().sql("SELECT user_id, avg_day_between_transaction FROM marts.churners")
+    assert gaps.collect() == [(1, 3.0)]
+
+
+def test_a_prepared_input_is_checked_before_anything_is_written(spark, untidy_bank, tmp_path):
+    without_devices = f"{untidy_bank}/bank_users.parquet"
+    with pytest.raises(SchemaError, match="devices_type"):
+        run_all_models(spark, untidy_bank, output=str(tmp_path), users_devices=without_devices)
+    assert not list(tmp_path.iterdir())
+
+
+def test_live_views_follow_their_sources(spark, tmp_path):
+    views = LiveModels(Bank.open(spark, write_bank(tmp_path)))
+    assert views.read("user_dash").isEmpty()
+    folder = write_bank(tmp_path, **untidy_tables())
+    views.refresh()
+    scores = spark.sql("SELECT * FROM live_engagement_score_by_user")
+    assert_as_defined(scores, "engagement_score_by_user", folder)
+
+
 def test_the_command_line_runs_a_job(spark, untidy_bank, tmp_path):
     result = str(tmp_path / "result")
     cli.main(["age_generation", "--source", untidy_bank, "--age-year", "2023", "--save", result])

@@ -8,17 +8,20 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerpulse.functions.dates import instant
 from ledgerpulse.jobs import all_jobs
+from ledgerpulse.operators import sequences
 from ledgerpulse.operators.ranking import count_below, median
 from ledgerpulse.operators.sequences import totals_as_of
 from ledgerpulse.operators.skew import HotKeys, explode_range, join_lookup
 from ledgerpulse.operators.timeline import previous_event
 from ledgerpulse.operators.trees import trace_trees
-from ledgerpulse.sources.workspace import small_table
+from ledgerpulse.sources.workspace import materialize, small_table
 from ledgerpulse.upkeep.export import number_events
 from tests.support import at, by_key, physical_plan, settings
 
 JOBS = all_jobs()
+TRANSACTION_SCAN = r"FileScan parquet \[[^]]*transactions_"
 
 
 @pytest.fixture
@@ -169,6 +172,36 @@ def test_no_pairing_no_python_and_only_codes_broadcast(spark, untidy_bank, as_if
     assert all("alpha_3_code" in join for join in re.findall("BroadcastHashJoin.*", plan))
 
 
+@pytest.mark.parametrize(
+    ("name", "most"), [("trailing_activity", 4), ("last_touch_attribution", 2)]
+)
+def test_each_side_of_the_hot_path_reads_transactions_once(
+    spark, untidy_bank, fixed_partitions, monkeypatch, name, most
+):
+    plans = []
+
+    def noting_plan(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(sequences, "materialize", noting_plan)
+    plans.append(physical_plan(JOBS[name](spark, untidy_bank)))
+    assert len(plans) == 2
+    assert len(re.findall(TRANSACTION_SCAN, "".join(plans))) <= most
+
+
+def test_the_engagement_features_read_transactions_twice(spark, untidy_bank):
+    plan = physical_plan(JOBS["engagement_score_kpi"](spark, untidy_bank))
+    assert len(re.findall(TRANSACTION_SCAN, plan)) == 2
+
+
+def test_a_payout_on_one_instant_is_spread_over_tasks(spark, fixed_partitions):
+    payout = lopsided_events(spark).withColumn("created_date", instant(at("2019-01-01")))
+    totals = totals_as_of(payout, payout.withColumn("seen", F.lit(1)), {"seen": F.sum})
+    assert totals.where("user_id = 0 AND seen = 12000").count() == 12_000
+    assert largest_share(totals.where("user_id = 0 AND seen > 0")) < 0.5
+
+
 def test_the_spend_model_filters_and_prunes_at_the_scan(spark, untidy_bank):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = physical_plan(JOBS["ratio_amount"](spark, untidy_bank))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerpulse.jobs import all_jobs
+from ledgerpulse.sources import tables
 from ledgerpulse.sources.bank import EVENT_TABLES, Bank
 from ledgerpulse.sources.schemas import SCHEMAS
 from ledgerpulse.sources.tables import StoredTable
@@ -96,7 +97,13 @@ def test_restarts_and_a_crash_change_nothing(feed, crash_before_commit, name, la
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_activity_summary", "stream_distinct_transactions", "stream_inactivity_alerts"]
+    "name",
+    [
+        "stream_activity_summary",
+        "stream_distinct_transactions",
+        "stream_hourly_activity",
+        "stream_inactivity_alerts",
+    ],
 )
 def test_these_need_no_order_at_all(feed, name):
     for rows in feed.tables.values():
@@ -133,14 +140,46 @@ def test_a_late_transaction_breaks_a_pair_and_old_state_is_dropped(feed):
     assert StoredTable(feed.spark, f"{feed.output}/open_instants").read().count() == 2
 
     feed.deliver(notifications=[message(1, "2019-01-05 10:00")])
-    with pytest.raises(StreamingQueryException, match="OutOfOrderError"):
-        pairs()
+    assert pairs() == 1
+    (aside,) = StoredTable(feed.spark, f"{feed.output}/out_of_order").read().collect()
+    assert aside.created_date == at("2019-01-05 10:00")
+
+
+@pytest.mark.parametrize(
+    ("name", "state"),
+    [
+        ("stream_notification_fatigue", "open_instants"),
+        ("stream_notification_answers", "open_events"),
+    ],
+)
+def test_open_state_is_not_rewritten_while_a_feed_is_silent(feed, name, state):
+    for user, day in enumerate(["2019-01-01", "2019-02-01"]):
+        feed.deliver(bank_transactions=[], notifications=[message(user, day)])
+    assert feed.run(name, pace=Pace(files_per_batch=1)).count() == 2
+    written = Path(feed.output, state).glob("v*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 2
+
+
+def test_landing_opens_only_the_days_of_its_batch(feed, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_APPENDS_PER_SPAN", 1)
+    feed.deliver(bank_transactions=[payment(1, "2019-01-01", number=1)])
+    feed.run("stream_distinct_transactions")
+    for file in Path(feed.output, "transactions").glob("v*/*.parquet"):
+        # Made-up damage: reading this file would fail.
+        file.write_bytes(b"not parquet")
+    for numbers in ([2], [2, 3]):
+        feed.deliver(bank_transactions=[payment(1, "2019-02-01", number=n) for n in numbers])
+    feed.run("stream_distinct_transactions", pace=Pace(files_per_batch=1))
+    _, february = StoredTable(feed.spark, f"{feed.output}/transactions").live_folders()
+    assert sorted(pq.read_table(february)["transaction_id"].to_pylist()) == [2, 3]
 
 
 def test_an_outcome_is_written_only_when_it_is_final(feed):
     def answer_and_final_rows() -> tuple:
         answer = feed.run("stream_notification_answers").where("user_id = 1").first().transaction_id
-        return answer, StoredTable(feed.spark, f"{feed.output}/outcomes").read().count()
+        stored = StoredTable(feed.spark, f"{feed.output}/outcomes").read()
+        assert stored.where("user_id = 1").count() == 1
+        return answer, stored.where("is_final").count()
 
     feed.deliver(
         notifications=[message(1, "2019-01-01 10:00")],

@@ -2,7 +2,6 @@
 
 import json
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +9,20 @@ from pyspark.sql import functions as F
 
 from ledgerpulse import Bank
 from ledgerpulse.plans.models import USER_DASH_COLUMNS
+from ledgerpulse.sources.bank import EVENT_TABLES
 from ledgerpulse.sources.tables import StoredTable
-from ledgerpulse.upkeep import backfill, checks, export, lines, merges, refresh
-from tests.banks import LINES
-from tests.support import SimulatedCrash, assert_as_defined, by_key, records, settings
+from ledgerpulse.upkeep import backfill, checks, erasure, export, lines, merges, refresh
+from ledgerpulse.upkeep.loads import Loads
+from tests.banks import LINES, untidy_tables
+from tests.support import (
+    SimulatedCrash,
+    assert_as_defined,
+    by_key,
+    physical_plan,
+    records,
+    settings,
+    write_bank,
+)
 
 
 @pytest.fixture
@@ -68,12 +77,18 @@ def test_corrections_in_any_order(spark, bank, untidy_bank, tmp_path, crash_befo
     target = merges.CorrectedTransactions(spark, str(tmp_path))
     target.merge(older)
     unchanged = ["transactions_type", "ea_merchant_country", "description", "loaded_at"]
-    merged = target.transactions.read()
+    merged = target.transactions.read().drop("source_digest", "load_period")
     assert set(unchanged) < set(merged.columns)
     assert_as_defined(merged.drop(*unchanged), "merge_transaction_updates", untidy_bank)
     unknown = feed.where("transaction_id < 0").distinct()
     assert sorted(target.unmatched.read().collect()) == sorted(unknown.collect())
 
+    before = set(target.transactions.live_folders())
+    one_more = feed.where("transaction_id = 1").limit(1).withColumn("update_id", F.lit(10**10))
+    target.merge(one_more)
+    assert len(set(target.transactions.live_folders()) - before) == 1 < len(before)
+    assert "Exchange" not in physical_plan(target.transactions.read())
+
 
 def test_an_older_change_neither_overwrites_nor_revives(spark, bank, untidy_bank, tmp_path):
     target = merges.CurrentUsers(spark, str(tmp_path))
@@ -96,34 +111,53 @@ def test_late_changes_recut_plan_periods(spark, bank, untidy_bank, tmp_path, cra
     assert_as_defined(history.read(), "plan_history", untidy_bank)
 
 
-def test_profiles_need_only_the_new_load(spark, bank, untidy_bank, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    for load in refresh.cut_loads([date(2018, 12, 1), date(2019, 3, 1)]):
-        only_this_load = bank.loaded_between(load.start, load.end)
+def damage(files) -> None:
+    """Made-up damage: reading one of these files would fail."""
+    for file in files:
+        file.write_bytes(b"not parquet")
+
+
+def test_a_load_reads_neither_the_raw_events_nor_earlier_loads(spark, untidy_bank, tmp_path):
+    raw = Bank.open(spark, write_bank(tmp_path / "raw", **untidy_tables()))
+    loads = Loads(raw, f"{tmp_path}/loads")
+    loads.take_in([date(2018, 12, 1), date(2019, 3, 1)])
+    damage(tmp_path / f"raw/{name}.parquet" for name in EVENT_TABLES)
+    table, totals = (StoredTable(spark, f"{tmp_path}/{name}") for name in ("profiles", "totals"))
+    with pytest.raises(ValueError, match="left off"):
+        refresh.refresh_profiles(loads, table, totals, 2)
+    for number in loads.numbers:
         for _ in range(2):
-            refresh.refresh_profiles(only_this_load, table, load)
+            refresh.refresh_profiles(loads, table, totals, number)
+        damage(tmp_path.glob(f"loads/*/batch={number}/*.parquet"))
     assert table.version == 3
     assert_as_defined(table.read().select(*USER_DASH_COLUMNS), "user_dash", untidy_bank)
 
 
-def test_earlier_days_of_a_partitioned_table_are_not_read(spark, bank, tmp_path):
-    path, start = tmp_path / "transactions", date(2019, 4, 1)
-    spring = bank.transactions.where("loaded_at BETWEEN '2019-03-25' AND '2019-04-10'")
-    spring.withColumn("loaded_on", F.to_date("loaded_at")).write.parquet(
-        str(path), partitionBy="loaded_on"
-    )
-    partitioned = bank.with_tables(bank_transactions=spark.read.parquet(str(path)))
-    for file in path.glob("loaded_on=2019-03-*/*.parquet"):
-        # Made-up damage: reading one of these files would fail.
-        file.write_bytes(b"not parquet")
-    recent = partitioned.loaded_between(start, None).transactions
-    assert len(recent.collect()) == spring.where(f"loaded_at >= '{start}'").count() > 0
+def test_later_runs_take_each_row_once(spark, bank, tmp_path):
+    loads = Loads(bank, str(tmp_path))
+    for until, count in ((date(2019, 4, 10), 2), (None, 3), (None, 3)):
+        loads.take_in(refresh.LOAD_BOUNDARIES, until)
+        assert len(loads.numbers) == count
+    events = loads.read(F.lit(True)).where("feed != 'bank_users'")
+    assert events.count() == sum(table.count() for table in bank.tables(*EVENT_TABLES))
+    assert events.where("(batch = 3) != (loaded_on >= '2019-04-10')").isEmpty()
 
 
-def test_a_load_may_not_be_skipped(spark, bank, tmp_path):
-    _, second, _ = refresh.cut_loads(refresh.LOAD_BOUNDARIES)
-    with pytest.raises(ValueError, match="left off"):
-        refresh.refresh_profiles(bank, StoredTable(spark, str(tmp_path)), second)
+def test_no_stored_file_ever_holds_a_closed_account(
+    spark, bank, untidy_bank, empty_bank, tmp_path, crash_before_commit
+):
+    crash_before_commit("notifications")
+    with pytest.raises(SimulatedCrash):
+        erasure.erase_closed_accounts(spark, bank, output=str(tmp_path))
+    counts = erasure.erase_closed_accounts(spark, bank, output=str(tmp_path))
+    assert_as_defined(counts, "erase_closed_accounts", untidy_bank)
+
+    closed = {row.user_id for row in erasure.closed_users(bank.table("user_updates")).collect()}
+    rows = [row for file in tmp_path.rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
+    assert closed and rows
+    assert closed.isdisjoint(row.get(name) for row in rows for name in ("user_id", "referred_by"))
+    with pytest.raises(ValueError, match="new folder"):
+        erasure.erase_closed_accounts(spark, empty_bank, output=str(tmp_path))
 
 
 def test_a_repeated_load_is_logged_once(spark, bank, untidy_bank, tmp_path, crash_before_commit):
@@ -153,8 +187,14 @@ def test_export_files_continue_one_another(spark, bank, tmp_path):
     export.sorted_timeline_export(spark, few, output=str(tmp_path))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         events = export.sorted_timeline_export(spark, bank, output=str(tmp_path))
-    (folder,) = StoredTable(spark, str(tmp_path)).live_folders()
-    files = sorted(Path(folder).glob("*.parquet"))
+    files = sorted(tmp_path.glob("*.parquet"))
     numbers = [n for file in files for n in pq.read_table(file)["event_number"].to_pylist()]
     assert len(files) > 1
     assert numbers == list(range(1, events.count() + 1))
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == len(numbers)
+    assert pq.read_table(tmp_path).num_rows == len(numbers)
+
+
+def test_an_export_leaves_other_data_alone(spark, bank, untidy_bank):
+    with pytest.raises(ValueError, match="other than an export"):
+        export.sorted_timeline_export(spark, bank, output=untidy_bank)
