@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpulse.llm.arrays import as_lists, bounds_of, owners, ranges
-from ledgerpulse.llm.runtime import per_text, shuffle_partitions, supply_library, text_slices
+from ledgerpulse.llm.runtime import per_text, supply_library, text_slices
 from ledgerpulse.llm.words import Words
+from ledgerpulse.operators.skew import shuffle_partitions
 
 # A passage is two strides, and one starts at every stride.
 STRIDE_WORDS = 16

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpulse.llm.arrays import as_binary, as_lists, as_structs, bounds_of, ranges
-from ledgerpulse.llm.runtime import per_text, settle, shuffle_partitions
+from ledgerpulse.llm.runtime import per_text, settle
 from ledgerpulse.llm.vocabularies import Vocabulary
 from ledgerpulse.operators.ranking import count_below
+from ledgerpulse.operators.skew import shuffle_partitions
 from ledgerpulse.sources.workspace import small_table
 
 _PIECES = "array<struct<piece int, start long, length long, ids binary>>"

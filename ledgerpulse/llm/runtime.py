@@ -111,11 +111,6 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     return join_lookup(rows, table, HotKeys.of(rows, key), how)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def settle(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write rows to the shared folder, where they outlive lost executors, and read them back.
 
