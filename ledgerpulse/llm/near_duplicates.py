@@ -28,11 +28,10 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.llm.arrays import bounds_of, ranges, row_sums
 from ledgerpulse.llm.components import connected_components
-from ledgerpulse.llm.runtime import look_up, per_text, settle, settle_counting
+from ledgerpulse.llm.runtime import look_up, per_text, settle, settle_counting, text_slices
 from ledgerpulse.llm.signatures import (
     COORDINATES,
     MASK_WORDS,
-    SHINGLED,
     SIGNED,
     SKETCH_WORDS,
     match_threshold,
@@ -40,10 +39,10 @@ from ledgerpulse.llm.signatures import (
 )
 
 # A block has about this many documents, or fewer long ones with about this many shingles.
-BLOCK_DOCUMENTS = 256
-BLOCK_SHINGLES = 2**18
-# Up to this many ids, 8 MB, are sent to the texts. With more, the texts are shuffled to the ids.
-BROADCAST_IDS = 1_000_000
+BLOCK_DOCUMENTS = 1024
+BLOCK_SHINGLES = 2**19
+# Up to this many seats in cells, 8 MB, are sent to the texts. With more, the texts are shuffled.
+BROADCAST_SEATS = 250_000
 
 
 @dataclass(frozen=True)
@@ -65,11 +64,6 @@ class Resemblance:
         """The collisions that a pair needs."""
         return match_threshold(self.similarity, self.miss_probability)
 
-    def signed(self, with_shingles: bool = False) -> Column:
-        """The signature of the `text` column."""
-        compute = partial(sign, shingle_words=self.shingle_words, with_shingles=with_shingles)
-        return per_text(compute, SHINGLED if with_shingles else SIGNED, "text")
-
 
 def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """One row for each of `docs`: `doc_id`, `n_shingles`, `component_id` and `kept`.
@@ -83,7 +77,8 @@ def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblanc
     no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = texts.select("doc_id", resemblance.signed().alias("set")).select("doc_id", "set.*")
+    signature = per_text(partial(sign, shingle_words=resemblance.shingle_words), SIGNED, "text")
+    signed = texts.select("doc_id", signature.alias("set")).select("doc_id", "set.*")
     signed = settle(signed.withColumn("row", F.monotonically_increasing_id()))
     comparable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     originals, copies = _split_off_copies(comparable)
@@ -149,15 +144,16 @@ def _prefix_postings(signed: DataFrame, threshold: int) -> DataFrame:
         F.bit_or(F.when(F.shiftright(coordinate, 6) == word, bit).otherwise(0)).over(longer)
         for word in range(MASK_WORDS)
     ]
-    ranked = look_up(postings, lengths, "entry").withColumns(
-        {"rank": F.row_number().over(own), "ahead": F.array(*masks)}
-    )
+    # From here on a list is known by its first member and coordinate, which compress well.
+    short_name = F.col("head") * COORDINATES + coordinate
+    shared = look_up(postings, lengths, "entry").select("row", "count", short_name.alias("entry"))
+    ranked = shared.withColumns({"rank": F.row_number().over(own), "ahead": F.array(*masks)})
     sketch, ahead = F.col("sketch"), F.col("ahead")
     onward = F.array(*(sketch[n].bitwiseAND(ahead[n % MASK_WORDS]) for n in range(SKETCH_WORDS)))
     return (
         ranked.where(F.col("rank") >= threshold)
         .join(signed, "row")
-        .select("entry", "count", "head", "row", "doc_id", "n_shingles", onward.alias("sketch"))
+        .select("entry", "count", "row", "doc_id", "n_shingles", onward.alias("sketch"))
     )
 
 
@@ -167,7 +163,8 @@ def _families(postings: DataFrame) -> DataFrame:
     A family is named for the first member of the longest lists in a prefix. That keeps similar
     documents together; no result depends on it.
     """
-    by_length = F.struct(-F.floor(F.log2("count")), "head")
+    head = F.col("entry").bitwiseAND(-COORDINATES).alias("head")
+    by_length = F.struct(-F.floor(F.log2("count")), head)
     room = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
     return postings.groupBy("row", "doc_id", room.alias("room")).agg(
         F.min(by_length).head.alias("family"), F.sum("count").alias("typical")
@@ -277,25 +274,20 @@ def _merge_lists(postings: DataFrame, threshold: int) -> DataFrame:
 
 
 def _confirm(cells: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The links found in the cells. Sets are larger than texts, so they are made when needed."""
-    seats = F.collect_set(F.struct("cell", "side", "component_id")).alias("seats")
-    wanted, size = settle_counting(cells.groupBy("doc_id").agg(seats))
-    if size <= BROADCAST_IDS:
-        texts = texts.join(F.broadcast(wanted.select("doc_id")), "doc_id", "left_semi")
-    return (
-        texts.join(wanted, "doc_id")
-        .select("seats", resemblance.signed(with_shingles=True).alias("set"))
-        .select("set.signature", "set.shingles", F.inline("seats"))
-        .groupBy("cell")
-        .applyInArrow(lambda cell: link_cell(cell, resemblance), "one long, other long")
-    )
+    """The links found in the cells. Sets are larger than texts, so a cell makes them itself."""
+    seats, size = settle_counting(cells)
+    seated = texts.join(F.broadcast(seats) if size <= BROADCAST_SEATS else seats, "doc_id")
+    by_cell = seated.groupBy("cell")
+    return by_cell.applyInArrow(lambda cell: link_cell(cell, resemblance), "one long, other long")
 
 
 def link_cell(cell: pa.Table, resemblance: Resemblance) -> pa.Table:
     """Enough links to connect all similar documents from opposite sides; side 0 faces itself."""
     sides, components = cell["side"].to_numpy(), cell["component_id"].to_numpy().copy()
-    signatures = cell["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
-    sets = cell["shingles"].combine_chunks()
+    parts = text_slices(cell["text"].combine_chunks())
+    signed = pa.concat_arrays([sign(texts, resemblance.shingle_words, True) for _, texts in parts])
+    signatures = signed.field("signature").flatten().to_numpy().reshape(-1, COORDINATES)
+    sets = signed.field("shingles")
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     distinct, shingles = np.unique(sets.flatten().to_numpy(), return_inverse=True)
     bounds, least = bounds_of(sizes), Fraction(resemblance.similarity).limit_denominator(10_000)

@@ -28,7 +28,6 @@ SKETCH_WORDS = 4 * MASK_WORDS
 # Each entry of `signature` is a coordinate-value pair, with the coordinate in its lowest bits.
 # `sketch` is four masks: the coordinates whose values end in the bits 00, 01, 10 and 11.
 SIGNED = "n_shingles long, fingerprint string, signature array<long>, sketch array<long>"
-SHINGLED = f"{SIGNED}, shingles array<long>"
 
 _NUMBERS = np.arange(COORDINATES, dtype=np.uint64)
 _PERMUTATIONS = mix((_NUMBERS + np.uint64(1)) * GOLDEN) | np.uint64(1)
@@ -61,17 +60,17 @@ def _minima(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         part = shingles[first : first + _SHINGLES_IN_CACHE]
         local = np.clip(bounds - first, 0, len(part))
         texts = np.flatnonzero(np.diff(local))
-        starts, permuted = local[texts], np.empty_like(part)
+        starts, at_once = local[texts], _SHINGLES_IN_CACHE // len(part)
         least = [
-            np.minimum.reduceat(np.multiply(part, factor, out=permuted), starts)
-            for factor in _PERMUTATIONS
+            np.minimum.reduceat(_PERMUTATIONS[done : done + at_once, None] * part, starts, axis=1)
+            for done in range(0, COORDINATES, at_once)
         ]
-        minima[:, texts] = np.minimum(minima[:, texts], least)
+        minima[:, texts] = np.minimum(minima[:, texts], np.vstack(least))
     return np.ascontiguousarray(minima.T)
 
 
 def sign(texts: pa.Array, shingle_words: int, with_shingles: bool = False) -> pa.Array:
-    """A `SIGNED` or `SHINGLED` value for each text; equal sets have equal `fingerprint`s."""
+    """Each text's `SIGNED` value, and `shingles` if asked; equal sets have one `fingerprint`."""
     shingles, bounds = shingle_sets(Words(pc.ascii_lower(texts)), shingle_words)
     values = mix(_minima(shingles, bounds))
     bits = np.hstack([values & np.uint64(3) == ending for ending in range(4)])
