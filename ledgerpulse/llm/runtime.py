@@ -68,6 +68,8 @@ def per_text(
             for rows, part in text_slices(texts):
                 values = compute(part, *(other[rows] for other in others))
                 yield values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+            # A worker lives on between tasks, and Arrow would keep its largest batch's memory.
+            pa.default_memory_pool().release_unused()
 
     # Marked so that the optimizer does not copy the call into a filter on its result.
     return F.arrow_udf(evaluate, declared).asNondeterministic()(text, *more)

@@ -12,7 +12,7 @@ import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, islice, pairwise
+from itertools import chain, islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -28,7 +28,7 @@ from ledgerpulse.llm.arrays import as_binary, bounds_of, byte_table, string_byte
 # How the vocabularies that come as bare `.tiktoken` ranks split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers at most this many chunks per vocabulary, each of at most this many bytes.
+# A worker remembers about this many chunks per vocabulary, each of at most this many bytes.
 REMEMBERED_CHUNKS = 500_000
 REMEMBERED_CHUNK_BYTES = 40
 
@@ -152,12 +152,12 @@ class _Encoder:
 
     def __init__(self, backend: _Backend):
         self.backend = backend
-        self._known: dict[bytes, bytes] = {}
+        self._chunks = self._ids = pa.array([], pa.binary())
         # A line break ahead of a chunk takes up the added space, and its tokens are left out.
         self._lead = "\n" if backend.adds_space else ""
         probe = " ".join([_PROBE, *backend.reserved])
         lead, whole = backend.encode([self._lead, probe])
-        self._lead_bytes = 4 * len(lead)
+        self._lead_tokens = len(lead)
         self._may_cut = self._encode_chunks(pa.array([probe])).ids.tolist() == whole
 
     def encode(self, texts: pa.Array) -> Tokens:
@@ -172,23 +172,30 @@ class _Encoder:
         data, text_bounds = string_bytes(texts)
         cuts = _chunk_bounds(data, text_bounds)
         chunks = as_binary(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._packed_ids(distinct), pa.binary()).take(chunks.indices)
-        ids, id_bounds = string_bytes(packed)
+        ids, id_bounds = string_bytes(self._packed_ids(chunks.dictionary).take(chunks.indices))
         return Tokens(ids.view("<u4"), id_bounds[np.searchsorted(cuts, text_bounds)] // 4)
 
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, chunks))
-        missing = (place for place, ids in enumerate(found) if ids is None)
-        while places := list(islice(missing, _CHUNKS_PER_CALL)):
-            if len(self._known) + len(places) > REMEMBERED_CHUNKS:
-                # Frequent chunks are met early, so the older part is the one worth keeping.
-                self._known = dict(islice(self._known.items(), REMEMBERED_CHUNKS * 3 // 4))
-            texts = [self._lead + chunks[place].decode() for place in places]
-            ids, bounds = _pack(self.backend.encode(texts))
-            packed = ids.tobytes()
-            for place, (start, end) in zip(places, pairwise((4 * bounds).tolist())):
-                found[place] = packed[start + self._lead_bytes : end]
-                if len(chunks[place]) <= REMEMBERED_CHUNK_BYTES:
-                    self._known[chunks[place]] = found[place]
-        return found
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks, as bytes. The new ones are remembered for later batches."""
+        places = pc.index_in(self._chunks, chunks)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(chunks)), known)
+        new = chunks.take(unknown)
+        new_ids = self._tokenize(new)
+        found = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+
+        # Frequent chunks are met early, so the older part is the one worth keeping.
+        is_full = len(self._chunks) + len(new) > REMEMBERED_CHUNKS
+        kept = slice(REMEMBERED_CHUNKS * 3 // 4 if is_full else None)
+        is_short = pc.less_equal(pc.binary_length(new), REMEMBERED_CHUNK_BYTES)
+        self._chunks = pa.concat_arrays([self._chunks[kept], new.filter(is_short)])
+        self._ids = pa.concat_arrays([self._ids[kept], new_ids.filter(is_short)])
+        return found.take(np.argsort(np.append(known, unknown)))
+
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
+        texts = (self._lead + chunk.decode() for chunk in chunks.to_numpy(zero_copy_only=False))
+        packed = [pa.array([], pa.binary())]
+        while some := list(islice(texts, _CHUNKS_PER_CALL)):
+            encoded = [ids[self._lead_tokens :] for ids in self.backend.encode(some)]
+            packed.append(as_binary(*_pack(encoded)))
+        return pa.concat_arrays(packed)
