@@ -147,7 +147,9 @@ def _prefix_postings(signed: DataFrame, threshold: int) -> DataFrame:
     # From here on a list is known by its first member and coordinate, which compress well.
     short_name = F.col("head") * COORDINATES + coordinate
     shared = look_up(postings, lengths, "entry").select("row", "count", short_name.alias("entry"))
-    ranked = shared.withColumns({"rank": F.row_number().over(own), "ahead": F.array(*masks)})
+    # Storing them frees the shuffle of all postings before the next large one is written.
+    ranks = {"rank": F.row_number().over(own), "ahead": F.array(*masks)}
+    ranked = settle(shared).withColumns(ranks)
     sketch, ahead = F.col("sketch"), F.col("ahead")
     onward = F.array(*(sketch[n].bitwiseAND(ahead[n % MASK_WORDS]) for n in range(SKETCH_WORDS)))
     return (
