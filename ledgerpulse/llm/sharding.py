@@ -97,7 +97,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     among_equals = F.row_number().over(Window.partitionBy(key).orderBy(key))
     place = F.col(first)
     return (
-        docs.withColumn(key, document_key())
+        # With the stored key's very type, the window can keep the partitions of the join.
+        docs.withColumn(key, document_key().cast(keys.schema["key"].dataType))
         .join(firsts.toDF(key, first), key)
         .withColumn("row_number", (F.col(first) - 1) + (among_equals - 1))
         .withColumn(first, Permutation(size, seed).place(F.col("row_number")))
