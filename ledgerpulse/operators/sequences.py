@@ -23,6 +23,8 @@ SLICE = "_slice"
 UNDATED_SLICE = -(2**62)
 # The slice comes first because Spark sorts fastest by the first key, and hot users are few.
 USER_SLICE = [SLICE, "user_id"]
+# Salts are hashed to tasks, so it takes many per task to load those evenly.
+SALTS_PER_TASK = 32
 
 
 def slice_by_time(rows: DataFrame, time: str = "created_date") -> DataFrame:
@@ -161,7 +163,7 @@ def totals_as_of(
     # Hot rows lie in every file, so they are picked out once for all the steps below.
     hot_probes = _without_copies(asking.hot, once_by).withColumn("_probe", F.lit(True))
     mixed = union_all([hot_probes.withColumn("_asked", time), _without_copies(known.hot, once_by)])
-    salt = F.monotonically_increasing_id() % shuffle_partitions(probes)
+    salt = F.monotonically_increasing_id() % (SALTS_PER_TASK * shuffle_partitions(probes))
     mixed = materialize(mixed.withColumn("_salt", salt))
 
     # Probes that share an instant share their answer, so each instant is asked about only once.
@@ -171,7 +173,8 @@ def totals_as_of(
     # It is then repeated for each salt of its probes, so that a payout does not meet in one task.
     salted, hot_probes = [*MOMENT, "_salt"], mixed.where("_probe").drop(*totals, "_asked")
     repeated = hot_probes.select(salted).distinct().join(answers, MOMENT)
-    return Sides(ordinary, hot_probes.join(repeated, salted, "left")).union()
+    dealt = hot_probes.repartition(shuffle_partitions(probes), *salted)
+    return Sides(ordinary, dealt.join(repeated, salted, "left")).union()
 
 
 def next_event_time(probes: DataFrame, events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
