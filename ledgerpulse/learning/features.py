@@ -22,6 +22,8 @@ from ledgerpulse.sources.bank import Bank
 RECENT_DAYS = (7, 30, 60)
 # An event's weight falls by a factor of e in this many days, for a short to a long memory.
 MEMORY_DAYS = (2, 10, 45)
+# Weights are taken from the end of an era of this many days, within which none underflows.
+ERA_DAYS = 1000
 
 
 class Described(NamedTuple):
@@ -110,6 +112,7 @@ def users_at_moments(bank: Bank, moments: DataFrame, until: date) -> Described:
 
     Recent activity is measured by counts that fade exponentially. Those are plain running sums of
     weights fixed per event, so a single pass over each user's history serves all their moments.
+    There is one sum for each era with payments, so moments of any age are described alike.
     """
     known = bank.before(until)
     time = F.col("created_date")
@@ -122,8 +125,21 @@ def users_at_moments(bank: Bank, moments: DataFrame, until: date) -> Described:
         return events.select("user_id", (time + TICK).alias("created_date"), *named)
 
     clock = days_since(instant(until))
-    fading = {f"fading_{days}d": clock / days for days in MEMORY_DAYS}
-    weights = {name: F.exp(exponent) for name, exponent in fading.items()}
+    own_era = F.floor(-clock / ERA_DAYS)
+    eras = sorted(era for (era,) in known.activity.select(own_era).distinct().collect())
+
+    def exponent(days: int, era: int) -> Column:
+        return (clock + era * ERA_DAYS) / days
+
+    def faded(days: int) -> Column:
+        parts = (F.exp(F.log(f"fading_{days}d_{era}") - exponent(days, era)) for era in eras)
+        return sum(map(F.zeroifnull, parts), F.lit(0.0))
+
+    weights = {
+        f"fading_{days}d_{era}": F.when(own_era == era, F.exp(exponent(days, era)))
+        for days in MEMORY_DAYS
+        for era in eras
+    }
     history = union_all(
         [
             facts(known.activity, payments=F.lit(1), paid_at=time, **weights),
@@ -140,7 +156,7 @@ def users_at_moments(bank: Bank, moments: DataFrame, until: date) -> Described:
     tenure, idle = days_since(F.col("joined_at")), days_since(F.col("paid_at"))
     features = {
         **_rhythm_features(F.col("payments"), tenure, idle),
-        **{f"log_{name}": log_count(F.exp(F.log(name) - now)) for name, now in fading.items()},
+        **{f"log_fading_{days}d": log_count(faded(days)) for days in MEMORY_DAYS},
         "log_messages": log_count("messages"),
         "just_notified": flag(days_since(F.col("notified_at")) <= 1),
         "notified_since_paying": flag(F.col("notified_at") > F.coalesce("paid_at", "joined_at")),

@@ -124,6 +124,25 @@ def test_a_moment_is_described_by_strictly_earlier_events_only(spark, untidy_ban
     assert_same(seeing, unseeing)
 
 
+def test_payments_fade_alike_however_long_ago_the_moment_was(spark, tmp_path):
+    end = at("2019-05-01")
+    moments = [(age, end - timedelta(days=age)) for age in (10, 997, 4000)]
+    folder = write_bank(
+        tmp_path,
+        bank_users=[{"user_id": user, "created_date": "2000-01-01"} for user, _ in moments],
+        bank_transactions=[
+            {"transaction_id": user + days, "user_id": user, "transactions_state": "COMPLETED"}
+            | {"created_date": time - timedelta(days=days)}
+            for user, time in moments
+            for days in (2, 4)
+        ],
+    )
+    asked = small_table(spark, moments, "user_id long, created_date timestamp_ntz")
+    rows = users_at_moments(Bank.open(spark, folder), asked, end.date()).rows
+    expected = approx(np.log1p(np.exp(-1) + np.exp(-2)))
+    assert by_key(rows, "user_id", "log_fading_2d") == {user: expected for user, _ in moments}
+
+
 def test_without_a_past_to_learn_from_predictions_are_zero(spark, tmp_path):
     folder = write_bank(tmp_path, bank_users=[{"user_id": 1, "created_date": "2019-03-01"}])
     assert outlook.future_spend_model(spark, folder).collect() == [(1, 0, 0)]
