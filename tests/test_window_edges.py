@@ -1,21 +1,34 @@
 """Reports on a few rows that lie on the edges of their time windows, worked out by hand."""
 
 import math
+from datetime import date
 
 from pytest import approx
 
 from ledgerpulse import Bank
 from ledgerpulse.reports.activity import trailing_activity
+from ledgerpulse.reports.churn import churn_survival
+from ledgerpulse.reports.cohorts import activation_funnel
+from ledgerpulse.reports.engagement import kpi_correlations
 from ledgerpulse.reports.experiments import campaign_readout
+from ledgerpulse.reports.forecast import activity_forecast
+from ledgerpulse.reports.notifications import response_by_streak
+from ledgerpulse.reports.spend import foreign_trips
 from ledgerpulse.upkeep.restatement import apply_feeds
 from tests.support import by_key, write_bank
 
+COUNTRIES = [{"alpha_3_code": code, "alpha_2_code": code[:2]} for code in ("FRA", "GBR", "USA")]
+
 
 def paid(number: int, user: int, time: str, amount: float | None, **more) -> dict:
     row = {"transaction_id": number, "user_id": user, "created_date": time, "amount_usd": amount}
     return row | {"transactions_state": "COMPLETED"} | more
 
 
+def by_leading(rows, width: int) -> dict:
+    return {tuple(row[:width]): tuple(row[width:]) for row in rows.collect()}
+
+
 def test_a_payment_leaves_the_trailing_window_after_exactly_720_hours(spark, tmp_path):
     abroad = paid(1, 1, "2019-01-01", 10, ea_merchant_country="GBR")
     folder = write_bank(
@@ -37,6 +50,152 @@ def test_a_payment_leaves_the_trailing_window_after_exactly_720_hours(spark, tmp
     }
 
 
+def test_a_user_churns_on_the_cutoff_and_is_censored_after_it(spark, tmp_path):
+    # With one payment, a user churns as long after it as it came after the sign-up.
+    lives = [
+        ("STANDARD", "2019-04-21", "2019-04-26"),
+        ("STANDARD", "2019-04-21", "2019-04-27"),
+        ("STANDARD", "2019-04-01", "2019-04-03"),
+        ("STANDARD", "2019-04-01", None),
+        ("STANDARD", "2019-05-02", "2019-05-03"),
+        (None, "2019-05-01 08:00", "2019-05-01 09:00"),
+    ]
+    folder = write_bank(
+        tmp_path,
+        bank_users=[
+            {"user_id": n, "plan": plan, "created_date": joined}
+            for n, (plan, joined, _) in enumerate(lives)
+        ],
+        bank_transactions=[paid(n, n, time, 1) for n, (*_, time) in enumerate(lives) if time],
+    )
+    assert by_leading(churn_survival(spark, folder), 2) == {
+        ("STANDARD", 4): (3, 1, 0, approx(2 / 3)),
+        ("STANDARD", 10): (2, 1, 1, approx(1 / 3)),
+        (None, 1): (1, 1, 0, 0),
+    }
+
+
+def test_only_the_card_payment_must_come_strictly_after_the_step_before(spark, tmp_path):
+    joined = "2019-01-31 10:59"
+    steps = [
+        (1, joined, "TOPUP", None),
+        (1, joined, "CARD_PAYMENT", "GBR"),
+        (2, "2019-01-31 10:58", "TOPUP", None),
+        (2, "2019-01-31 11:01", "TOPUP", None),
+        (2, "2019-01-31 11:01:00.000001", "CARD_PAYMENT", "GBR"),
+        (3, "2019-01-31 14:00", "TOPUP", None),
+        (3, "2019-01-31 14:30", "ATM", "GBR"),
+        (3, "2019-01-31 15:00", "CARD_PAYMENT", "FRA"),
+        (4, "2019-01-31 20:00", "TOPUP", None),
+        (5, "2019-02-02", "CARD_PAYMENT", "GBR"),
+    ]
+    folder = write_bank(
+        tmp_path,
+        bank_users=[
+            {"user_id": user, "country": "FR", "created_date": time}
+            for user, time in enumerate([*[joined] * 4, "2019-02-01", None], 1)
+        ],
+        country_code=COUNTRIES,
+        bank_transactions=[
+            paid(n, user, time, 1, transactions_type=kind, ea_merchant_country=country)
+            for n, (user, time, kind, country) in enumerate(steps)
+        ],
+    )
+    rows = activation_funnel(spark, folder)
+    assert by_key(rows, *rows.columns) == {
+        date(2019, 1, 1): (4, 4, 2, 1, 2.5),
+        date(2019, 2, 1): (1, 0, 0, 0, None),
+    }
+
+
+def test_a_trip_outlasts_a_pause_of_three_days_but_not_of_four(spark, tmp_path):
+    payments = [
+        ("2019-01-01", "GBR", 10),
+        ("2019-01-04 23:59", "GBR", None),
+        ("2019-01-08", "GBR", None),
+        ("2019-01-04", "USA", 7),
+        ("2019-01-01", "FRA", 1),
+        ("2019-01-04 23:59:59", "FRA", 1),
+        ("2019-01-05", "FRA", 1),
+    ]
+    rows = [
+        paid(n, 1, time, amount, ea_merchant_country=country)
+        for n, (time, country, amount) in enumerate(payments)
+    ]
+    folder = write_bank(
+        tmp_path,
+        bank_users=[{"user_id": 1, "country": "FR"}],
+        country_code=COUNTRIES,
+        bank_transactions=[*rows, rows[0]],
+    )
+    assert by_leading(foreign_trips(spark, folder), 3) == {
+        (1, "GBR", date(2019, 1, 1)): (date(2019, 1, 4), 3, 20, 2),
+        (1, "GBR", date(2019, 1, 8)): (date(2019, 1, 8), 1, 0, 0),
+        (1, "USA", date(2019, 1, 4)): (date(2019, 1, 4), 1, 7, 1),
+    }
+
+
+def test_a_transaction_answers_up_to_72_hours_later_and_precedes_a_tied_send(spark, tmp_path):
+    sends = [(1, 1, "A"), (1, 1, "B"), (1, 2, "A"), (1, 5, "A"), (2, 1, "A"), (2, 2, None)]
+    folder = write_bank(
+        tmp_path,
+        notifications=[
+            {"user_id": user, "created_date": f"2019-01-0{day}", "reason": reason}
+            for user, day, reason in sends
+        ],
+        bank_transactions=[
+            paid(1, 1, "2019-01-05", 1, transactions_state="DECLINED"),
+            paid(2, 1, "2019-01-08 00:00:00.000001", 1),
+            paid(3, 2, "2019-01-03", 1),
+        ],
+    )
+    rows = response_by_streak(spark, folder)
+    assert by_key(rows, *rows.columns) == {1: (3, 2, 1, approx(1 / 3)), 2: (1, 1, 1, 1)}
+
+
+def test_the_forecast_learns_from_weeks_that_end_on_sunday_night(spark, tmp_path):
+    folder = write_bank(
+        tmp_path,
+        bank_users=[
+            {"user_id": user, "plan": "METAL", "created_date": time}
+            for user, time in enumerate(["2019-04-29", "2019-05-05 23:59", "2019-05-13"], 1)
+        ],
+        bank_transactions=[
+            paid(1, 1, "2019-05-12 23:59:59.999999", 1),
+            paid(2, 2, "2019-05-07", 1, transactions_state="DECLINED"),
+            paid(3, 2, "2019-05-13", 1),
+        ],
+    )
+    # Half of the active users fall idle each week, and nobody was seen to move on from there.
+    assert by_leading(activity_forecast(spark, folder), 3) == {
+        ("METAL", week, idle): (approx(users),)
+        for week in range(1, 53)
+        for idle, users in enumerate([0.5**week, 2 - 0.5**week, *[0] * 7])
+    }
+
+
+def test_correlations_skip_nulls_pair_by_pair_and_give_ties_their_mean_rank(spark, tmp_path):
+    users = list(enumerate([("STANDARD", 1), ("STANDARD", 2), ("METAL", 6), ("LEGACY", 4)]))
+    folder = write_bank(
+        tmp_path,
+        bank_users=[
+            {"user_id": user, "plan": plan, "created_date": "2019-01-01"}
+            for user, (plan, _) in users
+        ],
+        bank_transactions=[
+            paid(10 * user + hour, user, f"2019-01-05 0{hour}:00", 1)
+            for user, (_, payments) in users
+            for hour in range(payments)
+        ],
+    )
+    pairs = by_leading(kpi_correlations(spark, folder), 2)
+    assert len(pairs) == 28
+    assert pairs["life_time_in_days", "nb_transactions"] == (4, None, None)
+    assert pairs["nb_transactions", "type_of_card"] == approx(
+        (3, 6 / math.sqrt(14 * 8 / 3), 1.5 / math.sqrt(2 * 1.5))
+    )
+
+
 def test_a_trial_responds_strictly_later_and_up_to_a_day_later(spark, tmp_path):
     def drawn(number: int, user: int, arm: str, campaign: str | None = "A") -> dict:
         row = {"assignment_id": number, "user_id": user, "arm": arm, "campaign": campaign}
