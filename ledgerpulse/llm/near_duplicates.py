@@ -37,7 +37,10 @@ from ledgerpulse.llm.signatures import (
     match_threshold,
     sign,
 )
+from ledgerpulse.operators.joins import union_all
 
+# Lists are measured for so many coordinates at a time, which bounds the largest shuffle.
+COORDINATES_AT_ONCE = 64
 # A block has about this many documents, or fewer long ones with about this many shingles.
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 2**19
@@ -127,15 +130,37 @@ def _split_off_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return signed.join(copies.select("row"), "row", "left_anti"), copies.drop("row")
 
 
+def _measure_lists(signed: DataFrame, first: int) -> DataFrame:
+    """The `count` and first member, or `head`, of each list of some coordinates from `first` on.
+
+    All the lists that a document has to itself are counted together, under a null `entry`.
+    """
+    entries = F.slice("signature", first + 1, COORDINATES_AT_ONCE)
+    postings = signed.select("row", F.explode(entries).alias("entry"))
+    lists = postings.groupBy("entry").agg(F.count("*").alias("count"), F.min("row").alias("head"))
+    if_shared = F.when(F.col("count") > 1, F.col("entry")).alias("entry")
+    return settle(lists.groupBy(if_shared, "head").agg(F.sum("count").alias("count")))
+
+
+def _without_loners(signed: DataFrame, lists: DataFrame, threshold: int) -> DataFrame:
+    """The documents that share at least `threshold` lists; no other can collide that often."""
+    alone = lists.where(F.col("entry").isNull()).select(F.col("head").alias("row"), "count")
+    totals = alone.union(signed.select("row", F.lit(0))).groupBy("row").agg(F.sum("count"))
+    enough = totals.toDF("row", "alone").where(COORDINATES - F.col("alone") >= threshold)
+    # These rows grow with the corpus, so they are not broadcast; the signatures are shuffled once.
+    return settle(signed.join(enough.hint("shuffle_hash"), "row", "left_semi"))
+
+
 def _prefix_postings(signed: DataFrame, threshold: int) -> DataFrame:
     """Each document under the `entry`s of its prefix, with the `sketch` of its lists from there on.
 
     A list with one member leads nowhere, but counts towards the prefix. Most documents have so
     many of those that they are not posted at all.
     """
-    postings = signed.select("row", F.explode("signature").alias("entry"))
-    lists = postings.groupBy("entry").agg(F.count("*").alias("count"), F.min("row").alias("head"))
-    lengths = settle(lists.where("count > 1"))
+    firsts = range(0, COORDINATES, COORDINATES_AT_ONCE)
+    lists = union_all(_measure_lists(signed, first) for first in firsts)
+    posted, lengths = _without_loners(signed, lists, threshold), lists.dropna(subset="entry")
+    postings = posted.select("row", F.explode("signature").alias("entry"))
     own = Window.partitionBy("row").orderBy(F.desc("count"), F.desc("entry"))
     longer = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     coordinate = F.col("entry").bitwiseAND(COORDINATES - 1).cast("int")
@@ -147,14 +172,12 @@ def _prefix_postings(signed: DataFrame, threshold: int) -> DataFrame:
     # From here on a list is known by its first member and coordinate, which compress well.
     short_name = F.col("head") * COORDINATES + coordinate
     shared = look_up(postings, lengths, "entry").select("row", "count", short_name.alias("entry"))
-    # Storing them frees the shuffle of all postings before the next large one is written.
-    ranks = {"rank": F.row_number().over(own), "ahead": F.array(*masks)}
-    ranked = settle(shared).withColumns(ranks)
+    ranked = shared.withColumns({"rank": F.row_number().over(own), "ahead": F.array(*masks)})
     sketch, ahead = F.col("sketch"), F.col("ahead")
     onward = F.array(*(sketch[n].bitwiseAND(ahead[n % MASK_WORDS]) for n in range(SKETCH_WORDS)))
     return (
         ranked.where(F.col("rank") >= threshold)
-        .join(signed, "row")
+        .join(posted, "row")
         .select("entry", "count", "row", "doc_id", "n_shingles", onward.alias("sketch"))
     )
 

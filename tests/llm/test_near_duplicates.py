@@ -91,6 +91,18 @@ def test_one_row_of_each_group_stays_among_odd_rows_and_columns(spark):
     assert ids == {1: 1, 3: 1, None: 1, 4: 2, 6: 1, 7: 1}
 
 
+def test_documents_are_posted_from_exactly_the_threshold_of_shared_lists_on(spark):
+    def signed(row: int, partner: int, shared: int) -> tuple:
+        values = [min(row, partner)] * shared + [10 + row] * (128 - shared)
+        return row, row, 1, [128 * value + n for n, value in enumerate(values)], [0] * 8
+
+    rows = [signed(0, 1, 79), signed(1, 0, 79), signed(2, 3, 78), signed(3, 2, 78)]
+    rows += [signed(4, 5, 128), signed(5, 4, 128)]
+    schema = "row long, doc_id long, n_shingles long, signature array<long>, sketch array<long>"
+    postings = near_duplicates._prefix_postings(small_table(spark, rows, schema), 79)
+    assert Counter(row["doc_id"] for row in records(postings)) == {0: 1, 1: 1, 4: 50, 5: 50}
+
+
 def test_no_rows(spark):
     assert not records(drop_near_duplicates(documents(spark, [])))
 
