@@ -45,6 +45,11 @@ _IPV6_REST = re.compile(r"[0-9a-f:]*")
 _LOGIN = re.compile(r"[^\s/:@]{1,64}:[^\s/@]{1,128}(?=@[a-z0-9\[])")
 _HOUSE_AND_NAME = re.compile(r"(?<![\w.,+-])[0-9]{1,5}[a-z]?(?: [^\W\d_]{2,20}){1,3}$")
 _LONGEST_HOUSE_AND_NAME = 70
+# Articles, prepositions and the like: they make a phrase, as in "3 cars on the road", not a name.
+_FUNCTION_WORDS = frozenset(
+    "a an the this that each every my your his her its our their and or of on in at to by for from "
+    "with per up down off onto into along across".split()
+)
 # What may stand between a cue and its value, as in "account no.: ".
 _FILLER = r"(?: ?(?:number|num|no|nr|id)\b)?(?: is)?[ .:#=]{0,4}"
 
@@ -114,7 +119,8 @@ def _login(text: str, at: int, after: int, floor: int) -> Parse:
 def _street(text: str, at: int, after: int, floor: int) -> Parse:
     found = _HOUSE_AND_NAME.search(text, max(floor, at - _LONGEST_HOUSE_AND_NAME), at)
     start = found.start() if found else at
-    return Parse(start, after, bool(found) and _stands_alone(text, start, after))
+    is_name = bool(found) and _FUNCTION_WORDS.isdisjoint(found[0].split())
+    return Parse(start, after, is_name and _stands_alone(text, start, after))
 
 
 def _cued(value: str, is_valid: Callable[[str], bool]) -> Parser:

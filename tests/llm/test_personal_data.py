@@ -96,3 +96,8 @@ def test_the_sample_corpus_has_the_plain_spans_and_no_others(spark):
         digest = hashlib.sha256(listed(spans).encode()).hexdigest()
         assert list(row.values())[1:] == [*counts, digest, listed(spans)]
     assert not texts
+
+
+def test_a_street_needs_a_name_and_not_just_a_number_nearby():
+    texts = ["3 cars on the road", "2 miles down this lane", "9 km of road, to 12 Old Mill Road"]
+    assert scan_texts(pa.array(texts)) == [[], [], [("street_address", 17, 33)]]
