@@ -113,3 +113,21 @@ def test_the_sample_corpus_leaks_exactly_where_an_item_is_quoted(spark):
     quoting = {key: any(item in text.lower() for item in items) for key, text in texts.items()}
     assert by_key(benchmark_contamination(spark, folder), "doc_id", "contaminated") == quoting
     assert any(quoting.values())
+
+
+def test_long_answers_to_one_question_are_spread_over_blocks(spark, monkeypatch):
+    sizes, build = [], BenchmarkBlock.__init__
+
+    def recording(block, items, *more):
+        sizes.append(len(items))
+        build(block, items, *more)
+
+    monkeypatch.setattr(BenchmarkBlock, "__init__", recording)
+    writer = Writer(11)
+    question = writer.prose(30)
+    rows = [(number, question, writer.prose(400)[:1000]) for number in range(30)]
+    benchmark = small_table(spark, rows, ITEMS)
+    docs = documents(spark, enumerate([question, *(writer.prose(100) for _ in range(20))]))
+    flagged = flag_contamination(docs, benchmark, Retrieval(block_bytes=15_000))
+    assert by_key(flagged.where("contaminated"), "doc_id", "item_ids") == {0: list(range(30))}
+    assert sum(sizes) == 30 and max(sizes) < 20
