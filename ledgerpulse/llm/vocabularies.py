@@ -137,8 +137,9 @@ def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     opens = _BREAK[here] & ~_MAY_END_SPACE[before] & ~_MAY_START_SPACE[after]
     closes = _CLOSING_MARK[here] & _LETTER[before]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[low] = opens | closes
     is_cut[text_bounds] = True
+    # White space that ends a text opens no word, whatever the next text starts with.
+    is_cut[low] |= opens & ~is_cut[low + 1] | closes
     return np.flatnonzero(is_cut)
 
 

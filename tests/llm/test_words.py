@@ -56,7 +56,7 @@ def test_chunks_give_the_ids_of_whole_texts(file, monkeypatch):
         assert encoded(vocabulary, texts) == list(map(whole, texts))
 
     agree()
-    texts = [*ODD_TEXTS[1:], Writer(1).prose(5000)]
+    texts = [*ODD_TEXTS[1:], "\n\n", ".", Writer(1).prose(5000)]
     assert encoded(vocabulary, texts) == list(map(whole, texts))
 
 
