@@ -66,7 +66,7 @@ class Journal:
         self.path = path
         self._system, self._folder = _resolve(spark, path)
         self.number = self._last_number()
-        self.latest: dict = self._read(self.number) if self.number else {}
+        self.latest: dict = self.read(self.number) if self.number else {}
 
     def add(self, entry: dict) -> None:
         """Make `entry` the latest one."""
@@ -82,6 +82,14 @@ class Journal:
         self.number += 1
         self.latest = entry
 
+    def read(self, number: int) -> dict:
+        """One of the entries, counted from 1."""
+        stream = self._system.open(self._entry(number))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
     def _entry(self, number: int):
         return self._folder.suffix(f"/{number:010d}.json")
 
@@ -97,10 +105,3 @@ class Journal:
             else:
                 absent = middle
         return present
-
-    def _read(self, number: int) -> dict:
-        stream = self._system.open(self._entry(number))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()

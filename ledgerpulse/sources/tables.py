@@ -2,11 +2,12 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ledgerpulse.operators.joins import join_null_safe, union_all
 from ledgerpulse.sources.files import Journal, exists
@@ -17,6 +18,19 @@ MAX_UPSERT_LAYERS = 16
 # Likewise, this many appends within the same days are rewritten as one.
 MAX_APPENDS_PER_SPAN = 16
 
+_TOMBSTONE = "_tombstone"
+
+
+@dataclass
+class _Draft:
+    """Takes the place of a table's journal while its `TableSet` has yet to commit."""
+
+    number: int = 0
+    latest: dict = field(default_factory=dict)
+
+    def add(self, entry: dict) -> None:
+        self.number, self.latest = self.number + 1, entry
+
 
 class StoredTable:
     """A table at `path`: Parquet folders, and a journal that says which of them are current.
@@ -27,10 +41,10 @@ class StoredTable:
     job can drop the folders that `live_folders` no longer lists.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, draft: _Draft | None = None):
         self.spark = spark
         self.path = path
-        self._journal = Journal(spark, f"{path}/_journal")
+        self._journal = draft or Journal(spark, f"{path}/_journal")
 
     @property
     def version(self) -> int:
@@ -73,12 +87,14 @@ class StoredTable:
         if not entry.get("upserts"):
             return rows
 
+        marked = StructType([*schema, StructField(_TOMBSTONE, BooleanType())])
         layers = union_all(
-            self._scan(schema, [folder]).withColumn("_layer", F.lit(number))
+            self._scan(marked, [folder]).withColumn("_layer", F.lit(number))
             for number, folder in enumerate(entry["upserts"], start=1)
         )
         newest = layers.groupBy(*entry["key"]).agg(F.max("_layer").alias("_newest"))
-        stacked = rows.withColumn("_layer", F.lit(0)).unionByName(layers)
+        living = layers.where(F.isnull(_TOMBSTONE)).drop(_TOMBSTONE)
+        stacked = rows.withColumn("_layer", F.lit(0)).unionByName(living)
         return (
             join_null_safe(stacked, newest, entry["key"], "left")
             .where(F.col("_layer") == F.zeroifnull("_newest"))
@@ -127,19 +143,26 @@ class StoredTable:
         folders = self._journal.latest.get("folders", [])
         self._commit(rows, {"folders": folders, "tail": [self._write(rows)]}, {})
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], **notes) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], retired: DataFrame | None = None, **notes
+    ) -> DataFrame:
         """Let `rows` take the place of all stored rows with the same `key`.
 
-        Only they are written, and they are returned as stored.
+        The stored rows of the keys in `retired` go even if no new one takes their place. Only the
+        changes are written, and the rows are returned as stored.
         """
         self._refuse_if_it_has("partitions")
-        entry, folder = self._journal.latest, self._write(rows)
+        entry, layer = self._journal.latest, rows
+        if entry and retired is not None:
+            layer = union_all([rows, retired.select(*key, F.lit(True).alias(_TOMBSTONE))])
+        folder = self._write(layer)
         upserts = [*entry.get("upserts", ()), folder] if entry else []
         layout = {"folders": entry.get("folders", [folder]), "upserts": upserts, "key": key}
         self._commit(rows, layout, notes)
         if len(upserts) >= MAX_UPSERT_LAYERS:
             self.compact()
-        return self._scan(rows.schema, [folder])
+        stored = self._scan(layer.schema, [folder])
+        return stored if layer is rows else stored.where(F.isnull(_TOMBSTONE)).drop(_TOMBSTONE)
 
     def compact(self) -> None:
         """Rewrite the appended or upserted rows as a single folder."""
@@ -190,6 +213,40 @@ class StoredTable:
         ).select(*schema.names)
 
 
+class TableSet:
+    """Stored tables under one folder whose changes take effect together, or not at all.
+
+    They share a single journal. Writes show only to this object until `commit`, and whoever opens
+    the set keeps seeing the state that it had then, or at the earlier `version` asked for.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
+        self.spark = spark
+        self.path = path
+        self._journal = Journal(spark, f"{path}/_journal")
+        entry = self._journal.latest if version is None else self._journal.read(version)
+        self.version = self._journal.number if version is None else version
+        self.notes: dict = entry.get("notes", {})
+        self._drafts = {name: _Draft(**state) for name, state in entry.get("tables", {}).items()}
+
+    def table(self, name: str) -> StoredTable:
+        """One of the tables, which need not have been written yet."""
+        draft = self._drafts.setdefault(name, _Draft())
+        return StoredTable(self.spark, f"{self.path}/{name}", draft)
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of one of the tables."""
+        return self.table(name).read()
+
+    def commit(self, **notes) -> None:
+        """Let all writes since the set was opened take effect."""
+        if self.version != self._journal.number:
+            raise ValueError(f"version {self.version} of {self.path} can only be read")
+        tables = {name: asdict(draft) for name, draft in self._drafts.items()}
+        self._journal.add({"tables": tables, "notes": self.notes | notes})
+        self.version, self.notes = self._journal.number, self.notes | notes
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` by the rows, and return them as stored."""
     table = StoredTable(rows.sparkSession, path)

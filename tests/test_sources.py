@@ -11,7 +11,7 @@ from ledgerpulse.plans import published
 from ledgerpulse.sources import tables
 from ledgerpulse.sources.files import ConcurrentWriteError, Journal
 from ledgerpulse.sources.publish import publish
-from ledgerpulse.sources.tables import StoredTable
+from ledgerpulse.sources.tables import StoredTable, TableSet
 from ledgerpulse.sources.workspace import shared_folder, small_table
 from tests.support import SimulatedCrash, assert_as_defined, by_key
 
@@ -111,3 +111,29 @@ def test_a_table_that_was_never_written(spark, tmp_path):
     assert table.read(or_like=pairs(spark, (1, "a"))).collect() == []
     with pytest.raises(FileNotFoundError):
         table.read()
+
+
+def test_retired_keys_lose_their_rows_and_can_return(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.upsert(pairs(spark, (1, "a"), (2, "b"), (None, "c")), ["key"], pairs(spark, (1, None)))
+    retired = pairs(spark, (1, None), (2, None), (None, None))
+    assert table.upsert(pairs(spark, (2, "d")), ["key"], retired).collect() == [(2, "d")]
+    assert table.read().collect() == [(2, "d")]
+    table.upsert(pairs(spark, (1, "e")), ["key"])
+    table.compact()
+    assert sorted(table.read().collect()) == [(1, "e"), (2, "d")]
+
+
+def test_the_tables_of_a_set_change_together(spark, tmp_path):
+    writer = TableSet(spark, str(tmp_path))
+    for batch, value in enumerate("ab", start=1):
+        writer.table("log").append(pairs(spark, (batch, value)))
+        writer.table("last").replace(pairs(spark, (batch, value)))
+        reader = TableSet(spark, str(tmp_path))
+        writer.commit(batch=batch)
+    for earlier in (reader, TableSet(spark, str(tmp_path), version=1)):
+        assert earlier.read("log").collect() == earlier.read("last").collect() == [(1, "a")]
+    latest = TableSet(spark, str(tmp_path))
+    assert (latest.notes, latest.read("log").count()) == ({"batch": 2}, 2)
+    with pytest.raises(ValueError, match="only be read"):
+        earlier.commit()
