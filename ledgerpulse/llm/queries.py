@@ -1,16 +1,22 @@
 """Jobs that apply each corpus operator to a whole table in the folder `source`.
 
-The tables are `documents.parquet` (doc_id, text, lang, source), `benchmark.parquet` (item_id, text)
-and `pages.parquet` (page_id, url, html). Texts and ids come back as digests, to keep results small.
+The tables are `documents.parquet` (doc_id, text, lang, source, n_chars), `benchmark.parquet`
+(item_id, text), `pages.parquet` (page_id, url, html) and `embeddings.parquet` (vec_id, embedding).
+Texts and ids come back as digests, to keep results small.
 """
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerpulse.llm.centroids import cluster_embeddings
 from ledgerpulse.llm.decontamination import flag_contamination
+from ledgerpulse.llm.katz import KatzModel
+from ledgerpulse.llm.lexicon import TokenBlocks
 from ledgerpulse.llm.main_text import extract_main_text
+from ledgerpulse.llm.manifest import Manifest
 from ledgerpulse.llm.near_duplicates import Resemblance, group_near_duplicates
 from ledgerpulse.llm.packing import pack_documents
 from ledgerpulse.llm.personal_data import find_personal_data
@@ -27,6 +33,8 @@ PACKING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARIES = ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")
 # What a stored document takes up besides its text.
 RECORD_BYTES = 16
+# Documents fall into folds by their id, and the language model does not learn from one of them.
+FOLDS, HELD_OUT_FOLD = 7, 2
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -123,6 +131,43 @@ def page_text(spark: SparkSession, source: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def manifest_audit(originals: DataFrame, copies: DataFrame, output: str | None = None) -> DataFrame:
+    """Build the manifest of the originals, and verify each of the copies against it."""
+    checked = Manifest.build(originals, output=output).verify(copies)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.left, step.right)), "")
+    digested = checked.withColumn("proof", F.sha2(siblings, 256))
+    return digested.withColumnRenamed("proof", "proof_sha256")
+
+
+def language_model_scores(
+    spark: SparkSession, source: str, order: int = 2, output: str | None = None
+) -> DataFrame:
+    """Every document's log10 probability under a Katz model of all but the held-out ones.
+
+    The model stays in `output`, where `KatzModel` opens it to score other documents.
+    """
+    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
+    corpus = TokenBlocks(read_table(spark, source, "documents"), learned=fold != HELD_OUT_FOLD)
+    return KatzModel.train(corpus, order, output).score(corpus)
+
+
+def embedding_clusters(
+    spark: SparkSession, source: str, clusters: int = 16, rounds: int = 3
+) -> DataFrame:
+    """Every usable vector's cluster and squared distance, their sums, and its centroid's digest."""
+    found = cluster_embeddings(read_table(spark, source, "embeddings"), clusters, rounds)
+    inertia = found.inertia()
+    written = (",".join(map(str, centroid)).encode() for centroid in found.centroids)
+    digests = [hashlib.sha256(text).hexdigest() for text in written]
+    return found.members.withColumns(
+        {
+            "cluster_inertia": F.get(F.lit(inertia).cast("array<long>"), "cluster"),
+            "inertia": F.lit(sum(inertia)).cast("long"),
+            "centroid_sha256": F.get(F.lit(digests).cast("array<string>"), "cluster"),
+        }
+    )
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the spans of the base kinds, and all spans as `kind:start:end,...`."""
 
