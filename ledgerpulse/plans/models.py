@@ -94,10 +94,13 @@ def churners(
     dates: ReportingDates = DEFAULT_DATES,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Inactivity threshold, churn date and churn flag for everyone with an action of their own."""
+    """Inactivity threshold, churn date and churn flag for everyone with an action of their own.
+
+    The time to churn counts from the sign-up in `users`, whatever `user_dash` says about it.
+    """
     cadence = churn.activity_cadence(churn.activity_gaps(timeline, hot=hot))
-    tenure = user_dash.select("user_id", "subscription_date", "last_action_date", "cohort")
-    signups = users.select("user_id", "created_date")
+    tenure = user_dash.select("user_id", "last_action_date", "cohort")
+    signups = profile.signup_cohort(users).select("user_id", "created_date", "subscription_date")
     joined = cadence.join(tenure, "user_id", "left").join(signups, "user_id", "left")
     return churn.assess_churn(joined, dates.as_of, dates.cutoff).select(*CHURN_COLUMNS)
 

@@ -4,9 +4,10 @@ from datetime import date, timedelta
 
 import pytest
 
-from ledgerpulse import Bank, ReportingDates, SchemaError, cli
+from ledgerpulse import Bank, Customers, ReportingDates, SchemaError, cli
 from ledgerpulse.definitions import sql_definition
 from ledgerpulse.jobs import all_jobs
+from ledgerpulse.plans import models
 from ledgerpulse.plans.catalog import model_catalog
 from ledgerpulse.plans.live import LiveModels
 from ledgerpulse.plans.run import (
@@ -21,7 +22,7 @@ from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.sources.workspace import small_table
 from ledgerpulse.streaming.runner import Pace
 from tests.banks import untidy_tables
-from tests.support import SimulatedCrash, assert_as_defined, at, run_sql, write_bank
+from tests.support import SimulatedCrash, assert_as_defined, at, by_key, run_sql, write_bank
 
 
 def versions(tables: dict) -> list[int]:
@@ -131,3 +132,23 @@ def test_options_become_typed_arguments():
     )["boundaries"] == [date(2019, 2, 1)]
     assert arguments("notification_conversion --within 6") == {"within": timedelta(hours=6)}
     assert arguments("stream_ratio_amount --files-per-batch 3")["pace"] == Pace(files_per_batch=3)
+
+
+def test_churn_counts_from_the_raw_sign_up_whatever_the_profile_says(spark, tmp_path):
+    paid = {"transactions_type": "FEE", "transactions_state": "COMPLETED"}
+    payments = [
+        paid | {"user_id": user_id, "created_date": f"2019-02-{day}"}
+        for user_id in (1, 2)
+        for day in (10, 20)
+    ]
+    known = [{"user_id": 1, "created_date": "2019-01-31"}]
+    bank = Bank.open(spark, write_bank(tmp_path, bank_users=known, bank_transactions=payments))
+    restated = [{"user_id": user_id, "created_date": "2018-06-01"} for user_id in (1, 2)]
+    others = Customers(spark, write_bank(tmp_path / "other", bank_users=restated)).bank.users
+    profile = Customers(spark, bank.replacing(bank_users=others)).user_dash
+    churn = models.churners(Customers(spark, bank).timeline, bank.users, profile)
+    shown = ("churned_date", "cohort", "month_when_churned", "day_when_churned", "churned")
+    assert by_key(churn, "user_id", *shown) == {
+        1: (date(2019, 3, 2), date(2018, 6, 1), 2, 30, 1),
+        2: (date(2019, 3, 2), date(2018, 6, 1), None, None, 0),
+    }
