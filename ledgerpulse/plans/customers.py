@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpulse.operators import churn, engagement, profile, scoring, spend
+from ledgerpulse.operators.changes import row_digest, total_digest
 from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.operators.timeline import build_timeline
 from ledgerpulse.operators.totals import merge_totals
@@ -86,6 +87,11 @@ class Customers:
         bank = self.bank
         return models.churners(self.timeline, bank.users, self.tenure, self.dates, bank.hot_users)
 
+    def rules(self) -> str:
+        """Changes with what all users' rows of the models depend on: dates and country codes."""
+        codes = self.bank.country_code
+        return f"{self.dates!r} {codes.agg(total_digest(row_digest(codes.columns))).first()[0]}"
+
     def payments_by_country(self, period: Column | None = None) -> DataFrame:
         """The `tagged` transactions merged per user, merchant country and, if given, period."""
         return spend.payments_by_country(*self.bank.tables(*SPEND_TABLES), period=period)

@@ -5,17 +5,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import date
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.bands import is_completed
 from ledgerpulse.functions.dates import instant
 from ledgerpulse.operators.skew import HotKeys
-from ledgerpulse.sources.files import is_file
+from ledgerpulse.sources.files import fingerprint_files, is_file
 from ledgerpulse.sources.schemas import PREPARED, SCHEMAS, conform
 
 Location = str | DataFrame
@@ -127,13 +129,19 @@ class Bank:
         return self.where(dated, *TIMELINE_TABLES)
 
     def with_load_day(self, name: str) -> DataFrame:
-        """An event table with `loaded_on`, the day of `loaded_at`.
+        """An event table with `loaded_on`, the day of `loaded_at`, and each row's `file_stamp`.
 
-        If the table is partitioned by such a column, a filter on it leaves other days unread.
+        If the table is partitioned by such a day, a filter on it leaves other days unread. The
+        stamp changes when the row's file does, or every time if the table is not one of files.
         """
-        whole = self.whole(name)
+        whole, stamp = self.whole(name), F.xxhash64(F.lit(uuid.uuid4().hex))
+        if not isinstance(self._locations[name], DataFrame):
+            with suppress(AnalysisException):
+                file = whole.metadataColumn("_metadata")
+                stamp = F.xxhash64(file.file_path, file.file_size, file.file_modification_time)
         day = F.col("loaded_on") if "loaded_on" in whole.columns else F.to_date("loaded_at")
-        return whole.select(*self.table(name).columns, day.alias("loaded_on"))
+        declared = self.table(name).columns
+        return whole.select(*declared, day.alias("loaded_on"), stamp.alias("file_stamp"))
 
     def fingerprint(self, *names: str) -> str:
         """Checks these tables' schemas, and changes with any file's name, size or time of writing.
@@ -146,9 +154,7 @@ class Bank:
             if isinstance(location, DataFrame):
                 return uuid.uuid4().hex
             paths += [location] if "/" in location else map(unquote, table.inputFiles())
-        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38, 0)")
-        return str(files.agg(F.sum(digest)).first()[0])
+        return fingerprint_files(self.spark, paths)
 
     def sends(self, *details: str) -> DataFrame:
         """The distinct users, times and `details` of the notifications with a user and a time."""

@@ -4,6 +4,7 @@ import json
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -23,6 +24,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def fingerprint_files(spark: SparkSession, paths: list[str]) -> str:
+    """Changes with the name, size or time of writing of any file at or below the paths."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38, 0)")
+    return str(files.agg(F.sum(digest)).first()[0])
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the folders directly within one, if it exists."""
+    system, location = _resolve(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else ()
+    names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+    return [f"{folder}/{name}" for name in sorted(names)]
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file."""
     system, location = _resolve(spark, path)

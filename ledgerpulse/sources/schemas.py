@@ -1,6 +1,7 @@
 """Declared schemas of the bank's raw tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DecimalType,
@@ -49,6 +50,14 @@ EXPORTED_COLUMNS = {
     "ea_merchant_country": TEXT,
 }
 
+_CORRECTIONS = _schema(
+    update_id=INTEGER,
+    transaction_id=INTEGER,
+    changed_at=TIME,
+    transactions_state=TEXT,
+    amount_usd=MONEY,
+)
+
 SCHEMAS = {
     "bank_users": _schema(**_USER_COLUMNS),
     "devices": _schema(user_id=INTEGER, devices_type=TEXT),
@@ -58,14 +67,9 @@ SCHEMAS = {
     ),
     "country_code": _schema(alpha_3_code=TEXT, alpha_2_code=TEXT),
     "user_updates": _schema(update_id=INTEGER, changed_at=TIME, change_type=TEXT, **_USER_COLUMNS),
-    "transaction_updates": _schema(
-        update_id=INTEGER,
-        transaction_id=INTEGER,
-        changed_at=TIME,
-        transactions_state=TEXT,
-        amount_usd=MONEY,
-    ),
+    "transaction_updates": _CORRECTIONS,
     "transaction_lines": _schema(line_id=INTEGER, file_name=TEXT, raw_line=TEXT),
+    "line_updates": _CORRECTIONS,
     "campaign_assignments": _schema(
         assignment_id=INTEGER, campaign=TEXT, user_id=INTEGER, assigned_at=TIME, arm=TEXT
     ),
@@ -92,6 +96,9 @@ PREPARED = {
     ),
 }
 
+# Columns of the event tables that a copy made only for the models can do without.
+UNREAD_BY_MODELS = ("transaction_id", "description", "channel", "loaded_at")
+
 # What the engagement features need from a churn table saved earlier.
 SAVED_CHURN = _schema(user_id=INTEGER, avg_day_between_transaction=DoubleType())
 
@@ -117,3 +124,9 @@ def conform(table: DataFrame, schema: StructType, name: str) -> DataFrame:
     if faults:
         raise SchemaError(f"{name}: {'; '.join(faults)}")
     return table.selectExpr(*schema.names)
+
+
+def fill_unread(rows: DataFrame, name: str) -> DataFrame:
+    """Make rows without the columns `UNREAD_BY_MODELS` fit an event table's schema again."""
+    blanks = (field for field in SCHEMAS[name] if field.name in UNREAD_BY_MODELS)
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in blanks})

@@ -1,5 +1,6 @@
 """Parquet tables that change in one step or not at all."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ledgerpulse.operators.joins import join_null_safe, union_all
-from ledgerpulse.sources.files import Journal, exists
+from ledgerpulse.sources.files import Journal, exists, subfolders
 from ledgerpulse.sources.workspace import small_table
 
 # Upserts are kept as separate layers, and folded into the table when there are this many.
@@ -19,6 +20,7 @@ MAX_UPSERT_LAYERS = 16
 MAX_APPENDS_PER_SPAN = 16
 
 _TOMBSTONE = "_tombstone"
+_WRITE_FOLDER = re.compile(r"/v[0-9]{6,}-[0-9a-f]{12}$")
 
 
 @dataclass
@@ -38,7 +40,7 @@ class StoredTable:
     Every write goes to a new folder and takes effect with a journal entry, so a job that stops
     leaves the table as it was. The entry also keeps the writer's `notes`, such as the last batch
     applied, which therefore change together with the rows. Nothing is ever deleted; a retention
-    job can drop the folders that `live_folders` no longer lists.
+    job can drop the `unused_folders`.
     """
 
     def __init__(self, spark: SparkSession, path: str, draft: _Draft | None = None):
@@ -73,6 +75,15 @@ class StoredTable:
         names += partitions
         return [f"{self.path}/{name}" for name in names]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and of stopped writes, while no job is writing."""
+        live, unused = set(self.live_folders()), []
+        partly_live = {folder.rpartition("/")[0] for folder in live}
+        for write in subfolders(self.spark, self.path):
+            if _WRITE_FOLDER.search(write):
+                unused += subfolders(self.spark, write) if write in partly_live else [write]
+        return [folder for folder in unused if folder not in live]
+
     def read(self, or_like: DataFrame | None = None) -> DataFrame:
         """The current rows. A table that was never written reads as an empty `or_like`."""
         entry = self._journal.latest
@@ -114,11 +125,12 @@ class StoredTable:
             notes |= audit(self._scan(rows.schema, [folder]))
         self._commit(rows, {"folders": [folder]}, notes)
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add the rows to the table."""
+    def append(self, rows: DataFrame, **notes) -> DataFrame:
+        """Add the rows to the table, and return them as stored."""
         self._refuse_if_it_has("key", "partitions")
         folders = [*self._journal.latest.get("folders", ()), self._write(rows)]
         self._commit(rows, {"folders": folders}, notes)
+        return self._scan(rows.schema, folders[-1:])
 
     def append_days(self, rows: DataFrame, first: date, last: date, **notes) -> None:
         """Add rows that all belong to the days from `first` to `last`, for `read_days` to find."""
@@ -247,6 +259,11 @@ class TableSet:
         self.version, self.notes = self._journal.number, self.notes | notes
 
 
+def open_table(spark: SparkSession, path: str, within: TableSet | None = None) -> StoredTable:
+    """The table at a path, or that of this name `within` a set."""
+    return within.table(path) if within else StoredTable(spark, path)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` by the rows, and return them as stored."""
     table = StoredTable(rows.sparkSession, path)

@@ -1,20 +1,25 @@
-"""The raw events, copied once into numbered loads that can each be read alone."""
+"""Changes to the raw tables, copied once into numbered loads that can each be read alone."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerpulse.operators.changes import (
+    TouchedUsers,
+    cancel_out,
+    row_digest,
+    signed,
+    standing,
+    total_digest,
+)
 from ledgerpulse.operators.joins import union_all
 from ledgerpulse.plans.customers import Customers
 from ledgerpulse.sources.bank import EVENT_TABLES, Bank
-from ledgerpulse.sources.schemas import SCHEMAS
+from ledgerpulse.sources.schemas import UNREAD_BY_MODELS, fill_unread
 from ledgerpulse.sources.tables import StoredTable
-from ledgerpulse.sources.workspace import materialize
-
-# No model reads these.
-_LEFT_BEHIND = ("transaction_id", "description", "channel", "loaded_at")
+from ledgerpulse.sources.workspace import write_scratch
 
 
 def is_from(feed: str) -> Column:
@@ -22,11 +27,20 @@ def is_from(feed: str) -> Column:
     return F.col("feed") == feed
 
 
+def takes_back_event() -> Column:
+    """Whether a row of a load withdraws a transaction or notification of an earlier one."""
+    return (F.col("sign") < 0) & ~is_from("bank_users")
+
+
 class Loads:
-    """A table partitioned by `batch`: events, and a row for each user who is new or has changed.
+    """A table of signed rows, partitioned by `batch`: events, and a digest of each user's row.
+
+    Together the loads add up to the source as it was last seen. An event or a user that has
+    vanished from it gets a tombstone, the same row with a sign of -1, and one that has changed gets
+    a tombstone and a new row.
 
-    Its notes count the rows taken from each day of loading. A later run reads just the days whose
-    count has changed, so it also finds a row whose `loaded_at` is older than others already taken.
+    The notes keep two digests for each day of loading. Only the days whose files have changed are
+    read again, and only those whose rows have changed too are compared with the loads.
     """
 
     def __init__(self, bank: Bank, path: str):
@@ -38,56 +52,82 @@ class Loads:
         """The loads so far."""
         return range(1, len(self._table.partitions) + 1)
 
+    @property
+    def taking_back(self) -> list[int]:
+        """The loads that withdraw any event."""
+        return self._table.notes.get("taking_back", [])
+
     def read(self, which: Column) -> DataFrame:
         """The rows that meet a condition on `batch`; other loads' files stay unread."""
         return self._table.read().where(which)
 
-    def take_in(self, boundaries: Sequence[date], until: date | None = None) -> None:
-        """Add the rows loaded before `until` that no load has yet, cut at the boundaries.
-
-        Those of a span that already has its load go into the next one.
+    def histories(self, users: TouchedUsers, number: int) -> DataFrame:
+        """These users' rows as they stood after a load."""
+        rows = users.rows_in(self.read(F.col("batch") <= number)).drop("batch")
+        if any(load <= number for load in self.taking_back):
+            return standing(rows)
+        described = standing(rows.where(is_from("bank_users")))
+        return rows.where(~is_from("bank_users")).drop("sign").unionByName(described)
+
+    def take_in(
+        self, boundaries: Sequence[date], until: date | None = None, rules: str = ""
+    ) -> None:
+        """Add the changes to the users and to the rows loaded before `until`, cut at boundaries.
+
+        Those of a span that already has its load go into the next one. `rules` stands for whatever
+        else the results depend on; when it changes, so do all users.
         """
-        counts = self._events(until).groupBy("loaded_on").count()
-        days = {str(day): rows for day, rows in counts.collect()}
-        taken = self._table.notes.get("rows_by_day", {})
-        changed = [date.fromisoformat(day) for day in days if days[day] != taken.get(day)]
-
+        events = self._events(until)
+        changed, notes = self._changed_days(events, until)
+        on_those_days = F.col("loaded_on").isin(changed)
         users = Customers(self.bank.spark, self.bank).users_devices
-        digest = F.xxhash64(F.to_json(F.struct("*"))).alias("digest")
-        fresh = union_all(
-            [
-                self._events(until).where(F.col("loaded_on").isin(changed)),
-                users.select(F.lit("bank_users").alias("feed"), "user_id", digest),
-            ]
-        )
-        if self.numbers:
-            comparable = F.col("loaded_on").isin(changed) | is_from("bank_users")
-            fresh = materialize(fresh.exceptAll(self.read(comparable).select(fresh.columns)))
-            if fresh.isEmpty():
-                return
+        digest = row_digest([*users.columns, F.lit(rules)]).alias("digest")
+        described = users.select(F.lit("bank_users").alias("feed"), "user_id", digest)
+        fresh = signed(union_all([events.where(on_those_days).drop("file_stamp"), described]))
 
         first = len(self.numbers) + 1
         cuts = [day for day in boundaries if until is None or day < until]
         span = sum(((F.col("loaded_on") >= day).cast("long") for day in cuts), F.lit(1))
-        self._table.replace_partitions(
-            fresh.withColumn("batch", F.greatest(span, F.lit(first).cast("long"))),
-            "batch",
-            range(first, max(first, len(cuts) + 1) + 1),
-            rows_by_day=taken | days,
-        )
+        batch = F.greatest(span, F.lit(first).cast("long"))
+        numbers = range(first, max(first, len(cuts) + 1) + 1)
+        if self.numbers:
+            taken = self.read(on_those_days | is_from("bank_users")).drop("batch")
+            undone = taken.withColumn("sign", -F.col("sign"))
+            fresh = write_scratch(cancel_out(fresh.unionByName(undone)))
+            withdrawing = fresh.where(takes_back_event()).select(batch).distinct().collect()
+            notes["taking_back"] = self.taking_back + [number for (number,) in withdrawing]
+            numbers = () if fresh.isEmpty() else numbers
+        if numbers or notes != self._table.notes:
+            rows = fresh.withColumn("batch", batch)
+            self._table.replace_partitions(rows, "batch", numbers, **notes)
 
     def as_bank(self, rows: DataFrame) -> Bank:
         """The bank with these rows of loads in the place of its events."""
-
-        def table(name: str) -> DataFrame:
-            blanks = (field for field in SCHEMAS[name] if field.name in _LEFT_BEHIND)
-            filled = {field.name: F.lit(None).cast(field.dataType) for field in blanks}
-            return rows.where(is_from(name)).withColumns(filled)
-
-        return self.bank.with_tables(**{name: table(name) for name in EVENT_TABLES})
+        tables = {name: fill_unread(rows.where(is_from(name)), name) for name in EVENT_TABLES}
+        return self.bank.with_tables(**tables)
 
     def _events(self, until: date | None) -> DataFrame:
         events = union_all(
             self.bank.with_load_day(name).withColumn("feed", F.lit(name)) for name in EVENT_TABLES
-        ).drop(*_LEFT_BEHIND)
+        ).drop(*UNREAD_BY_MODELS)
         return events.where(F.col("loaded_on") < until) if until else events
+
+    def _changed_days(self, events: DataFrame, until: date | None) -> tuple[list[date], dict]:
+        """The days whose rows differ from those taken, and all days' digests for the notes."""
+
+        def digests(rows: DataFrame, digest: Column) -> dict[str, str]:
+            day = F.col("loaded_on").cast("string")
+            return dict(rows.groupBy(day).agg(total_digest(digest)).collect())
+
+        def differing(days: set[str], now: Mapping, noted: Mapping) -> dict[str, str | None]:
+            return {day: now.get(day) for day in days if now.get(day) != noted.get(day)}
+
+        files, rows = (self._table.notes.get(name, {}) for name in ("files", "content"))
+        stamps = digests(events, F.col("file_stamp"))
+        due = {day for day in {*files, *stamps} if until is None or day < str(until)}
+        rewritten = differing(due, stamps, files)
+        suspects = events.where(F.col("loaded_on").isin(*map(date.fromisoformat, rewritten)))
+        content = row_digest(events.drop("file_stamp").columns)
+        changed = differing(set(rewritten), digests(suspects, content), rows)
+        notes = {"files": files | rewritten, "content": rows | changed, "taking_back": []}
+        return list(map(date.fromisoformat, changed)), notes

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerpulse.functions.bands import is_completed
 from ledgerpulse.operators import profile, spend
+from ledgerpulse.operators.changes import TouchedUsers
 from ledgerpulse.operators.joins import join_null_safe
-from ledgerpulse.operators.skew import join_lookup
+from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.operators.totals import BY_USER, merge_totals
 from ledgerpulse.plans.customers import Customers
 from ledgerpulse.plans.models import USER_DASH_COLUMNS
@@ -17,31 +18,49 @@ from ledgerpulse.settings import DEFAULT_DATES, ReportingDates
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.sources.workspace import materialize, output_folder
-from ledgerpulse.upkeep.loads import Loads, is_from
+from ledgerpulse.upkeep.loads import Loads, is_from, takes_back_event
 
 LOAD_BOUNDARIES = (date(2019, 4, 1), date(2019, 5, 1))
 
 # Totals are kept per merchant country, so that they still serve a user who moves or signs up later.
 BY_COUNTRY = ("user_id", "ea_merchant_country")
 LOAD_TOTALS = {"notif_count": F.sum, "last_batch": F.max}
+KEPT_TOTALS = profile.ACTIVITY_TOTALS | LOAD_TOTALS
+
+
+def _totals_of(rows: DataFrame, number: int) -> DataFrame:
+    parts = {name: F.when(is_completed(), part) for name, part in profile.activity_shares().items()}
+    parts["notif_count"] = F.when(is_from("notifications"), 1)
+    parts["last_batch"] = F.when(~is_from("bank_users"), F.lit(number).cast("long"))
+    return merge_totals(rows.withColumns(parts), KEPT_TOTALS, BY_COUNTRY)
+
+
+def _with_tombstones(loads: Loads, number: int) -> DataFrame:
+    """The users who may have nothing left after a load."""
+    return loads.read(F.col("batch") == number).where("sign < 0").select("user_id").distinct()
 
 
 def _add_to_totals(loads: Loads, totals: StoredTable, number: int) -> DataFrame:
-    """Take in one load, in a single pass, and return all totals of the users that it names."""
+    """Take in one load, and return all totals of the users that it names.
+
+    A first or last day cannot be subtracted, so a user who loses an event is added up again from
+    all loads. Nobody else's earlier events are read.
+    """
     if totals.has_batch(number):
         return totals.read().where(F.col("batch") == number)
-    parts = {name: F.when(is_completed(), part) for name, part in profile.activity_shares().items()}
-    parts["notif_count"] = F.when(is_from("notifications"), 1)
-    parts["last_batch"] = F.when(~is_from("bank_users"), F.col("batch"))
-    kept = profile.ACTIVITY_TOTALS | LOAD_TOTALS
-    rows = merge_totals(loads.read(F.col("batch") == number).withColumns(parts), kept, BY_COUNTRY)
+    load = loads.read(F.col("batch") == number)
+    rows = _totals_of(load, number)
     if totals.version:
         added = materialize(rows)
         earlier = totals.read().join(added, "user_id", "left_semi").drop("batch")
-        merged = merge_totals(earlier.unionByName(added), kept, BY_COUNTRY)
+        merged = merge_totals(earlier.unionByName(added), KEPT_TOTALS, BY_COUNTRY)
         rows = merged.select(*(F.col(name).cast(kind) for name, kind in added.dtypes))
+    if number in loads.taking_back:
+        losers = TouchedUsers(load.where(takes_back_event()).dropna(subset="user_id"))
+        recounted = _totals_of(loads.histories(losers, number), number)
+        rows = rows.join(losers.ids, "user_id", "left_anti").unionByName(recounted)
     rows = rows.dropna(subset="user_id").withColumn("batch", F.lit(number))
-    return totals.upsert(rows, BY_USER, batch=number)
+    return totals.upsert(rows, BY_USER, retired=_with_tombstones(loads, number), batch=number)
 
 
 def refresh_profiles(
@@ -51,7 +70,7 @@ def refresh_profiles(
     number: int,
     dates: ReportingDates = DEFAULT_DATES,
 ) -> None:
-    """Write the `user_dash` rows of one load's users; the first load has all users."""
+    """Write or delete the `user_dash` rows of one load's users; the first load has all users."""
     if not _is_due(table, number):
         return
     bank = loads.bank
@@ -65,8 +84,9 @@ def refresh_profiles(
         .withColumns(profile.tenure_measures())
         .withColumn("ratio_international", spend.spend_measures()["ratio_international"])
         .fillna({"last_batch": 1})
+        .select(*USER_DASH_COLUMNS, "last_batch")
     )
-    table.upsert(rows.select(*USER_DASH_COLUMNS, "last_batch"), BY_USER, batch=number)
+    table.upsert(rows, BY_USER, retired=_with_tombstones(loads, number), batch=number)
 
 
 def _is_due(table: StoredTable, number: int) -> bool:
@@ -75,19 +95,17 @@ def _is_due(table: StoredTable, number: int) -> bool:
     return not table.has_batch(number)
 
 
-def _histories_touched(loads: Loads, number: int) -> Bank:
-    """The users who acted in this load, with all of their rows that have arrived by its end."""
+def _histories_touched(loads: Loads, number: int) -> tuple[Bank, TouchedUsers | None]:
+    """All rows so far of the users whose churn a load can change, and, unless it is all, who."""
     # Churn ignores the notifications that have a reason, so those touch nobody.
-    bank, is_action = loads.bank, F.isnull("reason")
+    is_action = F.isnull("reason")
     arrived = loads.read((F.col("batch") == number) & is_action)
     if number == 1:
-        return loads.as_bank(arrived)
-    touched = materialize(arrived.select("user_id").distinct())
-    earlier = loads.read((F.col("batch") < number) & is_action)
-    # Earlier rows without a user match nothing here, and have no gaps to contribute either.
-    known = join_lookup(earlier, touched, bank.hot_users, "left_semi")
-    histories = loads.as_bank(materialize(arrived.unionByName(known)))
-    return histories.with_tables(bank_users=bank.users.join(touched, "user_id", "left_semi"))
+        return loads.as_bank(arrived), None
+    touched = TouchedUsers(arrived)
+    histories = loads.as_bank(materialize(loads.histories(touched, number).where(is_action)))
+    users = touched.rows_in(loads.bank.users, HotKeys.listed([]))
+    return histories.with_tables(bank_users=users), touched
 
 
 def refresh_churn(
@@ -99,29 +117,32 @@ def refresh_churn(
 ) -> None:
     """Recompute the stored `churners` rows of one load's users, and log whose status changed.
 
-    A late row can split a gap of long ago, so these users' whole histories are read, once.
+    A late row can split a gap of long ago, so these users' whole histories are read, once. One who
+    has no action left loses their row, which is logged with a null `churned`.
     """
     if not _is_due(table, number):
         return
-    rows = materialize(Customers(table.spark, _histories_touched(loads, number), dates).churners)
+    histories, touched = _histories_touched(loads, number)
+    rows = materialize(Customers(table.spark, histories, dates).churners)
     # The log goes first: it needs the table as it was, also when a stopped run is repeated.
     if not log.has_batch(number):
         status = F.struct("churned_date", "churned")
         before = table.read(or_like=rows).select("user_id", status.alias("before"))
+        after = rows.select("user_id", status.alias("after"))
+        after = join_null_safe(touched.ids, after, BY_USER, "left") if touched else after
         changes = (
-            join_null_safe(rows, before, BY_USER, "left")
-            .where(~status.eqNullSafe(F.col("before")))
+            join_null_safe(after, before, BY_USER, "left")
+            .where(~F.col("after").eqNullSafe(F.col("before")))
             .select(
                 F.lit(number).cast("long").alias("batch_number"),
                 "user_id",
-                "churned_date",
-                "churned",
+                "after.*",
                 F.col("before.churned_date").alias("previous_churned_date"),
                 F.col("before.churned").alias("previous_churned"),
             )
         )
         log.append(changes, batch=number)
-    table.upsert(rows, BY_USER, batch=number)
+    table.upsert(rows, BY_USER, retired=touched.ids if touched else None, batch=number)
 
 
 def incremental_user_dash(
@@ -135,12 +156,12 @@ def incremental_user_dash(
 ) -> DataFrame:
     """Build the profile table load by load; return its moving columns and each user's last load.
 
-    Run again with the same `output`, it takes in the rows and users that have come since.
+    Run again with the same `output`, it follows the rows and users that have come, changed or gone.
     """
     folder = output_folder(spark, output, "user-dash")
     table, totals = StoredTable(spark, folder), StoredTable(spark, f"{folder}/totals")
     loads = Loads(Bank.open(spark, source), f"{folder}/loads")
-    loads.take_in(boundaries, until)
+    loads.take_in(boundaries, until, Customers(spark, loads.bank, dates).rules())
     for number in loads.numbers:
         refresh_profiles(loads, table, totals, number, dates)
     return table.read().select(
@@ -168,12 +189,12 @@ def incremental_churners(
 ) -> DataFrame:
     """Build the table `churners` load by load, and return the log of status changes, `changes`.
 
-    Run again with the same `output`, it takes in the rows and users that have come since.
+    Run again with the same `output`, it follows the rows and users that have come, changed or gone.
     """
     folder = output_folder(spark, output, "churners")
     table, log = StoredTable(spark, f"{folder}/churners"), StoredTable(spark, f"{folder}/changes")
     loads = Loads(Bank.open(spark, source), f"{folder}/loads")
-    loads.take_in(boundaries, until)
+    loads.take_in(boundaries, until, repr(dates))
     for number in loads.numbers:
         refresh_churn(loads, table, log, number, dates)
     return log.read()

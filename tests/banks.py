@@ -166,4 +166,8 @@ def untidy_tables(seed: int = 7) -> dict[str, list[dict]]:
             {name: row[name] for name in SCHEMAS["campaign_transactions"].names}
             for row in _with_copies(draw, transactions)
         ],
+        "line_updates": [
+            change(1000 + number) | {"transaction_id": number % 6, "amount_usd": number}
+            for number in range(12)
+        ],
     }

@@ -38,20 +38,42 @@ def earlier_tables() -> dict[str, list[dict]]:
     return earlier | {"country_code": tables["country_code"]}
 
 
+def diverted_tables() -> dict[str, list[dict]]:
+    """The untidy bank with moved, removed and passing users, and with as many but other events."""
+    tables = untidy_tables()
+    users, passing = tables["bank_users"], {"user_id": 777, "created_date": datetime(2019, 1, 1)}
+    for user in users[:20]:
+        user.update(country="US", created_date=datetime(2018, 8, 1))
+    tables["bank_users"] = [*users[:-10], passing]
+    for row in tables["bank_transactions"]:
+        if row["transaction_id"] % 9 == 0:
+            row.update(created_date=datetime(2019, 5, 15), transactions_state="COMPLETED")
+    for row in tables["bank_transactions"] + tables["notifications"]:
+        if row["user_id"] is None:
+            row.update(user_id=888)
+    tables["notifications"].append(passing | {"loaded_at": datetime(2017, 1, 1)})
+    return tables
+
+
 @pytest.fixture(scope="module")
 def reruns(request, spark, tmp_path_factory):
     """The selected jobs, run a few at a time, as futures."""
 
     def rerun(name: str, folder) -> None:
         session, output = spark.newSession(), f"{folder}/out"
-        for tables in (earlier_tables(), untidy_tables()):
+        JOBS[name](session, write_bank(folder / "raw", **earlier_tables()), output=output)
+        there_and_back = [diverted_tables(), untidy_tables()] if name in STORED else []
+        for tables in (untidy_tables(), *there_and_back):
             # Every file is replaced under the same name.
             source = write_bank(folder / "raw", **tables)
-            rows = JOBS[name](session, source, output=output)
-        if name in STORED:
-            table, name, columns = STORED[name]
-            rows = StoredTable(session, output + table).read().select(*columns)
-        assert_as_defined(rows, name, source)
+            rows, definition = JOBS[name](session, source, output=output), name
+            if name in STORED:
+                table, definition, columns = STORED[name]
+                rows = StoredTable(session, output + table).read().select(*columns)
+            assert_as_defined(rows, definition, source)
+        if name == "incremental_churners":
+            removals = StoredTable(session, f"{output}/changes").read().where("churned IS NULL")
+            assert {row.user_id for row in removals.collect()} >= {None, 777, 888}
 
     chosen = (item.callspec.params for item in request.session.items if item.path == request.path)
     names = [params["name"] for params in chosen]
@@ -61,5 +83,5 @@ def reruns(request, spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", RERUN)
-def test_a_second_run_equals_a_clean_one(reruns, name):
+def test_every_later_run_equals_a_clean_one(reruns, name):
     reruns[name].result()
