@@ -1,18 +1,36 @@
 """Erasing the users who closed their accounts from all of the bank's tables."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerpulse.operators.changes import row_digest, total_digest
 from ledgerpulse.operators.plan_periods import is_delete
 from ledgerpulse.operators.skew import HotKeys, join_lookup
 from ledgerpulse.sources.bank import Bank, Source
-from ledgerpulse.sources.schemas import SCHEMAS
 from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.sources.workspace import output_folder, small_table, write_scratch
 from ledgerpulse.upkeep.lines import stated_user
 
-PERSONAL_TABLES = [name for name in SCHEMAS if name != "country_code"]
+# A table comes after those whose erasure depends on it, so that copies can serve as their own
+# source even if the run stops halfway.
+PERSONAL_TABLES = (
+    "transaction_updates",
+    "transaction_lines",
+    "bank_transactions",
+    "notifications",
+    "campaign_assignments",
+    "campaign_transactions",
+    "devices",
+    "bank_users",
+    "user_updates",
+)
 COUNTS = ("rows_before", "rows_erased", "rows_unlinked", "rows_after")
+BUCKETS = 16
+
+_BUCKET = "user_bucket"
+_log = logging.getLogger(__name__)
 
 
 def closed_users(updates: DataFrame) -> DataFrame:
@@ -28,54 +46,92 @@ def _mark(rows: DataFrame, value: Column, ids: DataFrame, name: str) -> DataFram
     return join_lookup(keyed, flags, HotKeys.of(keyed, "_id")).fillna({name: False}).drop("_id")
 
 
-def _mark_erased(bank: Bank, name: str, closed: DataFrame) -> DataFrame:
-    rows = bank.whole(name)
+def _owner(name: str) -> Column:
+    """The id by which a table's rows are erased."""
+    if name == "transaction_updates":
+        return F.col("transaction_id")
+    return stated_user(F.col("raw_line")) if name == "transaction_lines" else F.col("user_id")
+
+
+def _marked(bank: Bank, name: str, closed: DataFrame) -> DataFrame:
+    """A table without links to closed accounts, and with the flags `_erased` and `_unlinked`."""
+    ids = closed
     if name == "transaction_updates":
         theirs = join_lookup(bank.transactions, closed, bank.hot_spenders, "left_semi")
-        ids = theirs.select("transaction_id").distinct()
-        return _mark(rows, F.col("transaction_id"), ids, "_erased")
-    owner = stated_user(F.col("raw_line")) if name == "transaction_lines" else F.col("user_id")
-    return _mark(rows, owner, closed, "_erased")
-
-
-def _store_without(bank: Bank, name: str, closed: DataFrame, table: StoredTable, **notes) -> None:
-    rows, unlinked = _mark_erased(bank, name, closed), F.lit(False)
-    if "referred_by" in rows.columns:
-        unlinked = F.col("_orphaned") & ~F.col("_erased")
-        rows = _mark(rows, F.col("referred_by"), closed, "_orphaned")
-        rows = rows.withColumn("referred_by", F.when(~F.col("_orphaned"), F.col("referred_by")))
-    seen = Observation()
-    counts = (F.count(F.lit(1)), F.count_if("_erased"), F.count_if(unlinked))
-    rows = rows.observe(seen, *(count.alias(name) for name, count in zip(COUNTS, counts)))
-    table.replace(
-        rows.where(~F.col("_erased")).select(bank.whole(name).columns),
-        audit=lambda written: {**seen.get, "rows_after": written.count()},
-        **notes,
-    )
+        ids = write_scratch(theirs.select("transaction_id").distinct())
+    rows = _mark(bank.whole(name), _owner(name), ids, "_erased")
+    if "referred_by" not in rows.columns:
+        return rows.withColumn("_unlinked", F.lit(False))
+    rows = _mark(rows, F.col("referred_by"), closed, "_unlinked")
+    return rows.withColumn("referred_by", F.when(~F.col("_unlinked"), F.col("referred_by")))
+
+
+class ErasedCopies:
+    """Stored copies of the tables about users, kept free of closed accounts.
+
+    Each is partitioned into `buckets` by user, and its journal has a digest of every bucket. Only
+    the buckets that should hold something else are written again, so the more there are, the less
+    one closure costs. Readers switch to them table by table.
+
+    The library deletes no files of earlier runs. An erasure is complete once the owner of the
+    storage has deleted the folders that `superseded` lists.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        self._spark, self._buckets = spark, buckets
+        self._tables = {name: StoredTable(spark, f"{folder}/{name}") for name in PERSONAL_TABLES}
+
+    def bank(self) -> Bank:
+        """The copies as a source for any job, `sync` included."""
+        tables = {name: table.read().drop(_BUCKET) for name, table in self._tables.items()}
+        return Bank(self._spark, tables)
+
+    def sync(self, source: Bank) -> DataFrame:
+        """Make the copies hold the source without its closed accounts, and count what that drops.
+
+        To erase from the copies alone, pass their own `bank` with a newer `user_updates`.
+        """
+        source.tables(*PERSONAL_TABLES)
+        closed = write_scratch(closed_users(source.table("user_updates")))
+        rows = [(name, *self._store(name, _marked(source, name, closed))) for name in self._tables]
+        columns = ", ".join(f"{name} long" for name in COUNTS)
+        return small_table(self._spark, rows, f"table_name string, {columns}")
+
+    def superseded(self) -> list[str]:
+        """The folders that no copy uses any more, or never did; they may hold erased rows."""
+        return [path for table in self._tables.values() for path in table.unused_folders()]
+
+    def _store(self, name: str, marked: DataFrame) -> list[int]:
+        table, stays = self._tables[name], ~F.col("_erased")
+        columns = marked.drop("_erased", "_unlinked").columns
+        rows = marked.withColumn(_BUCKET, F.pmod(F.xxhash64(_owner(name)), F.lit(self._buckets)))
+        conditions = (F.lit(True), ~stays, stays & F.col("_unlinked"), stays)
+        measures = total_digest(F.when(stays, row_digest(columns))), *map(F.count_if, conditions)
+        found = rows.groupBy(F.col(_BUCKET).cast("string")).agg(*measures).collect()
+
+        wanted = {bucket: digest for bucket, digest, *_ in found if digest}
+        stored = table.notes.get("digests", {})
+        due = {int(bucket) for bucket, _ in wanted.items() ^ stored.items()}
+        if due or not table.version:
+            kept = rows.where(stays & F.col(_BUCKET).isin(due)).select(*columns, _BUCKET)
+            # Spark splits the bucket of a large account over several tasks.
+            table.replace_partitions(kept.hint("rebalance", _BUCKET), _BUCKET, due, digests=wanted)
+        return [sum(row[place] for row in found) for place in range(-len(COUNTS), 0)]
 
 
 def erase_closed_accounts(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession, source: Source, *, output: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Store the tables about users without the closed accounts, and count what that removed.
+    """Keep stored copies of the tables about users without closed accounts, and count the erased.
 
     Their rows go, with the corrections of their transactions and the export lines that name them,
-    and users whom they invited lose that link. Rows are erased on their way into the copies, so no
-    file under `output` ever holds one. A stopped run goes on with the tables that are missing. Once
-    the source has changed, the old copies may hold newly closed accounts: the job then refuses
-    their folder, which is to be retired as a whole, and needs a new one.
+    and users whom they invited lose that link. No file is ever written with an account that is
+    closed by then. Run again with the same `output`, it goes on where it stopped, or erases those
+    who have closed since; see `ErasedCopies.superseded` for the files that this leaves to delete.
     """
-    bank = Bank.open(spark, source)
     folder = output_folder(spark, output, "erased")
-    tables = {name: StoredTable(spark, f"{folder}/{name}") for name in PERSONAL_TABLES}
-    fingerprint = bank.fingerprint(*PERSONAL_TABLES)
-    if any(table.version and table.notes["source"] != fingerprint for table in tables.values()):
-        raise ValueError(f"{folder} holds copies of another state of the source; name a new folder")
-
-    closed = write_scratch(closed_users(bank.table("user_updates")))
-    for name, table in tables.items():
-        if not table.version:
-            _store_without(bank, name, closed, table, source=fingerprint)
-    rows = [(name, *(table.notes.get(n, 0) for n in COUNTS)) for name, table in tables.items()]
-    columns = ", ".join(f"{name} long" for name in COUNTS)
-    return small_table(spark, rows, f"table_name string, {columns}")
+    copies = ErasedCopies(spark, folder, buckets)
+    counts = copies.sync(Bank.open(spark, source))
+    for path in copies.superseded():
+        _log.warning("delete %s to complete the erasure", path)
+    return counts

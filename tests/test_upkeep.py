@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -143,21 +144,67 @@ def test_later_runs_take_each_row_once(spark, bank, tmp_path):
     assert events.where("(batch = 3) != (loaded_on >= '2019-04-10')").isEmpty()
 
 
-def test_no_stored_file_ever_holds_a_closed_account(
-    spark, bank, untidy_bank, empty_bank, tmp_path, crash_before_commit
+def ids_in_files(files) -> set[int]:
+    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+    return {row.get(name) for row in rows for name in ("user_id", "referred_by")}
+
+
+def test_closed_accounts_are_never_stored_and_later_ones_are_erased(
+    spark, bank, untidy_bank, tmp_path, crash_before_commit
 ):
-    crash_before_commit("notifications")
-    with pytest.raises(SimulatedCrash):
-        erasure.erase_closed_accounts(spark, bank, output=str(tmp_path))
-    counts = erasure.erase_closed_accounts(spark, bank, output=str(tmp_path))
-    assert_as_defined(counts, "erase_closed_accounts", untidy_bank)
+    output = tmp_path / "copies"
+
+    def erase(source: Bank, stopping_at: str):
+        crash_before_commit(stopping_at)
+        with pytest.raises(SimulatedCrash):
+            erasure.erase_closed_accounts(spark, source, output=str(output))
+        return erasure.erase_closed_accounts(spark, source, output=str(output))
 
+    assert_as_defined(erase(bank, "transaction_lines"), "erase_closed_accounts", untidy_bank)
     closed = {row.user_id for row in erasure.closed_users(bank.table("user_updates")).collect()}
-    rows = [row for file in tmp_path.rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
-    assert closed and rows
-    assert closed.isdisjoint(row.get(name) for row in rows for name in ("user_id", "referred_by"))
-    with pytest.raises(ValueError, match="new folder"):
-        erasure.erase_closed_accounts(spark, empty_bank, output=str(tmp_path))
+    first_files = set(output.rglob("*.parquet"))
+    stored = ids_in_files(first_files)
+    assert closed and stored and closed.isdisjoint(stored)
+
+    # One more user closes, and is erased with nothing but the copies to go by.
+    tables = untidy_tables()
+    inviters = {user["referred_by"] for user in tables["bank_users"]}
+    payers = {row["user_id"] for row in tables["bank_transactions"]}
+    leaver = min(payers & inviters - closed - {None})
+    closing = {"update_id": 999, "changed_at": "2020-01-01", "change_type": "DELETE"}
+    tables["user_updates"].append(closing | {"user_id": leaver})
+    later = write_bank(tmp_path / "later", **tables)
+    copies = erasure.ErasedCopies(spark, str(output)).bank()
+    erase(copies.replacing(user_updates=f"{later}/user_updates.parquet"), "bank_transactions")
+
+    files = set(output.rglob("*.parquet"))
+    superseded = set(map(Path, erasure.ErasedCopies(spark, str(output)).superseded()))
+    remaining = {file for file in files if superseded.isdisjoint(file.parents)}
+    assert ids_in_files(remaining).isdisjoint({leaver, *closed})
+    assert sum("bank_transactions" in file.parts for file in remaining - first_files) == 1
+
+    damage(files - remaining)
+    counts = erasure.erase_closed_accounts(spark, later, output=str(output))
+    assert_as_defined(counts, "erase_closed_accounts", later)
+    assert set(output.rglob("*.parquet")) == files
+    copies = erasure.ErasedCopies(spark, str(output)).bank()
+    held = {name: copies.table(name).count() for name in erasure.PERSONAL_TABLES}
+    assert held == by_key(counts, "table_name", "rows_after")
+
+
+def test_days_whose_files_are_unchanged_are_not_compared(spark, bank, tmp_path):
+    events = bank.transactions.withColumn("loaded_on", F.trunc(F.to_date("loaded_at"), "year"))
+    events.write.partitionBy("loaded_on").parquet(f"{tmp_path}/events")
+    Loads(bank.replacing(bank_transactions=f"{tmp_path}/events"), f"{tmp_path}/loads").take_in([])
+    noted = StoredTable(spark, f"{tmp_path}/loads").notes
+
+    late = events.where("loaded_on = '2018-01-01'").limit(1)
+    late.write.partitionBy("loaded_on").parquet(f"{tmp_path}/events", "append")
+    loads = Loads(bank.replacing(bank_transactions=f"{tmp_path}/events"), f"{tmp_path}/loads")
+    loads.take_in([])
+    stamps = StoredTable(spark, f"{tmp_path}/loads").notes["files"]
+    assert [day for day in stamps if stamps[day] != noted["files"][day]] == ["2018-01-01"]
+    assert [row.sign for row in loads.read(F.col("batch") == 2).collect()] == [1]
 
 
 def test_a_repeated_load_is_logged_once(spark, bank, untidy_bank, tmp_path, crash_before_commit):
