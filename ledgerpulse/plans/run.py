@@ -60,6 +60,9 @@ MODELS = {
     "engagement_score_by_user": Model(("engagement_score_kpi", "user_dash"), _scores),
 }
 
+# In these, a user's row depends on no other user's. The score is relative to everyone.
+PER_USER_MODELS = tuple(name for name in MODELS if name != "engagement_score_by_user")
+
 # The columns of the earlier models that the overview shows beside the score.
 OVERVIEW = {
     "ratio_amount": ("global_amount",),
@@ -129,12 +132,18 @@ def model_status(spark: SparkSession, output: str) -> dict[str, dict]:
 
 
 def overview(
-    read: Callable[[str], DataFrame], shown: Mapping[str, Sequence[str]] = OVERVIEW
+    read: Callable[[str], DataFrame],
+    shown: Mapping[str, Sequence[str]] = OVERVIEW,
+    with_null_id: bool = True,
 ) -> DataFrame:
     """Each scored user's `shown` columns of the other models, which `read` gives by name."""
     rows = read("engagement_score_by_user").select("user_id", "engagement_score")
     for name, columns in shown.items():
-        rows = join_null_safe(rows, read(name).select("user_id", *columns), ["user_id"], "left")
+        model = read(name).select("user_id", *columns)
+        if with_null_id:
+            rows = join_null_safe(rows, model, ["user_id"], "left")
+        else:
+            rows = rows.dropna(subset="user_id").join(model, "user_id", "left")
     return rows.select("user_id", *chain.from_iterable(shown.values()), "engagement_score")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerpulse.operators.joins import union_all
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.schemas import EXPORTED_COLUMNS
-from ledgerpulse.sources.tables import StoredTable
+from ledgerpulse.sources.tables import TableSet, open_table
 from ledgerpulse.sources.workspace import materialize, output_folder
 
 LOADED = "loaded"
@@ -60,12 +60,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 class LineLoader:
     """The tables `transactions` and `quarantine` under one folder; each line ends up in one."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.transactions = StoredTable(spark, f"{folder}/transactions")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+    def __init__(self, spark: SparkSession, folder: str, within: TableSet | None = None):
+        self.transactions = open_table(spark, f"{folder}/transactions", within)
+        self.quarantine = open_table(spark, f"{folder}/quarantine", within)
 
-    def load(self, lines: DataFrame) -> None:
-        """Take in the lines not seen before.
+    def load(self, lines: DataFrame) -> DataFrame:
+        """Take in the lines not seen before, and return those of them that were loaded.
 
         Of all lines for one transaction, that with the smallest id is loaded, whenever it arrives.
         """
@@ -90,10 +90,11 @@ class LineLoader:
         # The quarantine goes first, so that a run stopped in between loses no displaced line.
         rejected = rejected.select("line_id", "file_name", "raw_line", "status")
         self.quarantine.append(rejected.fillna({"status": "repeat"}))
-        if displaced:
-            self.transactions.replace(rivals.join(firsts, "line_id", "left_semi"))
-        else:
-            self.transactions.append(sound.join(firsts, "line_id", "left_semi"))
+        accepted = sound.join(firsts, "line_id", "left_semi")
+        if not displaced:
+            return self.transactions.append(accepted)
+        self.transactions.replace(rivals.join(firsts, "line_id", "left_semi"))
+        return accepted
 
     def outcomes(self) -> DataFrame:
         """Every line seen, with its status and, if it was loaded, its values."""

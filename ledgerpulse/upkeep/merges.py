@@ -14,7 +14,7 @@ from ledgerpulse.operators.plan_periods import (
 from ledgerpulse.operators.skew import HotKeys, join_lookup
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.schemas import SCHEMAS
-from ledgerpulse.sources.tables import StoredTable
+from ledgerpulse.sources.tables import StoredTable, TableSet, open_table
 from ledgerpulse.sources.workspace import materialize, output_folder
 
 CORRECTED_COLUMNS = ("transactions_state", "amount_usd")
@@ -81,21 +81,8 @@ class CorrectedTransactions:
 
     def _corrections(self, named: DataFrame) -> DataFrame:
         """What all corrections so far make of the transactions that are `named`."""
-
-        def last_given(name: str) -> Column:
-            given = F.when(F.isnotnull(name), F.struct("changed_at", "update_id", name))
-            return F.max(given)[name].alias(f"new_{name}")
-
-        return (
-            self.updates.read()
-            .join(named.select("transaction_id").distinct(), "transaction_id", "left_semi")
-            .groupBy("transaction_id")
-            .agg(
-                *map(last_given, CORRECTED_COLUMNS),
-                F.count("*").alias("new_updates_applied"),
-                F.max("changed_at").alias("new_last_changed_at"),
-            )
-        )
+        ids = named.select("transaction_id").distinct()
+        return corrected_values(self.updates.read().join(ids, "transaction_id", "left_semi"))
 
     def _rewrite(self, rows: DataFrame, changed: DataFrame) -> None:
         """Store those of the rows that lie in a period with a `changed` one."""
@@ -105,6 +92,20 @@ class CorrectedTransactions:
             self.transactions.replace_partitions(touched, "load_period", periods)
 
 
+def corrected_values(updates: DataFrame) -> DataFrame:
+    """Per transaction, under names that start with `new_`: the last values given, and a count."""
+
+    def last_given(name: str) -> Column:
+        given = F.when(F.isnotnull(name), F.struct("changed_at", "update_id", name))
+        return F.max(given)[name].alias(f"new_{name}")
+
+    return updates.groupBy("transaction_id").agg(
+        *map(last_given, CORRECTED_COLUMNS),
+        F.count("*").alias("new_updates_applied"),
+        F.max("changed_at").alias("new_last_changed_at"),
+    )
+
+
 def _apply(transactions: DataFrame, corrections: DataFrame) -> DataFrame:
     changing = (*CORRECTED_COLUMNS, "updates_applied", "last_changed_at")
     return (
@@ -120,8 +121,8 @@ class CurrentUsers:
     A deleted user's row stays in the table, marked, so that an older change cannot revive them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path)
+    def __init__(self, spark: SparkSession, path: str, within: TableSet | None = None):
+        self.table = open_table(spark, path, within)
 
     def start_from(self, users: DataFrame) -> None:
         """Make these the users as first loaded. Whoever has had a change keeps their row."""
