@@ -1,6 +1,6 @@
 """Exposing a model in the session's catalog."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpulse.sources.tables import StoredTable
 
@@ -30,6 +30,20 @@ def register(table: StoredTable, schema: str, name: str) -> None:
     """
     (folder,) = table.live_folders()
     files = folder.replace("`", "``")
-    table.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": schema})
-    quoted = ".".join(f"`{part.replace('`', '``')}`" for part in (*schema.split("."), name))
-    table.spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.`{files}`")
+    define_view(table.spark, f"{schema}.{name}", f"SELECT * FROM parquet.`{files}`")
+
+
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Define or replace the lasting view `<schema>.<view>`."""
+    ensure_schema(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS\n{query}")
+
+
+def ensure_schema(spark: SparkSession, name: str) -> None:
+    """Create the schema of `<schema>.<table>` unless it exists."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name.rpartition('.')[0])}")
+
+
+def quoted(name: str) -> str:
+    """A name of parts that are joined by dots, made safe to write into SQL."""
+    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
