@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.dates import first_days, month_start
-from ledgerpulse.operators import churn, engagement, profile, scoring
+from ledgerpulse.operators import churn, engagement, profile, scoring, spend
 from ledgerpulse.operators.totals import merge_totals
 from ledgerpulse.plans.customers import Customers
+from ledgerpulse.plans.models import KPI_FEATURES
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.sources.workspace import materialize, output_folder
@@ -21,6 +22,8 @@ from ledgerpulse.sources.workspace import materialize, output_folder
 SNAPSHOT = "snapshot_date"
 BY_SNAPSHOT = ("user_id", SNAPSHOT)
 
+_PLACE = ("ea_merchant_country", "is_international")
+
 
 class Snapshots:
     """The models' per-user inputs on each of `days`, which are first days of months."""
@@ -53,6 +56,24 @@ class Snapshots:
         users = self._spread(self.bank.users.withColumn("month", month))
         return profile.tenure(users, activity.withColumns(profile.activity_measures()), BY_SNAPSHOT)
 
+    def kpis(self) -> DataFrame:
+        """The `engagement_score_kpi` model on each day."""
+        monthly = self.customers.payments_by_country(month_start("created_date").alias("month"))
+        visits = merge_totals(monthly, {"month": F.min}, ["user_id", *_PLACE])
+        countries = (
+            self._spread(visits)
+            .groupBy(*BY_SNAPSHOT)
+            .agg(F.count("*").alias("paid_in"), F.count_if(spend.is_abroad()).alias("foreign"))
+        )
+        # Until a user has signed up, no country is their home.
+        foreign = F.nvl2("subscription_date", "foreign", "paid_in")
+        return (
+            engagement.engagement_features(self.behaviour(), self.tenure(), BY_SNAPSHOT)
+            .join(countries, list(BY_SNAPSHOT), "left")
+            .withColumn("nb_international_country", foreign)
+            .select(*BY_SNAPSHOT, *KPI_FEATURES)
+        )
+
 
 def churn_snapshots(snapshots: Snapshots) -> DataFrame:
     """Every user's churn status on each day, which serves as both as-of date and cutoff."""

@@ -21,6 +21,8 @@ SPLITTING = [
     "engagement_score_kpi",
     "monthly_churn_snapshots",
     "incremental_churners",
+    "nightly_refresh",
+    "feature_drift",
     "source_checks",
     "plan_history",
     "activation_funnel",
