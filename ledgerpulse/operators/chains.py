@@ -1,42 +1,94 @@
 """Absorbing Markov chains, given as rows of `origin`, `target` and the `chance` of that move."""
 
-import numpy as np
+import heapq
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerpulse.operators.skew import shuffle_partitions
+# The solver travels with its task, so that executors need not have the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def chances_without_each_state(moves: DataFrame, start: str, goal: str) -> DataFrame:
     """For each `state`: the chance of getting from `start` to `goal`, `with_it` and `without_it`.
 
-    Every walk must end at some state without moves. The states are dealt out over tasks, and a task
-    repeats the sparse moves until no chance changes any more. Its memory is that of the distinct
-    moves, however many events they were counted from.
+    Every walk must end at the goal or at another state without moves. One sparse elimination
+    answers for all states, in a time that does not depend on how long the walks are. Its task holds
+    the distinct moves, however many events they were counted from.
+    """
+    return moves.groupBy().applyInPandas(
+        lambda chain: _solve(chain, start, goal), "state string, with_it double, without_it double"
+    )
+
+
+def _eliminate(chain: pd.DataFrame, start: str, goal: str) -> Iterator[tuple]:
+    """Take out the states, least connected first and `start` last, leading their moves on.
+
+    For each, yields its chance of ever leaving, its chance of then winning at once, and the moves
+    from and to the states still left, all per departure. Nothing is subtracted, so a rare way out
+    of a loop loses no precision.
+    """
+    onward, inward = ({state: defaultdict(float) for state in chain.origin} for _ in range(2))
+    winning, ending = defaultdict(float), defaultdict(float)
+
+    def add(origin: str, target: str, chance: float) -> None:
+        if origin != target:
+            inward[target][origin] = onward[origin][target] = onward[origin][target] + chance
+
+    def priority(state: str) -> tuple:
+        return state == start, len(onward[state]) * len(inward[state]), state
+
+    for origin, target, chance in sorted(zip(chain.origin, chain.target, chain.chance)):
+        if target in onward:
+            add(origin, target, chance)
+        else:
+            ending[origin] += chance
+            winning[origin] += chance * (target == goal)
+
+    queue = sorted(map(priority, onward))
+    while queue:
+        *_, state = queued = heapq.heappop(queue)
+        if state not in onward or queued != priority(state):
+            continue
+        leaving = ending[state] + sum(onward[state].values())
+        targets = {target: chance / leaving for target, chance in onward.pop(state).items()}
+        origins = {origin: chance / leaving for origin, chance in inward.pop(state).items()}
+        for target in targets:
+            del inward[target][state]
+        for origin, share in origins.items():
+            chance = onward[origin].pop(state)
+            ending[origin] += share * ending[state]
+            winning[origin] += share * winning[state]
+            for target, further in targets.items():
+                add(origin, target, chance * further)
+        for neighbour in {*origins, *targets}:
+            heapq.heappush(queue, priority(neighbour))
+        yield state, leaving, winning[state] / leaving, targets, origins
+
+
+def _solve(chain: pd.DataFrame, start: str, goal: str) -> pd.DataFrame:
+    """Put the states back in reverse, with just the expected `visits` that each one needs.
+
+    A walk reaches a state with the chance visits[start, state] / visits[state, state]. Without the
+    state, the wins that would have followed from there are lost.
     """
-    tasks = shuffle_partitions(moves)
-
-    def solve(key: tuple, chain: pd.DataFrame) -> pd.DataFrame:
-        # Staying put only delays a walk, so the other moves share its chance.
-        chain = chain[chain.origin != chain.target]
-        numbers, states = pd.factorize(np.concatenate([[start, goal], chain.origin, chain.target]))
-        origins, targets = numbers[2:].reshape(2, -1)
-        chances = chain.chance.to_numpy() / np.bincount(origins, chain.chance)[origins]
-
-        def reaching(*closed: int) -> float:
-            known = np.zeros(len(states))
-            while True:
-                further = np.bincount(origins, chances * known[targets], len(states)).clip(max=1.0)
-                further[1], further[list(closed)] = 1.0, 0.0
-                if np.array_equal(further, known):
-                    return known[0]
-                known = further
-
-        own = np.argsort(states)[key[0] :: tasks]
-        without = np.fromiter(map(reaching, own), float)
-        return pd.DataFrame({"state": states[own], "with_it": reaching(), "without_it": without})
-
-    dealt = moves.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    by_task = dealt.repartition(tasks, "task").groupBy("task")
-    return by_task.applyInPandas(solve, "state string, with_it double, without_it double")
+    wins, from_start, visits = {}, {}, {}
+    for state, leaving, at_once, targets, origins in reversed(list(_eliminate(chain, start, goal))):
+        wins[state] = at_once + sum(share * wins[target] for target, share in targets.items())
+        entries = sum(from_start[origin] * share for origin, share in origins.items())
+        from_start[state] = entries + (state == start) / leaving
+        for origin in origins:
+            visits[state, origin] = sum(p * visits[via, origin] for via, p in targets.items())
+        for target in targets:
+            visits[target, state] = sum(visits[target, via] * p for via, p in origins.items())
+        returns = sum(share * visits[target, state] for target, share in targets.items())
+        visits[state, state] = 1 / leaving + returns
+
+    base = wins.get(start, 0.0)
+    lost = [from_start[state] / visits[state, state] * wins[state] for state in wins]
+    without = [max(base - share, 0.0) for share in lost]
+    return pd.DataFrame({"state": list(wins), "with_it": base, "without_it": without})

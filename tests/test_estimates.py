@@ -192,6 +192,18 @@ def test_one_method_solves_small_and_large_chains(spark, states):
     assert [chances[str(n)] for n in range(states)] == [approx((0.5, (1 - reached) / 2))] * states
 
 
+def test_a_rare_way_out_of_a_loop_is_solved_exactly(spark):
+    rare = 1e-12
+    moves = [("start", "a", 0.5), ("start", "won", 0.25), ("start", "dead end", 0.25)]
+    moves += [("a", "b", 1 - rare), ("a", "won", rare), ("b", "a", 1 - rare), ("b", "lost", rare)]
+    moves += [("dead end", "lost", 1.0)]
+    chain = small_table(spark, moves, "origin string, target string, chance double")
+    found = chains.chances_without_each_state(chain, "start", "won")
+    chances = by_key(found, "state", "with_it", "without_it")
+    assert chances["a"] == approx((0.5, 0.25), abs=1e-11) == chances["b"]
+    assert chances["dead end"][0] == chances["dead end"][1]
+
+
 def test_removal_effects_equal_walking_the_chain(spark, untidy_bank, as_if_huge):
     paths = journey_paths(untidy_tables())
     base = walk_chain(paths, None)
