@@ -15,7 +15,10 @@ def defined_names() -> list[str]:
     return sorted(_FILES)
 
 
-def sql_definition(name: str) -> str:
-    """One self-contained statement, with those that it builds on filled in."""
+def sql_definition(name: str, **given: str) -> str:
+    """One self-contained statement, with those that it builds on filled in, or else `given`."""
+    if name in given:
+        return given[name]
     template = Template(_FILES[name].read_text(encoding="utf-8"))
-    return template.substitute({part: sql_definition(part) for part in template.get_identifiers()})
+    parts = {part: sql_definition(part, **given) for part in template.get_identifiers()}
+    return template.substitute(parts)
