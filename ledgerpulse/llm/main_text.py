@@ -2,26 +2,28 @@
 
 An article has many characters per tag, and few of them in links. Every node gets such a density,
 and the sum of its children's. The node with the largest sum is the heart of the article. The least
-density on the path from it to the body is the threshold for its other parts along that path.
-What the page itself marks as a menu, advert or the like adds nothing to a sum, and is left out.
+density on the path from it to the body is the threshold that all other content must reach.
+
+What a page marks as furniture adds nothing to its parent's sum and is left out, unless the sums
+show that the article lies within it. A mere hint in a name never removes a dense block.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerpulse.llm.page_tree import HEADINGS, PROSE, Node, parse_page
+from ledgerpulse.llm.page_tree import HEADINGS, PROSE, Mark, Node, parse_page
 from ledgerpulse.llm.runtime import per_text
 
 # On a page with next to no links the formula would hardly tell long runs of text from short ones.
 MIN_PAGE_LINK_SHARE = 0.1
 # A block of several links with this share of its characters in them is a menu.
 MENU_LINK_SHARE = 0.7
-# A block with the page's title and this share of its text wraps the article, whatever its class.
-WRAPPER_TEXT_SHARE = 2 / 3
-# An unmarked block beside the article continues it if it has this share of the largest sum.
+# A block that is marked as furniture holds the article if its sum is this many times any other.
+OVERRULING_FACTOR = 4
+# A block outside the heart is content if it has this share of the heart's sum.
 CONTINUATION_SHARE = 0.5
 
 
@@ -36,78 +38,107 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(unlinked, base)
 
 
-def _path_to_body(node: Node) -> Iterator[Node]:
+def _path_to_body(node: Node | None) -> Iterator[Node]:
     while node is not None:
         yield node
         node = node.parent
 
 
-def _furniture(nodes: list[Node]) -> set[Node]:
-    """The nodes within menus and marked blocks, unless those are around the article."""
-    body = nodes[0]
-    landmarks = (n for n in nodes if n.tag == "main" or n.tag == "article" and n.has_title)
-    around = set(_path_to_body(max(landmarks, key=lambda node: node.chars, default=body)))
-    most = WRAPPER_TEXT_SHARE * (body.chars - body.link_chars)
-    found: set[Node] = set()
-    for node in nodes:
+class MeasuredPage:
+    """A page's nodes with their `density` and `sums`, its `heart` and the `threshold`."""
+
+    def __init__(self, html: str):
+        self.nodes = nodes = parse_page(html)
+        self.body = nodes[0]
+        link_share = max(self.body.link_chars / max(self.body.chars, 1), MIN_PAGE_LINK_SHARE)
+        self.density = {node: composite_density(node, link_share) for node in nodes}
+        self.sums = dict.fromkeys(nodes, 0.0)
+        for node in nodes[1:]:
+            if node.mark < Mark.NAMED:
+                self.sums[node.parent] += self.density[node]
+        self.heart = self._below_wrappers(self._largest_sum())
+        self.threshold = min(map(self.density.get, _path_to_body(self.heart)))
+
+    def content(self) -> list[Node]:
+        """The nodes of the article, in page order."""
+        path = list(_path_to_body(self.heart))
+        # A paragraph or list stands for the block around it.
+        whole = next(node for node in path if node.tag not in PROSE or node.tag == "td")
+        around = {part.parent: part for part in path[path.index(whole) : -1]}
+        on_path, chosen, searched = set(path), {whole}, set(around)
+        for node in self.nodes:
+            parent = node.parent
+            if parent in chosen:
+                if node in on_path or self._stays(node):
+                    chosen.add(node)
+            elif parent in searched and node not in on_path and node.mark < Mark.NAMED:
+                if parent in around and self._continues(around[parent], node):
+                    chosen.add(node)
+                elif not node.mark and self._is_dense(node):
+                    (chosen if self._is_large(node) and node.runs > 1 else searched).add(node)
+        return [node for node in self.nodes if node in chosen]
+
+    def _within(self, least: Mark) -> set[Node]:
+        marked: set[Node] = set()
+        for node in self.nodes:
+            if node.mark >= least or node.parent in marked:
+                marked.add(node)
+        return marked
+
+    def _best(self, nodes: Iterable[Node]) -> Node:
+        return max(nodes, key=self.sums.get, default=self.body)
+
+    def _largest_sum(self) -> Node:
+        """Furniture is in the running only if the rest of the page has no title."""
+        marked = self._within(Mark.NAMED)
+        unmarked = [node for node in reversed(self.nodes) if node.tag and node not in marked]
+        best = self._best(unmarked) if any(map(self.sums.get, unmarked)) else self.body
+        if any(node.tag == "h1" for node in unmarked):
+            return best
+        named = marked - self._within(Mark.DECLARED)
+        rival = self._best(node for node in reversed(self.nodes) if node in named and node.runs > 1)
+        return rival if self.sums[rival] > OVERRULING_FACTOR * self.sums[best] else best
+
+    def _below_wrappers(self, node: Node) -> Node:
+        """A wrapper outscores a short article by the scraps beside it, so step down to that."""
+        while not any(child.tag in ("", "p") and not child.mark for child in node.children):
+            blocks = (child for child in node.children if child.tag not in PROSE and child.runs > 1)
+            inner = self._best(child for child in blocks if child.mark < Mark.NAMED)
+            is_large = self.sums[inner] >= CONTINUATION_SHARE * self.sums[node]
+            if inner is self.body or not (is_large or inner.has_title and node is self.body):
+                break
+            node = inner
+        return node
+
+    def _is_dense(self, node: Node) -> bool:
+        return self.density[node] >= self.threshold
+
+    def _is_large(self, node: Node) -> bool:
+        return self.sums[node] >= CONTINUATION_SHARE * self.sums[self.heart]
+
+    def _stays(self, node: Node) -> bool:
+        """Whether a node within content is content too. A doubtful one must be dense."""
         is_menu = node.link_tags > 1 and node.link_chars >= MENU_LINK_SHARE * node.chars
-        is_menu = is_menu and node.tag not in ("", "p", *HEADINGS)
-        holds_most = node.chars - node.link_chars > most
-        wraps = holds_most and node.has_title and node.runs > 2 and node.tag != "header"
-        marked = node.is_furniture and not wraps or is_menu and not holds_most
-        if node.parent in found or marked and node not in around:
-            found.add(node)
-    return found
-
-
-def _within_wrappers(node: Node, sums: dict[Node, float]) -> Node:
-    """A wrapper outscores a short article by the scraps beside it, so step down to the article."""
-    while node.tag != "article":
-        children = [child for child in node.children if child in sums]
-        inner = [child for child in children if child.tag == "article" and child.has_title]
-        if not inner and not any(child.tag in ("", "p") for child in children):
-            large = (child for child in children if sums[child] >= CONTINUATION_SHARE * sums[node])
-            inner = [child for child in large if child.tag not in PROSE and child.runs > 1]
-        if not inner:
-            break
-        node = max(inner, key=sums.get)
-    return node
+        is_doubtful = node.mark or is_menu and node.tag not in ("", "p", *HEADINGS)
+        return node.mark < Mark.NAMED and (not is_doubtful or self._is_dense(node))
+
+    def _continues(self, part: Node, other: Node) -> bool:
+        """Whether a node is the title, or more of the text, of the content beside it."""
+        if part.parent.in_article:
+            return self._stays(other)
+        if other.has_title:
+            return not part.has_title and (part.parent is not self.body or other.tag == "h1")
+        is_prose = other.tag in PROSE - {"td", "tr"} and part.parent is not self.body
+        alike = (other.tag, other.classes) == (part.tag, part.classes)
+        is_series = alike and (bool(part.classes) or part.tag == "section")
+        has_paragraphs = any(child.tag == "p" for child in other.children) and not other.mark
+        belongs = is_prose or is_series or has_paragraphs and self._is_large(other)
+        return belongs and self._is_dense(other) or is_prose and other.tag in HEADINGS
 
 
 def main_text(html: str) -> str:
     """The article of one page: its blocks in page order, with single spaces in and between them."""
-    nodes = parse_page(html)
-    body, furniture = nodes[0], _furniture(nodes)
-    nodes = [node for node in nodes if node not in furniture]
-    link_share = max(body.link_chars / max(body.chars, 1), MIN_PAGE_LINK_SHARE)
-    density = {node: composite_density(node, link_share) for node in nodes}
-    sums = {node: sum(density.get(child, 0.0) for child in node.children) for node in nodes}
-
-    heart = _within_wrappers(max(reversed(nodes), key=sums.get), sums)
-    path = list(_path_to_body(heart))
-    threshold = min(density[node] for node in path)
-    # A paragraph or list stands for the block around it, and a part of an article for all of it.
-    whole = next(node for node in path if node.tag not in PROSE or node.tag == "td")
-    whole = next((node for node in path if node.tag == "article"), whole)
-
-    def continues(part: Node, other: Node) -> bool:
-        if other.has_title:
-            return not part.has_title and (part.parent is not body or other.tag == "h1")
-        alike = (other.tag, other.classes) == (part.tag, part.classes)
-        is_prose = other.tag in PROSE and part.parent is not body and other.tag not in ("td", "tr")
-        is_marked = bool(part.classes) or part.tag == "section"
-        is_large = sums[other] >= CONTINUATION_SHARE * sums[heart]
-        return density[other] >= threshold and (is_prose or alike and (is_marked or is_large))
-
-    chosen = {whole}
-    if whole.tag != "article":
-        for part in path[path.index(whole) : -1]:
-            beside = (other for other in part.parent.children if other is not part)
-            chosen.update(other for other in beside if other in sums and continues(part, other))
-    for node in nodes:
-        if node.parent in chosen:
-            chosen.add(node)
-    return " ".join(node.text for node in nodes if node.text and node in chosen)
+    return " ".join(node.text for node in MeasuredPage(html).content() if node.text)
 
 
 def _extract(pages: pa.Array) -> list[str]:

@@ -3,6 +3,8 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
+from enum import IntEnum
+from functools import lru_cache
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -31,7 +33,7 @@ _CLOSES = {
 }
 
 # The elements, roles, and words in a class or id, by which a page marks what is not its article.
-_FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
+_FURNITURE_TAGS = frozenset("nav menu header footer aside dialog".split())
 _FURNITURE_ROLES = frozenset(
     "navigation menu menubar banner contentinfo complementary search form dialog alertdialog "
     "alert".split()
@@ -42,10 +44,28 @@ _FURNITURE_WORDS = frozenset(
     "notice banner popup modal newsletter subscribe ad ads advert adverts advertisement promo "
     "sponsor sponsored comment comments reply replies".split()
 )
+# Words that say where a block is, whose it is or how it is laid out, but not what it holds.
+_LAYOUT_WORDS = frozenset(
+    "site page main primary secondary global top bottom left right inner outer inline user reader "
+    "post posts article articles entry area bar block body box button buttons container form item "
+    "items link links list message panel section signup slot text thread unit wrap wrapper".split()
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Mark(IntEnum):
+    """How firmly a page says that a block is furniture."""
+
+    NONE = 0
+    # One word among others in its names, as in "post has-comments".
+    HINTED = 1
+    # A whole name, as in "comment-list"; or it is a form, or lies beside the page's article.
+    NAMED = 2
+    # Its element or role.
+    DECLARED = 3
+
+
 @dataclass(slots=True, eq=False)
 class Node:
     """A block element, or with an empty `tag` a run of text and inline elements."""
@@ -53,7 +73,8 @@ class Node:
     tag: str
     parent: "Node | None" = field(default=None, repr=False)
     classes: str = ""
-    is_furniture: bool = False
+    mark: Mark = Mark.NONE
+    in_article: bool = False
     children: list["Node"] = field(default_factory=list, repr=False)
     text: str = ""
     # Totals over the subtree.
@@ -80,9 +101,21 @@ def parse_page(html: str) -> list[Node]:
         parent.link_tags += node.link_tags
         parent.runs += node.runs
         parent.has_title |= node.has_title
+    _heed_landmark(reader.nodes)
     return reader.nodes
 
 
+def _heed_landmark(nodes: list[Node]) -> None:
+    """No block around the page's main element or titled article is furniture, but any beside is."""
+    landmarks = [n for n in nodes if n.tag == "main" or n.tag == "article" and n.has_title]
+    node = max((n for n in landmarks if n.runs > 1), key=lambda n: n.chars, default=nodes[0])
+    is_whole = node.has_title
+    while node.parent:
+        for other in node.parent.children if is_whole else ():
+            other.mark = max(other.mark, Mark.NAMED)
+        node.mark, node = Mark.NONE, node.parent
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -91,13 +124,17 @@ class _Reader(HTMLParser):
         self._open: list[tuple[str, Node | None]] = [("body", self.nodes[0])]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
-        self._link_chars = self._link_tags = 0
+        self._link_chars = self._link_tags = self._inline_tags = 0
+        # The depth of the outermost open inline element that is named as furniture.
+        self._named_from: int | None = None
+        self._has_prose = False
         self._run_parent = self.nodes[0]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in _VOID:
+            self._inline_tags += tag not in ("base", "link", "meta") and bool(self._open[-1][1])
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
@@ -105,18 +142,21 @@ class _Reader(HTMLParser):
             self._close_implied(("p",), ("button", "template", "noscript", "object"))
             self._close_implied(*_CLOSES.get(tag, ((), ())))
         attributes = {name: value or "" for name, value in attrs}
-        block, is_furniture = self._open[-1][1], self._is_furniture(tag, attributes)
+        block, mark = self._open[-1][1], self._mark(tag, attributes)
         if block is None or tag in _UNSEEN or _is_hidden(attributes):
             block = None
         elif tag in _BLOCKS:
             self.end_run()
             kind = "main" if attributes.get("role") == "main" else tag
-            block = self._add(Node(kind, block, attributes.get("class", ""), is_furniture))
+            in_article = block.in_article or tag == "article"
+            block = self._add(Node(kind, block, attributes.get("class", ""), mark, in_article))
             block.has_title = tag == "h1"
-        elif is_furniture and not self._depths["pre"] and not self._depths["code"]:
-            block = None
-        elif tag == "a":
-            self._link_tags += 1
+        else:
+            self._inline_tags += 1
+            self._link_tags += tag == "a"
+            is_named = mark >= Mark.NAMED and not self._depth("pre", "code", "h1")
+            if is_named and self._named_from is None:
+                self._named_from = len(self._open)
         name = "h1" if tag in HEADINGS else tag
         self._depths[name].append(len(self._open))
         self._open.append((name, block))
@@ -134,16 +174,23 @@ class _Reader(HTMLParser):
         if block is not None:
             self._run_parent = block
             self._parts.append(data)
+            self._has_prose |= self._named_from is None and not data.isspace()
             if self._depths["a"]:
                 self._link_chars += len(data.strip())
 
     def end_run(self) -> None:
-        """Make a node of the text that was read since the last block started or ended."""
+        """Make a node of the text that was read since the last block started or ended.
+
+        Inline elements make it furniture only if they hold all of it, and never cut a sentence.
+        """
         if text := " ".join("".join(self._parts).split()):
             run = self._add(Node("", self._run_parent, text=text, chars=len(text), runs=1))
+            run.mark = Mark.NONE if self._has_prose else Mark.NAMED
             run.link_chars = min(self._link_chars, len(text))
-            run.tags = run.link_tags = max(self._link_tags, self._link_chars > 0)
-        self._parts, self._link_chars, self._link_tags = [], 0, 0
+            run.link_tags = max(self._link_tags, self._link_chars > 0)
+            run.tags = max(self._inline_tags, run.link_tags)
+        self._parts, self._has_prose = [], False
+        self._link_chars = self._link_tags = self._inline_tags = 0
 
     def _add(self, node: Node) -> Node:
         node.parent.children.append(node)
@@ -163,18 +210,28 @@ class _Reader(HTMLParser):
             self._depths[tag].pop()
             if tag in _BLOCKS and block is not None:
                 self.end_run()
-
-    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        marks = {tag} & _FURNITURE_TAGS
-        if attributes:
-            # A heading's id is made from its wording.
-            names = attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", "")
-            words = map(str.lower, _NAME_WORD.findall(" ".join(names)))
-            marks |= _FURNITURE_WORDS.intersection(words)
-            marks |= _FURNITURE_ROLES.intersection(attributes.get("role", "").lower().split())
-        if self._depths["article"]:
-            marks.discard("header")
-        return bool(marks)
+        if self._named_from is not None and depth <= self._named_from:
+            self._named_from = None
+
+    def _mark(self, tag: str, attributes: dict[str, str]) -> Mark:
+        # An article's own header holds its title.
+        excused = "header" if self._depths["article"] else ""
+        roles = attributes.get("role", "").lower().split()
+        if tag in _FURNITURE_TAGS and tag != excused or not _FURNITURE_ROLES.isdisjoint(roles):
+            return Mark.DECLARED
+        # A heading's id is made from its wording.
+        names = attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", "")
+        return Mark.NAMED if tag == "form" else _mark_of_names(" ".join(names), excused)
+
+
+@lru_cache(4096)
+def _mark_of_names(names: str, excused: str) -> Mark:
+    mark = Mark.NONE
+    for name in names.split():
+        words = set(map(str.lower, _NAME_WORD.findall(name))) - _LAYOUT_WORDS - {excused}
+        if words & _FURNITURE_WORDS:
+            mark = max(mark, Mark.NAMED if words <= _FURNITURE_WORDS else Mark.HINTED)
+    return mark
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

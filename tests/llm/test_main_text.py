@@ -1,11 +1,15 @@
 """The pages in this file, with their notices and reader comments, are made up for the tests."""
 
 import html
+import math
+import random
 import re
+from xml.etree import ElementTree
 
+import pyarrow.parquet as pq
 import pytest
 
-from ledgerpulse.llm.main_text import extract_main_text, main_text
+from ledgerpulse.llm.main_text import MeasuredPage, extract_main_text, main_text
 from ledgerpulse.llm.queries import page_text, read_table
 from ledgerpulse.sources.workspace import small_table
 from tests.llm.corpora import Writer, with_clashing_columns
@@ -60,6 +64,81 @@ def test_blocks_references_and_broken_markup(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<article class="post category-social">',
+        '<main><article class="post has-comments">',
+        '<div class="content no-sidebar">',
+        '<div class="widget">',
+        "<form>",
+    ],
+)
+def test_no_name_removes_the_densest_subtree(opening):
+    page = f"<ul>{LINKS}</ul><div>Welcome</div>{opening}<h2>Title</h2>{PARAGRAPHS}"
+    assert main_text(page) == f"Title {FIRST} {SECOND} {THIRD}"
+
+
+def test_a_hinted_block_stays_if_it_is_dense_and_sentences_stay_whole():
+    page = f"""<article>{STORY}<section id="related-work"><h2>Related work</h2><p>{CHATTER * 2}
+        </section><div class="share-this">Share</div><p>See <a class="related-link">this</a> too.
+        <p><span class=ad>Buy <b>now</b></span></article>"""
+    assert main_text(page) == f"{main_text(STORY)} Related work {CHATTER * 2} See this too."
+
+
+def test_content_far_from_the_heart_is_found_by_the_threshold():
+    sparse = "".join(f"<p>{word}" for word in CHATTER.split() * 2)
+    page = f"""<div><div>{STORY}</div></div><section><div><p>{CHATTER}<p>{FIRST}</div></section>"""
+    assert main_text(page) == f"{main_text(STORY)} {CHATTER} {FIRST}"
+    assert main_text(f"<div>{STORY * 2}</div><section>{sparse}</section>") == main_text(STORY * 2)
+
+
+def plain_density(element: ElementTree.Element, page: ElementTree.Element) -> float:
+    """The published formula, straight from a parsed tree."""
+
+    def counts(root: ElementTree.Element) -> tuple[int, int]:
+        return len("".join(root.itertext())), sum(len(link.text) for link in root.iter("a"))
+
+    (chars, linked), (page_chars, page_linked) = counts(element), counts(page)
+    tags, links = len(list(element.iter())) - 1 or 1, len(list(element.iter("a"))) or 1
+    share = max(page_linked / page_chars, 0.1)
+    base = math.log(chars / (chars - linked or 1) * linked + share * chars + math.e)
+    return chars / tags * math.log(chars / (linked or 1) * tags / links) / math.log(base)
+
+
+def random_block(draw: random.Random, depth: int) -> str:
+    def paragraph() -> str:
+        inline = (f"<{tag}>{'y' * draw.randint(1, 30)}</{tag}>" for tag in draw.choices("ab", k=3))
+        return f"<p>{'x' * draw.randint(1, 400)}{''.join(inline) * draw.randrange(2)}</p>"
+
+    inner = [random_block(draw, depth - 1) for _ in range(draw.randint(0, depth))]
+    return f"<div>{''.join(inner + [paragraph() for _ in range(draw.randint(2, 4))])}</div>"
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_densities_sums_heart_and_threshold_equal_the_plain_formula(seed):
+    markup = random_block(random.Random(seed), 3)
+    root, page = ElementTree.fromstring(f"<body>{markup}</body>"), MeasuredPage(markup)
+    elements = [element for element in root.iter() if element.tag not in ("a", "b")]
+    blocks = [node for node in page.nodes if node.tag]
+    density = {element: plain_density(element, root) for element in elements}
+    assert [page.density[node] for node in blocks] == pytest.approx(list(density.values()))
+
+    sums = {div: sum(map(density.get, div)) for div in root.iter("div")}
+    found = [page.sums[node] for node in blocks if node.tag == "div"]
+    assert found == pytest.approx(list(sums.values()))
+    heart = max(sums, key=sums.get)
+    assert blocks.index(page.heart) == elements.index(heart)
+    path = [element for element in elements if heart in element.iter()]
+    assert page.threshold == pytest.approx(min(map(density.get, path)))
+
+
+def test_density_alone_finds_the_articles_of_the_sample_pages():
+    pages = pq.read_table(f"{sample_folder('sf0.1')}/pages.parquet")["html"].to_pylist()
+    bare = (re.sub(r"<(/?)(nav|article|footer|div)\b[^>]*>", r"<\1div>", page) for page in pages)
+    assert list(map(main_text, bare)) == list(map(main_text, pages))
+
+
 def test_very_deep_and_very_long_pages():
     assert main_text("<div><span>" * 20_000 + "deep") == "deep"
     assert main_text(f"<article>{f'<p><b>{FIRST}' * 20_000}") == " ".join([FIRST] * 20_000)
