@@ -90,10 +90,13 @@ def secret_scan(spark: SparkSession, source: str, output: str | None = None) ->
 def token_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The documents, bytes and tokens of each source and language, for each tokenizer version.
 
-    Run again with the same `output`, it applies only the inserts, deletes and revisions since.
+    Run again with the same `output`, it applies only the inserts, deletes and revisions since. A
+    tokenizer whose file has changed is counted anew, and its old version retired.
     """
     vocabularies = [Vocabulary.named(file) for file in COUNTING_VOCABULARIES]
     ledger = TokenLedger(spark, output_folder(spark, output, "token_counts"), vocabularies)
+    if ledger.outdated:
+        ledger.retire(ledger.next_batch, ledger.outdated)
     ledger.sync(ledger.next_batch, read_table(spark, source, "documents"))
     return ledger.totals()
 

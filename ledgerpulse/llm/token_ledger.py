@@ -5,7 +5,7 @@ one both. Totals are sums, so a batch adds its entries to them: only new and cha
 tokenized, and a deleted text is not needed to take its count out again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpulse.llm.runtime import per_text
+from ledgerpulse.llm.runtime import per_text, settle, settle_counting
 from ledgerpulse.llm.vocabularies import Vocabulary
 from ledgerpulse.operators.joins import union_all
 from ledgerpulse.sources.tables import StoredTable
@@ -37,12 +37,20 @@ def _document() -> Column:
     return fields.cast(_DOCUMENT).alias("document")
 
 
+class TokenizerMismatchError(ValueError):
+    """A batch would leave the totals of some tokenizer version incomplete."""
+
+
 class TokenLedger:
     """The tables `entries` and `totals` in `folder`, which one job writes at a time.
 
     Batches have rising numbers. One that is already committed changes nothing, so a stopped job or
     a stream's `foreachBatch` can send it again.
 
+    Every version in the totals has counted every document. A new one is backfilled by a `sync`, and
+    until then `apply` refuses it. One that is no longer among the `vocabularies` cannot be kept
+    current, so both refuse to go on until it has been `retire`d.
+
     Documents have `doc_id`, `text`, `source` and `lang`; other columns are not read. A null text is
     an empty one, a null source or language is a group, and a null id is an id like any other. Rows
     that are equal in all four count once; rows that only share an id all count, and are replaced
@@ -60,6 +68,18 @@ class TokenLedger:
         """The number after that of the last batch."""
         return self._entries.notes.get("batch", -1) + 1
 
+    @property
+    def versions(self) -> list[str]:
+        """The tokenizer versions that are being counted."""
+        if "versions" in self._entries.notes or not self._entries.version:
+            return self._entries.notes.get("versions", [])
+        return sorted(name for (name,) in self._live().select("tokenizer").distinct().collect())
+
+    @property
+    def outdated(self) -> list[str]:
+        """Those of the `versions` that this ledger was not given a vocabulary for."""
+        return [version for version in self.versions if version not in self._vocabularies]
+
     def entries(self) -> DataFrame:
         """Every signed change: `document`, `tokenizer`, `n_tokens`, `sign` and `batch`."""
         return self._entries.read(or_like=small_table(self.spark, [], _ENTRY))
@@ -70,6 +90,9 @@ class TokenLedger:
 
     def apply(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Delete the `doc_id`s of `deletes`, then insert or revise the documents of `upserts`."""
+        new = sorted(self._vocabularies.keys() - self.versions)
+        if new and self._entries.version and not self._entries.has_batch(batch):
+            raise TokenizerMismatchError(f"{new} have not counted the corpus yet; sync it first")
         named = union_all(rows.select("doc_id") for rows in (upserts, deletes) if rows is not None)
         is_named = F.col("document.doc_id").eqNullSafe(F.col("doc_id"))
         self._commit(batch, upserts, self._live().join(named.distinct(), is_named, "left_semi"))
@@ -78,6 +101,14 @@ class TokenLedger:
         """Make `docs` the whole corpus, by the changes that lead there from the present one."""
         self._commit(batch, docs, self._live())
 
+    def retire(self, batch: int, versions: Sequence[str]) -> None:
+        """Stop counting these tokenizer versions, and take all their counts out of the totals."""
+        if not self._entries.has_batch(batch):
+            theirs = self._live().where(F.col("tokenizer").isin(*versions))
+            staying = [version for version in self.versions if version not in versions]
+            self._log(batch, [theirs.withColumn("sign", F.lit(-1))], staying)
+        self._add_to_totals()
+
     def compact(self) -> None:
         """Rewrite the entries without those that cancel out."""
         self._add_to_totals()
@@ -91,22 +122,35 @@ class TokenLedger:
     def _commit(self, batch: int, docs: DataFrame, replaced: DataFrame) -> None:
         """Put `docs` in the place of the `replaced` entries; what is in both stays as it is."""
         if not self._entries.has_batch(batch):
-            texts = docs.select(_document(), "text")
-            gone = replaced.join(texts.select("document"), "document", "left_anti")
-            changes = [gone.withColumn("sign", F.lit(-1))]
-            for version, vocabulary in self._vocabularies.items():
-                counted = replaced.where(F.col("tokenizer") == version).select("document")
-                fresh = texts.join(counted, "document", "left_anti").select(
-                    "document",
-                    F.lit(version).alias("tokenizer"),
-                    per_text(partial(_count, vocabulary), "long", "text").alias("n_tokens"),
-                    F.lit(1).alias("sign"),
-                )
-                changes.append(fresh.distinct())
-            entries = union_all(changes).withColumn("batch", F.lit(batch).cast("long"))
-            self._entries.append(entries, batch=batch)
+            if self.outdated:
+                raise TokenizerMismatchError(f"{self.outdated} cannot be kept current; retire them")
+            changes = self._changes(docs.select(_document(), "text"), replaced)
+            self._log(batch, list(changes), sorted(self._vocabularies))
         self._add_to_totals()
 
+    def _changes(self, texts: DataFrame, replaced: DataFrame) -> Iterator[DataFrame]:
+        """Compare documents by digests, and fetch only changed texts, once for all versions."""
+        counted = self.versions
+        for version in sorted(self._vocabularies.keys() - counted):
+            yield self._counted(texts, [version])
+        present = settle(texts.select("document")) if counted else texts.select("document")
+        yield replaced.join(present, "document", "left_anti").withColumn("sign", F.lit(-1))
+        if counted:
+            unseen, count = settle_counting(present.subtract(replaced.select("document")))
+            if count:
+                yield self._counted(texts.join(unseen, "document", "left_semi"), counted)
+
+    def _counted(self, texts: DataFrame, versions: Sequence[str]) -> DataFrame:
+        counters = {version: partial(_count, self._vocabularies[version]) for version in versions}
+        counts = (per_text(count, "long", "text").alias(name) for name, count in counters.items())
+        wide = texts.select("document", *counts)
+        entries = wide.unpivot("document", None, "tokenizer", "n_tokens")
+        return entries.distinct().withColumn("sign", F.lit(1))
+
+    def _log(self, batch: int, changes: Sequence[DataFrame], versions: Sequence[str]) -> None:
+        entries = union_all(changes).withColumn("batch", F.lit(batch).cast("long"))
+        self._entries.append(entries, batch=batch, versions=versions)
+
     def _add_to_totals(self) -> None:
         """Add the batches that the totals lack, including one whose job stopped before this."""
         added, last = self._totals.notes.get("batch", -1), self.next_batch - 1

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerpulse.llm.queries import COUNTING_VOCABULARIES, read_table, token_counts
-from ledgerpulse.llm.token_ledger import TokenLedger
+from ledgerpulse.llm.token_ledger import TokenizerMismatchError, TokenLedger
 from ledgerpulse.llm.vocabularies import Vocabulary
 from ledgerpulse.sources.workspace import small_table
 from tests.llm.corpora import ODD_TEXTS, Writer, with_clashing_columns
@@ -64,6 +64,33 @@ def test_changes_replays_and_a_crash_leave_the_totals_of_a_recount(
     assert by_group(ledger().totals()) == recount(last, COUNTING_VOCABULARIES)
 
 
+def test_a_tokenizer_is_backfilled_and_retired_so_that_all_totals_stay_whole(
+    spark, tmp_path, monkeypatch
+):
+    def ledger(*files: str) -> TokenLedger:
+        return TokenLedger(spark, str(tmp_path), [Vocabulary.named(file) for file in files])
+
+    old, new = COUNTING_VOCABULARIES
+    rows = [(n, Writer(n).prose(20), "en", "web") for n in range(10)]
+    revised = [(n, "revised", "en", "web") for n in range(3)]
+    corpus, revisions = (small_table(spark, part, COLUMNS).coalesce(1) for part in (rows, revised))
+    ledger(old).sync(0, corpus)
+    with pytest.raises(TokenizerMismatchError, match="sync it first"):
+        ledger(old, new).apply(1, revisions)
+    with pytest.raises(TokenizerMismatchError, match="retire"):
+        ledger(new).sync(1, corpus)
+
+    ledger(old, new).sync(1, corpus)
+    ledger(old, new).apply(2, revisions)
+    assert by_group(ledger().totals()) == recount(revised + rows[3:], (old, new))
+    for _ in range(2):
+        ledger(new).retire(3, [Vocabulary.named(old).version])
+
+    monkeypatch.setattr(TokenLedger, "_counted", lambda *_: pytest.fail("a text was fetched"))
+    ledger(new).sync(4, small_table(spark, revised + rows[3:], COLUMNS))
+    assert by_group(ledger().totals()) == recount(revised + rows[3:], (new,))
+
+
 def test_the_sample_corpus_counts_once_however_often_it_is_synced(spark, tmp_path):
     folder = sample_folder("sf0.001")
     rows = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
