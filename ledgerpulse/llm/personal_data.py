@@ -42,7 +42,7 @@ _DOTTED = re.compile(r"[0-9]+((?:\.[0-9]+){3})?")
 _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _INTERNATIONAL = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IPV6_REST = re.compile(r"[0-9a-f:]*")
-_LOGIN = re.compile(r"[^\s/:@]{1,64}:[^\s/@]{1,128}(?=@[a-z0-9\[])")
+_LOGIN = re.compile(r"[^\s/:@]++:[^\s/@]++(?=@[a-z0-9\[])")
 _HOUSE_AND_NAME = re.compile(r"(?<![\w.,+-])[0-9]{1,5}[a-z]?(?: [^\W\d_]{2,20}){1,3}$")
 _LONGEST_HOUSE_AND_NAME = 70
 # Articles, prepositions and the like: they make a phrase, as in "3 cars on the road", not a name.

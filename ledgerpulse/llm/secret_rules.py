@@ -55,7 +55,7 @@ RULES = (
     Rule("google_key", r"\bAIza[\w-]{35}"),
     Rule("web_token", r"\beyJ[\w-]{8,1000}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("bearer", r"\bBearer [\w.~+/-]{20,}=*"),
-    Rule("url_password", r"://[^\s/:@]{1,64}:[^\s/@]{4,128}@"),
+    Rule("url_password", r"://[^\s/:@]+:[^\s/@]{4,}@"),
 )
 
 

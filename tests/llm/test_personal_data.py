@@ -58,6 +58,7 @@ def test_expanding_anchors_finds_what_the_patterns_find(text):
         ("write to jo [at] example [dot] org", {"spelt_email": "jo [at] example [dot] org"}),
         ("from 2001:DB8::8a2e:1 at 12:30:45, std::abc::def", {"ipv6": "2001:DB8::8a2e:1"}),
         ("ftp://jo:letmein@host/ and http://host:80/a@b", {"url_login": "jo:letmein"}),
+        (f"ftp://jo:{'x' * 200}@host/", {"url_login": f"jo:{'x' * 200}"}),
         ("Tel.: (020) 7946 0018, hotel 12345678", {"local_phone": "(020) 7946 0018"}),
         ("at 12b Old Mill Road, 3 on average", {"street_address": "12b Old Mill Road"}),
         ("IBAN: GB82 WEST 1234 5698 7654 32.", {"iban": "GB82 WEST 1234 5698 7654 32"}),

@@ -111,3 +111,10 @@ def test_the_sample_corpus_has_the_plain_spans_and_no_others(spark):
         digest = hashlib.sha256(listed(spans).encode()).hexdigest()
         assert list(row.values())[1:] == [*counts, digest, listed(spans)]
     assert not texts
+
+
+def test_a_url_password_of_any_length_is_found():
+    text = f"https://{'u' * 100}:{'x' * 2000}@host"
+    wanted = pa.array([[rule.version for rule in RULES]])
+    [[(version, *span)]] = apply_rules(RULES, pa.array([text]), wanted)
+    assert version.startswith("url_password") and span == [5, len(text) - 4]
