@@ -121,11 +121,12 @@ class Manifest:
 
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         """Proofs grow from the root down, and reach their full size only after the last join."""
-        subroots = self._tables.read("subroots")
-        start = {"position": F.lit(0).cast("long"), "proof": F.array().cast(_PROOF)}
-        top = subroots.where("position = 0").select(F.lit("").alias("group")).withColumns(start)
+        subroots, no_steps = self._tables.read("subroots"), F.array().cast(_PROOF)
+        top = self._tables.read(f"{_ACROSS}/{self._tables.notes['heights'][_ACROSS]}")
+        top = top.select("group", "position", no_steps.alias("proof"))
         above = self._children(self._lowest_parents(_ACROSS, top))
         groups = subroots.join(above.select("position", F.col("proof").alias("above")), "position")
+        start = {"position": F.lit(0).cast("long"), "proof": no_steps}
         groups = groups.withColumnRenamed("digest", "subroot").withColumns(start)
 
         parents = self._lowest_parents(_WITHIN, groups).drop("group", "position")
