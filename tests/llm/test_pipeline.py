@@ -19,9 +19,9 @@ def write_corpus(spark, folder, rows: list[tuple], items: list[tuple]) -> list[s
         {"lang": unknown, "source": unknown, "n_chars": F.length("text").cast("long")}
     )
     docs = with_clashing_columns(docs, "kept", "contaminated", "spans", "length")
-    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.write.parquet(f"{folder}/documents.parquet", "append")
     benchmark = small_table(spark, items, "item_id long, text string")
-    benchmark.write.parquet(f"{folder}/benchmark.parquet")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet", "append")
     return docs.columns
 
 
@@ -57,6 +57,10 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, cra
     assert ids == [*whole_text_encoder(PACKING_VOCABULARY)(clean), 0]
 
 
-def test_an_empty_corpus(spark, tmp_path):
+def test_an_empty_corpus_that_then_grows(spark, tmp_path):
+    source, output = str(tmp_path), f"{tmp_path}/stages"
     write_corpus(spark, tmp_path, [], [])
-    assert not records(corpus_pipeline.run(spark, str(tmp_path)))
+    assert not records(corpus_pipeline.run(spark, source, output))
+    write_corpus(spark, tmp_path, [(1, Writer(12).prose(300))], [])
+    assert [row.doc_id for row in corpus_pipeline.run(spark, source, output).collect()] == [1]
+    assert StoredTable(spark, f"{output}/secret_ledger").read().count() == 1
