@@ -4,6 +4,7 @@ from itertools import combinations
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ledgerpulse.definitions import sql_definition
 from ledgerpulse.llm import near_duplicates, queries
@@ -35,9 +36,11 @@ def as_defined(name: str, folder: str) -> pa.Table:
         return connection.sql(sql_definition(name)).to_arrow_table()
 
 
+@pytest.mark.parametrize("broadcast_seats", [0, near_duplicates.BROADCAST_SEATS])
 def test_groups_match_all_pairs_with_hot_lists_chains_and_borderline_links(
-    spark, as_if_huge, monkeypatch
+    spark, as_if_huge, monkeypatch, broadcast_seats
 ):
+    monkeypatch.setattr(near_duplicates, "BROADCAST_SEATS", broadcast_seats)
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
     writer = Writer(3)
     crowd, loose, passage, chain = (writer.prose(100) for _ in range(4))

@@ -1,10 +1,12 @@
 import re
+import struct
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ledgerpulse.llm.queries import read_table, shuffled_shards
@@ -25,6 +27,34 @@ def test_the_permutation_is_a_bijection_with_an_inverse(spark, size):
         assert abs(np.corrcoef(places[1:], places[:-1])[0, 1]) < 0.05
 
 
+def plain_place(number: int, size: int, width: int, seed: int) -> int:
+    def shift(half: int, round_number: int) -> int:
+        state = 42
+        for part in map(struct.pack, ("<i", "<i", "<q"), (seed, round_number, half)):
+            state = xxhash.xxh64_intdigest(part, state)
+        return state - (state >> 63 << 64)
+
+    row, column = divmod(number, width)
+    for step in range(3):
+        row = (row + shift(column, 2 * step)) % -(-size // width)
+        column = (column + shift(row, 2 * step + 1)) % width
+    cell = row * width + column
+    return cell if cell < size else plain_place(cell, size, width, seed)
+
+
+def test_the_shuffle_is_that_of_a_plain_feistel_network(spark):
+    places = spark.range(1000, numPartitions=1).select(Permutation(1000, 5).place(F.col("id")))
+    assert [place for (place,) in places.collect()] == [
+        plain_place(number, 1000, 32, 5) for number in range(1000)
+    ]
+
+
+def test_a_null_text_is_reported_like_an_empty_one(spark, tmp_path):
+    documents(spark, [(1, None), (2, ""), (3, "é")]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_key(shuffled_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32")
+    assert found == {1: (16, 0), 2: (16, 0), 3: (18, zlib.crc32("é".encode()))}
+
+
 def test_numbers_beyond_32_bits(spark):
     permutation = Permutation(40_000_000_001)
     last = spark.range(permutation.size - 100, permutation.size, numPartitions=1)
