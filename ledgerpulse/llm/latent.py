@@ -6,7 +6,7 @@ executors; only matrices of a fixed size, terms by rank, come back.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +77,19 @@ class Passages:
         first = self.first_stride[chosen]
         return np.hstack([self.strides[first], self.strides[first + 1]])
 
+    def sketches(self, bits: int, margin: int = 0) -> np.ndarray:
+        """A row of so many bits for each passage, in which each of its terms has set one.
+
+        So have those of `margin` strides on either side. A bit that is clear proves a term absent.
+        """
+        stride, place = np.nonzero(self.strides)
+        bit = self.strides[stride, place] % (bits - 1)
+        words = np.zeros((len(self.strides) + 2 * margin, bits // 64), np.int64)
+        at = (stride + margin) * words.shape[1] + (bit >> 6)
+        np.bitwise_or.at(words.ravel(), at, np.int64(1) << (bit & 63))
+        near = (words[self.first_stride + step] for step in range(2 + 2 * margin))
+        return reduce(np.bitwise_or, near).view(np.uint64)
+
     def add_up(self, per_stride: np.ndarray) -> np.ndarray:
         """The sum of each passage's two values."""
         return per_stride[self.first_stride] + per_stride[self.first_stride + 1]
@@ -99,7 +112,7 @@ class LatentSpace:
 
     Attributes:
         idf: The weight of every term.
-        row_of: Each term's row of `vectors`; row 0, all zeros, if it is not in the vocabulary.
+        row_of: Each term's row of `vectors`; row 0, all zeros, if no fitted passage has it.
         vectors: The singular vectors' entries, times the terms' weights.
     """
 
@@ -148,14 +161,17 @@ def fit_space(passages: DataFrame, idf: np.ndarray, rank: int, max_terms: int) -
     """The leading right singular vectors of the passages' TF-IDF rows.
 
     `passages` has `terms`, and a `weight` that is each row's squared length. It is read several
-    times. The vocabulary is the `max_terms` terms that carry most weight.
+    times. Every term of theirs gets one of `max_terms` rows. If those are too few, the terms that
+    carry most weight keep half of the rows to themselves, and the others share the rest.
     """
     spread = passages.select(F.explode("terms").alias("term"), "weight").where("term > 0")
-    heaviest = spread.groupBy("term").agg(F.round(F.sum("weight"), 6).alias("weight"))
-    top = heaviest.orderBy(F.desc("weight"), "term").limit(max_terms).select("term").toArrow()
-    vocabulary = np.append(0, top["term"].to_numpy())
+    weights = spread.groupBy("term").agg(F.round(F.sum("weight"), 6).alias("weight")).toArrow()
+    terms = weights.sort_by([("weight", "descending"), ("term", "ascending")])["term"].to_numpy()
+    places, own = np.arange(len(terms)), max_terms // 2
     row_of = np.zeros(TERMS, np.intp)
-    row_of[vocabulary] = np.arange(len(vocabulary))
+    row_of[terms] = rows = 1 + np.minimum(places, own + (places - own) % (max_terms - own))
+    row_idf = np.bincount(rows, idf[terms], 1) / np.maximum(np.bincount(rows, minlength=1), 1)
+    idf = np.where(row_of > 0, row_idf[row_of], idf).astype(np.float32)
 
     def gram_times(basis: np.ndarray) -> np.ndarray:
         shared = passages.sparkSession.sparkContext.broadcast((idf, row_of, basis))
@@ -164,13 +180,14 @@ def fit_space(passages: DataFrame, idf: np.ndarray, rank: int, max_terms: int) -
         finally:
             shared.destroy()
 
-    shape = len(vocabulary), min(rank + _OVERSAMPLING, len(vocabulary))
+    shape = len(row_idf), min(rank + _OVERSAMPLING, len(row_idf))
     product = gram_times(np.random.default_rng(0).standard_normal(shape, np.float32))
     for _ in range(_POWER_STEPS):
         basis = np.linalg.qr(product).Q
         product = gram_times(basis)
     rotation = np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank]
-    return LatentSpace(idf, row_of, np.linalg.qr(product @ rotation).Q * idf[vocabulary, None])
+    vectors = np.linalg.qr(product @ rotation).Q * row_idf[:, None].astype(np.float32)
+    return LatentSpace(idf, row_of, vectors)
 
 
 def _add_gram_product(shared: Broadcast, product: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -179,13 +196,11 @@ def _add_gram_product(shared: Broadcast, product: np.ndarray, batch: pa.RecordBa
     for first in range(0, len(batch), _ROWS_IN_CACHE):
         part = batch.slice(first, _ROWS_IN_CACHE)
         terms = part["terms"].flatten().to_numpy()
-        used, columns = np.unique(terms, return_inverse=True)
+        used, columns = np.unique(row_of[terms], return_inverse=True)
         rows = np.zeros((len(part), len(used)), np.float32)
         np.add.at(rows, (np.arange(len(terms)) // PASSAGE_WORDS, columns), idf[terms])
         rows *= (np.sqrt(part["weight"].to_numpy()) / np.linalg.norm(rows, axis=1))[:, None]
-        known = row_of[used] > 0
-        rows, places = rows[:, known], row_of[used[known]]
-        product[places] += rows.T @ (rows @ basis[places])
+        product[used] += rows.T @ (rows @ basis[used])
 
 
 def _sum_over(

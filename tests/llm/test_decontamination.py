@@ -98,6 +98,46 @@ def test_quotes_paraphrases_and_answers_among_odd_rows(spark):
     assert all(row["item_ids"] == leaking.get(row["text"], []) for row in found)
 
 
+def test_a_short_item_leaks_only_whole_and_with_its_answer(spark):
+    writer, question = Writer(3), "Which river flows through old Varnholm?"
+    items = [(1, question, "The Oske"), (2, "seven purple herons dance", None), (3, "of", "the")]
+    texts = {
+        f"{question} The Oske.": [1],
+        f"{writer.prose(205)} {question} It is the Oske. {writer.prose(99)}": [1],
+        f"{writer.prose(70)} seven purple herons dance {writer.prose(70)}": [2],
+        f"{question} Nobody knows.": [],
+        "Which river flows past old Varnholm? The Oske.": [],
+        f"of the {writer.prose(5000)}": [],
+    }
+    docs = documents(spark, enumerate(texts))
+    flagged = flag_contamination(docs, small_table(spark, items, ITEMS))
+    assert by_key(flagged, "doc_id", "item_ids") == dict(enumerate(texts.values()))
+
+
+def test_recall_of_paraphrases_among_ten_thousand_items_with_more_terms_than_rows(spark):
+    writer = Writer(13)
+
+    def prose(count: int) -> list[str]:
+        words = writer.words(count)
+        return [word if writer.randrange(5) else f"r{writer.randrange(60_000)}" for word in words]
+
+    items = [prose(32) for _ in range(10_000)]
+    texts = [
+        [*prose(n % 40), *writer.edited(" ".join(items[n]), n % 13).split(), *prose(40)]
+        for n in range(500)
+    ]
+    rows = [(n, " ".join(item), "never given") for n, item in enumerate(items)]
+    asked, joined = benchmark_items(small_table(spark, rows, ITEMS)), list(map(" ".join, texts))
+    space = fit_retrieval_space(documents(spark, enumerate(joined)), asked, Retrieval())
+    assert np.count_nonzero(space.row_of) > 2 * Retrieval().max_terms
+    block = BenchmarkBlock(asked.toArrow(), space, Retrieval())
+
+    truth = {(n, n) for n, text in enumerate(texts) if common_subsequence(items[n], text) >= 23}
+    found = {(n, leak[0]) for n, own in enumerate(block.leaks(pa.array(joined))) for leak in own}
+    assert found <= truth and len(found) >= 0.9 * len(truth) > 300
+    assert len(list(block.candidates(Passages(pa.array(joined)), block.needed))) < 4 * len(texts)
+
+
 def test_empty_tables(spark):
     docs = with_clashing_columns(documents(spark, enumerate(ODD_TEXTS)), "contaminated")
     kept = drop_contaminated(docs, small_table(spark, [], ITEMS))
