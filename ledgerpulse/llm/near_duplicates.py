@@ -14,21 +14,22 @@ Pairs of documents are never written out. Documents with the same long lists for
 families are cut into blocks. A cell of one or two blocks yields just enough links to connect it.
 First each block meets itself and its family's most typical member, which joins up any number of
 near copies in linear time. Then the lists are merged family by family, and all blocks that could
-still hold a link between two components meet, so that none is lost.
+still hold a link between two components meet, so that none is lost. Either step fetches a text
+once: blocks that meet others do so as packed sets, in which what they share is spelt only once.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial, reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerpulse.llm.arrays import bounds_of, ranges, row_sums
 from ledgerpulse.llm.components import connected_components
-from ledgerpulse.llm.runtime import look_up, per_text, settle, settle_counting, text_slices
+from ledgerpulse.llm.runtime import look_up, per_text, settle, settle_counting
+from ledgerpulse.llm.set_blocks import PACKED, SetBlock
 from ledgerpulse.llm.signatures import (
     COORDINATES,
     MASK_WORDS,
@@ -38,15 +39,18 @@ from ledgerpulse.llm.signatures import (
     sign,
 )
 from ledgerpulse.operators.joins import union_all
+from ledgerpulse.operators.skew import shuffle_partitions
 
 # Lists are measured for so many coordinates at a time, which bounds the largest shuffle.
 COORDINATES_AT_ONCE = 64
 # A block has about this many documents, or fewer long ones with about this many shingles.
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 2**19
-# Up to this many seats in cells, 8 MB, are sent to the texts. With more, the texts are shuffled.
+# Up to this many seats in blocks, 8 MB, are sent to the texts. With more, the texts are shuffled.
 BROADCAST_SEATS = 250_000
 
+_LINKS = "one long, other long"
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -67,6 +71,11 @@ class Resemblance:
         """The collisions that a pair needs."""
         return match_threshold(self.similarity, self.miss_probability)
 
+    def links(self, one: SetBlock, other: SetBlock) -> pa.Table:
+        """Enough links to connect all similar documents from two blocks, or within one."""
+        least = Fraction(self.similarity).limit_denominator(10_000)
+        return pa.concat_tables(one.links(other, self.threshold, least))
+
 
 def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """One row for each of `docs`: `doc_id`, `n_shingles`, `component_id` and `kept`.
@@ -88,11 +97,11 @@ def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblanc
 
     postings = settle(_prefix_postings(originals, resemblance.threshold))
     members = settle(_families(postings))
-    links = _confirm(_cells_within_families(members), texts, resemblance)
+    links = _link_within(_fetch(texts, _blocks_with_anchors(members)), resemblance)
     components = connected_components(copies.union(links))
 
-    cells = _cells_across_components(postings, members, components, resemblance.threshold)
-    links, found = settle_counting(_confirm(cells, texts, resemblance))
+    seats, cells = _cells_across_components(postings, members, components, resemblance.threshold)
+    links, found = settle_counting(_link_across(_fetch(texts, seats), cells, resemblance))
     if found:
         components = connected_components(components.union(links))
 
@@ -211,27 +220,23 @@ def _every_block(blocks: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
 
 
-def _cells_within_families(members: DataFrame) -> DataFrame:
-    """A cell for each block, which its family's anchor visits."""
+def _seats(blocks: DataFrame, component: str) -> DataFrame:
+    block = F.xxhash64("family", "block").alias("block")
+    return blocks.select(block, "doc_id", F.col(component).alias("component_id"))
+
+
+def _blocks_with_anchors(members: DataFrame) -> DataFrame:
+    """The members' seats in their blocks, and one in each for the family's anchor."""
     is_anchor = F.col("row") == F.col("anchor")
     visited = F.when(is_anchor, _every_block("blocks")).otherwise(F.array("block"))
-    return (
-        _cut_into_blocks(members)
-        .where("size > 1")
-        .withColumn("block", F.explode(visited))
-        .select(
-            F.xxhash64("family", "block").alias("cell"),
-            F.lit(0).alias("side"),
-            "doc_id",
-            F.col("doc_id").alias("component_id"),
-        )
-    )
+    blocks = _cut_into_blocks(members).where("size > 1").withColumn("block", F.explode(visited))
+    return _seats(blocks, "doc_id")
 
 
 def _cells_across_components(
     postings: DataFrame, members: DataFrame, components: DataFrame, threshold: int
-) -> DataFrame:
-    """A cell for every two blocks whose families may hold a link between components.
+) -> tuple[DataFrame, DataFrame]:
+    """The seats of the blocks that may hold a link between components, and each two that must meet.
 
     A component of more than a block becomes a family of its own, which need not meet itself.
     """
@@ -246,32 +251,22 @@ def _cells_across_components(
     blocks = settle(_cut_into_blocks(regrouped))
 
     pairs = _merge_lists(postings.join(blocks, "row"), threshold)
-    both_ways = F.array_distinct(F.array(F.array("one", "other"), F.array("other", "one")))
-    pair = F.col("pair")
-    visits = pairs.select(F.explode(both_ways).alias("pair")).select(
-        pair[0].family.alias("family"),
-        pair[0].blocks.alias("own_blocks"),
-        pair[1].family.alias("host"),
-        pair[1].blocks.alias("host_blocks"),
-    )
-    visits = visits.withColumn("block", F.explode(_every_block("own_blocks")))
-    own, host = F.xxhash64("family", "block"), F.xxhash64("host", "host_block")
-    return (
-        blocks.join(visits, ["family", "block"])
-        .withColumn("host_block", F.explode(_every_block("host_blocks")))
-        .select(
-            F.xxhash64(F.least(own, host), F.greatest(own, host)).alias("cell"),
-            F.when(own < host, -1).when(own > host, 1).otherwise(0).alias("side"),
-            "doc_id",
-            "component_id",
-        )
+    cells = settle(
+        pairs.withColumn("own", F.explode(_every_block("one.blocks")))
+        .withColumn("host", F.explode(_every_block("other.blocks")))
+        .where("one.family != other.family OR own <= host")
+        .select(F.xxhash64("one.family", "own"), F.xxhash64("other.family", "host"))
+        .toDF("own", "host")
     )
+    meeting = cells.select(F.explode(F.array("own", "host")).alias("block")).distinct()
+    return _seats(blocks, "component_id").join(meeting, "block", "left_semi"), cells
 
 
 def _merge_lists(postings: DataFrame, threshold: int) -> DataFrame:
     """The pairs of families, `one` and `other`, that meet in a list and that no skip rules out.
 
-    A family stands in a list once, with the union of its members' sketches.
+    A family stands in a list once, with the union of its members' sketches. A list longer than a
+    block is merged in parts, each by a task of its own.
     """
 
     def if_shared(name: str) -> Column:
@@ -279,7 +274,10 @@ def _merge_lists(postings: DataFrame, threshold: int) -> DataFrame:
 
     sketch = F.array(*(F.bit_or(F.col("sketch")[n]) for n in range(SKETCH_WORDS))).alias("sketch")
     slot = F.struct("family", "blocks", sketch, if_shared("component_id"), if_shared("first_cell"))
-    slots = postings.groupBy("entry", "family", "blocks").agg(slot).drop("family", "blocks")
+    parts = F.ceil(F.col("count") / BLOCK_DOCUMENTS).alias("parts")
+    slots = postings.groupBy("entry", parts, "family", "blocks").agg(slot.alias("slot"))
+    in_one_part = slots.select("entry", F.pmod(F.xxhash64("family"), F.col("parts")), "slot")
+    in_every_part = slots.select("entry", F.explode(_every_block("parts")), "slot")
 
     one, other = F.col("one"), F.col("other")
     agreeing = [one.sketch[n].bitwiseAND(other.sketch[n]) for n in range(SKETCH_WORDS)]
@@ -289,8 +287,8 @@ def _merge_lists(postings: DataFrame, threshold: int) -> DataFrame:
     )
     settled = (one.component_id == other.component_id) | (one.first_cell == other.first_cell)
     return (
-        slots.toDF("entry", "one")
-        .join(slots.toDF("entry", "other"), "entry")
+        in_one_part.toDF("entry", "part", "one")
+        .join(in_every_part.toDF("entry", "part", "other"), ["entry", "part"])
         .where((one.family <= other.family) & ~settled.eqNullSafe(True) & (possible >= threshold))
         .select(F.struct("one.family", "one.blocks"), F.struct("other.family", "other.blocks"))
         .toDF("one", "other")
@@ -298,42 +296,33 @@ def _merge_lists(postings: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-def _confirm(cells: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The links found in the cells. Sets are larger than texts, so a cell makes them itself."""
-    seats, size = settle_counting(cells)
-    seated = texts.join(F.broadcast(seats) if size <= BROADCAST_SEATS else seats, "doc_id")
-    by_cell = seated.groupBy("cell")
-    return by_cell.applyInArrow(lambda cell: link_cell(cell, resemblance), "one long, other long")
-
-
-def link_cell(cell: pa.Table, resemblance: Resemblance) -> pa.Table:
-    """Enough links to connect all similar documents from opposite sides; side 0 faces itself."""
-    sides, components = cell["side"].to_numpy(), cell["component_id"].to_numpy().copy()
-    parts = text_slices(cell["text"].combine_chunks())
-    signed = pa.concat_arrays([sign(texts, resemblance.shingle_words, True) for _, texts in parts])
-    signatures = signed.field("signature").flatten().to_numpy().reshape(-1, COORDINATES)
-    sets = signed.field("shingles")
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    distinct, shingles = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    bounds, least = bounds_of(sizes), Fraction(resemblance.similarity).limit_denominator(10_000)
-
-    links = []
-    for one in np.flatnonzero(sides <= 0):
-        facing = (sides == -sides[one]) & ((sides > 0) | (np.arange(len(sides)) > one))
-        others = np.flatnonzero(facing & (components != components[one]))
-        others = others[(signatures[others] == signatures[one]).sum(1) >= resemblance.threshold]
-        if not len(others):
-            continue
-        has = np.zeros(len(distinct), bool)
-        has[shingles[bounds[one] : bounds[one + 1]]] = True
-        theirs = shingles[ranges(bounds[others], sizes[others])]
-        shared = row_sums(has[theirs], bounds_of(sizes[others]))
-        united = sizes[one] + sizes[others] - shared
-        for other in others[shared * least.denominator >= united * least.numerator]:
-            if components[other] != components[one]:
-                low, high = sorted((components[one], components[other]))
-                components[components == high] = low
-                links.append((high, other))
-    # Pointing straight at the smallest id saves passes over the graph.
-    merged, members = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"one": merged, "other": components[members]})
+def _fetch(texts: DataFrame, seats: DataFrame) -> DataFrame:
+    """The seats with their documents' texts."""
+    seats, size = settle_counting(seats)
+    return texts.join(F.broadcast(seats) if size <= BROADCAST_SEATS else seats, "doc_id")
+
+
+def _link_within(seated: DataFrame, resemblance: Resemblance) -> DataFrame:
+    def link(docs: pa.Table) -> pa.Table:
+        block = SetBlock.of_texts(docs, resemblance.shingle_words)
+        return resemblance.links(block, block)
+
+    return seated.groupBy("block").applyInArrow(link, _LINKS)
+
+
+def _link_across(seated: DataFrame, cells: DataFrame, resemblance: Resemblance) -> DataFrame:
+    def pack(docs: pa.Table) -> pa.Table:
+        sets = SetBlock.of_texts(docs, resemblance.shingle_words).pack()
+        return pa.table({"block": docs["block"][:1], "sets": sets})
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                blocks = (SetBlock.unpack(packed[row : row + 1]) for packed in batch.columns)
+                yield from resemblance.links(*blocks).to_batches()
+
+    packed = settle(seated.groupBy("block").applyInArrow(pack, f"block long, sets {PACKED}"))
+    visiting = cells.join(packed.toDF("own", "own_sets"), "own")
+    hosted = visiting.repartition(shuffle_partitions(cells), "host")
+    both = hosted.join(packed.toDF("host", "host_sets"), "host").select("own_sets", "host_sets")
+    return both.mapInArrow(link, _LINKS)

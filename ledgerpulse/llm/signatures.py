@@ -69,22 +69,25 @@ def _minima(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(minima.T)
 
 
-def sign(texts: pa.Array, shingle_words: int, with_shingles: bool = False) -> pa.Array:
-    """Each text's `SIGNED` value, and `shingles` if asked; equal sets have one `fingerprint`."""
+def signature_entries(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of coordinate-value pairs for each set."""
+    return mix(_minima(shingles, bounds)) * np.uint64(COORDINATES) + _NUMBERS
+
+
+def sign(texts: pa.Array, shingle_words: int) -> pa.Array:
+    """Each text's `SIGNED` value; equal sets have one `fingerprint`."""
     shingles, bounds = shingle_sets(Words(pc.ascii_lower(texts)), shingle_words)
-    values = mix(_minima(shingles, bounds))
-    bits = np.hstack([values & np.uint64(3) == ending for ending in range(4)])
+    entries = signature_entries(shingles, bounds)
+    endings = entries // np.uint64(COORDINATES) & np.uint64(3)
+    bits = np.hstack([endings == ending for ending in range(4)])
 
     def per_row(matrix: np.ndarray) -> pa.Array:
         return as_lists(matrix.ravel().view(np.int64), np.arange(len(bounds)) * matrix.shape[1])
 
     sets = (shingles[start:end] for start, end in pairwise(bounds.tolist()))
-    fields = {
-        "n_shingles": np.diff(bounds),
-        "fingerprint": pa.array(map(xxhash.xxh3_128_hexdigest, sets), pa.string()),
-        "signature": per_row(values * np.uint64(COORDINATES) + _NUMBERS),
-        "sketch": per_row(np.packbits(bits, axis=1, bitorder="little").view("<u8")),
-    }
-    if with_shingles:
-        fields["shingles"] = as_lists(shingles.view(np.int64), bounds)
-    return as_structs(**fields)
+    return as_structs(
+        n_shingles=np.diff(bounds),
+        fingerprint=pa.array(map(xxhash.xxh3_128_hexdigest, sets), pa.string()),
+        signature=per_row(entries),
+        sketch=per_row(np.packbits(bits, axis=1, bitorder="little").view("<u8")),
+    )

@@ -5,11 +5,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerpulse.definitions import sql_definition
 from ledgerpulse.llm import near_duplicates, queries
+from ledgerpulse.llm.arrays import bounds_of
 from ledgerpulse.llm.components import connected_components
 from ledgerpulse.llm.near_duplicates import Resemblance, drop_near_duplicates, group_near_duplicates
+from ledgerpulse.llm.set_blocks import SetBlock, overlaps
 from ledgerpulse.llm.signatures import match_threshold, sign
 from ledgerpulse.sources.workspace import small_table
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, with_clashing_columns, words_of
@@ -62,6 +66,45 @@ def test_groups_match_all_pairs_with_hot_lists_chains_and_borderline_links(
     assert by_key(groups, "doc_id", "n_shingles", "component_id", "kept") == plain_groups(texts, 2)
 
 
+@given(*[st.lists(st.sets(st.integers(0, 3) | st.integers(0, 300)), min_size=1, max_size=40)] * 2)
+@settings(deadline=None)
+def test_packed_blocks_overlap_as_their_sets_do(left, right):
+    def ragged(sets: list[set]) -> tuple:
+        sets = [*sets, *[{999}] * 20]
+        values = np.array([value for members in sets for value in members], np.uint64)
+        block = SetBlock(np.arange(len(sets)) - 2, values, bounds_of(list(map(len, sets))))
+        return SetBlock.unpack(block.pack())[1:]
+
+    found = overlaps(ragged(left), ragged(right))[: len(left), : len(right)]
+    assert found.tolist() == [[len(one & other) for other in right] for one in left]
+
+
+def test_twice_the_templated_pages_fetch_twice_the_texts(spark, monkeypatch):
+    fetched, fetch = [], near_duplicates._fetch
+
+    def counting(texts, seats):
+        fetched.append((seated := fetch(texts, seats)).count())
+        return seated
+
+    monkeypatch.setattr(near_duplicates, "_fetch", counting)
+    draw = np.random.default_rng(0)
+    changed = draw.permuted(np.tile(np.arange(200) < 9, (8000, 1)), axis=1)
+    pages = [
+        " ".join(f"own{page}x{at}" if own else f"w{at}" for at, own in enumerate(row))
+        for page, row in enumerate(changed)
+    ]
+    for count in (8000, 4000):
+        groups = group_near_duplicates(documents(spark, enumerate(pages[:count])), Resemblance(2))
+    assert sum(fetched[:2]) <= 2.05 * sum(fetched[2:]) <= 2.05 * 2.05 * 4000
+
+    kept = (~changed[:4000, 1:] & ~changed[:4000, :-1]).astype(np.float32)
+    shared, labels = kept @ kept.T, np.arange(4000)
+    for pair in np.argwhere(np.triu(5 * shared >= 4 * (2 * 199 - shared), 1)):
+        labels[labels == labels[pair].max()] = labels[pair].min()
+    assert by_key(groups, "doc_id", "component_id") == dict(enumerate(labels.tolist()))
+    assert len(set(labels)) < 4000
+
+
 def test_the_sample_corpus_matches_its_definition(spark):
     folder = sample_folder()
     assert_same(queries.near_duplicates(spark, folder), as_defined("near_duplicates", folder))
