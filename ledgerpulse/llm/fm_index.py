@@ -2,16 +2,20 @@
 
 The Burrows-Wheeler transform is kept only as a wavelet tree of bit vectors, laid out level by level
 (Claude, Navarro and Ordóñez, 2015). Each suffix has an age, and a search tells whether a pattern
-has an occurrence that is older than the pattern itself.
+has an occurrence that is older than the pattern itself. Neither the text nor its suffix array is
+kept, and the whole index is smaller than the UTF-8 of ordinary prose.
 """
 
 import numpy as np
 
-from ledgerpulse.llm.arrays import bounds_of, run_starts
+from ledgerpulse.llm.arrays import bounds_of, ranges, run_starts
 
 SEPARATOR = 0
-_NEVER = np.iinfo(np.int64).max
-_LOW_BITS = (1 << np.arange(32)) - 1
+# Minima are kept for runs of this many suffixes; an interval's ragged ends are read one by one.
+SAMPLE_SUFFIXES = 32
+
+_LOW_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+_WORDS_PER_SPAN = 1024
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -29,44 +33,107 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         step *= 2
 
 
-class WaveletTree:
-    """A sequence of symbols as one bit vector per bit of a symbol, the lowest first.
+class BitVector:
+    """Bits in 64-bit words, with a two-level directory of the ones before each word."""
+
+    def __init__(self, bits: np.ndarray):
+        padded = np.append(bits, np.zeros(64 - len(bits) % 64, bool))
+        self._words = np.packbits(padded, bitorder="little").view("<u8")
+        before = bounds_of(np.bitwise_count(self._words))
+        self.zeros = len(bits) - int(before[-1])
+        self._spans = before[:-1:_WORDS_PER_SPAN].copy()
+        within = before[:-1] - np.repeat(self._spans, _WORDS_PER_SPAN)[: len(self._words)]
+        self._within = within.astype(np.uint16)
+        self.nbytes = self._words.nbytes + self._spans.nbytes + self._within.nbytes
+
+    def ones_before(self, places: np.ndarray) -> np.ndarray:
+        word = places >> 6
+        own = np.bitwise_count(self._words.take(word) & _LOW_BITS.take(places & 63))
+        return self._spans.take(word // _WORDS_PER_SPAN) + (self._within.take(word) + own)
 
-    A vector is stored as cells of 32 bits, each with the number of ones before it.
-    """
+
+class WaveletTree:
+    """A sequence of symbols as one bit vector per bit of a symbol, the lowest first."""
 
     def __init__(self, symbols: np.ndarray):
-        self.levels: list[tuple[np.ndarray, int]] = []
+        self._levels: list[BitVector] = []
         for level in range(int(symbols.max()).bit_length()):
             ones = symbols & (1 << level) > 0
-            padded = np.append(ones, np.zeros(32 - len(ones) % 32, bool))
-            cells = np.packbits(padded, bitorder="little").view("<u4")
-            before = bounds_of(np.bitwise_count(cells))
-            self.levels.append((before[:-1] << 32 | cells, len(ones) - int(before[-1])))
+            self._levels.append(BitVector(ones))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
+        self.nbytes = sum(bits.nbytes for bits in self._levels)
 
     def sorted_place(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The number of smaller symbols in all of the sequence, and equal ones before the place."""
-        for level, (cells, zeros) in enumerate(self.levels):
-            cell = cells.take(places >> 5)
-            ones = (cell >> 32) + np.bitwise_count(cell & _LOW_BITS.take(places & 31))
-            places = np.where(symbols & (1 << level), ones + zeros, places - ones)
+        for level, bits in enumerate(self._levels):
+            ones = bits.ones_before(places)
+            places = np.where(symbols & (1 << level), ones + bits.zeros, places - ones)
         return places
 
 
+class RangeMinima:
+    """Numbers up to `ceiling` in just the bits that this needs, with a tree of sampled minima."""
+
+    def __init__(self, values: np.ndarray, ceiling: int):
+        self._ceiling, self._width = ceiling, ceiling.bit_length()
+        as_bytes = values.astype("<u4").view(np.uint8).reshape(-1, 4)
+        bits = np.unpackbits(as_bytes, axis=1, bitorder="little")[:, : self._width]
+        self._packed = np.append(np.packbits(bits, bitorder="little"), np.zeros(8, np.uint8))
+        sampled = np.minimum.reduceat(values, np.arange(0, len(values), SAMPLE_SUFFIXES))
+        self._tree = [sampled.astype(np.int32)]
+        while len(last := self._tree[-1]) > 1:
+            self._tree.append(np.minimum(last[:-1:2], last[1::2]))
+        self.nbytes = self._packed.nbytes + sum(level.nbytes for level in self._tree)
+
+    def smallest(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The smallest number in each interval; the ceiling in an empty one."""
+        first, last = -(-low // SAMPLE_SUFFIXES), high // SAMPLE_SUFFIXES
+        head = np.minimum(first * SAMPLE_SUFFIXES, high)
+        tail = np.maximum(last * SAMPLE_SUFFIXES, head)
+        smallest = np.minimum(self._scan(low, head), self._scan(tail, high))
+        unfinished = np.arange(len(low))
+        for minima in self._tree:
+            remaining = first < last
+            unfinished, first, last = unfinished[remaining], first[remaining], last[remaining]
+            if not len(unfinished):
+                break
+            edges = np.minimum(minima[first], minima[last - 1])
+            smallest[unfinished] = np.minimum(smallest[unfinished], edges)
+            first, last = (first + 1) >> 1, last >> 1
+        return smallest
+
+    def _scan(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        smallest, filled = np.full(len(low), self._ceiling), np.flatnonzero(low < high)
+        sizes = high[filled] - low[filled]
+        at = ranges(low[filled], sizes) * self._width
+        eight_from = np.ndarray(len(self._packed) - 7, "<i8", self._packed, strides=(1,))
+        values = eight_from[at >> 3] >> (at & 7) & (1 << self._width) - 1
+        smallest[filled] = np.minimum.reduceat(values, bounds_of(sizes)[:-1])
+        return smallest
+
+
 class FmIndex:
     """An index of passages of positive symbols that each end in a `SEPARATOR`.
 
-    `ages` has one number per symbol, which rises by one from each to the next in a passage.
+    `ages` has one number per symbol, which rises by one from each to the next in a passage. They
+    are kept as ranks, which the few runs of consecutive ages translate into.
+
+    Attributes:
+        nbytes: The size of all that the index holds.
     """
 
     def __init__(self, symbols: np.ndarray, ages: np.ndarray):
         order = suffix_array(symbols)
         self._size, self._largest = len(symbols), symbols.max()
         self._transform = WaveletTree(symbols[order - 1])
-        self._oldest = [np.where(symbols == SEPARATOR, _NEVER, ages)[order]]
-        while len(last := self._oldest[-1]) > 1:
-            self._oldest.append(np.minimum(last[:-1:2], last[1::2]))
+        distinct, ranks = np.unique(ages, return_inverse=True)
+        runs = np.flatnonzero(run_starts(distinct - np.arange(len(distinct))))
+        self._run_ages = distinct[runs]
+        self._run_ranks = np.append(runs, len(distinct)).astype(np.int32)
+        ranks[symbols == SEPARATOR] = len(distinct)
+        self._ranks = RangeMinima(ranks[order], len(distinct))
+        parts = self._transform, self._ranks, self._run_ages, self._run_ranks
+        self.nbytes = sum(part.nbytes for part in parts)
 
     def matching_statistics(
         self, stream: np.ndarray, ends: np.ndarray, ages: np.ndarray
@@ -83,20 +150,13 @@ class FmIndex:
             symbols = stream[ends[searching] - length]
             symbols[symbols > self._largest] = SEPARATOR
             intervals = self._transform.sorted_place(symbols, intervals)
-            older = self._smallest_age(*intervals) < ages[searching] - length
+            older = self._ranks.smallest(*intervals) < self._older_than(ages[searching] - length)
             searching, intervals = searching[older], intervals.compress(older, axis=1)
             lengths[searching] = length
         return lengths
 
-    def _smallest_age(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """The smallest age in each interval of suffixes, climbing a tree of minima."""
-        smallest, unfinished = np.full(len(low), _NEVER), np.arange(len(low))
-        for minima in self._oldest:
-            remaining = low < high
-            unfinished, low, high = unfinished[remaining], low[remaining], high[remaining]
-            if not len(unfinished):
-                break
-            edges = np.minimum(minima[low], minima[high - 1])
-            smallest[unfinished] = np.minimum(smallest[unfinished], edges)
-            low, high = (low + 1) >> 1, high >> 1
-        return smallest
+    def _older_than(self, ages: np.ndarray) -> np.ndarray:
+        """How many of the index's distinct ages are smaller than each of these."""
+        run = np.maximum(np.searchsorted(self._run_ages, ages, "right") - 1, 0)
+        first, end = self._run_ranks[run], self._run_ranks[run + 1]
+        return np.clip(ages - self._run_ages[run] + first, first, end)

@@ -1,12 +1,14 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerpulse.llm import substrings
-from ledgerpulse.llm.fm_index import FmIndex
+from ledgerpulse.llm.fm_index import FmIndex, RangeMinima
 from ledgerpulse.llm.queries import substring_dedup
 from ledgerpulse.llm.substrings import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, with_clashing_columns, words_of
@@ -42,6 +44,25 @@ def test_matching_statistics_match_a_plain_search(indexed, streamed, age):
     assert index.matching_statistics(stream, ends, ends + age).tolist() == list(map(longest, ends))
 
 
+def test_the_index_of_a_full_shard_is_smaller_than_its_text():
+    texts = pq.read_table(f"{sample_folder()}/documents.parquet")["text"].to_pylist()
+    words = words_of(" ".join(texts))[: 32 * substrings.PASSAGES_PER_SHARD]
+    numbers = pa.array(words).dictionary_encode().indices.to_numpy().reshape(-1, 32) + 1
+    symbols = np.pad(numbers, [(0, 0), (0, 1)])
+    ages = (np.arange(len(symbols))[:, None] << 32) + np.arange(33)
+    size = FmIndex(symbols.ravel(), ages.ravel()).nbytes
+    assert size < len(" ".join(words).encode())
+
+
+@given(st.lists(st.integers(0, 999), min_size=1, max_size=50), st.integers(1, 9))
+@settings(deadline=None, max_examples=30)
+def test_range_minima_of_every_interval(values, repeats):
+    values = np.repeat(values, repeats)
+    low, high = np.triu_indices(len(values) + 1)
+    running = [np.minimum.accumulate([1000, *values[first:]]) for first in range(len(values) + 1)]
+    assert np.array_equal(RangeMinima(values, 1000).smallest(low, high), np.concatenate(running))
+
+
 @pytest.mark.parametrize("size", [3, 20])
 def test_removal_matches_a_plain_version_with_crowded_anchors(spark, as_if_huge, monkeypatch, size):
     monkeypatch.setattr(substrings, "CROWD", 12)
