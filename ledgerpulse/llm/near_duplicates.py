@@ -100,8 +100,8 @@ def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblanc
     links = _link_within(_fetch(texts, _blocks_with_anchors(members)), resemblance)
     components = connected_components(copies.union(links))
 
-    seats, cells = _cells_across_components(postings, members, components, resemblance.threshold)
-    links, found = settle_counting(_link_across(_fetch(texts, seats), cells, resemblance))
+    seats, visits = _visits_across_components(postings, members, components, resemblance.threshold)
+    links, found = settle_counting(_link_across(_fetch(texts, seats), visits, resemblance))
     if found:
         components = connected_components(components.union(links))
 
@@ -233,11 +233,12 @@ def _blocks_with_anchors(members: DataFrame) -> DataFrame:
     return _seats(blocks, "doc_id")
 
 
-def _cells_across_components(
+def _visits_across_components(
     postings: DataFrame, members: DataFrame, components: DataFrame, threshold: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The seats of the blocks that may hold a link between components, and each two that must meet.
+    """The seats of the blocks that may hold a link between components, and the blocks' visits.
 
+    Each block lists the `hosts` that it goes to, and says whether it `is_host` itself.
     A component of more than a block becomes a family of its own, which need not meet itself.
     """
     labelled = members.join(components, "doc_id", "left")
@@ -251,31 +252,33 @@ def _cells_across_components(
     blocks = settle(_cut_into_blocks(regrouped))
 
     pairs = _merge_lists(postings.join(blocks, "row"), threshold)
-    cells = settle(
-        pairs.withColumn("own", F.explode(_every_block("one.blocks")))
+    guest, host = F.xxhash64("one.family", "guest"), F.xxhash64("other.family", "host")
+    visits = settle(
+        pairs.withColumn("guest", F.explode(_every_block("one.blocks")))
         .withColumn("host", F.explode(_every_block("other.blocks")))
-        .where("one.family != other.family OR own <= host")
-        .select(F.xxhash64("one.family", "own"), F.xxhash64("other.family", "host"))
-        .toDF("own", "host")
+        .where("one.family != other.family OR guest <= host")
+        .select(F.stack(F.lit(2), guest, host, host).alias("block", "host"))
+        .groupBy("block")
+        .agg(F.collect_list("host").alias("hosts"), F.bool_or(F.isnull("host")).alias("is_host"))
     )
-    meeting = cells.select(F.explode(F.array("own", "host")).alias("block")).distinct()
-    return _seats(blocks, "component_id").join(meeting, "block", "left_semi"), cells
+    return _seats(blocks, "component_id").join(visits, "block", "left_semi"), visits
 
 
 def _merge_lists(postings: DataFrame, threshold: int) -> DataFrame:
     """The pairs of families, `one` and `other`, that meet in a list and that no skip rules out.
 
     A family stands in a list once, with the union of its members' sketches. A list longer than a
-    block is merged in parts, each by a task of its own.
+    block is merged in parts, each by a task of its own. `one` is the smaller, as it has to travel.
     """
 
     def if_shared(name: str) -> Column:
         return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
 
     sketch = F.array(*(F.bit_or(F.col("sketch")[n]) for n in range(SKETCH_WORDS))).alias("sketch")
-    slot = F.struct("family", "blocks", sketch, if_shared("component_id"), if_shared("first_cell"))
+    shared = map(if_shared, ("component_id", "first_cell"))
+    slot = F.struct("family", "blocks", F.struct("size", "family").alias("rank"), sketch, *shared)
     parts = F.ceil(F.col("count") / BLOCK_DOCUMENTS).alias("parts")
-    slots = postings.groupBy("entry", parts, "family", "blocks").agg(slot.alias("slot"))
+    slots = postings.groupBy("entry", parts, "family", "blocks", "size").agg(slot.alias("slot"))
     in_one_part = slots.select("entry", F.pmod(F.xxhash64("family"), F.col("parts")), "slot")
     in_every_part = slots.select("entry", F.explode(_every_block("parts")), "slot")
 
@@ -289,7 +292,7 @@ def _merge_lists(postings: DataFrame, threshold: int) -> DataFrame:
     return (
         in_one_part.toDF("entry", "part", "one")
         .join(in_every_part.toDF("entry", "part", "other"), ["entry", "part"])
-        .where((one.family <= other.family) & ~settled.eqNullSafe(True) & (possible >= threshold))
+        .where((one.rank <= other.rank) & ~settled.eqNullSafe(True) & (possible >= threshold))
         .select(F.struct("one.family", "one.blocks"), F.struct("other.family", "other.blocks"))
         .toDF("one", "other")
         .distinct()
@@ -310,10 +313,11 @@ def _link_within(seated: DataFrame, resemblance: Resemblance) -> DataFrame:
     return seated.groupBy("block").applyInArrow(link, _LINKS)
 
 
-def _link_across(seated: DataFrame, cells: DataFrame, resemblance: Resemblance) -> DataFrame:
-    def pack(docs: pa.Table) -> pa.Table:
+def _link_across(seated: DataFrame, visits: DataFrame, resemblance: Resemblance) -> DataFrame:
+    def pack(docs: pa.Table, visit: pa.Table) -> pa.Table:
         sets = SetBlock.of_texts(docs, resemblance.shingle_words).pack()
-        return pa.table({"block": docs["block"][:1], "sets": sets})
+        # Hashing can leave a block without documents.
+        return visit.append_column("sets", sets)[: len(docs)]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -321,8 +325,9 @@ def _link_across(seated: DataFrame, cells: DataFrame, resemblance: Resemblance)
                 blocks = (SetBlock.unpack(packed[row : row + 1]) for packed in batch.columns)
                 yield from resemblance.links(*blocks).to_batches()
 
-    packed = settle(seated.groupBy("block").applyInArrow(pack, f"block long, sets {PACKED}"))
-    visiting = cells.join(packed.toDF("own", "own_sets"), "own")
-    hosted = visiting.repartition(shuffle_partitions(cells), "host")
-    both = hosted.join(packed.toDF("host", "host_sets"), "host").select("own_sets", "host_sets")
-    return both.mapInArrow(link, _LINKS)
+    by_block = seated.groupBy("block").cogroup(visits.groupBy("block"))
+    packed = settle(by_block.applyInArrow(pack, f"{visits.schema.toDDL()}, sets {PACKED}"), "zstd")
+    guests = packed.select(F.explode("hosts"), "sets").toDF("block", "guest")
+    hosts = packed.where("is_host").select("block", "sets")
+    cells = guests.repartition(shuffle_partitions(guests), "block").join(hosts, "block")
+    return cells.select("guest", "sets").mapInArrow(link, _LINKS)

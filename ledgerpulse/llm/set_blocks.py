@@ -16,7 +16,8 @@ from ledgerpulse.llm.runtime import text_slices
 from ledgerpulse.llm.signatures import COORDINATES, shingle_sets, signature_entries
 from ledgerpulse.llm.words import Words
 
-PACKED = "struct<components binary, sizes binary, dictionary binary, numbers array<binary>>"
+# `gaps` lie between the filled places of a matrix of documents by the shingles of the `dictionary`.
+PACKED = "struct<components binary, sizes binary, dictionary binary, gaps binary>"
 
 # A value is counted by matrix product if more than one pair in this many has it.
 _FREQUENT = 256
@@ -35,31 +36,32 @@ class SetBlock(NamedTuple):
     @classmethod
     def of_texts(cls, docs: pa.Table, shingle_words: int) -> SetBlock:
         """From rows of `component_id` and `text`."""
-        slices = (texts for _, texts in text_slices(docs["text"].combine_chunks()))
-        parts = [shingle_sets(Words(pc.ascii_lower(texts)), shingle_words) for texts in slices]
-        sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
-        shingles = np.concatenate([shingles for shingles, _ in parts])
-        return cls(docs["component_id"].to_numpy(), shingles, bounds_of(sizes))
+        shingles, sizes = [np.zeros(0, np.uint64)], []
+        for _, texts in text_slices(docs["text"].combine_chunks()):
+            found, bounds = shingle_sets(Words(pc.ascii_lower(texts)), shingle_words)
+            shingles.append(found)
+            sizes += np.diff(bounds).tolist()
+        return cls(docs["component_id"].to_numpy(), np.concatenate(shingles), bounds_of(sizes))
 
     def pack(self) -> pa.StructArray:
         """One `PACKED` value. A shingle is spelt once, so a shared template costs little."""
         distinct, which, counts = np.unique(self.shingles, return_inverse=True, return_counts=True)
         common_first = np.argsort(-counts, kind="stable")
-        numbers = np.sort(owners(self.bounds) << 32 | np.argsort(common_first)[which]) & 2**32 - 1
+        filled = np.sort(owners(self.bounds) * len(distinct) + np.argsort(common_first)[which])
         fields = {
             "components": cells.pack(self.components),
             "sizes": cells.pack(np.diff(self.bounds)),
             "dictionary": pa.array([distinct[common_first].tobytes()]),
-            "numbers": cells.pack_keys([numbers], np.array([0, len(numbers)])),
+            "gaps": cells.pack(np.diff(filled, prepend=0)),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     @classmethod
     def unpack(cls, packed: pa.StructArray) -> SetBlock:
         """The block in one `PACKED` value."""
-        components, sizes, dictionary, numbers = packed.flatten()
-        (numbers,), _ = cells.unpack_keys(numbers, 1)
-        shingles = np.frombuffer(dictionary[0].as_py(), np.uint64)[numbers]
+        components, sizes, dictionary, gaps = packed.flatten()
+        distinct = np.frombuffer(dictionary[0].as_py(), np.uint64)
+        shingles = distinct[cells.unpack(gaps)[0].cumsum() % len(distinct)]
         return cls(cells.unpack(components)[0], shingles, bounds_of(cells.unpack(sizes)[0]))
 
     def links(self, other: SetBlock, threshold: int, similarity: Fraction) -> Iterator[pa.Table]:

@@ -79,6 +79,11 @@ def test_packed_blocks_overlap_as_their_sets_do(left, right):
     assert found.tolist() == [[len(one & other) for other in right] for one in left]
 
 
+def test_a_block_without_documents_can_be_packed():
+    docs = pa.schema({"component_id": pa.int64(), "text": pa.string()}).empty_table()
+    assert not len(SetBlock.unpack(SetBlock.of_texts(docs, 2).pack()).components)
+
+
 def test_twice_the_templated_pages_fetch_twice_the_texts(spark, monkeypatch):
     fetched, fetch = [], near_duplicates._fetch
 
