@@ -32,6 +32,7 @@ _HINTS = {
     "output": "folder for the job's tables; default: a new one in spark.checkpoint.dir",
     "every": 'keep running with this trigger interval, such as "1 minute"',
     "rebuild": "a model to build again, with those that depend on it",
+    "buckets": "buckets of users per table; default: the number of shuffle partitions",
     "rerun": "snapshot dates to write again",
     "schema": "catalog schema in which to name the built models",
     **dict.fromkeys(PREPARED, "path or table that holds this input ready-made"),
