@@ -279,7 +279,8 @@ def _merge_lists(postings: DataFrame, threshold: int) -> DataFrame:
     slot = F.struct("family", "blocks", F.struct("size", "family").alias("rank"), sketch, *shared)
     parts = F.ceil(F.col("count") / BLOCK_DOCUMENTS).alias("parts")
     slots = postings.groupBy("entry", parts, "family", "blocks", "size").agg(slot.alias("slot"))
-    in_one_part = slots.select("entry", F.pmod(F.xxhash64("family"), F.col("parts")), "slot")
+    slots = settle(slots.select("entry", "parts", "slot"), "zstd")
+    in_one_part = slots.select("entry", F.pmod(F.xxhash64("slot.family"), F.col("parts")), "slot")
     in_every_part = slots.select("entry", F.explode(_every_block("parts")), "slot")
 
     one, other = F.col("one"), F.col("other")
