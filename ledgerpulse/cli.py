@@ -21,6 +21,7 @@ _READERS = {
     "boundaries": {**_DAY, "nargs": "*"},
     "rerun": {**_DAY, "nargs": "+"},
     "until": _DAY,
+    "folders": {"nargs": "+", "metavar": "FOLDER"},
     "limits": {"type": int, "nargs": "+"},
     date: _DAY,
     timedelta: _HOURS,
@@ -33,6 +34,7 @@ _HINTS = {
     "every": 'keep running with this trigger interval, such as "1 minute"',
     "rebuild": "a model to build again, with those that depend on it",
     "buckets": "buckets of users per table; default: the number of shuffle partitions",
+    "folders": "where to search all Parquet files; default: the raw tables themselves",
     "rerun": "snapshot dates to write again",
     "schema": "catalog schema in which to name the built models",
     **dict.fromkeys(PREPARED, "path or table that holds this input ready-made"),

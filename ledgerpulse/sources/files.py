@@ -39,6 +39,17 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in sorted(names)]
 
 
+def hidden_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders at any depth below one that Spark's readers skip unless they are named."""
+    system, pattern = _resolve(spark, folder)
+    hidden = []
+    while system.globStatus(pattern):
+        entries = system.globStatus(pattern.suffix("/[_.]*"))
+        hidden += [entry.getPath().toString() for entry in entries if entry.isDirectory()]
+        pattern = pattern.suffix("/*")
+    return hidden
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file."""
     system, location = _resolve(spark, path)

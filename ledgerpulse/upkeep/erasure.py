@@ -33,11 +33,16 @@ _BUCKET = "user_bucket"
 _log = logging.getLogger(__name__)
 
 
-def closed_users(updates: DataFrame) -> DataFrame:
-    """The users whose latest change is a deletion."""
+def closures(updates: DataFrame) -> DataFrame:
+    """The users whose latest change is a deletion, and its time as `closed_at`."""
     latest = F.max(F.struct("changed_at", "update_id", is_delete().alias("deleted")))
-    changes = updates.groupBy("user_id").agg(latest.alias("latest"))
-    return changes.where("latest.deleted").select("user_id")
+    changes = updates.groupBy("user_id").agg(latest.alias("latest")).where("latest.deleted")
+    return changes.select("user_id", F.col("latest.changed_at").alias("closed_at"))
+
+
+def closed_users(updates: DataFrame) -> DataFrame:
+    """Just the ids of the `closures`."""
+    return closures(updates).select("user_id")
 
 
 def _mark(rows: DataFrame, value: Column, ids: DataFrame, name: str) -> DataFrame:
@@ -74,7 +79,7 @@ class ErasedCopies:
     one closure costs. Readers switch to them table by table.
 
     The library deletes no files of earlier runs. An erasure is complete once the owner of the
-    storage has deleted the folders that `superseded` lists.
+    storage has deleted the folders that `superseded` lists, which `audit_erasure` then confirms.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):

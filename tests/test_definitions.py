@@ -47,6 +47,7 @@ EAGER = [
     "incremental_user_dash",
     "merge_transaction_updates",
     "erase_closed_accounts",
+    "audit_erasure",
     "kpi_correlations",
     "clipped_engagement_score",
     "rolling_active_users",
