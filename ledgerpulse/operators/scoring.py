@@ -1,8 +1,8 @@
 """Turning numeric features into one score that is relative to the population.
 
 The functions that need population statistics compute them right away, so give them rows that
-are stored or materialized. With `by`, each group is a population of its own. With `lazily`,
-the statistics of a single population are a subquery instead, which runs whenever the rows are read.
+are stored or materialized. With `by`, each group is a population of its own. Only
+`score_when_read` leaves them to a subquery, which runs whenever the rows are read.
 """
 
 import operator
@@ -24,12 +24,14 @@ SCORE_COMPONENTS = {
 }
 # A missing value of these counts as average. A user on an unknown plan is not scored at all.
 AVERAGE_IF_MISSING = ("consecutive_notification", "receptive_notif_in_hours", "nb_trans_life_time")
+# The other features are bands, with a handful of values each.
+CONTINUOUS_COMPONENT = "nb_trans_life_time"
 
 MAX_BROADCAST_GROUPS = 10_000
 
 
 def _with_statistics(
-    rows: DataFrame, statistics: Mapping[str, Column], by: Sequence[str], lazily: bool
+    rows: DataFrame, statistics: Mapping[str, Column], by: Sequence[str]
 ) -> DataFrame:
     """Add aggregates of each row's population to it.
 
@@ -39,9 +41,6 @@ def _with_statistics(
     summary = rows.groupBy(*by).agg(
         *(as_double(value).alias(name) for name, value in statistics.items())
     )
-    if lazily:
-        held = rows.withColumn("_statistics", summary.select(F.struct(*statistics)).scalar())
-        return held.select(*rows.columns, "_statistics.*")
     if not by:
         found = summary.first().asDict()
         return rows.withColumns({name: as_double(F.lit(value)) for name, value in found.items()})
@@ -79,13 +78,20 @@ def standardize(
     features: Mapping[str, str],
     zero_if_null: Collection[str] = (),
     by: Sequence[str] = (),
-    lazily: bool = False,
 ) -> DataFrame:
     """Add the z-score of each feature under the name that `features` maps it to.
 
     Nulls are left out of the mean and the sample deviation. A constant feature scores 0, and a
     feature's only value scores null.
     """
+    statistics, scores = _z_scores(features, zero_if_null)
+    return _with_statistics(rows, statistics, by).withColumns(scores).drop(*statistics)
+
+
+def _z_scores(
+    features: Mapping[str, str], zero_if_null: Collection[str]
+) -> tuple[dict[str, Column], dict[str, Column]]:
+    """By name: the aggregates that the z-scores need, and the z-scores given those."""
     statistics, scores = {}, {}
     for feature, name in features.items():
         value, mean, deviation = F.col(feature), f"_mean_{feature}", f"_deviation_{feature}"
@@ -95,7 +101,7 @@ def standardize(
             .when(F.col(deviation) == 0, 0.0)
             .otherwise(F.try_divide(value - F.col(mean), F.col(deviation)))
         )
-    return _with_statistics(rows, statistics, by, lazily).withColumns(scores).drop(*statistics)
+    return statistics, scores
 
 
 def composite_score(rows: DataFrame, components: Collection[str]) -> DataFrame:
@@ -104,31 +110,56 @@ def composite_score(rows: DataFrame, components: Collection[str]) -> DataFrame:
 
 
 def min_max_scale(
-    rows: DataFrame,
-    column: str,
-    name: str,
-    scale: float = 100,
-    by: Sequence[str] = (),
-    lazily: bool = False,
+    rows: DataFrame, column: str, name: str, scale: float = 100, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add `column` stretched to run from exactly 0 to exactly `scale`; null if it is constant."""
+    extremes, scaled = _stretched(column, scale)
+    return _with_statistics(rows, extremes, by).withColumn(name, scaled).drop(*extremes)
+
+
+def _stretched(column: str, scale: float = 100) -> tuple[dict[str, Column], Column]:
+    """The aggregates that a rescaled column needs, by name, and that column given those."""
     extremes = {"_lowest": F.min(column), "_highest": F.max(column)}
     lowest, highest = map(F.col, extremes)
-    scaled = F.try_divide(F.col(column) - lowest, highest - lowest) * scale
-    return _with_statistics(rows, extremes, by, lazily).withColumn(name, scaled).drop(*extremes)
+    return extremes, F.try_divide(F.col(column) - lowest, highest - lowest) * scale
 
 
-def raw_engagement(
-    features: DataFrame, by: Sequence[str] = (), lazily: bool = False
-) -> DataFrame:
+def raw_engagement(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the standardised `SCORE_COMPONENTS` and their sum, `raw_score`."""
-    standardised = standardize(features, SCORE_COMPONENTS, AVERAGE_IF_MISSING, by, lazily)
+    standardised = standardize(features, SCORE_COMPONENTS, AVERAGE_IF_MISSING, by)
     return composite_score(standardised, SCORE_COMPONENTS.values())
 
 
-def score_engagement(
-    features: DataFrame, by: Sequence[str] = (), lazily: bool = False
-) -> DataFrame:
+def score_engagement(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the 0-100 `engagement_score` and the parts it is made of."""
-    raw = raw_engagement(features, by, lazily)
-    return min_max_scale(raw, "raw_score", "engagement_score", by=by, lazily=lazily)
+    return min_max_scale(raw_engagement(features, by), "raw_score", "engagement_score", by=by)
+
+
+def score_when_read(features: DataFrame) -> DataFrame:
+    """Like `score_engagement`, but nothing runs until the rows are read, and then in two passes.
+
+    The bands put users into a few hundred kinds, and within a kind the score rises with the
+    continuous feature. So one pass gives the moments and all who could score lowest or highest.
+    """
+    moments, z_scores = _z_scores(SCORE_COMPONENTS, AVERAGE_IF_MISSING)
+    extremes, scaled = _stretched("raw_score")
+
+    def named(aggregates: Mapping[str, Column]) -> list[Column]:
+        return [as_double(value).alias(name) for name, value in aggregates.items()]
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return composite_score(rows.withColumns(z_scores), z_scores)
+
+    bands = [name for name in SCORE_COMPONENTS if name != CONTINUOUS_COMPONENT]
+    kind, user = F.struct(*bands, F.isnull(CONTINUOUS_COMPONENT)), F.struct(*SCORE_COMPONENTS)
+    kinds = features.withColumn("_kind", kind).rollup("_kind").agg(
+        F.struct(*named(moments)).alias("moments"), F.array(F.min(user), F.max(user)).alias("ends")
+    )
+    outermost = kinds.agg(
+        F.max(F.when(F.isnull("_kind"), F.col("moments"))).alias("moments"),
+        F.flatten(F.collect_list("ends")).alias("ends"),
+    ).select("moments.*", F.inline("ends"))
+    population = scored(outermost).groupBy(*moments).agg(*named(extremes))
+    held = features.withColumn("_population", population.select(F.struct("*")).scalar())
+    placed = scored(held.select(*features.columns, "_population.*"))
+    return placed.withColumn("engagement_score", scaled).drop(*moments, *extremes)

@@ -131,6 +131,10 @@ def engagement_score_kpi(
 def engagement_score_by_user(
     kpis: DataFrame, user_dash: DataFrame, lazily: bool = False
 ) -> DataFrame:
-    """The 0-100 score with the user's segments. `kpis` is read three times; pass a stored one."""
-    scores = scoring.score_engagement(kpis, lazily=lazily).select("user_id", "engagement_score")
+    """The 0-100 score with the user's segments.
+
+    `kpis` is read three times, so pass a stored one; `lazily`, twice whenever the result is read.
+    """
+    score = scoring.score_when_read if lazily else scoring.score_engagement
+    scores = score(kpis).select("user_id", "engagement_score")
     return scores.join(user_dash.select("user_id", *SCORE_SEGMENTS), "user_id", "left")
