@@ -63,6 +63,11 @@ class StoredTable:
         """The values for which `replace_partitions` has run, as text."""
         return set(self._journal.latest.get("partitions", ()))
 
+    def note(self, **notes) -> None:
+        """Change the `notes` of a written table, and leave its rows as they are."""
+        if self.notes | notes != self.notes:
+            self._journal.add(self._journal.latest | {"notes": self.notes | notes})
+
     def has_batch(self, batch: int) -> bool:
         """Whether a write noted as this `batch`, or a later one, has taken effect."""
         return self.notes.get("batch", -1) >= batch

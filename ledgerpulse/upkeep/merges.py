@@ -40,8 +40,13 @@ class CorrectedTransactions:
         self.unmatched = StoredTable(spark, f"{folder}/unmatched")
         self._period_days = period_days
 
-    def start_from(self, transactions: DataFrame) -> None:
-        """Make these the stored transactions; those that are stored already stay as they are."""
+    def start_from(self, transactions: DataFrame, origin: str | None = None) -> None:
+        """Make these the stored transactions; those that are stored already stay as they are.
+
+        `origin` is a fingerprint of their files. If it is that of the last call, nothing is read.
+        """
+        if origin is not None and origin == self.transactions.notes.get("origin"):
+            return
         loaded = day_index(F.coalesce("loaded_at", "created_date", instant(EPOCH)))
         source = transactions.withColumns(
             {
@@ -52,7 +57,7 @@ class CorrectedTransactions:
             }
         )
         if not self.transactions.version:
-            self._rewrite(source.distinct(), source)
+            self._rewrite(source.distinct(), source, origin=origin)
             return
         stored, key = self.transactions.read(), ["transaction_id", "source_digest"]
         added = materialize(source.join(stored, key, "left_anti").distinct())
@@ -60,7 +65,7 @@ class CorrectedTransactions:
         if self.updates.version:
             added = _apply(added, self._corrections(added))
         rows = stored.join(gone, key, "left_anti").unionByName(added).select(stored.columns)
-        self._rewrite(rows, union_all([added, gone]))
+        self._rewrite(rows, union_all([added, gone]), origin=origin)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of corrections; a null value in one leaves that column as it is.
@@ -84,12 +89,14 @@ class CorrectedTransactions:
         ids = named.select("transaction_id").distinct()
         return corrected_values(self.updates.read().join(ids, "transaction_id", "left_semi"))
 
-    def _rewrite(self, rows: DataFrame, changed: DataFrame) -> None:
+    def _rewrite(self, rows: DataFrame, changed: DataFrame, **notes) -> None:
         """Store those of the rows that lie in a period with a `changed` one."""
         periods = [row.load_period for row in changed.select("load_period").distinct().collect()]
         if periods or not self.transactions.version:
             touched = rows.where(F.col("load_period").isin(periods))
-            self.transactions.replace_partitions(touched, "load_period", periods)
+            self.transactions.replace_partitions(touched, "load_period", periods, **notes)
+        else:
+            self.transactions.note(**notes)
 
 
 def corrected_values(updates: DataFrame) -> DataFrame:
@@ -211,7 +218,7 @@ def merge_transaction_updates(
     """Merge late corrections of state and amount into the stored transactions."""
     bank = Bank.open(spark, source)
     target = CorrectedTransactions(spark, output_folder(spark, output, "transactions"), period_days)
-    target.start_from(bank.transactions)
+    target.start_from(bank.transactions, bank.fingerprint("bank_transactions"))
     target.merge(bank.table("transaction_updates"))
     return target.transactions.read().select(
         "transaction_id",

@@ -65,6 +65,20 @@ def test_failing_rows_are_kept_with_their_checks(spark, bank, tmp_path):
     assert all(row["failed_checks"] == ["unknown_user"] for row in devices)
 
 
+def test_transactions_from_unchanged_files_are_not_compared(spark, bank, tmp_path):
+    def start(transactions, origin: str | None) -> int:
+        target = merges.CorrectedTransactions(spark, str(tmp_path))
+        target.start_from(transactions, origin)
+        return target.transactions.read().count()
+
+    unreadable = bank.transactions.where("raise_error('made up') IS NULL")
+    stored = start(bank.transactions, "first")
+    assert start(unreadable, "first") == start(bank.transactions, "touched") == stored > 0
+    assert start(unreadable, "touched") == stored
+    assert start(bank.transactions.limit(0), None) == 0
+    assert start(bank.transactions, "touched") == stored
+
+
 def test_corrections_in_any_order(spark, bank, untidy_bank, tmp_path, crash_before_commit):
     feed = bank.table("transaction_updates")
     target = merges.CorrectedTransactions(spark, str(tmp_path))
