@@ -7,7 +7,7 @@ from ledgerpulse.llm.decontamination import (
     BenchmarkBlock,
     Retrieval,
     benchmark_items,
-    common_subsequence,
+    common_subsequences,
     drop_contaminated,
     fit_retrieval_space,
     flag_contamination,
@@ -28,15 +28,29 @@ def tf_idf(terms: np.ndarray, idf: np.ndarray, columns: np.ndarray) -> np.ndarra
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-@given(st.text("abc", max_size=12), st.text("abcd", max_size=20))
-@settings(deadline=None)
-def test_common_subsequence_matches_the_table(pattern, text):
+def common_subsequence(pattern, text) -> int:
     row = [0] * (len(text) + 1)
     for word in pattern:
         above, row = row, [0]
         for at, other in enumerate(text):
             row.append(above[at] + 1 if word == other else max(above[at + 1], row[at]))
-    assert common_subsequence(pattern, text) == row[-1]
+    return row[-1]
+
+
+def candidate_pairs(block: BenchmarkBlock, *arguments) -> list[tuple[int, int]]:
+    batches = block.candidates(*arguments)
+    return [pair for rows, queries, _ in batches for pair in zip(rows, queries)]
+
+
+@given(st.lists(st.tuples(st.text("123", max_size=32), st.text("1234", max_size=64)), max_size=5))
+@settings(deadline=None)
+def test_common_subsequences_match_the_table(pairs):
+    pairs = [*pairs, ("12" * 16, "21" * 32), ("1" * 32, "1" * 31)]
+    patterns, texts = (
+        np.array([list(map(int, words.ljust(size, "0"))) for words in side]).T
+        for side, size in zip(zip(*pairs), (32, 64))
+    )
+    assert common_subsequences(patterns, texts).tolist() == [common_subsequence(*p) for p in pairs]
 
 
 def test_the_randomised_svd_is_nearly_as_good_as_the_exact_one(spark):
@@ -68,7 +82,7 @@ def test_recall_against_brute_force_with_far_more_items_than_dimensions(spark):
     columns = np.unique(np.vstack([own, wanted]))
     exact = tf_idf(own, space.idf, columns) @ tf_idf(wanted, space.idf, columns).T
     truth = set(zip(*np.nonzero(exact >= 0.5)))
-    found = {(passage, query) for passage, query, _ in block.candidates(passages)}
+    found = set(candidate_pairs(block, passages))
     assert len(truth & found) >= 0.95 * len(truth) > 300
     assert len(found) < 0.01 * exact.size
     leaks = block.leaks(pa.array(texts))
@@ -135,7 +149,7 @@ def test_recall_of_paraphrases_among_ten_thousand_items_with_more_terms_than_row
     truth = {(n, n) for n, text in enumerate(texts) if common_subsequence(items[n], text) >= 23}
     found = {(n, leak[0]) for n, own in enumerate(block.leaks(pa.array(joined))) for leak in own}
     assert found <= truth and len(found) >= 0.9 * len(truth) > 300
-    assert len(list(block.candidates(Passages(pa.array(joined)), block.needed))) < 4 * len(texts)
+    assert len(candidate_pairs(block, Passages(pa.array(joined)), block.needed)) < 4 * len(texts)
 
 
 def test_empty_tables(spark):
