@@ -43,10 +43,15 @@ BANDS = {
     "Latin": Band(1.4, 7.0, 0.15, 0.77),
     "Cyrillic": Band(1.2, 6.0, 0.15, 0.75),
     "Greek": Band(0.7, 5.0, 0.25, 0.65),
-    "Hebrew": Band(0.7, 5.0, 0.25, 0.65),
+    "Armenian": Band(0.6, 5.0, 0.58, 0.55),
+    "Hebrew": Band(0.7, 5.0, 0.25, 0.60),
     "Arabic": Band(0.6, 5.0, 0.30, 0.65),
+    "Devanagari": Band(0.55, 5.0, 0.42, 0.55),
+    "Bengali": Band(0.46, 5.0, 0.55, 0.48),
+    "Tamil": Band(0.65, 5.0, 0.32, 0.52),
+    "Thai": Band(0.75, 5.0, 0.18, 0.60),
     "Han": Band(0.5, 4.0, 0.50, 0.70),
-    "Kana": Band(0.5, 4.0, 0.50, 0.70),
+    "Kana": Band(0.68, 4.0, 0.33, 0.70),
     "Hangul": Band(0.5, 4.0, 0.50, 0.65),
     "Common": Band(1.4, 7.0, 0.15, 0.77),
 }
@@ -95,7 +100,8 @@ def judge_quality(
     """Add the measures of each row's whole `text`, and a verdict, to the rows.
 
     Counts: `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words`. A text with
-    too few words or too many repeated ones is `base_failed`.
+    too few words or too many repeated ones is `base_failed`. Words lie between spaces, so lower
+    `min_words` for Chinese, Japanese and Thai.
 
     Fertility, pooled over the vocabularies (by default `VOCABULARY_FILES` in TOKENIZER_DIR):
     `chars_per_token`, of the characters in words; `fallback_share`, of the tokens that are raw

@@ -28,7 +28,10 @@ SCRIPT_FROM = {
     0x0600: "Arabic",
     0x0700: "Other",
     0x0900: "Devanagari",
-    0x0980: "Indic",
+    0x0980: "Bengali",
+    0x0A00: "Indic",
+    0x0B80: "Tamil",
+    0x0C00: "Indic",
     0x0E00: "Thai",
     0x0E80: "Other",
     0x1E00: "Latin",

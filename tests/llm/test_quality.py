@@ -1,5 +1,6 @@
 import base64
 import math
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ from ledgerpulse.llm.queries import quality_rules, read_table
 from ledgerpulse.llm.vocabularies import Vocabulary
 from ledgerpulse.sources.workspace import small_table
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, with_clashing_columns, words_of
+from tests.llm.paragraphs import PARAGRAPHS
 from tests.llm.test_words import whole_text_encoder
 from tests.support import by_key, physical_plan, records, sample_folder
 
@@ -86,6 +88,25 @@ def test_bands_keep_prose_and_reject_junk(spark):
     assert (strict[0], strict[1]) == (False, True)
 
 
+def test_each_script_has_a_band_between_its_prose_and_its_junk(spark):
+    writer, cases = Writer(3), []
+    for language, (script, block, prose) in PARAGRAPHS.items():
+        letters = [letter for letter in map(chr, block) if unicodedata.category(letter)[0] in "LM"]
+        common = [letter for letter in prose if letter in letters][:4]
+        # The junk is deliberately random letters, stuck keys and mojibake.
+        junk = [
+            " ".join("".join(writer.choices(letters, k=writer.randint(2, 8))) for _ in range(80)),
+            " ".join(writer.choice(common) * writer.randint(6, 20) for _ in range(80)),
+        ]
+        cases += [(text, language, script, True) for text in (prose, *prose.split("\n"))]
+        cases += [(text, language, script, False) for text in junk]
+        cases.append((prose.encode().decode("latin-1"), language, "Latin", False))
+    rows = [(number, *case[:2]) for number, case in enumerate(cases)]
+    docs = small_table(spark, rows, "doc_id long, text string, lang string").coalesce(1)
+    found = by_key(judge_quality(docs, min_words=1), "doc_id", "script", "kept", "base_failed")
+    assert found == {number: (*case[2:], False) for number, case in enumerate(cases)}
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(1, ENGLISH), (1, ENGLISH), (1, "short"), (None, ENGLISH), (2, None)]
     docs = with_clashing_columns(documents(spark, rows, 1), "kept", "n_words")
