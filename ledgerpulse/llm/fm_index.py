@@ -1,9 +1,10 @@
 """An FM-index over word numbers, searched for many patterns at once.
 
-The Burrows-Wheeler transform is kept only as a wavelet tree of bit vectors, laid out level by level
-(Claude, Navarro and Ordóñez, 2015). Each suffix has an age, and a search tells whether a pattern
-has an occurrence that is older than the pattern itself. Neither the text nor its suffix array is
-kept, and the whole index is smaller than the UTF-8 of ordinary prose.
+The Burrows-Wheeler transform is kept only as a Huffman-shaped wavelet tree, laid out level by level
+(Claude, Navarro and Ordóñez, 2015), so a word takes less than a bit more than the words' entropy.
+Each suffix has an age, and a search tells whether a pattern has an occurrence that is older than
+the pattern itself. Neither the text nor its suffix array is kept, and the whole index is smaller
+than the UTF-8 of ordinary prose.
 """
 
 import numpy as np
@@ -18,10 +19,13 @@ _LOW_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 _WORDS_PER_SPAN = 1024
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The suffixes in order, by prefix doubling. Separators differ, so no comparison passes one."""
+def suffix_array(symbols: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
+    """The suffixes by prefix doubling, in the order that `alphabet` lists the symbols in.
+
+    Separators differ from each other, so no comparison passes one.
+    """
     size, step = len(symbols), 1
-    keys = np.where(symbols == SEPARATOR, np.arange(size) - size, symbols)
+    keys = np.argsort(alphabet)[symbols] << 32 | np.where(symbols == SEPARATOR, np.arange(size), 0)
     while True:
         order = np.argsort(keys)
         ranks = np.empty(size, np.int64)
@@ -33,6 +37,27 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         step *= 2
 
 
+def code_lengths(counts: np.ndarray) -> np.ndarray:
+    """The bits of each symbol in a Huffman code; 0 for one that is absent, or the only one.
+
+    All nodes that are no heavier than the two lightest together are paired off at once.
+    """
+    nodes, made, merges = np.flatnonzero(counts), len(counts), []
+    weights = counts[nodes]
+    while len(nodes) > 1:
+        order = np.argsort(weights, kind="stable")
+        nodes, weights = nodes[order], weights[order]
+        paired = np.searchsorted(weights, weights[0] + weights[1], "right") // 2 * 2
+        parents = np.arange(made, made := made + paired // 2)
+        merges.append((nodes[:paired], parents))
+        nodes = np.append(nodes[paired:], parents)
+        weights = np.append(weights[paired:], weights[:paired:2] + weights[1:paired:2])
+    depths = np.zeros(made, np.int8)
+    for children, parents in reversed(merges):
+        depths[children] = np.repeat(depths[parents], 2) + 1
+    return depths[: len(counts)].copy()
+
+
 class BitVector:
     """Bits in 64-bit words, with a two-level directory of the ones before each word."""
 
@@ -53,22 +78,55 @@ class BitVector:
 
 
 class WaveletTree:
-    """A sequence of symbols as one bit vector per bit of a symbol, the lowest first."""
+    """A sequence of symbols as one bit vector for each bit of their Huffman codes.
 
-    def __init__(self, symbols: np.ndarray):
+    The codes that end at a level are its last nodes, so their symbols drop off the end of the
+    sequence and the next level needs no pointers. The levels thus sort the symbols by falling
+    `lengths` of their codes, and then by value. The codes follow from those, and are not kept.
+    """
+
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
+        self._lengths = lengths
         self._levels: list[BitVector] = []
-        for level in range(int(symbols.max()).bit_length()):
-            ones = symbols & (1 << level) > 0
+        codes, sizes = self.encode(symbols)
+        for level, count in enumerate(_longer_than(sizes)):
+            codes = codes[:count]
+            ones = codes & (1 << level) > 0
             self._levels.append(BitVector(ones))
-            symbols = np.concatenate([symbols[~ones], symbols[ones]])
-        self.nbytes = sum(bits.nbytes for bits in self._levels)
+            codes = np.concatenate([codes.compress(~ones), codes.compress(ones)])
+        self.nbytes = sum(part.nbytes for part in (*self._levels, lengths))
+
+    def encode(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each symbol's code, first bit lowest, and its length; the separator's if it is absent."""
+        codes, inner = np.zeros(len(self._lengths), np.int64), np.zeros(1, np.int64)
+        for level in range(self._lengths.max()):
+            ending = np.flatnonzero(self._lengths == level + 1)
+            nodes = np.append(inner, inner | 1 << level)
+            inner, codes[ending] = np.split(nodes, [len(nodes) - len(ending)])
+        present = np.append(self._lengths > 0, False).take(symbols, mode="clip")
+        known = np.where(present, symbols, SEPARATOR)
+        return codes.astype(np.min_scalar_type(codes.max()))[known], self._lengths[known]
+
+    def sorted_place(
+        self, codes: np.ndarray, lengths: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """For rows of places: how many symbols sort earlier, or are equal and before the place."""
+        order = np.argsort(-lengths, kind="stable")
+        codes, moving = codes[order], places.take(order, axis=1)
+        for level, (bits, count) in enumerate(zip(self._levels, _longer_than(lengths))):
+            part = moving[:, :count]
+            ones = bits.ones_before(part)
+            part -= ones
+            part += (codes[:count] >> level & 1).astype(np.int8) * (ones + bits.zeros - part)
+        moved = np.empty_like(moving)
+        for row, found in zip(moved, moving):
+            row[order] = found
+        return moved
 
-    def sorted_place(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The number of smaller symbols in all of the sequence, and equal ones before the place."""
-        for level, bits in enumerate(self._levels):
-            ones = bits.ones_before(places)
-            places = np.where(symbols & (1 << level), ones + bits.zeros, places - ones)
-        return places
+
+def _longer_than(lengths: np.ndarray) -> np.ndarray:
+    """How many of the lengths exceed 0, 1, 2 and so on, as long as any do."""
+    return len(lengths) - np.bincount(lengths).cumsum()[:-1]
 
 
 class RangeMinima:
@@ -85,12 +143,14 @@ class RangeMinima:
             self._tree.append(np.minimum(last[:-1:2], last[1::2]))
         self.nbytes = self._packed.nbytes + sum(level.nbytes for level in self._tree)
 
-    def smallest(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """The smallest number in each interval; the ceiling in an empty one."""
+    def smallest(
+        self, low: np.ndarray, high: np.ndarray, enough: np.ndarray | int = 0
+    ) -> np.ndarray:
+        """The smallest number in each interval, or any one below `enough`; the ceiling if empty."""
         first, last = -(-low // SAMPLE_SUFFIXES), high // SAMPLE_SUFFIXES
         head = np.minimum(first * SAMPLE_SUFFIXES, high)
         tail = np.maximum(last * SAMPLE_SUFFIXES, head)
-        smallest = np.minimum(self._scan(low, head), self._scan(tail, high))
+        smallest = np.full(len(low), self._ceiling)
         unfinished = np.arange(len(low))
         for minima in self._tree:
             remaining = first < last
@@ -100,16 +160,16 @@ class RangeMinima:
             edges = np.minimum(minima[first], minima[last - 1])
             smallest[unfinished] = np.minimum(smallest[unfinished], edges)
             first, last = (first + 1) >> 1, last >> 1
+        for start, end in ((low, head), (tail, high)):
+            ragged = np.flatnonzero((start < end) & (smallest >= enough))
+            smallest[ragged] = np.minimum(smallest[ragged], self._scan(start[ragged], end[ragged]))
         return smallest
 
     def _scan(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        smallest, filled = np.full(len(low), self._ceiling), np.flatnonzero(low < high)
-        sizes = high[filled] - low[filled]
-        at = ranges(low[filled], sizes) * self._width
+        at = ranges(low, high - low) * self._width
         eight_from = np.ndarray(len(self._packed) - 7, "<i8", self._packed, strides=(1,))
         values = eight_from[at >> 3] >> (at & 7) & (1 << self._width) - 1
-        smallest[filled] = np.minimum.reduceat(values, bounds_of(sizes)[:-1])
-        return smallest
+        return np.minimum.reduceat(values, bounds_of(high - low)[:-1])
 
 
 class FmIndex:
@@ -123,9 +183,9 @@ class FmIndex:
     """
 
     def __init__(self, symbols: np.ndarray, ages: np.ndarray):
-        order = suffix_array(symbols)
-        self._size, self._largest = len(symbols), symbols.max()
-        self._transform = WaveletTree(symbols[order - 1])
+        lengths = code_lengths(np.bincount(symbols))
+        order = suffix_array(symbols, np.argsort(-lengths, kind="stable"))
+        self._size, self._transform = len(symbols), WaveletTree(symbols[order - 1], lengths)
         distinct, ranks = np.unique(ages, return_inverse=True)
         runs = np.flatnonzero(run_starts(distinct - np.arange(len(distinct))))
         self._run_ages = distinct[runs]
@@ -144,13 +204,13 @@ class FmIndex:
         """
         lengths, searching = np.zeros(len(ends), np.int64), np.arange(len(ends))
         intervals = np.repeat([[0], [self._size]], len(ends), axis=1)
-        length = 0
+        (codes, sizes), length = self._transform.encode(stream), 0
         while len(searching):
             length += 1
-            symbols = stream[ends[searching] - length]
-            symbols[symbols > self._largest] = SEPARATOR
-            intervals = self._transform.sorted_place(symbols, intervals)
-            older = self._ranks.smallest(*intervals) < self._older_than(ages[searching] - length)
+            at = ends[searching] - length
+            intervals = self._transform.sorted_place(codes[at], sizes[at], intervals)
+            own = self._older_than(ages[searching] - length)
+            older = self._ranks.smallest(*intervals, own) < own
             searching, intervals = searching[older], intervals.compress(older, axis=1)
             lengths[searching] = length
         return lengths

@@ -1,3 +1,4 @@
+import heapq
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerpulse.llm import substrings
-from ledgerpulse.llm.fm_index import FmIndex, RangeMinima
+from ledgerpulse.llm.fm_index import FmIndex, RangeMinima, WaveletTree, code_lengths
 from ledgerpulse.llm.queries import substring_dedup
 from ledgerpulse.llm.substrings import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, with_clashing_columns, words_of
@@ -44,6 +45,30 @@ def test_matching_statistics_match_a_plain_search(indexed, streamed, age):
     assert index.matching_statistics(stream, ends, ends + age).tolist() == list(map(longest, ends))
 
 
+@given(st.lists(st.integers(0, 40) | st.integers(0, 10**6), min_size=1, max_size=60))
+@settings(deadline=None)
+def test_code_lengths_cost_what_a_plain_huffman_code_does(counts):
+    heap, bits = sorted(filter(None, counts)), 0
+    while len(heap) > 1:
+        merged = heapq.heappop(heap) + heapq.heappop(heap)
+        heapq.heappush(heap, merged)
+        bits += merged
+    assert code_lengths(np.array(counts)) @ np.array(counts) == bits
+
+
+@pytest.mark.parametrize("skew", [1.2, 2, 5])
+def test_the_wavelet_tree_counts_like_a_sort_in_about_the_entropy(skew):
+    symbols = np.random.default_rng(0).zipf(skew, 200_000) % 1000
+    counts = np.bincount(symbols)
+    lengths = code_lengths(counts)
+    tree = WaveletTree(symbols, lengths)
+    [places] = tree.sorted_place(*tree.encode(symbols), np.arange(len(symbols))[None])
+    assert np.array_equal(np.argsort(places), np.lexsort((symbols, -lengths[symbols])))
+    entropy = np.log2(len(symbols) / counts[symbols]).sum()
+    # The rank directory adds a quarter.
+    assert 8 * tree.nbytes < 1.25 * (entropy + len(symbols))
+
+
 def test_the_index_of_a_full_shard_is_smaller_than_its_text():
     texts = pq.read_table(f"{sample_folder()}/documents.parquet")["text"].to_pylist()
     words = words_of(" ".join(texts))[: 32 * substrings.PASSAGES_PER_SHARD]
@@ -60,7 +85,9 @@ def test_range_minima_of_every_interval(values, repeats):
     values = np.repeat(values, repeats)
     low, high = np.triu_indices(len(values) + 1)
     running = [np.minimum.accumulate([1000, *values[first:]]) for first in range(len(values) + 1)]
-    assert np.array_equal(RangeMinima(values, 1000).smallest(low, high), np.concatenate(running))
+    minima, plain = RangeMinima(values, 1000), np.concatenate(running)
+    assert np.array_equal(minima.smallest(low, high), plain)
+    assert np.array_equal(minima.smallest(low, high, 300) < 300, plain < 300)
 
 
 @pytest.mark.parametrize("size", [3, 20])
