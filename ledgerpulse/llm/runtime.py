@@ -1,10 +1,12 @@
 """Running batch functions of texts on the executors, and keeping results between steps."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ SLICE_BYTES = 2 * 1024 * 1024
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet = WeakSet()
+_replaced_settings: WeakKeyDictionary = WeakKeyDictionary()
+_settings_lock = threading.Lock()
 
 
 def supply_library(spark: SparkSession) -> None:
@@ -113,18 +117,31 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     return join_lookup(rows, table, HotKeys.of(rows, key), how)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a query's shuffle files are freed as soon as it ends.
+
+    Spark sets this per session, so it also holds for what other threads start meanwhile. That can
+    cost them a repeated shuffle, never a result. The last block to end restores the setting.
+    """
+    with _settings_lock:
+        replaced = _replaced_settings.setdefault(spark, [])
+        replaced.append(spark.conf.get(_FREE_SHUFFLE_FILES))
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(_FREE_SHUFFLE_FILES, replaced.pop())
+
+
 def settle(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write rows to the shared folder, where they outlive lost executors, and read them back.
 
     The shuffle files that led to them are of no more use, and are freed at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return write_scratch(rows, compression)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def settle_counting(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
