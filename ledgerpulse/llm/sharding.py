@@ -8,10 +8,11 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpulse.llm.runtime import document_key, settle_counting, spare_name
+from ledgerpulse.llm.parking import ParkedRows
+from ledgerpulse.llm.runtime import document_key, settle_counting
 from ledgerpulse.operators.ranking import number_rows
 
 _DOUBLE_ROUNDS = 3
@@ -88,22 +89,16 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    # Only the keys are sorted; the texts are shuffled once, to meet their numbers.
-    keys, size = settle_counting(docs.select(document_key().alias("key")))
-    firsts = number_rows(keys, ["key"], "number").groupBy("key").agg(F.min("number"))
-
-    first = spare_name(docs)
-    key = f"{first}key"
-    among_equals = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    place = F.col(first)
+    # Only the keys are sorted. The texts are not shuffled until they go to their shards.
+    parked = ParkedRows(docs)
+    keys, size = settle_counting(parked.select(document_key().alias("key")))
+    numbered, name = parked.attach(number_rows(keys, ["key", "ticket"], "number"), "number")
+    place = F.col(name)
     return (
-        # With the stored key's very type, the window can keep the partitions of the join.
-        docs.withColumn(key, document_key().cast(keys.schema["key"].dataType))
-        .join(firsts.toDF(key, first), key)
-        .withColumn("row_number", (F.col(first) - 1) + (among_equals - 1))
-        .withColumn(first, Permutation(size, seed).place(F.col("row_number")))
+        numbered.withColumn("row_number", F.col(name) - 1)
+        .withColumn(name, Permutation(size, seed).place(F.col("row_number")))
         .withColumns({"shard": (place % shards).cast("int"), "slot": _quotient(place, shards)})
-        .drop(key, first)
+        .drop(name)
     )
 
 

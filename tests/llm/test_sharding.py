@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerpulse.llm.queries import read_table, shuffled_shards
 from ledgerpulse.llm.sharding import Permutation, assign_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.test_parking import shuffled_columns
 from tests.support import assert_same, by_key, physical_plan, records, sample_folder
 
 
@@ -91,3 +92,11 @@ def test_the_sample_corpus_is_dealt_evenly_without_python(spark):
     for row in found:
         data = texts[row["doc_id"]].encode()
         assert (row["size"], row["text_crc32"]) == (len(data) + 16, zlib.crc32(data))
+
+
+def test_texts_are_not_shuffled_and_equal_rows_do_not_meet(spark, as_if_huge, capsys):
+    assigned = assign_shards(documents(spark, [(1, "copy")] * 400, partitions=16), 4)
+    assert "text" not in shuffled_columns(assigned, capsys)
+    found = records(assigned.withColumn("task", F.spark_partition_id()))
+    assert sorted(row["row_number"] for row in found) == list(range(400))
+    assert max(Counter(row["task"] for row in found).values()) < 200
