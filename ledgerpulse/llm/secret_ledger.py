@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpulse.llm.runtime import per_text, settle, settle_counting, spare_name
+from ledgerpulse.llm.parking import ParkedRows
+from ledgerpulse.llm.runtime import look_up, per_text, settle, settle_counting, spare_name
 from ledgerpulse.llm.secret_rules import RULES, Rule, apply_rules
 from ledgerpulse.llm.spans import SPANS, redacted
 from ledgerpulse.operators.skew import HotKeys, join_lookup
@@ -57,49 +58,59 @@ class SecretLedger:
         its identity and however often it is repeated. Findings of rules that are no longer in force
         are left out. The new columns replace any of the same name; no rows give no rows.
         """
-        found, name = self._with_spans(versions)
-        columns = {"blob": F.col(f"{name}blob"), "spans": F.coalesce(name, F.array().cast(SPANS))}
-        return found.withColumns(columns).drop(name, f"{name}blob")
+        # The holder spreads the copies of a blob over tasks, and picks the one that is scanned.
+        holder = F.xxhash64(*self.identity).alias("holder")
+        texts = versions.select(_blob().alias("blob"), holder, "text")
+        addresses = settle(texts.drop("text"))
+        unseen, size = self._unseen(addresses, "holder")
+        if size:
+            self._record(texts.join(unseen, ["blob", "holder"]))
+
+        name = spare_name(versions)
+        key = f"{name}blob"
+        hot = HotKeys.of(addresses.withColumnRenamed("blob", key), key)
+        spans = settle(self._spans_by_blob()).toDF(key, name)
+        found = join_lookup(versions.withColumn(key, _blob()), spans, hot)
+        columns = {"blob": F.col(key), "spans": F.coalesce(name, F.array().cast(SPANS))}
+        return found.withColumns(columns).drop(name, key)
 
     def redact(self, versions: DataFrame, length_column: str | None = None) -> DataFrame:
         """The rows with their secrets replaced by markers such as `[HEX]`; others are unchanged.
 
         `length_column` holds a text's characters, and is counted again where the text changes.
+        The rows are copied once to the shared folder, and no text is shuffled.
         """
-        found, name = self._with_spans(versions)
+        key = spare_name(versions)
+        blob, parked = F.col(key).alias("blob"), ParkedRows(versions.withColumn(key, _blob()))
+        unseen, size = self._unseen(parked.select(blob), "ticket")
+        if size:
+            asked, name = parked.attach(unseen, "rules")
+            self._record(asked.dropna(subset=name).select(blob, "text", F.col(name).alias("rules")))
+
+        spans = look_up(parked.select(blob), settle(self._spans_by_blob()), "blob")
+        found, name = parked.attach(spans, "spans")
         clean = found.withColumn("text", F.when(F.col("text").isNotNull(), redacted("text", name)))
         if length_column:
             length = F.length("text").cast(versions.schema[length_column].dataType)
             clean = clean.withColumn(length_column, F.nvl2(name, length, length_column))
-        return clean.drop(name, f"{name}blob")
+        return clean.drop(name, key)
 
-    def _with_spans(self, versions: DataFrame) -> tuple[DataFrame, str]:
-        # The holder spreads the copies of a blob over tasks, and picks the one that is scanned.
-        holder = F.xxhash64(*self.identity).alias("holder")
-        texts = versions.select(_blob().alias("blob"), holder, "text")
-        addresses = settle(texts.drop("text"))
-        self._scan_unseen(texts, addresses)
-
-        name = spare_name(versions)
-        key = f"{name}blob"
-        hot = HotKeys.of(addresses.withColumnRenamed("blob", key), key)
-        spans = settle(self._spans_by_blob()).toDF(key, name)
-        return join_lookup(versions.withColumn(key, _blob()), spans, hot), name
-
-    def _scan_unseen(self, texts: DataFrame, addresses: DataFrame) -> None:
+    def _unseen(self, addresses: DataFrame, holder: str) -> tuple[DataFrame, int]:
+        """Each `blob` that lacks some `rules`, with its smallest `holder`; and their number."""
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         missing = F.array_except(self._versions, F.coalesce("seen", F.array()))
-        unseen, size = settle_counting(
+        return settle_counting(
             addresses.groupBy("blob")
-            .agg(F.min("holder").alias("holder"))
+            .agg(F.min(holder).alias(holder))
             .join(seen, "blob", "left")
-            .select("blob", "holder", missing.alias("rules"))
+            .select("blob", holder, missing.alias("rules"))
             .where(F.size("rules") > 0)
         )
-        if size:
-            findings = per_text(partial(apply_rules, self.rules), _FINDINGS, "text", "rules")
-            scanned = texts.join(unseen, ["blob", "holder"]).withColumn("findings", findings)
-            self._table.append(scanned.select("blob", "rules", "findings").distinct())
+
+    def _record(self, asked: DataFrame) -> None:
+        """Scan each `blob`'s `text` with its `rules`, and enter the findings."""
+        findings = per_text(partial(apply_rules, self.rules), _FINDINGS, "text", "rules")
+        self._table.append(asked.select("blob", "rules", findings.alias("findings")).distinct())
 
     def _spans_by_blob(self) -> DataFrame:
         rule = F.array_position(self._versions, F.col("rule")).cast("int").alias("rule")

@@ -14,6 +14,7 @@ from ledgerpulse.llm.secret_ledger import SecretLedger
 from ledgerpulse.llm.secret_rules import RULES, Rule, apply_rules
 from ledgerpulse.sources.workspace import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.test_parking import shuffled_columns
 from tests.llm.test_personal_data import listed
 from tests.support import SimulatedCrash, by_key, records, sample_folder
 
@@ -118,3 +119,13 @@ def test_a_url_password_of_any_length_is_found():
     wanted = pa.array([[rule.version for rule in RULES]])
     [[(version, *span)]] = apply_rules(RULES, pa.array([text]), wanted)
     assert version.startswith("url_password") and span == [5, len(text) - 4]
+
+
+def test_redaction_scans_each_blob_once_and_shuffles_no_text(spark, tmp_path, as_if_huge, capsys):
+    ledger, rows = SecretLedger(spark, str(tmp_path)), [(1, "token=made-up-token"), (2, "clean")]
+    for more, blobs in (([], 2), ([], 2), ([(3, "secret: made-up-too")], 3)):
+        clean = ledger.redact(documents(spark, rows * 30 + more))
+        expected = {1: "[ASSIGN]", 2: "clean"} | {key: "[ASSIGN]" for key, _ in more}
+        assert set(map(tuple, clean.collect())) == set(expected.items())
+        assert ledger.entries().count() == blobs
+    assert "text" not in shuffled_columns(clean, capsys)
