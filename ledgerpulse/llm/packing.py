@@ -3,6 +3,7 @@
 Pieces of one length are interchangeable, so the whole corpus is planned at once from its number of
 pieces per length. That plan's size depends on the capacity alone. Each piece then finds its place
 from its rank among those of its length, and nothing is lost to packing partition by partition.
+The places are sent to the token ids, which move only when the sequences are assembled.
 """
 
 from bisect import bisect_left, bisect_right, insort
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpulse.llm.arrays import as_binary, as_lists, as_structs, bounds_of, ranges
-from ledgerpulse.llm.runtime import per_text, settle
+from ledgerpulse.llm.parking import ParkedRows
+from ledgerpulse.llm.runtime import per_text
 from ledgerpulse.llm.vocabularies import Vocabulary
 from ledgerpulse.operators.ranking import count_below
 from ledgerpulse.operators.skew import shuffle_partitions
@@ -127,8 +129,10 @@ def pack_documents(
     cut = per_text(partial(_cut, vocabulary, capacity, end_id), _PIECES, "text")
     pieces = docs.select("doc_id", cut.alias("pieces")).select("doc_id", F.inline("pieces"))
     # Half of every id is zeros, which only an entropy coder removes.
-    pieces = settle(pieces.withColumn("row", F.monotonically_increasing_id()), "zstd")
-    return pieces.join(_places(pieces.drop("ids"), capacity), "row").drop("row")
+    parked = ParkedRows(pieces, "zstd")
+    places = _places(parked.select("doc_id", "piece", "length"), capacity)
+    placed, name = parked.attach(places, F.struct("sequence_id", "offset"))
+    return placed.select(*pieces.columns, f"{name}.*")
 
 
 def _places(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -139,13 +143,13 @@ def _places(pieces: DataFrame, capacity: int) -> DataFrame:
     # Ranks follow a hash, which mixes the corpus and splits a common length evenly over tasks.
     mixed = pieces.withColumns({"draw": F.xxhash64("doc_id", "piece"), "count": F.lit(1)})
     share = F.floor(F.col("draw") / 2.0**64 * shuffle_partitions(pieces))
-    ranked = count_below(mixed, ["length"], ["draw", "doc_id", "piece", "row"], share)
+    ranked = count_below(mixed, ["length"], ["draw", "doc_id", "piece", "ticket"], share)
     within = F.col("below") - F.col("first_rank")
     return (
         ranked.join(runs, "length")
         .where((within >= 0) & (within < F.col("pieces")))
         .select(
-            "row",
+            "ticket",
             (F.col("first_sequence") + F.floor(within / F.col("each"))).alias("sequence_id"),
             (F.col("first_offset") + within % F.col("each") * F.col("length")).alias("offset"),
         )

@@ -9,6 +9,7 @@ from ledgerpulse.llm.packing import Plan, assemble_sequences, pack_documents
 from ledgerpulse.llm.queries import PACKING_VOCABULARY, packed_sequences, read_table
 from ledgerpulse.llm.vocabularies import Vocabulary
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, with_clashing_columns
+from tests.llm.test_parking import shuffled_columns
 from tests.llm.test_words import whole_text_encoder
 from tests.support import assert_same, by_key, records, sample_folder
 
@@ -95,3 +96,9 @@ def test_the_sample_corpus_is_packed_tightly(spark):
         assert (piece["length"], piece["ids_crc32"]) == (len(ids), zlib.crc32(ids))
     fills = fills_of(places_of(pieces))
     assert max(fills) <= 2048 and len(fills) <= 1.02 * sum(fills) / 2048 + 1
+
+
+def test_token_ids_are_not_shuffled_to_find_their_places(spark, as_if_huge, capsys):
+    docs = documents(spark, enumerate(ODD_TEXTS))
+    packed = pack_documents(docs, Vocabulary.named(PACKING_VOCABULARY))
+    assert "ids" not in shuffled_columns(packed, capsys)
