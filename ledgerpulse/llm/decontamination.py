@@ -28,7 +28,8 @@ from ledgerpulse.llm.latent import (
     Passages,
     fit_space,
     inverse_frequencies,
-    passage_terms,
+    passage_count,
+    text_terms,
 )
 from ledgerpulse.llm.runtime import attach, document_key, per_text, settle, settle_counting
 from ledgerpulse.llm.words import Words
@@ -40,6 +41,8 @@ CLOSING_WORDS = 5
 CHANCE_QUOTES = 0.01
 
 _LEAKS = "array<struct<item_id long, cosine double, lcs_share double, answer_found boolean>>"
+# Each task of the fit sends back a matrix of terms by rank, so it should have much to add up.
+_PASSAGES_PER_TASK = 1_000_000
 _PASSAGES_AT_ONCE = 8192
 _PAIRS_AT_ONCE = 4096
 _PAIRS_WAITING = 16 * _PAIRS_AT_ONCE
@@ -51,9 +54,6 @@ class Retrieval:
 
     Attributes:
         rank, max_terms: The dimensions of the latent space, and its rows, which terms may share.
-        sample_passages: The SVD is fitted on all of the benchmark and at most this many passages
-            of the corpus, which together weigh as much. Term weights come from the whole corpus,
-            and all of it is searched.
         min_cosine: The similarity that makes a passage a candidate; less for an item so short that
             it fills less than half of one.
         min_lcs_share: The share of a benchmark passage's words that a leak has in order.
@@ -65,7 +65,6 @@ class Retrieval:
 
     rank: int = 128
     max_terms: int = 16_384
-    sample_passages: int = 1024
     min_cosine: float = 0.35
     min_lcs_share: float = 0.7
     min_lcs_share_answered: float = 0.5
@@ -269,7 +268,7 @@ def _chance_quotes(space: LatentSpace, items: Passages, answers: Passages) -> np
         rarities = space.idf[texts.strides[texts.strides > 0]] + np.log(STRIDE_WORDS)
         return row_sums(rarities, texts.words.bounds, np.float64)
 
-    return STRIDE_WORDS * np.exp(space.idf.max() - surprise(items) - surprise(answers))
+    return STRIDE_WORDS * np.exp(space.max_idf - surprise(items) - surprise(answers))
 
 
 def _openings(items: Words, answers: Words) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -298,20 +297,19 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 
 
 def fit_retrieval_space(docs: DataFrame, items: DataFrame, retrieval: Retrieval) -> LatentSpace:
-    """The latent space of the items' passages and of one passage each of some documents."""
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1)))
-    drawn = docs.where(lot < retrieval.sample_passages)
-    drawn = drawn.select(lot.alias("lot"), passage_terms("text").alias("all"))
-    one = F.get("all", F.pmod("lot", F.size("all")).cast("int")).alias("terms")
-    sample = drawn.where(F.size("all") > 0).select("lot", one).orderBy("lot", "terms")
-    sample, sampled = settle_counting(sample.limit(retrieval.sample_passages).select("terms"))
-
-    asked = items.select(passage_terms("text").alias("all"))
-    asked, size = settle_counting(asked.select(F.explode("all").alias("terms")))
-    passages = asked.withColumn("weight", F.lit(1.0)).union(
-        sample.withColumn("weight", F.lit(min(1.0, size / max(sampled, 1))))
+    """The latent space of every passage of the items and of the documents.
+
+    The documents' passages together weigh at most as much as the items', so that a large corpus
+    does not crowd the benchmark out. Texts are split into terms once, for all passes of the fit.
+    """
+    corpus, passages = settle_counting(text_terms(docs), passage_count())
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    corpus = corpus.coalesce(max(cores, passages // _PASSAGES_PER_TASK))
+    asked, size = settle_counting(text_terms(items), passage_count())
+    weighted = asked.withColumn("weight", F.lit(1.0)).union(
+        corpus.withColumn("weight", F.lit(min(1.0, size / max(passages, 1))))
     )
-    return fit_space(passages, inverse_frequencies(docs), retrieval.rank, retrieval.max_terms)
+    return fit_space(weighted, inverse_frequencies(corpus), retrieval.rank, retrieval.max_terms)
 
 
 def _search(block: Broadcast, texts: pa.Array) -> list:

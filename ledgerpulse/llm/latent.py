@@ -15,10 +15,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerpulse.llm.arrays import as_lists, bounds_of, owners, ranges
-from ledgerpulse.llm.runtime import per_text, supply_library, text_slices
+from ledgerpulse.llm.arrays import as_binary, bounds_of, owners, ranges, string_bytes
+from ledgerpulse.llm.runtime import freeing_shuffles, per_text, supply_library
 from ledgerpulse.llm.words import Words
-from ledgerpulse.operators.skew import shuffle_partitions
 
 # A passage is two strides, and one starts at every stride.
 STRIDE_WORDS = 16
@@ -28,8 +27,9 @@ TERMS = 2**18
 
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
-_SUMS_PER_TASK = 64
+_SUM_BYTES_PER_TASK = 64 * 1024 * 1024
 _ROWS_IN_CACHE = 256
+_PASSAGES_AT_ONCE = 16_384
 
 _SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]+|([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 _MARKS_TO_SPACES = bytes(
@@ -95,15 +95,65 @@ class Passages:
         return per_stride[self.first_stride] + per_stride[self.first_stride + 1]
 
 
-def passage_terms(text: Column | str) -> Column:
-    """The terms of each passage of a text."""
-    return per_text(_passage_terms, "array<array<int>>", text)
+def text_terms(texts: DataFrame) -> DataFrame:
+    """For each `text` that has words, the `terms` of all its strides, packed as 32-bit integers."""
+    terms = texts.select(per_text(_packed_terms, "binary", "text").alias("terms"))
+    return terms.where(passage_count() > 0)
 
 
-def _passage_terms(texts: pa.Array) -> pa.Array:
+def passage_count() -> Column:
+    """The number of passages in a row of `text_terms`."""
+    return (F.octet_length("terms") / (4 * STRIDE_WORDS)).cast("long") - 1
+
+
+def _packed_terms(texts: pa.Array) -> pa.Array:
     passages = Passages(texts)
-    rows = as_lists(passages.terms().ravel(), np.arange(len(passages) + 1) * PASSAGE_WORDS)
-    return as_lists(rows, passages.bounds)
+    counts = np.diff(passages.bounds)
+    return as_binary(passages.strides.ravel(), bounds_of(counts + (counts > 0)) * STRIDE_WORDS)
+
+
+def _strides(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The strides in a batch's `terms`, packed or listed, and which belong to which row."""
+    terms = batch["terms"]
+    if pa.types.is_list(terms.type):
+        values, bounds = terms.flatten().to_numpy(), bounds_of(terms.value_lengths().to_numpy())
+    else:
+        data, ends = string_bytes(terms.cast(pa.binary()))
+        values, bounds = data.view(np.int32), ends // 4
+    return values.reshape(-1, STRIDE_WORDS), bounds // STRIDE_WORDS
+
+
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In parts: strides, and the weight of the passage that each forms with the next, if any."""
+    strides, bounds = _strides(batch)
+    weights = np.repeat(batch["weight"].to_numpy(), np.diff(bounds))
+    weights[bounds[1:] - 1] = 0
+    for first in range(0, len(strides) - 1, _PASSAGES_AT_ONCE):
+        part = strides[first : first + _PASSAGES_AT_ONCE + 1]
+        yield part, weights[first : first + len(part) - 1]
+
+
+def _gather(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each stride, the sum of its `rows` of the vectors."""
+    sums = np.zeros((len(rows), vectors.shape[1]), np.float32)
+    for first in range(0, len(rows), _ROWS_IN_CACHE):
+        part = slice(first, first + _ROWS_IN_CACHE)
+        for column in rows[part].T:
+            sums[part] += vectors.take(column, axis=0)
+    return sums
+
+
+def _scatter(totals: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each stride's vector to its `rows` of the totals, equally frequent rows at once."""
+    counts = np.bincount(rows.ravel())
+    strides, starts = np.argsort(rows.ravel(), kind="stable") // STRIDE_WORDS, bounds_of(counts)
+    for count in np.unique(counts[counts > 0]):
+        alike = np.flatnonzero(counts == count)
+        having = strides[starts[alike] + np.arange(count)[:, None]]
+        step = -(-_ROWS_IN_CACHE // count)
+        for first in range(0, len(alike), step):
+            part = slice(first, first + step)
+            totals[alike[part]] += vectors.take(having[:, part], axis=0).sum(axis=0)
 
 
 @dataclass(frozen=True)
@@ -114,21 +164,17 @@ class LatentSpace:
         idf: The weight of every term.
         row_of: Each term's row of `vectors`; row 0, all zeros, if no fitted passage has it.
         vectors: The singular vectors' entries, times the terms' weights.
+        max_idf: The IDF of the rarest term, before terms that share a row got their mean.
     """
 
     idf: np.ndarray
     row_of: np.ndarray
     vectors: np.ndarray
+    max_idf: float
 
     def project(self, passages: Passages) -> np.ndarray:
         """The passages' TF-IDF vectors in this space, one row each."""
-        rows = self.row_of[passages.strides]
-        sums = np.zeros((len(rows), self.vectors.shape[1]), np.float32)
-        for first in range(0, len(rows), _ROWS_IN_CACHE):
-            part = slice(first, first + _ROWS_IN_CACHE)
-            for column in rows[part].T:
-                sums[part] += self.vectors.take(column, axis=0)
-        return passages.add_up(sums)
+        return passages.add_up(_gather(self.vectors, self.row_of[passages.strides]))
 
     def lengths(self, terms: np.ndarray) -> np.ndarray:
         """The length of each row's TF-IDF vector before it is projected."""
@@ -142,8 +188,12 @@ class LatentSpace:
 
 
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """The IDF of every term, from the strides that have it among those of all the texts."""
-    counts = _sum_over(texts.select("text"), _count_strides, (TERMS,), np.int64)
+    """The IDF of every term, from the strides that have it among those of all the texts.
+
+    They come as `text`, or as their `text_terms`.
+    """
+    terms = text_terms(texts) if "text" in texts.columns else texts
+    counts = _sum_over(terms, _count_strides, (TERMS,), np.int64)
     idf = np.log((counts[0] + 2) / (counts + 1)).astype(np.float32)
     idf[0] = 0
     return idf
@@ -151,32 +201,43 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 def _count_strides(counts: np.ndarray, batch: pa.RecordBatch) -> None:
     """Count the strides with each term, and under term 0 all of them."""
-    for _, texts in text_slices(batch["text"]):
-        strides = np.sort(Passages(texts).strides, axis=1)
-        counts += np.bincount(strides[np.diff(strides, prepend=0) > 0], minlength=TERMS)
-        counts[0] += len(strides)
+    strides, _ = _strides(batch)
+    for first in range(0, len(strides), _PASSAGES_AT_ONCE):
+        part = np.sort(strides[first : first + _PASSAGES_AT_ONCE], axis=1)
+        np.add.at(counts, part[np.diff(part, prepend=0) > 0], 1)
+    counts[0] += len(strides)
+
+
+def _weigh_terms(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+    """Add each passage's weight to every one of its terms."""
+    for strides, weights in _stretches(batch):
+        np.add.at(totals, strides.ravel(), np.repeat(np.convolve(weights, [1, 1]), STRIDE_WORDS))
+    totals[0] = 0
 
 
 def fit_space(passages: DataFrame, idf: np.ndarray, rank: int, max_terms: int) -> LatentSpace:
     """The leading right singular vectors of the passages' TF-IDF rows.
 
-    `passages` has `terms`, and a `weight` that is each row's squared length. It is read several
-    times. Every term of theirs gets one of `max_terms` rows. If those are too few, the terms that
-    carry most weight keep half of the rows to themselves, and the others share the rest.
+    A row of `passages` has the `terms` of two or more strides, packed or as an array, and a
+    `weight` that is the squared length of each passage in them. It is read several times. Every
+    term of theirs gets one of `max_terms` rows. If those are too few, the terms that carry most
+    weight keep half of the rows to themselves, and the others share the rest.
     """
-    spread = passages.select(F.explode("terms").alias("term"), "weight").where("term > 0")
-    weights = spread.groupBy("term").agg(F.round(F.sum("weight"), 6).alias("weight")).toArrow()
-    terms = weights.sort_by([("weight", "descending"), ("term", "ascending")])["term"].to_numpy()
+    # Rounded, so that the order of adding up breaks no tie.
+    weights = _sum_over(passages, _weigh_terms, (TERMS,), np.float64).astype(np.float32)
+    terms = np.argsort(-weights, kind="stable")[: np.count_nonzero(weights)]
     places, own = np.arange(len(terms)), max_terms // 2
-    row_of = np.zeros(TERMS, np.intp)
+    row_of = np.zeros(TERMS, np.min_scalar_type(max_terms))
     row_of[terms] = rows = 1 + np.minimum(places, own + (places - own) % (max_terms - own))
     row_idf = np.bincount(rows, idf[terms], 1) / np.maximum(np.bincount(rows, minlength=1), 1)
-    idf = np.where(row_of > 0, row_idf[row_of], idf).astype(np.float32)
+    row_idf = row_idf.astype(np.float32)
 
     def gram_times(basis: np.ndarray) -> np.ndarray:
-        shared = passages.sparkSession.sparkContext.broadcast((idf, row_of, basis))
+        weighted = basis * row_idf[:, None]
+        shared = passages.sparkSession.sparkContext.broadcast((row_idf, row_of, weighted))
         try:
-            return _sum_over(passages, partial(_add_gram_product, shared), basis.shape, np.float32)
+            add = partial(_add_gram_product, shared)
+            return _sum_over(passages, add, basis.shape, np.float32) * row_idf[:, None]
         finally:
             shared.destroy()
 
@@ -186,21 +247,31 @@ def fit_space(passages: DataFrame, idf: np.ndarray, rank: int, max_terms: int) -
         basis = np.linalg.qr(product).Q
         product = gram_times(basis)
     rotation = np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank]
-    vectors = np.linalg.qr(product @ rotation).Q * row_idf[:, None].astype(np.float32)
-    return LatentSpace(idf, row_of, vectors)
+    vectors = np.linalg.qr(product @ rotation).Q * row_idf[:, None]
+    return LatentSpace(np.where(row_of > 0, row_idf[row_of], idf), row_of, vectors, idf.max())
 
 
 def _add_gram_product(shared: Broadcast, product: np.ndarray, batch: pa.RecordBatch) -> None:
-    """Add `A.T @ A @ basis` for the batch's rows of A."""
-    idf, row_of, basis = shared.value
-    for first in range(0, len(batch), _ROWS_IN_CACHE):
-        part = batch.slice(first, _ROWS_IN_CACHE)
-        terms = part["terms"].flatten().to_numpy()
-        used, columns = np.unique(row_of[terms], return_inverse=True)
-        rows = np.zeros((len(part), len(used)), np.float32)
-        np.add.at(rows, (np.arange(len(terms)) // PASSAGE_WORDS, columns), idf[terms])
-        rows *= (np.sqrt(part["weight"].to_numpy()) / np.linalg.norm(rows, axis=1))[:, None]
-        product[used] += rows.T @ (rows @ basis[used])
+    """Add `A.T @ A @ basis`, where A has the passages' term counts, scaled to their weights."""
+    row_idf, row_of, basis = shared.value
+    for strides, weights in _stretches(batch):
+        rows = row_of.take(strides)
+        sums = _gather(basis, rows)
+        scales = weights / np.maximum(_squared_lengths(rows, row_idf), 1e-12)
+        projected = np.zeros((len(rows) + 1, basis.shape[1]), np.float32)
+        np.add(sums[:-1], sums[1:], out=projected[1:-1])
+        projected[1:-1] *= scales.astype(np.float32)[:, None]
+        _scatter(product, rows, np.add(projected[:-1], projected[1:], out=sums))
+
+
+def _squared_lengths(rows: np.ndarray, row_idf: np.ndarray) -> np.ndarray:
+    """The squared length of the TF-IDF vector of each stride together with the next."""
+    ordered = np.sort(np.hstack([rows[:-1], rows[1:]], dtype=np.int32), axis=1).T.copy()
+    # The square of a count is the sum of as many odd numbers.
+    odd = np.ones(ordered.shape, np.uint8)
+    for place in range(1, PASSAGE_WORDS):
+        odd[place] += (ordered[place] == ordered[place - 1]) * (odd[place - 1] + 1)
+    return ((row_idf**2).take(ordered) * odd).sum(axis=0)
 
 
 def _sum_over(
@@ -221,12 +292,10 @@ def _sum_over(
             total += np.frombuffer(part.as_buffer(), dtype).reshape(shape)
 
     totals = rows.mapInArrow(partial(total_of, add), "total binary")
-    tasks = shuffle_partitions(rows)
-    while True:
-        tasks = -(-tasks // _SUMS_PER_TASK)
+    result, tasks = np.zeros(shape, dtype), rows.rdd.getNumPartitions()
+    while tasks > 1:
+        tasks = -(-tasks // max(2, _SUM_BYTES_PER_TASK // result.nbytes))
         totals = totals.repartition(tasks).mapInArrow(partial(total_of, merge), "total binary")
-        if tasks == 1:
-            break
-    result = np.zeros(shape, dtype)
-    merge(result, totals.toArrow())
+    with freeing_shuffles(rows.sparkSession):
+        merge(result, totals.toArrow())
     return result

@@ -69,6 +69,28 @@ def test_the_randomised_svd_is_nearly_as_good_as_the_exact_one(spark):
     assert ((matrix @ basis) ** 2).sum() > 0.9 * best
 
 
+def test_the_space_is_fitted_on_every_passage_of_every_document(spark):
+    # Made-up words: few, so that the exact SVD is at hand, and one only at a long text's very end.
+    writer = Writer(5)
+    texts = [
+        " ".join(f"w{n % 4}x{writer.randrange(10)}" for _ in range(1 + n % 150))
+        for n in range(3000)
+    ]
+    texts.append("w0x0 w1x1 " * 5000 + "closing")
+    items = benchmark_items(small_table(spark, [(1, texts[31])], ITEMS))
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    space = fit_retrieval_space(docs, items, Retrieval(rank=32))
+
+    terms = Passages(pa.array([texts[31], *texts])).terms()
+    columns = np.unique(terms)
+    assert space.row_of[columns[1:]].all()
+    matrix = tf_idf(terms, space.idf, columns)[:, 1:].astype(float)
+    matrix[1:] /= np.sqrt(len(matrix) - 1)
+    basis = space.vectors[space.row_of[columns[1:]]] / space.idf[columns[1:], None]
+    exact = np.linalg.svd(matrix, compute_uv=False)[:32]
+    assert np.allclose(np.linalg.norm(matrix @ basis, axis=0), exact, rtol=1e-3)
+
+
 def test_recall_against_brute_force_with_far_more_items_than_dimensions(spark):
     writer = Writer(7)
     items = [writer.prose(writer.randint(15, 60)) for _ in range(1000)]
