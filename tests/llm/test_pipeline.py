@@ -1,10 +1,13 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerpulse.llm import decontamination
+from ledgerpulse.llm.latent import Passages
 from ledgerpulse.llm.queries import PACKING_VOCABULARY
 from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.sources.workspace import small_table
@@ -64,3 +67,20 @@ def test_an_empty_corpus_that_then_grows(spark, tmp_path):
     write_corpus(spark, tmp_path, [(1, Writer(12).prose(300))], [])
     assert [row.doc_id for row in corpus_pipeline.run(spark, source, output).collect()] == [1]
     assert StoredTable(spark, f"{output}/secret_ledger").read().count() == 1
+
+
+def test_the_decontamination_stage_learns_from_every_document(spark, tmp_path, monkeypatch):
+    spaces, fit = [], decontamination.fit_space
+
+    def recording(*arguments):
+        spaces.append(fit(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "fit_space", recording)
+    item = Writer(4).prose(30)
+    texts = [item, *(f"note number{n}" for n in range(2000))]
+    write_corpus(spark, tmp_path, list(enumerate(texts)), [(1, item)])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.keep_uncontaminated(spark, docs, str(tmp_path)).count() == 2000
+    terms = Passages(pa.array(texts)).terms()
+    assert spaces[0].row_of[terms[terms > 0]].all()
