@@ -40,8 +40,9 @@ def activity_gaps(
             F.col("actions").alias("copies"),
         )
 
-    instants = event_instants(timeline.where(F.isnull("reason")), hot)
-    return gather_by_user(instants.both(measure), {"copies": F.sum})
+    actions = timeline.where(F.isnull("reason"))
+    hot = hot or HotKeys.of(actions)
+    return gather_by_user(event_instants(actions, hot).both(measure), {"copies": F.sum}, hot)
 
 
 def _place_gaps(gaps: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -40,7 +40,8 @@ def behaviour_parts(timeline: DataFrame, hot: HotKeys | None = None) -> DataFram
         )
 
     totals = dict.fromkeys(["copies", *REACTION_COUNTS], F.sum)
-    return gather_by_user(event_instants(timeline, hot).both(measure), totals)
+    hot = hot or HotKeys.of(timeline)
+    return gather_by_user(event_instants(timeline, hot).both(measure), totals, hot)
 
 
 def user_behaviour(parts: DataFrame, by: Sequence[str] = BY_USER) -> DataFrame:

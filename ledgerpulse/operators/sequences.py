@@ -34,16 +34,19 @@ def slice_by_time(rows: DataFrame, time: str = "created_date") -> DataFrame:
     return rows.withColumn(SLICE, F.coalesce(number, F.lit(UNDATED_SLICE)))
 
 
-def gather_by_user(sides: Sides, totals: Totals) -> DataFrame:
+def gather_by_user(sides: Sides, totals: Totals, hot: HotKeys | None = None) -> DataFrame:
     """Both sides as one table that can be windowed, joined and grouped by user.
 
     Hot rows that agree in all columns but the `totals` are merged first, so those columns must have
     few values. They are then partitioned like the ordinary side, which needs no further shuffle.
+    If that side was `spread`, `hot` is what spread it.
     """
 
     def condense(rows: DataFrame) -> DataFrame:
         by = [name for name in rows.columns if name not in totals]
-        return merge_totals(rows, totals, by).repartition("user_id")
+        merged = merge_totals(rows, totals, by)
+        is_spread = hot and hot.tasks(rows.sparkSession)
+        return hot.spread(merged) if is_spread else merged.repartition("user_id")
 
     return sides.hot_only(condense).union()
 
@@ -61,14 +64,16 @@ def _leads_tie(window: WindowSpec) -> Column:
 def merge_instants(events: DataFrame, counts: Sequence[str], hot: HotKeys) -> Sides:
     """One row per user and time, with the `counts` added up and the hot side sliced.
 
-    Ordinary users' ties are merged in the sort that their running totals need anyway.
+    Ordinary users' ties are merged in the sort that their running totals need anyway. The more
+    events there are, the more tasks share that sort.
     """
     by_time = in_order(events, ["created_date"])
     tie = by_time.rangeBetween(Window.currentRow, Window.currentRow)
     added = [F.sum(name).over(tie).alias(name) for name in counts]
 
     sides = hot.split(events)
-    ordinary = sides.ordinary.select(*MOMENT, *added, _leads_tie(by_time).alias("_first"))
+    first = _leads_tie(by_time).alias("_first")
+    ordinary = hot.spread(sides.ordinary).select(*MOMENT, *added, first)
     return Sides(ordinary.where("_first").drop("_first"), sides.hot).hot_only(
         lambda rows: slice_by_time(merge_totals(rows, dict.fromkeys(counts, F.sum), MOMENT))
     )

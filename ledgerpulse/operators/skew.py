@@ -12,14 +12,16 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpulse.operators.joins import union_all
-from ledgerpulse.settings import HOT_KEY_ROWS
+from ledgerpulse.settings import HOT_KEY_ROWS, TASK_ROWS
 
 # One task gets through this many rows faster than they could be split up.
 HARMLESS_ROWS = 50_000
+# One task sorts this many events in some tens of megabytes.
+ROWS_PER_TASK = 500_000
 # The heaviest keys are listed first, so an unlisted key holds at most one row in this many.
 MAX_HOT_KEYS = 10_000
 # Key sizes are estimated from a draw in which a hot key shows up at least this many times.
@@ -75,10 +77,15 @@ class HotKeys:
     @cached_property
     def values(self) -> list:
         """The hot values, heaviest first; null can be one of them."""
+        return self._survey[0]
+
+    @cached_property
+    def _survey(self) -> tuple[list, int]:
+        """The hot values, and about how many rows the tables have; 0 if they are small."""
         tables = self._tables()
         if all(map(is_small, tables)):
             # What every task could be sent whole cannot overload one.
-            return []
+            return [], 0
         rows = union_all(table.select(self.key) for table in tables)
         fixed_limit = rows.sparkSession.conf.get(HOT_KEY_ROWS, None)
         least_rows = int(fixed_limit or HARMLESS_ROWS)
@@ -89,10 +96,12 @@ class HotKeys:
         )
         heaviest = sizes.orderBy(F.desc("is_total"), F.desc("size")).take(1 + MAX_HOT_KEYS)
 
+        total = heaviest[0]["size"] if heaviest else 0
         limit = least_rows * fraction
-        if heaviest and not fixed_limit:
-            limit = max(limit, heaviest[0]["size"] / shuffle_partitions(rows))
-        return [row[self.key] for row in heaviest[1:] if row["size"] > limit]
+        if not fixed_limit:
+            limit = max(limit, total / shuffle_partitions(rows))
+        values = [row[self.key] for row in heaviest[1:] if row["size"] > limit]
+        return values, round(total / fraction)
 
     @cached_property
     def matches(self) -> Column:
@@ -109,6 +118,21 @@ class HotKeys:
             return Sides(rows, None)
         return Sides(rows.where(~self.matches), rows.where(self.matches))
 
+    def tasks(self, spark: SparkSession) -> int | None:
+        """How many tasks the tables fill at `spark.ledgerpulse.taskRows` each, if more than one."""
+        _, rows = self._survey
+        needed = -(-rows // int(spark.conf.get(TASK_ROWS, str(ROWS_PER_TASK))))
+        return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Partition rows by key over as many `tasks` as the tables need; few stay as they are.
+
+        Spark would size the tasks by compressed bytes, and make no more than the session's shuffle
+        partitions. Narrow rows take many times those bytes once they are sorted or grouped.
+        """
+        tasks = self.tasks(rows.sparkSession)
+        return rows.repartition(tasks, self.key) if tasks else rows
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""

@@ -5,6 +5,7 @@ from datetime import date
 
 HOT_KEY_ROWS = "spark.ledgerpulse.hotKeyRows"
 SLICE_SECONDS = "spark.ledgerpulse.sliceSeconds"
+TASK_ROWS = "spark.ledgerpulse.taskRows"
 
 
 @dataclass(frozen=True)

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from ledgerpulse.functions.dates import instant
 from ledgerpulse.jobs import all_jobs
 from ledgerpulse.operators import sequences
+from ledgerpulse.operators.churn import activity_gaps
 from ledgerpulse.operators.ranking import count_below, median
 from ledgerpulse.operators.sequences import totals_as_of
 from ledgerpulse.operators.skew import HotKeys, explode_range, join_lookup
 from ledgerpulse.operators.timeline import previous_event
 from ledgerpulse.operators.trees import trace_trees
+from ledgerpulse.settings import TASK_ROWS
 from ledgerpulse.sources.workspace import materialize, small_table
 from ledgerpulse.upkeep.export import number_events
-from tests.support import at, by_key, physical_plan, settings
+from tests.support import assert_as_defined, at, by_key, physical_plan, settings
 
 JOBS = all_jobs()
 TRANSACTION_SCAN = r"FileScan parquet \[[^]]*transactions_"
@@ -76,6 +78,27 @@ def test_a_hot_history_is_spread_over_tasks(spark, fixed_partitions):
     assert largest_share(previous_event(lopsided_events(spark)).dropna()) < 0.2
 
 
+@pytest.mark.parametrize("size", [10_000, 30_000])
+def test_a_task_sorts_no_more_events_as_the_timeline_grows(spark, as_if_huge, size):
+    timeline = spark.range(size).select(
+        (F.col("id") % (size // 10)).alias("user_id"),
+        (instant(at("2019-01-01")) + F.make_dt_interval(secs=F.col("id"))).alias("created_date"),
+        F.lit("FEE").alias("transactions_type"),
+        F.lit(None).cast("string").alias("reason"),
+    )
+    with settings(spark, {TASK_ROWS: 1000}):
+        tasks = materialize(activity_gaps(timeline)).groupBy(F.spark_partition_id()).count()
+        sizes = [rows for _, rows in tasks.collect()]
+    assert sum(sizes) == size and max(sizes) < 1500
+
+
+def test_churn_options_do_not_depend_on_the_size_of_tasks(spark, untidy_bank, as_if_huge):
+    with settings(spark, {TASK_ROWS: 300}):
+        rows = JOBS["churn_under_options"](spark, untidy_bank)
+        assert "REPARTITION_BY_NUM" in physical_plan(rows)
+        assert_as_defined(rows, "churn_under_options", untidy_bank)
+
+
 def test_probes_piled_on_one_instant_are_answered_by_many_tasks(spark, as_if_huge):
     payout = F.lit("2019-01-09").cast("timestamp_ntz")
     probes = spark.range(24_000, numPartitions=16).select(
