@@ -7,20 +7,18 @@ from ledgerpulse.functions.dates import instant
 from ledgerpulse.functions.numbers import sum_or_zero
 from ledgerpulse.operators.engagement import notification_fatigue, notification_pairs
 from ledgerpulse.operators.instants import INSTANT_COUNTS, count_events, look_back
-from ledgerpulse.operators.sequences import MOMENT, slice_by_time
+from ledgerpulse.operators.sequences import MOMENT, merge_instants
 from ledgerpulse.operators.skew import HotKeys, join_lookup
-from ledgerpulse.operators.totals import BY_USER, merge_totals
+from ledgerpulse.operators.totals import BY_USER
 from ledgerpulse.sources.bank import Bank, Source
 from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.sources.workspace import materialize, output_folder
 from ledgerpulse.streaming.lateness import Progress, on_time_events
 from ledgerpulse.streaming.runner import UNTIL_DRAINED, Pace
 
-INSTANT_TOTALS = dict.fromkeys(INSTANT_COUNTS, F.sum)
 
-
-def _count_pairs(instants: DataFrame, hot: HotKeys, is_settled: Column) -> DataFrame:
-    linked = hot.split(instants).hot_only(slice_by_time).both(look_back).union()
+def _count_pairs(events: DataFrame, hot: HotKeys, is_settled: Column) -> DataFrame:
+    linked = merge_instants(events, INSTANT_COUNTS, hot).both(look_back).union()
     return linked.groupBy("user_id").agg(
         F.sum(notification_pairs()).alias("notification_pairs"),
         sum_or_zero(F.when(is_settled, notification_pairs())).alias("settled_pairs"),
@@ -50,30 +48,29 @@ class FatigueScores:
         settles = progress.horizon > before.horizon
         is_settled = F.col("created_date") < instant(progress.horizon)
 
-        arrived = merge_totals(events, INSTANT_TOTALS, MOMENT)
+        arrived = events.select(*MOMENT, *INSTANT_COUNTS)
         waiting = self.open_instants.read(or_like=arrived)
         if not settles:
-            waiting = join_lookup(waiting, arrived.select("user_id").distinct(), how="left_semi")
-        instants = materialize(merge_totals(arrived.unionByName(waiting), INSTANT_TOTALS, MOMENT))
+            users = arrived.select("user_id").distinct()
+            waiting = materialize(join_lookup(waiting, users, how="left_semi"))
+        pending = arrived.unionByName(waiting)
+        hot = HotKeys.of(pending)
         if not self.scores.has_batch(batch):
-            scores = notification_fatigue(self._recount(instants, is_settled))
+            scores = notification_fatigue(self._recount(pending, hot, is_settled))
             self.scores.upsert(scores, BY_USER, batch=batch)
-        notes = {"batch": batch, **progress._asdict()}
-        if settles:
-            self.open_instants.replace(instants.where(~is_settled), **notes)
-        else:
-            self.open_instants.append(arrived, **notes)
+        kept = pending.where(~is_settled) if settles else arrived
+        store = self.open_instants.replace if settles else self.open_instants.append
+        store(merge_instants(kept, INSTANT_COUNTS, hot).union(), batch=batch, **progress._asdict())
 
-    def _recount(self, instants: DataFrame, is_settled: Column) -> DataFrame:
-        hot = HotKeys.of(instants)
+    def _recount(self, events: DataFrame, hot: HotKeys, is_settled: Column) -> DataFrame:
         if not self.scores.version:
-            return _count_pairs(instants, hot, is_settled)
-        before = self.scores.read().join(instants.select("user_id").distinct(), "user_id")
+            return _count_pairs(events, hot, is_settled)
+        before = self.scores.read().join(events.select("user_id").distinct(), "user_id")
         anchors = before.where(F.isnotnull("last_settled")).select("user_id", "last_settled.*")
         earlier = before.select("user_id", F.col("settled_pairs").alias("earlier"))
         counts = ("notification_pairs", "settled_pairs")
         return (
-            _count_pairs(instants.unionByName(anchors), hot, is_settled)
+            _count_pairs(events.unionByName(anchors), hot, is_settled)
             .join(earlier, "user_id", "left")
             .withColumns({name: F.col(name) + F.zeroifnull("earlier") for name in counts})
             .drop("earlier")
