@@ -40,10 +40,14 @@ class CorrectedTransactions:
         self.unmatched = StoredTable(spark, f"{folder}/unmatched")
         self._period_days = period_days
 
-    def start_from(self, transactions: DataFrame, origin: str | None = None) -> None:
+    def start_from(
+        self, transactions: DataFrame, origin: str | None = None, updates: DataFrame | None = None
+    ) -> None:
         """Make these the stored transactions; those that are stored already stay as they are.
 
         `origin` is a fingerprint of their files. If it is that of the last call, nothing is read.
+        `updates` are the corrections about to be merged. The first load applies them on its way,
+        which saves the merge from shuffling and writing every transaction a second time.
         """
         if origin is not None and origin == self.transactions.notes.get("origin"):
             return
@@ -57,7 +61,9 @@ class CorrectedTransactions:
             }
         )
         if not self.transactions.version:
-            self._rewrite(source.distinct(), source, origin=origin)
+            if updates is not None:
+                self._receive(updates)
+            self._rewrite(self._corrected_once(source), source, origin=origin)
             return
         stored, key = self.transactions.read(), ["transaction_id", "source_digest"]
         added = materialize(source.join(stored, key, "left_anti").distinct())
@@ -74,8 +80,7 @@ class CorrectedTransactions:
         a late older one cannot undo a newer one, and a repeated one counts once. Corrections that
         matched nothing before are tried again.
         """
-        batch = updates.distinct()
-        self.updates.append(batch.join(self.updates.read(or_like=batch), "update_id", "left_anti"))
+        self._receive(updates)
         pending = updates.unionByName(self.unmatched.read(or_like=updates)).distinct()
         stored, corrections = self.transactions.read(), materialize(self._corrections(pending))
         named = stored.join(corrections, "transaction_id")
@@ -84,6 +89,20 @@ class CorrectedTransactions:
         unmatched = pending.join(stored, "transaction_id", "left_anti")
         self.unmatched.replace(unmatched.select(updates.columns))
 
+    def _receive(self, updates: DataFrame) -> None:
+        known = self.updates.read(or_like=updates).select(updates.columns)
+        unseen = updates.join(known, "update_id", "left_anti").select(updates.columns)
+        self.updates.append(unseen.subtract(known.where(F.isnull("update_id"))))
+
+    def _corrected_once(self, transactions: DataFrame) -> DataFrame:
+        """The distinct rows with all corrections so far; one shuffle by id serves both steps."""
+        hot = HotKeys.of(transactions, "transaction_id")
+        thinned = hot.split(transactions).hot_only(lambda copies: copies.distinct()).union()
+        rows = hot.spread(thinned).distinct()
+        if not self.updates.version:
+            return rows
+        return _apply(rows, hot.spread(corrected_values(self.updates.read())))
+
     def _corrections(self, named: DataFrame) -> DataFrame:
         """What all corrections so far make of the transactions that are `named`."""
         ids = named.select("transaction_id").distinct()
@@ -218,8 +237,9 @@ def merge_transaction_updates(
     """Merge late corrections of state and amount into the stored transactions."""
     bank = Bank.open(spark, source)
     target = CorrectedTransactions(spark, output_folder(spark, output, "transactions"), period_days)
-    target.start_from(bank.transactions, bank.fingerprint("bank_transactions"))
-    target.merge(bank.table("transaction_updates"))
+    updates = bank.table("transaction_updates")
+    target.start_from(bank.transactions, bank.fingerprint("bank_transactions"), updates)
+    target.merge(updates)
     return target.transactions.read().select(
         "transaction_id",
         "user_id",

@@ -7,7 +7,7 @@ from ledgerpulse.operators.joins import union_all
 from ledgerpulse.plans.customers import Customers
 from ledgerpulse.settings import DEFAULT_DATES, ReportingDates
 from ledgerpulse.sources.bank import Bank, Source
-from ledgerpulse.sources.workspace import output_folder
+from ledgerpulse.sources.workspace import output_folder, write_scratch
 from ledgerpulse.upkeep.lines import LineLoader
 from ledgerpulse.upkeep.merges import CorrectedTransactions, CurrentUsers
 
@@ -28,10 +28,12 @@ def apply_feeds(bank: Bank, folder: str) -> Bank:
     lines = LineLoader(bank.spark, f"{folder}/lines")
     lines.load(bank.table("transaction_lines"))
     exported = lines.transactions.read().join(bank.transactions, "transaction_id", "left_anti")
+    exported = write_scratch(exported.drop("line_id", "file_name"))
 
     corrected = CorrectedTransactions(bank.spark, f"{folder}/corrected")
-    corrected.start_from(union_all([bank.transactions, exported.drop("line_id", "file_name")]))
-    corrected.merge(bank.table("transaction_updates"))
+    updates = bank.table("transaction_updates")
+    corrected.start_from(union_all([bank.transactions, exported]), updates=updates)
+    corrected.merge(updates)
     return bank.replacing(bank_users=users.read(), bank_transactions=corrected.transactions.read())
 
 
