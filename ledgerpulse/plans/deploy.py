@@ -12,9 +12,10 @@ from pyspark.sql import SparkSession
 
 from ledgerpulse.functions import bands
 from ledgerpulse.operators.scoring import AVERAGE_IF_MISSING, SCORE_COMPONENTS
+from ledgerpulse.operators.skew import HARMLESS_ROWS
 from ledgerpulse.plans import models
 from ledgerpulse.plans.run import MODELS, RAW_TABLES
-from ledgerpulse.settings import DEFAULT_DATES, ReportingDates
+from ledgerpulse.settings import DEFAULT_DATES, HOT_KEY_ROWS, ReportingDates
 from ledgerpulse.sources.bank import Bank
 from ledgerpulse.sources.layout import store_table
 from ledgerpulse.sources.publish import define_view, quoted
@@ -69,6 +70,7 @@ class ModelViews:
             "as_of": f"DATE '{dates.as_of:%Y-%m-%d}'",
             "cutoff": f"DATE '{dates.cutoff:%Y-%m-%d}'",
             "age_year": f"{dates.age_year:d}",
+            "large_account_rows": str(int(self._spark.conf.get(HOT_KEY_ROWS, str(HARMLESS_ROWS)))),
         }
 
         def render(name: str) -> str:

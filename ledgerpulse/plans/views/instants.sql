@@ -1,17 +1,23 @@
 -- The `events` of the enclosing statement, counted per user and instant, with what came before.
--- Each hour of a user is sorted alone, and only the hours' first and last instants meet in one
--- window, so no task holds all of a large account.
-WITH counted AS (
-    SELECT
-        user_id,
-        created_date,
-        struct(
-            created_date AS time,
-            count(*) AS events,
-            count_if(is_transaction) AS transactions,
-            count_if(is_notification) AS notifications
-        ) AS here
+-- An ordinary user's events are shuffled once and sorted in one window. Each hour of a large account
+-- is sorted alone, and only the hours' first and last instants meet in one window, so no task holds
+-- all of it.
+WITH large AS (
+    SELECT user_id AS large_id, count(*) AS large_rows
     FROM events
+    GROUP BY user_id
+    HAVING count(*) > ${large_account_rows}
+),
+marked AS (SELECT /*+ BROADCAST(large) */ * FROM events LEFT JOIN large ON user_id <=> large_id),
+ordinary AS (
+    SELECT user_id, created_date, ${instant_counts} AS here
+    FROM (SELECT * FROM marked WHERE large_rows IS NULL DISTRIBUTE BY user_id)
+    GROUP BY user_id, created_date
+),
+counted AS (
+    SELECT user_id, created_date, ${instant_counts} AS here
+    FROM marked
+    WHERE large_rows IS NOT NULL
     GROUP BY user_id, created_date
 ),
 hourly AS (
@@ -27,6 +33,8 @@ edges AS (
     WHERE inside IS NULL OR closes
 ),
 linked (user_id, here, before) AS (
+    SELECT user_id, here, lag(here) OVER (PARTITION BY user_id ORDER BY created_date) FROM ordinary
+    UNION ALL
     SELECT user_id, here, inside FROM hourly WHERE inside IS NOT NULL
     UNION ALL
     SELECT user_id, here, across FROM edges WHERE inside IS NULL

@@ -45,6 +45,17 @@ def test_another_session_reads_the_five_models_by_name(spark, views, untidy_bank
     assert "NestedLoop" not in physical_plan(scores) and "Cartesian" not in physical_plan(scores)
 
 
+def test_only_large_accounts_are_sorted_hour_by_hour(spark, views, untidy_bank):
+    session = spark.newSession()
+    with settings(session, AS_IF_HUGE):
+        ModelViews(session, "untidy", "split").deploy()
+        plan = physical_plan(session.table("split.churners"))
+        assert "Filter isnull(large_rows" in plan and "REPARTITION_BY_COL" in plan
+        assert_as_defined(session.table("split.saved_churn"), "churners", untidy_bank)
+        features = session.table("split.engagement_score_kpi")
+        assert_as_defined(features, "engagement_score_kpi", untidy_bank)
+
+
 def test_features_follow_the_saved_churn_and_deploying_again_replaces_views(spark, views, tmp_path):
     def bands(schema: str) -> dict:
         features = spark.newSession().table(f"{schema}.engagement_score_kpi")
