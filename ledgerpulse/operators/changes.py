@@ -19,12 +19,15 @@ def signed(rows: DataFrame, sign: int = 1) -> DataFrame:
     return rows.withColumn("sign", F.lit(sign))
 
 
+def _net(changes: DataFrame) -> DataFrame:
+    values = changes.drop("sign").columns
+    return changes.groupBy(values).agg(F.sum("sign").alias("net")).where("net != 0")
+
+
 def cancel_out(changes: DataFrame) -> DataFrame:
     """The changes without those that undo one another. Copies count each time."""
-    values = changes.drop("sign").columns
-    net = changes.groupBy(values).agg(F.sum("sign").alias("net")).where("net != 0")
-    repeated = explode_range(net, F.abs("net"), "copy")
-    return repeated.select(*values, F.signum("net").cast("int").alias("sign"))
+    repeated = explode_range(_net(changes), F.abs("net"), "copy")
+    return repeated.withColumn("sign", F.signum("net").cast("int")).drop("net", "copy")
 
 
 def standing(changes: DataFrame) -> DataFrame:
@@ -57,3 +60,17 @@ class TouchedUsers:
         """These users' rows of a table."""
         known = join_lookup(table, self.ids, hot, "left_semi")
         return known.unionByName(table.where(F.isnull("user_id"))) if self._has_null else known
+
+    def standing_in(self, log: DataFrame) -> DataFrame:
+        """These users' rows of what a whole log of changes leaves.
+
+        An ordinary user's changes are picked, cancelled out and repeated in one shuffle by user.
+        Only the few hot users and the null id take the longer way of `standing`.
+        """
+        hot = HotKeys.of(log)
+        apart = hot.matches | F.isnull("user_id")
+        net = _net(hot.spread(log.where(~apart))).join(self.ids, "user_id", "semi")
+        copies = F.explode(F.sequence(F.lit(1), F.abs("net")))
+        rows = net.withColumn("copy", copies).drop("net", "copy")
+        others = HotKeys.listed(row.user_id for row in self.ids.where(apart).collect())
+        return rows.unionByName(standing(log.where(others.matches))) if others.values else rows

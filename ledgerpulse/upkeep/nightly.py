@@ -24,6 +24,8 @@ from ledgerpulse.upkeep.merges import CORRECTED_COLUMNS, CurrentUsers, corrected
 
 BATCH_BOUNDARIES = (date(2019, 1, 1), date(2019, 3, 1))
 CORRECTION_FEEDS = ("transaction_updates", "line_updates")
+# Up to this many ids of revised transactions are sent to the log; beyond, it is shuffled to them.
+MAX_BROADCAST_IDS = 2_000_000
 
 # The column by which each table's rows arrive. A batch brings the other tables whole.
 ARRIVES_BY = {
@@ -139,21 +141,33 @@ def _restate_transactions(tables: TableSet, arrivals: Bank) -> DataFrame:
     arrived = union_all([arrivals.transactions, lines.select("line_id", *EXPORTED_COLUMNS)])
     correcting = corrections.append(union_all(arrivals.tables(*CORRECTION_FEEDS)))
 
-    before = log.read(or_like=signed(arrived))
-    if log.version:
-        named = union_all([arrived, correcting]).select("transaction_id").distinct()
-        before = write_scratch(before.join(write_scratch(named), "transaction_id", "semi"))
-    first = F.min_by(F.struct(*arrived.columns), F.struct("line_id")).alias("row")
-    winners = union_all([standing(before), arrived]).groupBy("transaction_id").agg(first)
-    after = signed(
-        winners.join(corrected_values(corrections.read()), "transaction_id", "left")
+    values = corrected_values(corrections.read())
+    if not log.version:
+        return log.append(_corrected_once(arrived, values))
+
+    # Most ids of a batch are new. Only the others have logged rows to fetch and take back.
+    logged, named = log.read(), union_all([arrived, correcting]).select("transaction_id")
+    known = write_scratch(named.distinct().join(logged, "transaction_id", "semi"))
+    if known.count() <= MAX_BROADCAST_IDS:
+        known = F.broadcast(known)
+    before = write_scratch(logged.join(known, "transaction_id", "semi"))
+    rivals = union_all([standing(before), arrived.join(known, "transaction_id", "semi")])
+    undone = before.withColumn("sign", -F.col("sign"))
+    revised = cancel_out(_corrected_once(rivals, values).unionByName(undone))
+    added = _corrected_once(arrived.join(known, "transaction_id", "anti"), values)
+    return log.append(added.unionByName(revised))
+
+
+def _corrected_once(transactions: DataFrame, values: DataFrame) -> DataFrame:
+    """Changes that add the row that goes first for each id, with its `corrected_values`."""
+    first = F.min_by(F.struct(*transactions.columns), F.struct("line_id")).alias("row")
+    winners = transactions.groupBy("transaction_id").agg(first)
+    return signed(
+        winners.join(values, "transaction_id", "left")
         .select("row.*", *(f"new_{name}" for name in CORRECTED_COLUMNS))
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in CORRECTED_COLUMNS})
-        .select(arrived.columns)
+        .select(transactions.columns)
     )
-    if log.version:
-        after = cancel_out(after.unionByName(before.withColumn("sign", -F.col("sign"))))
-    return log.append(after)
 
 
 def _histories(tables: TableSet, arrivals: Bank, touched: TouchedUsers | None) -> Bank:
@@ -162,8 +176,10 @@ def _histories(tables: TableSet, arrivals: Bank, touched: TouchedUsers | None) -
     log = tables.read("transactions").drop("line_id", *UNREAD_BY_MODELS)
     if touched:
         users = touched.rows_in(users, HotKeys.listed([]))
-        log, notifications = touched.rows_in(log), write_scratch(touched.rows_in(notifications))
-    transactions = write_scratch(standing(log)) if tables.version else log
+        notifications = write_scratch(touched.rows_in(notifications))
+        transactions = write_scratch(touched.standing_in(log))
+    else:
+        transactions = write_scratch(standing(log)) if tables.version else log
     return arrivals.replacing(
         bank_users=write_scratch(users),
         bank_transactions=fill_unread(transactions, "bank_transactions"),

@@ -1,14 +1,18 @@
 """Five models kept from batches of loads and feeds. The bank in this file is made up."""
 
+from collections import Counter
 from datetime import date
 from itertools import pairwise
 
 import pytest
 
 from ledgerpulse import Bank, ReportingDates
+from ledgerpulse.operators.changes import TouchedUsers
 from ledgerpulse.plans.run import MODELS, build_models
+from ledgerpulse.settings import TASK_ROWS
+from ledgerpulse.sources.workspace import small_table
 from ledgerpulse.upkeep.nightly import BATCH_BOUNDARIES, NightlyModels, arrivals_between
-from tests.support import SimulatedCrash, assert_same, by_key, write_bank
+from tests.support import SimulatedCrash, assert_same, by_key, physical_plan, settings, write_bank
 
 # A day within each of the three batches.
 FIRST, SECOND, THIRD = "2018-12-10", "2019-02-10", "2019-04-10"
@@ -142,3 +146,22 @@ def test_a_stopped_batch_shows_nothing_and_other_dates_reach_everyone(
     assert_same(reader.headlines(), NightlyModels(spark, folder, 1).headlines())
     for name in MODELS:
         assert_same(night.read(name), NightlyModels(spark, folder, 2).read(name))
+
+
+def test_ordinary_histories_are_picked_and_cancelled_out_in_one_shuffle(spark, as_if_huge):
+    copies = {1: 40, 2: 3, 3: 1, 4: 2, 5: 40, None: 3}
+    changes = [(owner, "old", 1) for owner, count in copies.items() for _ in range(count)]
+    changes += [change for owner in copies for change in [(owner, "old", -1), (owner, "new", 1)]]
+    log = small_table(spark, changes, "user_id long, state string, sign int")
+
+    def histories(*owners):
+        ids = small_table(spark, [(owner,) for owner in owners], "user_id long")
+        return TouchedUsers(ids).standing_in(log)
+
+    with settings(spark, {TASK_ROWS: 10, "spark.sql.shuffle.partitions": 200}):
+        left = Counter(map(tuple, histories(1, 2, 3, None).collect()))
+        plan = physical_plan(histories(2, 3))
+    old = {(1, "old"): 39, (2, "old"): 2, (None, "old"): 2}
+    assert left == old | {(owner, "new"): 1 for owner in (1, 2, 3, None)}
+    # One shuffle is the log's, the other that of the ids.
+    assert plan.count("Exchange") == 2
