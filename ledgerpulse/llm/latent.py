@@ -4,7 +4,7 @@ The SVD is the subspace iteration of Halko, Martinsson and Tropp (2011). Passage
 executors; only matrices of a fixed size, terms by rank, come back.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpulse.llm.arrays import as_binary, bounds_of, owners, ranges, string_bytes
-from ledgerpulse.llm.runtime import freeing_shuffles, per_text, supply_library
+from ledgerpulse.llm.runtime import freeing_shuffles, per_text, returning_memory, supply_library
 from ledgerpulse.llm.words import Words
 
 # A passage is two strides, and one starts at every stride.
@@ -36,6 +36,8 @@ _MARKS_TO_SPACES = bytes(
     byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 )
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def plain_words(texts: pa.Array) -> Words:
     """The words in lower case and without marks; in scripts without spaces, each character."""
@@ -123,14 +125,22 @@ def _strides(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return values.reshape(-1, STRIDE_WORDS), bounds // STRIDE_WORDS
 
 
-def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In parts: strides, and the weight of the passage that each forms with the next, if any."""
-    strides, bounds = _strides(batch)
-    weights = np.repeat(batch["weight"].to_numpy(), np.diff(bounds))
-    weights[bounds[1:] - 1] = 0
-    for first in range(0, len(strides) - 1, _PASSAGES_AT_ONCE):
-        part = strides[first : first + _PASSAGES_AT_ONCE + 1]
-        yield part, weights[first : first + len(part) - 1]
+def _stretches(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In parts: strides, and the weight of the passage that each forms with the next, if any.
+
+    Parts run on across batches, so that the size of those has no effect on how sums are rounded.
+    """
+    strides, weights = np.zeros((0, STRIDE_WORDS), np.int32), np.zeros(0)
+    for batch in batches:
+        more, bounds = _strides(batch)
+        their_weights = np.repeat(batch["weight"].to_numpy(), np.diff(bounds))
+        their_weights[bounds[1:] - 1] = 0
+        strides, weights = np.vstack([strides, more]), np.append(weights, their_weights)
+        while len(strides) > _PASSAGES_AT_ONCE:
+            yield strides[: _PASSAGES_AT_ONCE + 1], weights[:_PASSAGES_AT_ONCE]
+            strides, weights = strides[_PASSAGES_AT_ONCE:], weights[_PASSAGES_AT_ONCE:]
+    if len(strides) > 1:
+        yield strides, weights[:-1]
 
 
 def _gather(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -199,18 +209,18 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return idf
 
 
-def _count_strides(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+def _count_strides(counts: np.ndarray, batches: Batches) -> None:
     """Count the strides with each term, and under term 0 all of them."""
-    strides, _ = _strides(batch)
-    for first in range(0, len(strides), _PASSAGES_AT_ONCE):
-        part = np.sort(strides[first : first + _PASSAGES_AT_ONCE], axis=1)
-        np.add.at(counts, part[np.diff(part, prepend=0) > 0], 1)
-    counts[0] += len(strides)
+    for strides, _ in map(_strides, batches):
+        for first in range(0, len(strides), _PASSAGES_AT_ONCE):
+            part = np.sort(strides[first : first + _PASSAGES_AT_ONCE], axis=1)
+            np.add.at(counts, part[np.diff(part, prepend=0) > 0], 1)
+        counts[0] += len(strides)
 
 
-def _weigh_terms(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+def _weigh_terms(totals: np.ndarray, batches: Batches) -> None:
     """Add each passage's weight to every one of its terms."""
-    for strides, weights in _stretches(batch):
+    for strides, weights in _stretches(batches):
         np.add.at(totals, strides.ravel(), np.repeat(np.convolve(weights, [1, 1]), STRIDE_WORDS))
     totals[0] = 0
 
@@ -251,10 +261,10 @@ def fit_space(passages: DataFrame, idf: np.ndarray, rank: int, max_terms: int) -
     return LatentSpace(np.where(row_of > 0, row_idf[row_of], idf), row_of, vectors, idf.max())
 
 
-def _add_gram_product(shared: Broadcast, product: np.ndarray, batch: pa.RecordBatch) -> None:
+def _add_gram_product(shared: Broadcast, product: np.ndarray, batches: Batches) -> None:
     """Add `A.T @ A @ basis`, where A has the passages' term counts, scaled to their weights."""
     row_idf, row_of, basis = shared.value
-    for strides, weights in _stretches(batch):
+    for strides, weights in _stretches(batches):
         rows = row_of.take(strides)
         sums = _gather(basis, rows)
         scales = weights / np.maximum(_squared_lengths(rows, row_idf), 1e-12)
@@ -275,21 +285,22 @@ def _squared_lengths(rows: np.ndarray, row_idf: np.ndarray) -> np.ndarray:
 
 
 def _sum_over(
-    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple, dtype: type
+    rows: DataFrame, add: Callable[[np.ndarray, Batches], None], shape: tuple, dtype: type
 ) -> np.ndarray:
     """What `add` puts into an array of zeros for all batches, summed up a tree of tasks."""
     supply_library(rows.sparkSession)
 
-    def total_of(step: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def total_of(step: Callable, batches: Batches) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, dtype)
-        for batch in batches:
-            step(total, batch)
+        with returning_memory():
+            step(total, batches)
         if total.any():
             yield pa.record_batch({"total": [total.tobytes()]})
 
-    def merge(total: np.ndarray, batch: pa.RecordBatch | pa.Table) -> None:
-        for part in batch["total"]:
-            total += np.frombuffer(part.as_buffer(), dtype).reshape(shape)
+    def merge(total: np.ndarray, batches: Batches) -> None:
+        for batch in batches:
+            for part in batch["total"]:
+                total += np.frombuffer(part.as_buffer(), dtype).reshape(shape)
 
     totals = rows.mapInArrow(partial(total_of, add), "total binary")
     result, tasks = np.zeros(shape, dtype), rows.rdd.getNumPartitions()
@@ -297,5 +308,5 @@ def _sum_over(
         tasks = -(-tasks // max(2, _SUM_BYTES_PER_TASK // result.nbytes))
         totals = totals.repartition(tasks).mapInArrow(partial(total_of, merge), "total binary")
     with freeing_shuffles(rows.sparkSession):
-        merge(result, totals.toArrow())
+        merge(result, totals.toArrow().to_batches())
     return result

@@ -24,7 +24,11 @@ from ledgerpulse.sources.workspace import output_folder, write_scratch
 # A batch function sees about this much text at once, or one longer text. That bounds a worker's
 # memory, and keeps its arrays in the processor's caches.
 SLICE_BYTES = 2 * 1024 * 1024
+# Spark ends a batch for a worker with the row that reaches this size. An answer as large as that
+# fits in the socket's buffer, so a worker need not wait to write while its next batch waits for it.
+BATCH_BYTES = 1_000_000
 
+_MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet = WeakSet()
 _replaced_settings: WeakKeyDictionary = WeakKeyDictionary()
@@ -47,6 +51,35 @@ def supply_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in batches of `BATCH_BYTES`, unless it has its own size.
+
+    Each task holds several copies of a batch outside of the executor's heap, and texts fill batches
+    of up to 64 MB by default. The setting stays, as Spark reads it only when a query runs.
+    """
+    if spark.conf.get(_MAX_BATCH_BYTES, None) is None:
+        spark.conf.set(_MAX_BATCH_BYTES, BATCH_BYTES)
+
+
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Before and after the block, the memory that this process has freed goes back to the system.
+
+    A worker lives on between tasks, and the allocators of Arrow and NumPy would each keep the most
+    that any earlier task took from them.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    release()
+    try:
+        yield
+    finally:
+        release()
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     """Consecutive parts of a batch, each with its rows and its texts; null is read as empty."""
     texts = texts.cast(pa.string()).fill_null("")
@@ -62,18 +95,19 @@ def per_text(
     compute: Callable[..., pa.Array | list], returns: str, text: Column | str, *more: Column | str
 ) -> Column:
     """A column of type `returns` that `compute(texts, *more)` fills, one value for each text."""
-    supply_library(SparkSession.active())
+    spark = SparkSession.active()
+    supply_library(spark)
+    bound_batches(spark)
     declared = DataType.fromDDL(returns)
     kind = to_arrow_type(declared)
 
     def evaluate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            texts, *others = batch if isinstance(batch, tuple) else (batch,)
-            for rows, part in text_slices(texts):
-                values = compute(part, *(other[rows] for other in others))
-                yield values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-            # A worker lives on between tasks, and Arrow would keep its largest batch's memory.
-            pa.default_memory_pool().release_unused()
+        with returning_memory():
+            for batch in batches:
+                texts, *others = batch if isinstance(batch, tuple) else (batch,)
+                for rows, part in text_slices(texts):
+                    found = compute(part, *(other[rows] for other in others))
+                    yield found.cast(kind) if isinstance(found, pa.Array) else pa.array(found, kind)
 
     # Marked so that the optimizer does not copy the call into a filter on its result.
     return F.arrow_udf(evaluate, declared).asNondeterministic()(text, *more)
