@@ -161,13 +161,13 @@ class BenchmarkBlock:
         """
         vectors, floors = self.space.project(passages), self.space.least_lengths(passages)
         vectors /= floors[:, None]
-        norms = np.linalg.norm(vectors, axis=1)
         spare = (self.sizes - (0 if needed is None else needed)).astype(np.int8)
         for rows, queries, scores in self._neighbours(passages, vectors, spare):
             enough = self._missing(passages, rows, queries) <= spare[queries]
             rows, queries = rows[enough], queries[enough]
             whole = self.space.lengths(passages.terms(rows)) / floors[rows]
-            margins = scores[enough] / np.maximum(norms[rows] / self.kept_shares[queries], whole)
+            norms = np.linalg.norm(vectors.take(rows, axis=0), axis=1)
+            margins = scores[enough] / np.maximum(norms / self.kept_shares[queries], whole)
             found = rows, queries, margins * self.min_cosines[queries]
             yield tuple(part[margins >= 1] for part in found)
 

@@ -28,7 +28,7 @@ TERMS = 2**18
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _SUM_BYTES_PER_TASK = 64 * 1024 * 1024
-_ROWS_IN_CACHE = 256
+_ROWS_IN_CACHE = 4096
 _PASSAGES_AT_ONCE = 16_384
 
 _SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]+|([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
@@ -84,17 +84,18 @@ class Passages:
 
         So have those of `margin` strides on either side. A bit that is clear proves a term absent.
         """
-        stride, place = np.nonzero(self.strides)
-        bit = self.strides[stride, place] % (bits - 1)
         words = np.zeros((len(self.strides) + 2 * margin, bits // 64), np.int64)
-        at = (stride + margin) * words.shape[1] + (bit >> 6)
-        np.bitwise_or.at(words.ravel(), at, np.int64(1) << (bit & 63))
-        near = (words[self.first_stride + step] for step in range(2 + 2 * margin))
+        flat, starts = words.ravel(), (np.arange(len(self.strides)) + margin) * words.shape[1]
+        for terms in self.strides.T.copy():
+            # NumPy has vector instructions for a quotient, but not for a remainder.
+            bit = terms - terms // (bits - 1) * (bits - 1)
+            flat[starts + (bit >> 6)] |= (terms > 0).astype(np.int64) << (bit & 63)
+        near = (words.take(self.first_stride + step, axis=0) for step in range(2 + 2 * margin))
         return reduce(np.bitwise_or, near).view(np.uint64)
 
     def add_up(self, per_stride: np.ndarray) -> np.ndarray:
         """The sum of each passage's two values."""
-        return per_stride[self.first_stride] + per_stride[self.first_stride + 1]
+        return (per_stride[:-1] + per_stride[1:]).take(self.first_stride, axis=0)
 
 
 def text_terms(texts: DataFrame) -> DataFrame:
@@ -143,27 +144,52 @@ def _stretches(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield strides, weights[:-1]
 
 
+def _listed_sums(vectors: np.ndarray, tiles: list[np.ndarray]) -> np.ndarray:
+    """For each column of the tiles, the sum of the vectors that it lists, from first to last.
+
+    The vectors pass through one small buffer, however long a column is.
+    """
+    sums = np.empty((sum(tile.shape[1] for tile in tiles), vectors.shape[1]), np.float32)
+    buffer, done = np.empty((_ROWS_IN_CACHE, vectors.shape[1]), np.float32), 0
+    for tile in tiles:
+        own, step = sums[done : done + tile.shape[1]], _ROWS_IN_CACHE // tile.shape[1]
+        for first in range(0, len(tile), step):
+            part = tile[first : first + step]
+            picked = buffer[: part.size].reshape(len(part), *own.shape)
+            # In its default mode, `take` would fill a copy of the buffer first.
+            vectors.take(part, axis=0, out=picked, mode="clip")
+            if first:
+                picked[0] += own
+            np.add.reduce(picked, out=own)
+        done += len(own)
+    return sums
+
+
 def _gather(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For each stride, the sum of its `rows` of the vectors."""
-    sums = np.zeros((len(rows), vectors.shape[1]), np.float32)
-    for first in range(0, len(rows), _ROWS_IN_CACHE):
-        part = slice(first, first + _ROWS_IN_CACHE)
-        for column in rows[part].T:
-            sums[part] += vectors.take(column, axis=0)
-    return sums
+    step = _ROWS_IN_CACHE // STRIDE_WORDS
+    return _listed_sums(vectors, [rows[at : at + step].T for at in range(0, len(rows), step)])
 
 
 def _scatter(totals: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
-    """Add each stride's vector to its `rows` of the totals, equally frequent rows at once."""
+    """Add each stride's vector to its `rows` of the totals, about equally frequent rows at once.
+
+    The vectors end in one more of zeros, which fills up the lists of the less frequent rows.
+    """
     counts = np.bincount(rows.ravel())
-    strides, starts = np.argsort(rows.ravel(), kind="stable") // STRIDE_WORDS, bounds_of(counts)
-    for count in np.unique(counts[counts > 0]):
-        alike = np.flatnonzero(counts == count)
-        having = strides[starts[alike] + np.arange(count)[:, None]]
-        step = -(-_ROWS_IN_CACHE // count)
-        for first in range(0, len(alike), step):
-            part = slice(first, first + step)
-            totals[alike[part]] += vectors.take(having[:, part], axis=0).sum(axis=0)
+    strides = np.append(np.argsort(rows.ravel(), kind="stable") // STRIDE_WORDS, len(rows))
+    order, starts = np.argsort(-counts)[: np.count_nonzero(counts)], bounds_of(counts)
+    tiles, done = [], 0
+    while done < len(order):
+        places = np.arange(counts[order[done]])[:, None]
+        alike = order[done : done + max(_ROWS_IN_CACHE // len(places), 1)]
+        tiles.append(strides.take(np.where(places < counts[alike], starts[alike] + places, -1)))
+        done += len(alike)
+    sums = _listed_sums(vectors, tiles)
+    for first in range(0, len(order), _ROWS_IN_CACHE):
+        part = slice(first, first + _ROWS_IN_CACHE)
+        sums[part] += totals.take(order[part], axis=0)
+        totals[order[part]] = sums[part]
 
 
 @dataclass(frozen=True)
@@ -184,7 +210,7 @@ class LatentSpace:
 
     def project(self, passages: Passages) -> np.ndarray:
         """The passages' TF-IDF vectors in this space, one row each."""
-        return passages.add_up(_gather(self.vectors, self.row_of[passages.strides]))
+        return passages.add_up(_gather(self.vectors, self.row_of.take(passages.strides)))
 
     def lengths(self, terms: np.ndarray) -> np.ndarray:
         """The length of each row's TF-IDF vector before it is projected."""
@@ -193,7 +219,7 @@ class LatentSpace:
 
     def least_lengths(self, passages: Passages) -> np.ndarray:
         """A lower bound of `lengths` that is quick to find; exact if no term is repeated."""
-        weights = self.idf[passages.strides]
+        weights = self.idf.take(passages.strides)
         return np.sqrt(passages.add_up(np.einsum("ij,ij->i", weights, weights)))
 
 
@@ -264,14 +290,16 @@ def fit_space(passages: DataFrame, idf: np.ndarray, rank: int, max_terms: int) -
 def _add_gram_product(shared: Broadcast, product: np.ndarray, batches: Batches) -> None:
     """Add `A.T @ A @ basis`, where A has the passages' term counts, scaled to their weights."""
     row_idf, row_of, basis = shared.value
+    projected, spread = np.zeros((2, _PASSAGES_AT_ONCE + 3, basis.shape[1]), np.float32)
     for strides, weights in _stretches(batches):
-        rows = row_of.take(strides)
+        rows, size = row_of.take(strides), len(strides)
         sums = _gather(basis, rows)
         scales = weights / np.maximum(_squared_lengths(rows, row_idf), 1e-12)
-        projected = np.zeros((len(rows) + 1, basis.shape[1]), np.float32)
-        np.add(sums[:-1], sums[1:], out=projected[1:-1])
-        projected[1:-1] *= scales.astype(np.float32)[:, None]
-        _scatter(product, rows, np.add(projected[:-1], projected[1:], out=sums))
+        np.add(sums[:-1], sums[1:], out=projected[1:size])
+        projected[1:size] *= scales.astype(np.float32)[:, None]
+        projected[size : size + 2] = 0
+        np.add(projected[: size + 1], projected[1 : size + 2], out=spread[: size + 1])
+        _scatter(product, rows, spread[: size + 1])
 
 
 def _squared_lengths(rows: np.ndarray, row_idf: np.ndarray) -> np.ndarray:
