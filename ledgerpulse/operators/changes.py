@@ -35,6 +35,19 @@ def standing(changes: DataFrame) -> DataFrame:
     return cancel_out(changes).drop("sign")
 
 
+def revisions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The changes that make `before` into `after`. Both have a row per key, and no key goes."""
+    values = after.drop(key).columns
+    old = before.select(key, F.struct(*values).alias("old"))
+    pairs = after.select(key, F.struct(*values).alias("new")).join(old, key, "left")
+    return (
+        pairs.where(~F.col("new").eqNullSafe(F.col("old")))
+        .selectExpr(key, "stack(2, new, 1, old, -1) AS (row, sign)")
+        .where(F.isnotnull("row"))
+        .select(key, "row.*", "sign")
+    )
+
+
 def row_digest(columns: Sequence[Column | str]) -> Column:
     """A 64-bit hash of the values, which also tells in which of the columns a null is."""
     return F.xxhash64(*columns, *map(F.isnull, columns))

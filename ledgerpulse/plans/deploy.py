@@ -73,12 +73,15 @@ class ModelViews:
             "large_account_rows": str(int(self._spark.conf.get(HOT_KEY_ROWS, str(HARMLESS_ROWS)))),
         }
 
-        def render(name: str) -> str:
+        def render(name: str, **terms: str) -> str:
             if name in values:
                 return values[name]
             template = Template((_STATEMENTS / f"{name}.sql").read_text(encoding="utf-8"))
-            return template.substitute({part: render(part) for part in template.get_identifiers()})
+            parts = {part: render(part) for part in template.get_identifiers() if part not in terms}
+            return template.substitute(parts | terms)
 
+        values["event_instants"] = render("instants", with_notifications="true")
+        values["action_instants"] = render("instants", with_notifications="false")
         return {name: render(name) for name in MODELS}
 
 

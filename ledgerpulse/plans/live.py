@@ -21,6 +21,9 @@ class LiveModels:
         self._spark, self._prefix = bank.spark, prefix
         customers = Customers(bank.spark, bank, dates)
         kpis, dash = customers.kpis(), customers.user_dash
+        # The score reads the features twice, and a query may join them as well. Shuffled as whole
+        # rows, one per user, they are the same for all these readers and so are computed once.
+        kpis = kpis.hint("rebalance", *kpis.columns)
         views = {
             **dict(zip(RAW_TABLES, bank.tables(*RAW_TABLES))),
             "ratio_amount": models.ratio_amount(*bank.tables(*SPEND_TABLES)),

@@ -1,13 +1,12 @@
-WITH events AS (SELECT * FROM (${timeline}) WHERE NOT is_notification),
 -- Sorted by length, nulls first, a user's equal gaps fill `copies` places up to `last_place`.
-gaps AS (
+WITH gaps AS (
     SELECT
         user_id,
         gap_hours,
-        sum(events) AS copies,
-        sum(sum(events)) OVER (PARTITION BY user_id ORDER BY gap_hours) AS last_place,
-        sum(sum(events)) OVER (PARTITION BY user_id) AS places
-    FROM (${instants})
+        sum(actions) AS copies,
+        sum(sum(actions)) OVER (PARTITION BY user_id ORDER BY gap_hours) AS last_place,
+        sum(sum(actions)) OVER (PARTITION BY user_id) AS places
+    FROM (${action_instants})
     GROUP BY user_id, gap_hours
 ),
 cadence AS (
@@ -34,6 +33,10 @@ dated AS (
     FROM cadence
     LEFT JOIN ${models}.user_dash USING (user_id)
     LEFT JOIN (SELECT user_id, created_date FROM ${sources}.bank_users) USING (user_id)
+    UNION ALL
+    -- Actions without a user share one row, and have no gaps.
+    SELECT NULL, 0, NULL, NULL, NULL, NULL, NULL
+    WHERE EXISTS (SELECT * FROM (${timeline}) WHERE user_id IS NULL AND NOT is_notification)
 ),
 judged AS (
     SELECT

@@ -1,5 +1,4 @@
-WITH events AS (${timeline}),
-reactions AS (
+WITH reactions AS (
     SELECT
         user_id,
         sum(if(after_notification, notifications, 0)) AS pairs,
@@ -7,7 +6,7 @@ reactions AS (
             sum(gap_hours * transactions) FILTER (WHERE after_notification),
             sum(transactions) FILTER (WHERE after_notification AND gap_hours IS NOT NULL)
         ) AS response_hours
-    FROM (${instants})
+    FROM (${event_instants})
     GROUP BY ALL
 ),
 travels AS (
@@ -32,3 +31,9 @@ features AS (
     LEFT JOIN travels USING (user_id)
 )
 SELECT user_id, ${feature_columns} FROM features
+UNION ALL
+-- Events without a user share one row, and form no pairs. Kept apart, they leave the work above the
+-- same for the score's population, which counts that row, and for a join, which leaves it out.
+SELECT NULL, ${fatigue_score}, NULL, NULL, NULL, NULL, NULL, NULL
+FROM (SELECT 0 AS pairs)
+WHERE EXISTS (SELECT * FROM (${timeline}) WHERE user_id IS NULL)

@@ -1,6 +1,6 @@
 struct(
     created_date AS time,
-    count(*) AS events,
+    count_if(NOT is_notification) AS actions,
     count_if(is_transaction) AS transactions,
     count_if(is_notification) AS notifications
 )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpulse.functions.dates import instant
-from ledgerpulse.operators.changes import TouchedUsers, cancel_out, row_digest, signed, standing
+from ledgerpulse.operators.changes import TouchedUsers, revisions, row_digest, signed, standing
 from ledgerpulse.operators.joins import union_all
 from ledgerpulse.operators.skew import HotKeys
 from ledgerpulse.operators.totals import BY_USER
@@ -143,28 +143,26 @@ def _restate_transactions(tables: TableSet, arrivals: Bank) -> DataFrame:
 
     values = corrected_values(corrections.read())
     if not log.version:
-        return log.append(_corrected_once(arrived, values))
+        return log.append(signed(_corrected_once(arrived, values)))
 
     # Most ids of a batch are new. Only the others have logged rows to fetch and take back.
     logged, named = log.read(), union_all([arrived, correcting]).select("transaction_id")
     known = write_scratch(named.distinct().join(logged, "transaction_id", "semi"))
     if known.count() <= MAX_BROADCAST_IDS:
         known = F.broadcast(known)
-    before = write_scratch(logged.join(known, "transaction_id", "semi"))
-    rivals = union_all([standing(before), arrived.join(known, "transaction_id", "semi")])
-    undone = before.withColumn("sign", -F.col("sign"))
-    revised = cancel_out(_corrected_once(rivals, values).unionByName(undone))
-    added = _corrected_once(arrived.join(known, "transaction_id", "anti"), values)
-    return log.append(added.unionByName(revised))
+    before = write_scratch(standing(logged.join(known, "transaction_id", "semi")))
+    after = _corrected_once(union_all([before, arrived]), values)
+    return log.append(revisions(before, after, "transaction_id"))
 
 
 def _corrected_once(transactions: DataFrame, values: DataFrame) -> DataFrame:
-    """Changes that add the row that goes first for each id, with its `corrected_values`."""
-    first = F.min_by(F.struct(*transactions.columns), F.struct("line_id")).alias("row")
+    """The row that goes first for each id, with its `corrected_values`, partitioned by id."""
+    row = F.struct(*transactions.drop("transaction_id").columns)
+    first = F.min_by(row, F.struct("line_id")).alias("row")
     winners = transactions.groupBy("transaction_id").agg(first)
-    return signed(
+    return (
         winners.join(values, "transaction_id", "left")
-        .select("row.*", *(f"new_{name}" for name in CORRECTED_COLUMNS))
+        .select("transaction_id", "row.*", *(f"new_{name}" for name in CORRECTED_COLUMNS))
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in CORRECTED_COLUMNS})
         .select(transactions.columns)
     )

@@ -113,6 +113,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_of(rows: DataFrame, column: str) -> int:
+    """How many file scans read the column. Only without adaptive execution is each listed once."""
+    lines = physical_plan(rows).splitlines()
+    return sum("FileScan" in line and f"{column}#" in line for line in lines)
+
+
 def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     """The value, or the tuple of values, of `columns` for each value of `key`."""
     picked = rows.select(key, *columns).collect()

@@ -1,5 +1,6 @@
 """Lasting views, and tables that are bucketed by user."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,7 +10,15 @@ from ledgerpulse.plans.bucketed import BucketedCustomers, bucketed_models
 from ledgerpulse.plans.deploy import ModelViews
 from ledgerpulse.plans.run import MODELS, PER_USER_MODELS, RAW_TABLES
 from ledgerpulse.sources.layout import BucketedBank, store_table
-from tests.support import AS_IF_HUGE, assert_as_defined, by_key, physical_plan, settings
+from tests.support import (
+    AS_IF_HUGE,
+    assert_as_defined,
+    by_key,
+    physical_plan,
+    scans_of,
+    settings,
+    write_bank,
+)
 
 
 def name_sources(spark, schema: str, folder: str) -> None:
@@ -56,6 +65,34 @@ def test_only_large_accounts_are_sorted_hour_by_hour(spark, views, untidy_bank):
         assert_as_defined(features, "engagement_score_kpi", untidy_bank)
 
 
+def test_joined_views_share_their_passes_over_the_events(spark, views):
+    reader = spark.newSession()
+    with settings(reader, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = reader.sql(
+            "SELECT engagement_score, churned_date, receptive_notif_in_hours "
+            "FROM deployed.engagement_score_by_user "
+            "JOIN deployed.churners USING (user_id) "
+            "JOIN deployed.engagement_score_kpi USING (user_id)"
+        )
+        # One pass is for ordinary users, the other for large accounts.
+        assert scans_of(joined, "transactions_type") == 2
+
+
+@pytest.mark.parametrize("reasons", [(), ("WELCOME", "WELCOME"), ("WELCOME", None)])
+def test_events_without_a_user_share_one_row_if_there_are_any(spark, tmp_path, reasons):
+    # The messages are made up. One without a reason counts as an action.
+    messages = [
+        {"reason": reason, "created_date": f"2019-01-0{day}"}
+        for day, reason in enumerate(reasons, start=1)
+    ]
+    folder, schema = write_bank(tmp_path, notifications=messages), f"s{uuid.uuid4().hex}"
+    name_sources(spark, schema, folder)
+    ModelViews(spark, schema, schema).deploy()
+    for name, rows in {"churners": None in reasons, "engagement_score_kpi": bool(reasons)}.items():
+        assert spark.table(f"{schema}.{name}").count() == int(rows)
+        assert_as_defined(spark.table(f"{schema}.{name}"), name, folder)
+
+
 def test_features_follow_the_saved_churn_and_deploying_again_replaces_views(spark, views, tmp_path):
     def bands(schema: str) -> dict:
         features = spark.newSession().table(f"{schema}.engagement_score_kpi")

@@ -10,8 +10,14 @@ from ledgerpulse import Bank, ReportingDates
 from ledgerpulse.operators.changes import TouchedUsers
 from ledgerpulse.plans.run import MODELS, build_models
 from ledgerpulse.settings import TASK_ROWS
+from ledgerpulse.sources.tables import StoredTable, TableSet
 from ledgerpulse.sources.workspace import small_table
-from ledgerpulse.upkeep.nightly import BATCH_BOUNDARIES, NightlyModels, arrivals_between
+from ledgerpulse.upkeep.nightly import (
+    BATCH_BOUNDARIES,
+    NightlyModels,
+    _restate_transactions,
+    arrivals_between,
+)
 from tests.support import SimulatedCrash, assert_same, by_key, physical_plan, settings, write_bank
 
 # A day within each of the three batches.
@@ -148,6 +154,37 @@ def test_a_stopped_batch_shows_nothing_and_other_dates_reach_everyone(
         assert_same(night.read(name), NightlyModels(spark, folder, 2).read(name))
 
 
+def test_a_later_batch_logs_only_what_differs_in_one_pass(spark, tmp_path, monkeypatch):
+    unchanged, blank = payment(1, 1, FIRST), {"transaction_id": 2}
+    first = write_bank(
+        tmp_path / "first",
+        bank_transactions=[unchanged, blank, payment(3, None, FIRST), payment(None, 4, FIRST)],
+    )
+    second = write_bank(
+        tmp_path / "second",
+        bank_transactions=[unchanged, blank, payment(None, 4, FIRST), *[payment(5, 5, SECOND)] * 2],
+        transaction_updates=[update(1, SECOND, transaction_id=3, amount_usd=25)],
+    )
+    tables, append, plans = TableSet(spark, f"{tmp_path}/tables"), StoredTable.append, []
+
+    def planned(table: StoredTable, rows):
+        plans.append(physical_plan(rows))
+        return append(table, rows)
+
+    def logged(batch: str) -> Counter:
+        changes = _restate_transactions(tables, Bank.open(spark, batch))
+        shown = changes.select("transaction_id", "user_id", "amount_usd", "sign")
+        return Counter(map(tuple, shown.collect()))
+
+    monkeypatch.setattr(StoredTable, "append", planned)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert logged(first).total() == 4
+        changes = logged(second)
+    assert changes == Counter([(3, None, 10, -1), (3, None, 25, 1), (5, 5, 10, 1), (None, 4, 10, 1)])
+    assert plans[-1].count("bank_transactions.parquet") == 1
+    assert not logged(write_bank(tmp_path / "empty"))
+
+
 def test_ordinary_histories_are_picked_and_cancelled_out_in_one_shuffle(spark, as_if_huge):
     copies = {1: 40, 2: 3, 3: 1, 4: 2, 5: 40, None: 3}
     changes = [(owner, "old", 1) for owner, count in copies.items() for _ in range(count)]

@@ -15,6 +15,7 @@ from ledgerpulse.plans.run import (
     DuplicateUserError,
     build_models,
     model_status,
+    overview,
     run_all_models,
 )
 from ledgerpulse.sources.schemas import PREPARED
@@ -22,7 +23,16 @@ from ledgerpulse.sources.tables import StoredTable
 from ledgerpulse.sources.workspace import small_table
 from ledgerpulse.streaming.runner import Pace
 from tests.banks import untidy_tables
-from tests.support import SimulatedCrash, assert_as_defined, at, by_key, run_sql, write_bank
+from tests.support import (
+    SimulatedCrash,
+    assert_as_defined,
+    at,
+    by_key,
+    run_sql,
+    scans_of,
+    settings,
+    write_bank,
+)
 
 
 def versions(tables: dict) -> list[int]:
@@ -107,6 +117,15 @@ def test_live_views_follow_their_sources(spark, tmp_path):
     assert_as_defined(scores, "engagement_score_by_user", folder)
 
 
+def test_a_reading_of_the_live_views_computes_the_features_once(spark, untidy_bank):
+    views = LiveModels(Bank.open(spark, untidy_bank))
+    features = views.read("engagement_score_kpi")
+    assert_as_defined(features, "engagement_score_kpi", untidy_bank)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = overview(views.read, {"engagement_score_kpi": ("type_of_card",)})
+        assert scans_of(joined, "transactions_state") == 1
+
+
 def test_the_command_line_runs_a_job(spark, untidy_bank, tmp_path):
     result = str(tmp_path / "result")
     cli.main(["age_generation", "--source", untidy_bank, "--age-year", "2023", "--save", result])
