deploy_model_views: add up completed transactions once per reading

Symptom: A query that joins the deployed views scanned and shuffled the transactions three times for each user's count and last day.
Evidence: Column pruning left user_dash, churners and the features with three different aggregates, so Spark could reuse none of their shuffles; at sf0.01 the job read 882,608 rows in 54 scanning stages.
Fix: user_dash keeps the count and the last day for every reader, through a HAVING that is always true, so all of them share one scan and shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3036 -> 2483 s, shuffle 6.27 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 11.45 -> 7.20 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 1275 -> 1376 MB; at 6 GB of input CPU 12222 -> 10623 s, shuffle 38.66 -> 26.24 GB, spill 5.06 -> 0.00 GB, read 69.67 -> 43.71 GB, longest task 21 -> 30 s, peak JVM execution memory of a task 2181 -> 2114 MB; with hot keys, at 1 GB of input CPU 2905 -> 2720 s, shuffle 7.03 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 11.09 -> 6.97 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 1476 -> 1443 MB.

@@ -8,6 +8,9 @@ WITH activity AS (
     FROM ${sources}.bank_transactions
     WHERE ${is_completed}
     GROUP BY ALL
+    -- True for every user. Churn needs the last day, engagement the count as well. With both kept
+    -- for each reader, the views in one query share a single scan and shuffle.
+    HAVING nb_transactions > 0 OR last_action_date IS NOT NULL
 ),
 messages AS (SELECT user_id, count(*) AS notif_count FROM ${sources}.notifications GROUP BY ALL),
 profiles AS (

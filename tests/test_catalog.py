@@ -78,6 +78,31 @@ def test_joined_views_share_their_passes_over_the_events(spark, views):
         assert scans_of(joined, "transactions_type") == 2
 
 
+def test_joined_views_add_up_the_completed_transactions_once(spark, views):
+    reader = spark.newSession()
+    with settings(reader, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = reader.sql(
+            "SELECT engagement_score, nb_transactions, churned_date "
+            "FROM deployed.engagement_score_by_user "
+            "JOIN deployed.user_dash USING (user_id) "
+            "JOIN deployed.churners USING (user_id)"
+        )
+        assert scans_of(joined, "transactions_state") == 1
+
+
+def test_undated_and_repeated_transactions_count_in_the_profile(spark, tmp_path):
+    # The payments are made up.
+    paid = [{"user_id": user, "transactions_state": "COMPLETED"} for user in (1, 1, None)]
+    users = [{"user_id": user} for user in (1, 2, None)]
+    folder = write_bank(tmp_path, bank_users=users, bank_transactions=paid)
+    name_sources(spark, "undated", folder)
+    views = ModelViews(spark, "undated", "undated")
+    for name in ("ratio_amount", "user_dash"):
+        spark.sql(f"CREATE VIEW undated.{name} AS {views.statements()[name]}")
+    rows = spark.sql("SELECT user_id, nb_transactions, last_action_date FROM undated.user_dash")
+    assert set(rows.collect()) == {(1, 2, None), (2, None, None), (None, None, None)}
+
+
 @pytest.mark.parametrize("reasons", [(), ("WELCOME", "WELCOME"), ("WELCOME", None)])
 def test_events_without_a_user_share_one_row_if_there_are_any(spark, tmp_path, reasons):
     # The messages are made up. One without a reason counts as an action.
